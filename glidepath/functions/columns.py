@@ -32,15 +32,6 @@ def all_present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that goes towards minus infinity."""
-    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
-
-
-def ceil_div(value: Column, divisor: int) -> Column:
-    return floor_div(value + (divisor - 1), divisor)
-
-
 def bin_start(value: ColumnOrName, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above the value."""
     return F.floor(as_column(value) / width) * width

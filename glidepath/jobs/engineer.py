@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from glidepath.jobs.batching import BATCHES_PER_PASS, pending_passes, settings_tag
 from glidepath.jobs.extract import save_extracts
-from glidepath.jobs.outputs import Outputs, log_report
-from glidepath.operators.audits import attrition, coverage, disagreement, table_profile
+from glidepath.jobs.outputs import Outputs, log, log_report
+from glidepath.operators.audits import attrition, coverage, disagreement
 from glidepath.operators.columns import union_by_name
 from glidepath.operators.per_key import one_per_key
 from glidepath.plans.aircraft import class_lookup
@@ -42,7 +42,7 @@ def build_flight_table(
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """Store and return one cross-checked row per landed flight, with its true landing time and split."""
-    run = Run.open(spark, data_dir, airports, parameters)
+    run = Run.open(spark, data_dir, airports, parameters).with_extract_computed("landing_position")
     outputs = Outputs(spark, output_dir)
     flights, _ = run_concurrently(
         spark,
@@ -133,6 +133,7 @@ def build_training_table_in_batches(
 
 def store_training_table(run: Run, outputs: Outputs) -> DataFrame:
     """Store all that the modelling job needs, report what each filter removed, and return the table."""
+    run = run.with_extract_computed("landing_position")
 
     def store_tables() -> DataFrame:
         table = run.training_table()
@@ -154,10 +155,9 @@ def store_training_table(run: Run, outputs: Outputs) -> DataFrame:
 
 def _store(run: Run, outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
     table = outputs.table(name)
-    table.replace(rows, run.scope.parts)
-    stored = table.read(run.scope.parts)
-    log_report(f"size of the {name} table", table_profile(stored))
-    return stored
+    count = table.replace(rows, run.scope.parts)
+    log.info("size of the %s table: rows=%d columns=%d", name, count, len(rows.columns))
+    return table.read(run.scope.parts)
 
 
 def _save_class_lookup(sources: Sources, outputs: Outputs) -> None:

@@ -10,20 +10,18 @@ from itertools import product
 from typing import Any, ClassVar, Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-    RegressionModel,
-)
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions.columns import quoted
 from glidepath.models.encoder import FEATURES
+from glidepath.models.ensembles import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from glidepath.sources.scratch import temporary_folder
 from glidepath.spec import ESTIMATE, LABEL
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,7 +16,7 @@ from glidepath.models.regressors import Regressor
 from glidepath.models.search import Trial, cross_validate
 from glidepath.plans.guards import REFUSAL, with_refusal
 from glidepath.plans.scope import AIRPORT, Scope
-from glidepath.session import run_concurrently
+from glidepath.session import run_concurrently, task_count
 from glidepath.settings import Parameters
 from glidepath.sources.scratch import materialize
 from glidepath.spec import LABEL
@@ -26,8 +25,7 @@ log = logging.getLogger(__name__)
 
 # Hundreds of trees make a row expensive, so few rows are worth a task. The upper bound keeps a
 # task's share of the cached feature vectors within its memory.
-MIN_ROWS_PER_TASK = 1_000
-MAX_ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = (1_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -104,9 +102,7 @@ class Trainer:
 
     def _spread(self, code: str) -> DataFrame:
         """The airport's features in a fixed order, so that a recomputed task draws the same bootstrap."""
-        count = self.row_counts[code]
-        cores = self.scope.spark.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(count / MIN_ROWS_PER_TASK), cores), math.ceil(count / MAX_ROWS_PER_TASK))
+        tasks = task_count(self.scope.spark, self.row_counts[code], ROWS_PER_TASK)
         rows = self.rows.where(F.col(AIRPORT) == code).repartition(tasks, "gufi", "ts").sortWithinPartitions("gufi", "ts")
         features = self.encoders[code].add_features(rows)
         return features.select("gufi", "ts", *self.parameters.spec.numeric_features, FEATURES, LABEL)

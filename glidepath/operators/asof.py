@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present, as_column, quoted
 from glidepath.operators.columns import union_by_name
-from glidepath.operators.slices import DEFAULT_SLICE_WIDTH, PLACE, SLICE, Axis
+from glidepath.operators.joins import lookup_join
+from glidepath.operators.per_key import first_per_key
+from glidepath.operators.slices import (
+    CROWDED_SLICE_DIVISOR,
+    DEFAULT_SLICE_WIDTH,
+    MAX_ROWS_PER_SLICE,
+    PLACE,
+    SLICE,
+    Axis,
+    is_crowded,
+)
 
 Direction = Literal["backward", "forward", "nearest"]
 
@@ -40,6 +50,7 @@ def asof_join(
     tolerance: float | None = None,
     slice_width: float = DEFAULT_SLICE_WIDTH,
     spread_by: Sequence[str] | None = None,
+    max_rows_per_slice: int | None = MAX_ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add to ``left`` the non-key columns of the last right row before it, the next, or the nearer.
 
@@ -47,6 +58,9 @@ def asof_join(
     looking forward. Between equally near rows on both sides, the earlier wins. ``tolerance`` is
     the greatest distance allowed, in seconds on a time axis. Left rows that lie nowhere on the
     axis are spread over tasks by a hash of ``spread_by``, by default of all their columns.
+
+    If a slice exceeds ``max_rows_per_slice``, each distinct place is matched once and the matches
+    are joined back. Pass ``None`` to skip that check when both sides have one row per place.
     """
     if direction not in _SCANS:
         raise ValueError(f"unknown direction: {direction}")
@@ -56,10 +70,28 @@ def asof_join(
     axis = Axis.of(left, left_on, max(slice_width, tolerance or 0))
     probes = _probes(left, left_on, axis, spread_by)
     offers = _offers(left, right, keys, right_on, axis)
-    tie = F.expr(f"{_OFFER}.{quoted(tie_break)}")
+    stack = union_by_name(probes, offers.withColumn(SLICE, axis.slice_of(as_column(PLACE))))
+
+    if max_rows_per_slice and is_crowded(stack, [*keys, SLICE], max_rows_per_slice):
+        best_first = {"backward": F.desc(tie_break), "forward": tie_break}
+        matches = asof_join(
+            left.select(*keys, left_on).dropna().distinct(),
+            union_by_name(*(first_per_key(right, [*keys, right_on], [best_first[scan]]) for scan in scans)),
+            keys,
+            left_on,
+            right_on,
+            tie_break=tie_break,
+            direction=direction,
+            allow_exact=allow_exact,
+            tolerance=tolerance,
+            slice_width=slice_width / CROWDED_SLICE_DIVISOR,
+            max_rows_per_slice=None,
+        )
+        added = [name for name in right.columns if name not in keys]
+        return lookup_join(left, matches, [*keys, left_on], "left").select(*left.columns, *added)
 
+    tie = F.expr(f"{_OFFER}.{quoted(tie_break)}")
     if tolerance is None:
-        stack = union_by_name(probes, offers.withColumn(SLICE, axis.slice_of(as_column(PLACE))))
         stack = union_by_name(stack, _offers_from_other_slices(stack, keys, scans, tie))
     else:
         reach = {scan: tolerance if scan in scans else 0 for scan in ("forward", "backward")}
@@ -94,10 +126,10 @@ def nearest_in_band(
     Among equally near rows, on whichever side, the lowest ``prefer`` columns win, nulls last.
     """
     axis = Axis.of(left, left_on, max(slice_width, band))
-    offers = axis.copy_to_slices(_offers(left, right, keys, right_on, axis), band, band)
+    preferred = first_per_key(right, [right_on, *keys], prefer)
+    offers = axis.copy_to_slices(_offers(left, preferred, keys, right_on, axis), band, band)
     stack = union_by_name(_probes(left, left_on, axis), offers)
-    winner_last = [F.desc_nulls_first(f"{_OFFER}.{quoted(name)}") for name in prefer]
-    scanned = stack.withColumns({f"_{scan}": _last_offer(keys, scan, True, winner_last) for scan in _SCANS["nearest"]})
+    scanned = stack.withColumns({f"_{scan}": _last_offer(keys, scan) for scan in _SCANS["nearest"]})
 
     def rank(side: str) -> str:
         fields = [f"{side}.{quoted(name)}" for name in prefer]
@@ -123,10 +155,10 @@ def count_in_band(
     A count is the difference of two running totals, so its cost does not grow with its value.
     """
     axis = Axis(is_time=True, width=max(slice_width, band_seconds))
-    weights = [condition.cast("long").alias(name) for name, condition in counts.items()]
-    offers = right.dropna(subset=[*keys, right_on]).select(*keys, axis.place(right_on).alias(PLACE), *weights)
+    weights = [F.count_if(condition).alias(name) for name, condition in counts.items()]
+    offers = right.dropna(subset=[*keys, right_on]).groupBy(*keys, axis.place(right_on).alias(PLACE)).agg(*weights)
     stack = union_by_name(_probes(left, left_on, axis), axis.copy_to_slices(offers, band_seconds, band_seconds))
-    ordered = Window.partitionBy(*keys, SLICE).orderBy(PLACE)
+    ordered = Window.partitionBy(SLICE, *keys).orderBy(PLACE)
     band = axis.length(band_seconds)
 
     def total(name: str, up_to: int) -> Column:
@@ -177,11 +209,11 @@ def _offers_from_other_slices(stack: DataFrame, keys: Sequence[str], scans: Sequ
     )
 
 
-def _last_offer(keys: Sequence[str], scan: str, allow_exact: bool, ties: Sequence[Column]) -> Column:
+def _last_offer(keys: Sequence[str], scan: str, allow_exact: bool = True, ties: Sequence[Column] = ()) -> Column:
     """The offer passed most recently on the way to a row. A forward scan walks the axis in reverse."""
     along = F.asc(PLACE) if scan == "backward" else F.desc(PLACE)
     sides = F.asc_nulls_first("_is_probe") if allow_exact else F.asc_nulls_last("_is_probe")
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(along, sides, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE, *keys).orderBy(along, sides, *ties).rowsBetween(Window.unboundedPreceding, 0)
     return F.last(_OFFER, ignorenulls=True).over(so_far)
 
 

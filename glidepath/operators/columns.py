@@ -47,15 +47,3 @@ def normalise_missing(rows: DataFrame, names: Iterable[str] | None = None, marke
 def union_by_name(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)
-
-
-def join_with_suffixes(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str], how: str = "left"
-) -> DataFrame:
-    """An equi-join that tells apart the non-key columns which both sides have, and only those."""
-    shared = (set(left.columns) & set(right.columns)) - set(keys)
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in shared})
-        for side, suffix in zip((left, right), suffixes, strict=True)
-    )
-    return left.join(right, list(keys), how)

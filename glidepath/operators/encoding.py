@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.ordered import number_rows
 from glidepath.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ class LearnedCategories:
         slots = self._numbered.where(F.col("_column") == column).select(
             *self.keys, F.col("_category").alias(column), F.expr("int(_number - 1)").alias(output)
         )
-        return rows.join(slots, [*self.keys, column], "left")
+        return lookup_join(rows, slots, [*self.keys, column], "left")
 
     def add_width(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the number of categories that each row's key has."""
@@ -39,7 +40,7 @@ class LearnedCategories:
         counted = widths.agg(F.expr("int(count(*))").alias(output))
         if not self.keys:
             return rows.withColumn(output, counted.scalar())
-        return rows.join(counted, self.keys, "left").fillna({output: 0})
+        return lookup_join(rows, counted, self.keys, "left").fillna({output: 0})
 
 
 def add_group_mean(
@@ -50,11 +51,8 @@ def add_group_mean(
     For a group that training lacks, or that has a null in it, the mean over the whole key is used.
     """
     sums = training.where(all_present(target)).groupBy(*keys, *group)
-    sums = sums.agg(F.sum(target).alias("_sum"), F.expr("count(*) AS _rows"))
+    sums = materialize(sums.agg(F.sum(target).alias("_sum"), F.expr("count(*) AS _rows")), "group-sums")
     own = sums.select(*keys, *group, F.expr("_sum / _rows AS _own"))
     overall = sums.groupBy(*keys).agg(F.expr("sum(_sum) / sum(_rows) AS _overall"))
-    return (
-        rows.join(own, [*keys, *group], "left")
-        .join(overall, list(keys), "left")
-        .select(*rows.columns, F.coalesce("_own", "_overall").alias(output))
-    )
+    means = lookup_join(lookup_join(rows, own, [*keys, *group], "left"), overall, keys, "left")
+    return means.select(*rows.columns, F.coalesce("_own", "_overall").alias(output))

@@ -1,7 +1,8 @@
 """Regular time grids, and irregular updates read off at a grid's instants.
 
 A *span* is a row with a start and an end. Its instants are the start and every step after it, up
-to and including the end. A span with a null or reversed bound has none.
+to and including the end. A span with a null or reversed bound has none. Spans are read more than
+once, so they should be cheap to compute.
 """
 
 from __future__ import annotations
@@ -11,26 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glidepath.functions.columns import ColumnOrName, all_present, as_column, ceil_div, floor_div, latest_present
+from glidepath.functions.columns import ColumnOrName, as_column, latest_present
 from glidepath.functions.times import add_micros, micros_between, to_micros
 from glidepath.operators.columns import union_by_name
-from glidepath.session import shuffle_width
+from glidepath.operators.joins import lookup_join
+from glidepath.session import task_count
 
 # Instants are generated in runs of at most this many, so a start that is years early makes many
 # short arrays instead of one that exhausts a task's memory.
 STEPS_PER_RUN = 4096
+INSTANTS_PER_TASK = (25_000, 5_000_000)
 
 
-def instant_count(start: ColumnOrName, end: ColumnOrName, step_seconds: float) -> Column:
-    """How many instants a span has, without generating them."""
-    return F.greatest(floor_div(micros_between(start, end), to_micros(step_seconds)) + 1, F.lit(0))
+def instant_count(start: ColumnOrName, end: ColumnOrName, step_seconds: float, *, before_end: bool = False) -> Column:
+    """How many instants a span has, or has strictly before its end, without generating them."""
+    step = to_micros(step_seconds)
+    if step <= 0:
+        raise ValueError("the step must be positive")
+    reach = micros_between(start, end) + (step - 1 if before_end else step)
+    return F.greatest(F.call_function("div", reach, F.lit(step)), F.lit(0))
 
 
 def time_grid(spans: DataFrame, start: ColumnOrName, end: ColumnOrName, step_seconds: float, time: str) -> DataFrame:
     """Each span once per instant, with the instant as ``time`` and its ``step_no`` from 0."""
-    bounded = _bounded(spans, start, end, step_seconds).withColumn("_from", F.lit(0).cast("long"))
-    # Few spans make many instants: deal the runs out while they are still one row each.
-    runs = _runs(bounded).repartition(shuffle_width(spans.sparkSession))
+    bounded = _bounded(spans, start, end, step_seconds)
+    runs = _runs(bounded.selectExpr("*", "0L AS _from")).repartition(_tasks_for(bounded))
     return _instants(runs, step_seconds, time).select(*spans.columns, time, "step_no")
 
 
@@ -43,11 +49,13 @@ def states_on_grid(
     step_seconds: float,
     time: str,
     tie_break: str,
+    extras: DataFrame | None = None,
 ) -> DataFrame:
     """``time_grid``, plus the latest non-null value at each instant of every other column of ``updates``.
 
     There must be one span per key. Among values sent at one time the highest ``tie_break`` wins.
-    To take a message whole, nulls included, pass its fields as one struct.
+    To take a message whole, nulls included, pass its fields as one struct. ``extras`` is left-joined
+    on the keys that it has, by which it must be unique, before the instants are generated.
 
     The grid is far larger than the updates, so it is generated last and never shuffled. Each
     update is first moved to the earliest instant that can see it, and the updates of an instant
@@ -56,43 +64,43 @@ def states_on_grid(
     """
     fields = [name for name in updates.columns if name not in (*keys, time, tie_break)]
     bounded = _bounded(spans, start, end, step_seconds)
-    first_seen = F.greatest(ceil_div(micros_between("_start", time), to_micros(step_seconds)), F.lit(0))
-    visible = (
-        updates.where(all_present(time))
-        .join(bounded.select(*keys, "_start", "_until"), list(keys))
-        .withColumn("_from", first_seen)
-        .where("_from < _until")
-        .select(*keys, "_from", F.struct(time, tie_break).alias("_order"), *fields)
-    )
-    openings = bounded.select(*keys, F.lit(0).cast("long").alias("_from"))
+    last_instant = add_micros("_start", F.expr(f"(_until - 1) * {to_micros(step_seconds)}")).alias("_last")
+    visible = lookup_join(updates, bounded.select(*keys, "_start", last_instant), keys).where(f"{time} <= _last")
+    first_seen = instant_count("_start", time, step_seconds, before_end=True).alias("_from")
+    snapped = visible.select(*keys, first_seen, F.struct(time, tie_break).alias("_order"), *fields)
+
     ordered = Window.partitionBy(*keys).orderBy("_from")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    states = (
-        union_by_name(visible, openings)
+    carried = [F.last(name, ignorenulls=True).over(so_far).alias(name) for name in fields]
+    stretches = (
+        union_by_name(snapped, bounded.selectExpr(*keys, "0L AS _from"))
         .groupBy(*keys, "_from")
         .agg(*(latest_present(name, "_order").alias(name) for name in fields))
-        .withColumns(
-            {"_next": F.lead("_from").over(ordered)}
-            | {name: F.last(name, ignorenulls=True).over(so_far) for name in fields}
-        )
+        .repartition(_tasks_for(bounded), *keys)
+        .select(*keys, "_from", F.lead("_from").over(ordered).alias("_next"), *carried)
     )
-    stretches = states.join(bounded, list(keys)).withColumn("_until", F.coalesce("_next", "_until"))
-    return _instants(_runs(stretches), step_seconds, time).select(*spans.columns, time, "step_no", *fields)
+    if extras is not None:
+        bounded = bounded.join(extras, [name for name in keys if name in extras.columns], "left")
+    stretches = stretches.join(bounded, list(keys)).withColumn("_until", F.coalesce("_next", "_until"))
+    return _instants(_runs(stretches), step_seconds, time).drop("_start", "_from", "_next", "_until")
 
 
 def _bounded(spans: DataFrame, start: ColumnOrName, end: ColumnOrName, step_seconds: float) -> DataFrame:
-    if step_seconds <= 0:
-        raise ValueError("the step must be positive")
     bounds = {"_start": as_column(start), "_until": instant_count(start, end, step_seconds)}
-    return spans.withColumns(bounds).where("_until > 0")
+    return spans.where(as_column(start) <= as_column(end)).withColumns(bounds)
+
+
+def _tasks_for(bounded: DataFrame) -> int:
+    """Tasks are sized by the instants they will generate. Spark sees only the few bytes they read."""
+    instants = bounded.selectExpr("zeroifnull(sum(_until))").first()[0]
+    return task_count(bounded.sparkSession, instants, INSTANTS_PER_TASK)
 
 
 def _runs(stretches: DataFrame) -> DataFrame:
     """Cut the steps from ``_from`` to just before ``_until`` into runs of bounded length."""
-    return stretches.withColumn("_from", F.expr(f"explode_outer(sequence(_from, _until - 1, {STEPS_PER_RUN}))"))
+    return stretches.withColumn("_from", F.expr(f"explode(sequence(_from, _until - 1, {STEPS_PER_RUN}))"))
 
 
 def _instants(runs: DataFrame, step_seconds: float, time: str) -> DataFrame:
-    steps = F.expr(f"explode_outer(sequence(_from, least(_from + {STEPS_PER_RUN}, _until) - 1))")
-    instant = add_micros("_start", as_column("step_no") * to_micros(step_seconds))
-    return runs.withColumn("step_no", steps).withColumn(time, instant)
+    steps = runs.selectExpr("*", f"explode(sequence(_from, least(_from + {STEPS_PER_RUN}, _until) - 1)) AS step_no")
+    return steps.withColumn(time, add_micros("_start", F.expr(f"step_no * {to_micros(step_seconds)}")))

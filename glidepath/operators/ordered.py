@@ -10,20 +10,36 @@ from pyspark.sql import functions as F
 from glidepath.functions.columns import all_present, latest_present
 from glidepath.functions.times import epoch_micros, to_micros
 from glidepath.operators.columns import union_by_name
-from glidepath.operators.slices import DEFAULT_SLICE_WIDTH, PLACE, SLICE, Axis
+from glidepath.operators.slices import (
+    CROWDED_SLICE_DIVISOR,
+    DEFAULT_SLICE_WIDTH,
+    MAX_ROWS_PER_SLICE,
+    PLACE,
+    SLICE,
+    Axis,
+    is_crowded,
+)
 
 # How many consecutive tie-break values share a slice among rows that have no time.
 TIMELESS_SLICE_WIDTH = 10_000_000
+COPIES_PER_RUN = 10_000
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slices: Sequence[Column], output: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    slices: Sequence[Column],
+    output: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 in ``order``. Null is a key like any other.
 
     ``slices`` are coarser forms of the order: along it they must never decrease, nulls last.
-    Each slice starts counting from the number of rows in the slices before it.
+    Each slice starts counting from the number of rows in the slices before it. With a ``weight``,
+    a row counts as that many and gets the last of their numbers.
     """
+    size = F.col(weight) if weight else F.lit(1)
     slice_names = [f"{SLICE}{n}" for n in range(len(slices))]
     sliced = rows.withColumns(dict(zip(slice_names, slices, strict=True)))
     earlier = (
@@ -33,7 +49,7 @@ def number_rows(
     )
     offsets = (
         sliced.groupBy(*keys, *slice_names)
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum(size).alias("_rows"))
         .withColumn("_rows", F.sum("_rows").over(earlier))
         .where("_rows > 0")
     )
@@ -43,7 +59,7 @@ def number_rows(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        union_by_name(sliced.withColumns({"_rows": F.lit(1), "_is_row": F.lit(True)}), offsets)
+        union_by_name(sliced.withColumns({"_rows": size, "_is_row": F.lit(True)}), offsets)
         .withColumn(output, F.sum("_rows").over(so_far))
         .where("_is_row")
         .select(*rows.columns, output)
@@ -57,14 +73,27 @@ def number_in_time_order(
     tie_break: str,
     output: str,
     slice_width: float = DEFAULT_SLICE_WIDTH,
+    max_rows_per_slice: int = MAX_ROWS_PER_SLICE,
 ) -> DataFrame:
     """Number each key's rows from 1 by time, null last, and then by the number ``tie_break``."""
-    axis = Axis.of(rows, time, slice_width)
-    slices = [
-        axis.slice_of(axis.place(time)),
-        F.when(~all_present(time), F.floor(F.col(tie_break) / TIMELESS_SLICE_WIDTH)),
-    ]
-    return number_rows(rows, keys, [F.asc_nulls_last(time), F.asc_nulls_last(tie_break)], slices, output)
+
+    def slices(width: float) -> list[Column]:
+        axis = Axis.of(rows, time, width)
+        timeless = F.when(~all_present(time), F.floor(F.col(tie_break) / TIMELESS_SLICE_WIDTH))
+        return [axis.slice_of(axis.place(time)).alias(SLICE), timeless.alias("_timeless")]
+
+    order = [F.asc_nulls_last(time), F.asc_nulls_last(tie_break)]
+    sliced = rows.select(*keys, *slices(slice_width))
+    if not is_crowded(sliced, sliced.columns, max_rows_per_slice):
+        return number_rows(rows, keys, order, slices(slice_width), output)
+
+    merged = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    numbered = number_rows(merged, keys, order, slices(slice_width / CROWDED_SLICE_DIVISOR), "_last", "_copies")
+    # Copies are restored in short runs that are dealt out first, so that no task restores a flood alone.
+    runs = numbered.selectExpr("*", f"explode(sequence(_last - _copies + 1, _last, {COPIES_PER_RUN})) AS _first")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_RUN - 1}, _last)))")
+    return runs.repartition(tasks, *keys, "_first").select(*rows.columns, numbers.alias(output))
 
 
 def running_state(
@@ -83,7 +112,7 @@ def running_state(
     axis = Axis.of(updates, time, slice_width)
     moments = (
         updates.where(all_present(*keys, time))
-        .groupBy(*keys, time)
+        .groupBy(time, *keys)
         .agg(*(latest_present(name, F.struct(tie_break)).alias(name) for name in fields))
         .withColumn(SLICE, axis.slice_of(axis.place(time)))
     )
@@ -93,12 +122,12 @@ def running_state(
         .agg(*(latest_present(name, time).alias(name) for name in fields))
         .withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in fields})
     )
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(F.asc_nulls_first(time)).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE, *keys).orderBy(F.asc_nulls_first(time)).rowsBetween(Window.unboundedPreceding, 0)
     return (
         union_by_name(moments, inherited)
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in fields})
         .where(all_present(time))
-        .drop(SLICE)
+        .select(*keys, time, *fields)
     )
 
 

@@ -11,6 +11,7 @@ from glidepath.functions.columns import all_present
 from glidepath.functions.times import seconds_between
 from glidepath.operators.columns import union_by_name
 from glidepath.operators.evaluation import ACTUAL, PREDICTED
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.ordered import running_state
 from glidepath.plans.extracts import without_replays
 from glidepath.settings import Parameters
@@ -32,7 +33,7 @@ def estimate_timeline(
 ) -> DataFrame:
     """The estimates in force, and the best of them, at each time that either feed spoke of a flight."""
     timeline = running_state(union_by_name(flow, metering), flight_keys, "ts", "record_id", ESTIMATE_FIELDS)
-    return timeline.join(first_tracked, list(flight_keys), "left").select(
+    return lookup_join(timeline, first_tracked, flight_keys, "left").select(
         *flight_keys, "ts", *ESTIMATE_FIELDS, best_time("ts", parameters).alias(BEST_TIME)
     )
 
@@ -45,7 +46,7 @@ def first_landings(landings: DataFrame) -> DataFrame:
 
 def with_time_left(messages: DataFrame, landed: DataFrame, limits: tuple[float, float]) -> DataFrame:
     """Messages with their actual seconds to ``first_landings``, where those lie within ``limits``."""
-    timed = messages.join(landed, "gufi").withColumn(ACTUAL, seconds_between("ts", "landing_time"))
+    timed = lookup_join(messages, landed, ["gufi"]).withColumn(ACTUAL, seconds_between("ts", "landing_time"))
     return timed.where(F.col(ACTUAL).between(*limits))
 
 

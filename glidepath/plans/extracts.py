@@ -12,11 +12,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.functions.columns import all_present, floor_div
+from glidepath.functions.columns import all_present
 from glidepath.functions.times import add_micros, micros_between, seconds_between, to_micros
 from glidepath.operators.asof import nearest_in_band
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.ordered import number_in_time_order
 from glidepath.operators.per_key import first_per_key
+from glidepath.operators.slices import PLACE, SLICE, Axis
 from glidepath.plans.scope import Scope
 from glidepath.sources.schemas import extract_columns
 
@@ -86,7 +88,7 @@ def first_tracked_by_chunk(messages: DataFrame, scope: Scope, lookback_hours: in
     """
     length = to_micros(timedelta(days=chunk_days).total_seconds())
     inside = F.greatest(F.least("ts", add_micros("window_end", -1)), "window_start")
-    chunk_start = add_micros("window_start", floor_div(micros_between("window_start", inside), length) * length)
+    chunk_start = add_micros(inside, -F.pmod(micros_between("window_start", inside), length))
     chunks = tracked_messages(messages, scope, lookback_hours).withColumn("chunk_start", chunk_start)
     return chunks.groupBy(*scope.keys, "chunk_start", "gufi").agg(
         F.expr("min(ts) AS time_first_tracked"), F.expr("count(*) AS message_count")
@@ -146,18 +148,29 @@ def usable_positions(reports: DataFrame) -> DataFrame:
 
 def nearest_positions(landings: DataFrame, positions: DataFrame, scope: Scope, band_seconds: float) -> DataFrame:
     """Per flight, the best pair within the band of its ``reported_landings`` and ``usable_positions``."""
-    landed = scope.attach(landings.select(*scope.flight_keys).distinct(), "window_start", "window_end")
-    offered = positions.join(landed, "gufi").where(scope.in_window("position_ts")).drop("window_start", "window_end")
+    keys = scope.flight_keys
+    landings = first_per_key(landings, ["arrival_runway_actual_time", *keys], ["record_id"])
+    # Positions name no airport. They get it from the landings in the same short slice of time,
+    # which also sheds the many positions that are near no landing, and divides a hot flight.
+    axis = Axis(is_time=True, width=3 * band_seconds)
+    placed = landings.select(*keys, axis.place("arrival_runway_actual_time").alias(PLACE))
+    wanted = axis.copy_to_slices(placed, band_seconds, band_seconds).drop(PLACE).distinct()
+    offered = (
+        positions.withColumn(SLICE, axis.slice_of(axis.place("position_timestamp")))
+        .join(scope.attach(wanted, "window_start", "window_end"), [SLICE, "gufi"])
+        .where(scope.in_window("position_ts"))
+        .drop(SLICE, "window_start", "window_end")
+    )
     paired = nearest_in_band(
         landings,
         offered,
-        scope.flight_keys,
+        keys,
         "arrival_runway_actual_time",
         "position_timestamp",
         band=band_seconds,
         prefer=["position_source", "position_record_id"],
     )
-    return first_per_key(paired.where(all_present("position_timestamp")), scope.flight_keys, touchdown_precedence())
+    return first_per_key(paired.where(all_present("position_timestamp")), keys, touchdown_precedence())
 
 
 def touchdown_precedence() -> list[Column | str]:
@@ -216,4 +229,4 @@ def _sent_in_window(messages: DataFrame, scope: Scope, lookback_hours: int = 0)
 def _of_inbound_flights(feed: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
     """Rows of a feed that names no destination, under each airport that a summary of the flight names."""
     destinations = scope.locate(summaries.select("gufi", DESTINATION).distinct(), DESTINATION)
-    return feed.join(destinations, "gufi").where(scope.in_window("ts", lookback_hours))
+    return lookup_join(feed, destinations, ["gufi"]).where(scope.in_window("ts", lookback_hours))

@@ -16,6 +16,7 @@ from glidepath.functions.times import add_seconds, operational_date, times_agree
 from glidepath.operators.asof import asof_join, count_in_band
 from glidepath.operators.audits import attrition
 from glidepath.operators.columns import add_suffix, select_present, union_by_name
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.per_key import collapse_copies, first_per_key
 from glidepath.plans.scope import AIRPORT, Scope
 from glidepath.settings import Parameters
@@ -36,11 +37,15 @@ def flight_table(
 ) -> DataFrame:
     """From the four extracts, each flight's earliest summary that has a confirmed landing near it."""
     keys, limit = scope.flight_keys, parameters.max_landing_time_difference_seconds
+    summaries, landings = (
+        first_per_key(reports.where(all_present("gufi")), [SUMMARY_TIME, *keys], ["record_id"])
+        for reports in (summaries, landings)
+    )
     confirmed = _with_positions(landings, positions, scope, parameters, "inner").where("position_agrees")
     # Looking forward from the start of the band finds its earliest landing, without pairing
     # every summary of a flight with every landing.
     paired = asof_join(
-        summaries.where(all_present("gufi")).withColumn("band_start", add_seconds(SUMMARY_TIME, -limit)),
+        summaries.withColumn("band_start", add_seconds(SUMMARY_TIME, -limit)),
         confirmed,
         keys,
         "band_start",
@@ -49,6 +54,7 @@ def flight_table(
         tolerance=2 * limit,
         tie_break="record_id" + SURVEILLANCE_SUFFIX,
         spread_by=["record_id"],
+        max_rows_per_slice=None,
     )
     flights = first_per_key(paired.where(all_present(LANDING_TIME)), keys, [SUMMARY_TIME, "record_id"])
     flights = scope.attach(flights.join(first_tracked, keys, "left"), "tz_name", "test_set_start_time")
@@ -121,8 +127,7 @@ def _with_positions(
     landings: DataFrame, positions: DataFrame, scope: Scope, parameters: Parameters, how: str
 ) -> DataFrame:
     keys = scope.flight_keys
-    joined = add_suffix(landings.where(all_present("gufi")), SURVEILLANCE_SUFFIX, keys).join(
-        add_suffix(positions, POSITION_SUFFIX, keys), keys, how
-    )
+    detected = add_suffix(landings.where(all_present("gufi")), SURVEILLANCE_SUFFIX, keys)
+    joined = lookup_join(detected, add_suffix(positions, POSITION_SUFFIX, keys), keys, how)
     limit = parameters.max_position_time_difference_seconds
     return joined.withColumn("position_agrees", times_agree(LANDING_TIME, "position_timestamp" + POSITION_SUFFIX, limit))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from glidepath.operators.columns import add_null_columns, select_present
 from glidepath.plans import extracts, snapshots
 from glidepath.plans.flights import flight_attrition, flight_table
-from glidepath.plans.runways import RunwayRules
+from glidepath.plans.runways import FEATURE_SUFFIX, FeaturesByLookahead, RunwayRules
 from glidepath.plans.scope import AIRPORT, Scope
+from glidepath.session import run_concurrently
 from glidepath.settings import DEFAULTS, Parameters
 from glidepath.sources.scratch import materialize
 from glidepath.sources.tables import Sources
-from glidepath.spec import LABEL, PREDICTED_RUNWAY, TRACK_SPEC
+from glidepath.spec import BEST_TIME, LABEL, PREDICTED_RUNWAY, TRACK_SPEC
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,13 @@ class Run:
     def over(self, scope: Scope) -> Run:
         return replace(self, scope=scope)
 
+    def with_extract_computed(self, name: str) -> Run:
+        """This run with one extract computed now, for a job that goes on to read it more than once."""
+        if self.saved_extract:
+            return self
+        rows = materialize(self.extract(name), name)
+        return replace(self, saved_extract=lambda other, scope: rows if (other, scope) == (name, self.scope) else self.over(scope).extract(other))
+
     def extract(self, name: str) -> DataFrame:
         """One of the seven extracts that the engineering job starts from."""
         if self.saved_extract:
@@ -90,7 +98,7 @@ class Run:
         classifier = self.runway_classifier or RunwayRules(self.sources.table("runway_model"), self.scope)
         return classifier.transform(self.sources.table("runway_features"))
 
-    def known_at_instants(self, span: snapshots.Span) -> DataFrame:
+    def known_at_instants(self, span: snapshots.Span, extras: DataFrame | None = None) -> DataFrame:
         """The feeds read off at each instant. The track feed is joined only if the spec uses it."""
         uses_tracks = set(TRACK_SPEC.names) & set(self.parameters.spec.names)
         return snapshots.known_at_instants(
@@ -101,20 +109,22 @@ class Run:
             self.parameters,
             span,
             self.extract("track_feed") if uses_tracks else None,
+            extras,
         )
 
     def instants(self, *, tracked_only: bool = False) -> DataFrame:
-        """Every column that is known of each airborne instant. Rows are dropped before they are shuffled."""
+        """Every column that is known of each airborne instant."""
         parameters = self.parameters
-        rows = self.known_at_instants(snapshots.airborne_span(parameters.step_seconds))
+        runways, _ = run_concurrently(self.spark, self._runway_predictions, lambda: self.flights)
+        rows = self.known_at_instants(snapshots.airborne_span(parameters.step_seconds), runways and runways.packs)
         if tracked_only:
             rows = rows.where("ts >= time_first_tracked")
         rows = snapshots.with_sample_flag(rows, parameters)
-        if parameters.runway_source != "model":
+        if runways:
+            rows = runways.match(rows, BEST_TIME, parameters.runway_match_seconds)
+            rows = rows.withColumnRenamed(PREDICTED_RUNWAY + FEATURE_SUFFIX, PREDICTED_RUNWAY)
+        elif parameters.runway_source != "model":
             rows = snapshots.with_stand_in_runway(rows, self.scope, parameters.runway_source)
-        elif PREDICTED_RUNWAY in parameters.spec.names:
-            features = self.scored_runway_features().where(F.col(AIRPORT).isin(self.scope.codes))
-            rows = snapshots.with_classifier_runway(rows, features, parameters)
         # Each flight has its own instants here, so there are no neighbours to count.
         uncounted = [item for item in parameters.spec.inputs if item.name.startswith(snapshots.NEIGHBOUR_PREFIX)]
         return add_null_columns(rows, {item.name: item.type for item in uncounted})
@@ -127,6 +137,13 @@ class Run:
         labelled = snapshots.with_label(self.instants(tracked_only=True))
         return select_present(labelled, [*self._snapshot_columns(), *fixed, LABEL, "split", "train_sample"])
 
+    def _runway_predictions(self) -> FeaturesByLookahead | None:
+        """The classifier is run on its own rows, which are far fewer than the instants they serve."""
+        if self.parameters.runway_source != "model" or PREDICTED_RUNWAY not in self.parameters.spec.names:
+            return None
+        scored = self.scored_runway_features().where(F.col(AIRPORT).isin(self.scope.codes))
+        return FeaturesByLookahead(scored.select(AIRPORT, "gufi", "lookahead", "record_id", PREDICTED_RUNWAY))
+
     def _snapshot_columns(self) -> list[str]:
         varying = [name for name in self.parameters.spec.names if name not in self.flights.columns]
         return [*self.scope.flight_keys, "ts", *varying, *snapshots.probability_columns(self.scope)]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import bin_start, quoted
 from glidepath.functions.times import seconds_between
-from glidepath.operators.asof import asof_join
 from glidepath.operators.columns import add_suffix
+from glidepath.operators.joins import lookup_join
+from glidepath.operators.packed import PackedAsof
 from glidepath.operators.quantiles import aggregate_with_quantiles
 from glidepath.plans.flights import first_reports
 from glidepath.plans.scope import AIRPORT, Scope
@@ -21,9 +22,6 @@ FEATURE_SUFFIX = "_arr_rwy"
 OWN_LOOKAHEAD = "lookahead" + FEATURE_SUFFIX
 MATCHED_LOOKAHEAD = "matched_lookahead"
 
-# The classifier's inputs cover only the last hour, so this axis needs finer slices than time does.
-LOOKAHEAD_SLICE_SECONDS = 500
-
 
 class RunwayRules(Transformer):
     """The runway classifier, as decision rules in the version that each airport's settings name.
@@ -45,36 +43,29 @@ class RunwayRules(Transformer):
         return dataset.join(self._rules, list(self.INPUTS), "left")
 
 
-def match_by_lookahead(
-    rows: DataFrame, features: DataFrame, estimate: str, tolerance: float, spread_by: Sequence[str]
-) -> DataFrame:
-    """Add the flight's feature row for the next lookahead at or above the row's own.
+class FeaturesByLookahead:
+    """The classifier's rows, which have no clock time: they go by the seconds to the expected landing."""
 
-    The features have no clock time: they describe a flight by the seconds to its expected landing.
-    """
-    keys = [AIRPORT, "gufi"]
-    offered = add_suffix(features, FEATURE_SUFFIX, keys).withColumnRenamed(OWN_LOOKAHEAD, MATCHED_LOOKAHEAD)
-    return asof_join(
-        rows.withColumn(OWN_LOOKAHEAD, seconds_between("ts", estimate)),
-        offered,
-        keys,
-        OWN_LOOKAHEAD,
-        MATCHED_LOOKAHEAD,
-        direction="forward",
-        tolerance=tolerance,
-        tie_break="record_id" + FEATURE_SUFFIX,
-        slice_width=LOOKAHEAD_SLICE_SECONDS,
-        spread_by=spread_by,
-    )
+    KEYS = (AIRPORT, "gufi")
+
+    def __init__(self, features: DataFrame):
+        offered = add_suffix(features, FEATURE_SUFFIX, self.KEYS).withColumnRenamed(OWN_LOOKAHEAD, MATCHED_LOOKAHEAD)
+        self._asof = PackedAsof(offered, self.KEYS, MATCHED_LOOKAHEAD, "record_id" + FEATURE_SUFFIX)
+        self.packs = self._asof.packs
+
+    def match(self, rows: DataFrame, estimate: str, tolerance: float) -> DataFrame:
+        """Give rows that carry their flight's ``packs`` the feature row of the next lookahead from their own."""
+        own = rows.withColumn(OWN_LOOKAHEAD, seconds_between("ts", estimate))
+        return self._asof.next_within(own, OWN_LOOKAHEAD, tolerance)
 
 
 def runway_probabilities(metering: DataFrame, landings: DataFrame, scope: Scope, bin_seconds: int) -> DataFrame:
     """How likely each true runway is, given the metered runway and the time left."""
     keys = scope.flight_keys
     landed = _on_known_runway(first_reports(landings, scope), "arrival_runway_actual", scope)
+    metered = _on_known_runway(metering, "arrival_runway", scope)
     counts = (
-        _on_known_runway(metering, "arrival_runway", scope)
-        .join(landed.select(*keys, "arrival_runway_actual_time", "arrival_runway_actual"), keys)
+        lookup_join(metered, landed.select(*keys, "arrival_runway_actual_time", "arrival_runway_actual"), keys)
         .where("ts <= arrival_runway_actual_time")
         .withColumn("bin_lower", bin_start(seconds_between("ts", "arrival_runway_actual_time"), bin_seconds))
         .groupBy(*scope.keys, "bin_lower", "arrival_runway", "arrival_runway_actual")

@@ -13,9 +13,7 @@ from glidepath.functions.times import add_micros, add_seconds, ceil_time, second
 from glidepath.operators.columns import add_null_columns, add_suffix, union_by_name
 from glidepath.operators.grid import instant_count, states_on_grid, time_grid
 from glidepath.operators.ordered import count_neighbours
-from glidepath.operators.per_key import first_per_key
 from glidepath.plans.estimates import ESTIMATE_FIELDS, best_time
-from glidepath.plans.runways import FEATURE_SUFFIX, match_by_lookahead
 from glidepath.plans.scope import AIRPORT, Scope
 from glidepath.settings import Parameters
 from glidepath.spec import BEST_TIME, LABEL, LANDING_TIME, METERED_RUNWAY, PREDICTED_RUNWAY, TRACK_SPEC
@@ -58,6 +56,7 @@ def known_at_instants(
     parameters: Parameters,
     span: Span,
     tracks: DataFrame | None = None,
+    extras: DataFrame | None = None,
 ) -> DataFrame:
     """Each flight at each instant of its span, with its best estimate and its latest whole messages."""
     sent = [*scope.flight_keys, "ts", "record_id"]
@@ -77,7 +76,7 @@ def known_at_instants(
     if tracks is not None:
         updates.append(_track_updates(tracks, scope))
         messages.append("track")
-    states = _states(flights, union_by_name(*updates), scope, parameters, span)
+    states = _states(flights, union_by_name(*updates), scope, parameters, span, extras)
     return (
         states.withColumn(BEST_TIME, best_time("updated_at", parameters))
         .selectExpr("*", *(f"{name}.*" for name in messages))
@@ -99,14 +98,6 @@ def with_sample_flag(instants: DataFrame, parameters: Parameters) -> DataFrame:
     return flagged if parameters.keep_unsampled else flagged.where("train_sample")
 
 
-def with_classifier_runway(instants: DataFrame, scored_features: DataFrame, parameters: Parameters) -> DataFrame:
-    """Add the classifier's runway for the lookahead that each instant's best estimate implies."""
-    predictions = scored_features.select(AIRPORT, "gufi", "lookahead", "record_id", PREDICTED_RUNWAY)
-    predictions = first_per_key(predictions, [AIRPORT, "gufi", "lookahead"], ["record_id"])
-    matched = match_by_lookahead(instants, predictions, BEST_TIME, parameters.runway_match_seconds, ["ts"])
-    return matched.withColumnRenamed(PREDICTED_RUNWAY + FEATURE_SUFFIX, PREDICTED_RUNWAY)
-
-
 def with_stand_in_runway(instants: DataFrame, scope: Scope, source: str) -> DataFrame:
     """Do without the classifier.
 
@@ -142,12 +133,21 @@ def neighbour_counts(instants: DataFrame, scope: Scope) -> DataFrame:
         for low, high in pairwise(NEIGHBOUR_EDGES_MINUTES)
     }
     due = instants.select(*scope.flight_keys, "ts", METERED_RUNWAY, BEST_TIME).where(all_present(METERED_RUNWAY))
-    return count_neighbours(due, [*scope.keys, "ts", METERED_RUNWAY], BEST_TIME, bins)
+    return count_neighbours(due, ["ts", *scope.keys, METERED_RUNWAY], BEST_TIME, bins)
 
 
 def _track_updates(tracks: DataFrame, scope: Scope) -> DataFrame:
     return tracks.select(*scope.flight_keys, "ts", "record_id", F.struct(*TRACK_SPEC.names).alias("track"))
 
 
-def _states(flights: DataFrame, updates: DataFrame, scope: Scope, parameters: Parameters, span: Span) -> DataFrame:
-    return states_on_grid(flights, updates, scope.flight_keys, *span, parameters.step_seconds, "ts", "record_id")
+def _states(
+    flights: DataFrame,
+    updates: DataFrame,
+    scope: Scope,
+    parameters: Parameters,
+    span: Span,
+    extras: DataFrame | None = None,
+) -> DataFrame:
+    # Sorting is fastest when the first key is the one that differs most.
+    keys = ["gufi", *scope.keys]
+    return states_on_grid(flights, updates, keys, *span, parameters.step_seconds, "ts", "record_id", extras)

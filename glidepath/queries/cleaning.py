@@ -11,7 +11,8 @@ from glidepath.functions.columns import all_present
 from glidepath.functions.times import seconds_between, times_agree
 from glidepath.jobs.outputs import log_report
 from glidepath.operators.audits import attrition, table_profile
-from glidepath.operators.columns import join_with_suffixes, normalise_missing, select_present, union_by_name
+from glidepath.operators.columns import normalise_missing, select_present, union_by_name
+from glidepath.operators.joins import join_with_suffixes
 from glidepath.operators.ordered import number_in_time_order
 from glidepath.operators.per_key import KeepPolicy, collapse_copies, column_minima, one_per_key
 from glidepath.plans.extracts import earliest_gate_times
@@ -19,13 +20,11 @@ from glidepath.plans.flights import SURVEILLANCE_SUFFIX
 from glidepath.plans.guards import has_core_inputs, with_failed_fields
 from glidepath.plans.run import Run
 from glidepath.settings import DEFAULTS
+from glidepath.sources.schemas import GROWING_TABLES, MESSAGE_FEEDS
 from glidepath.sources.scratch import materialize
 from glidepath.sources.tables import Sources
 from glidepath.spec import LABEL, LANDING_TIME, TRACK_SPEC, InputSpec
 
-MESSAGE_FEEDS = ("flight_messages", "position_reports", "metering_messages", "track_messages")
-GROWING_TABLES = (*MESSAGE_FEEDS, "flight_summaries", "runway_landings", "runway_features")
-
 # Sketches of 2**15 registers count distinct flights with a standard error of about 0.6%.
 SKETCH_BITS = 15
 
@@ -53,7 +52,7 @@ def approx_daily_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_messages_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole message feed with each flight's messages numbered in time order, untimed ones last."""
     content = ["record_id", "ts", "last_update_source", "arrival_runway_estimated_time"]
-    messages = Sources(spark, data_dir).table("flight_messages").where(all_present("gufi"))
+    messages = Sources(spark, data_dir).table("flight_messages").where(all_present("gufi")).select("gufi", *content)
     numbered = number_in_time_order(messages, ["gufi"], "ts", "record_id", "message_no")
     return numbered.select("gufi", "message_no", *content)
 

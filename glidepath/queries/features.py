@@ -10,6 +10,7 @@ from glidepath.functions.missing import blank_to_null
 from glidepath.functions.times import seconds_between
 from glidepath.operators.audits import column_profile
 from glidepath.operators.encoding import LearnedCategories, add_group_mean
+from glidepath.operators.joins import lookup_join
 from glidepath.plans.aircraft import class_lookup, listed_classes, with_class_slot
 from glidepath.plans.extracts import DESTINATION
 from glidepath.plans.features import add_durations, feature_table, fill_missing
@@ -32,7 +33,7 @@ DEPARTURE_TIMES = (
 def impute_departure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's departure times, with missing ones filled from related times by the spec's rules."""
     run = Run.open(spark, data_dir)
-    summaries = run.extract("flight_summary").join(run.extract("first_tracked"), run.scope.flight_keys, "left")
+    summaries = lookup_join(run.extract("flight_summary"), run.extract("first_tracked"), run.scope.flight_keys, "left")
     times = summaries.select(AIRPORT, "record_id", "gufi", "time_first_tracked", *DEPARTURE_TIMES)
     return fill_missing(times, run.parameters.spec.restricted_to(times.columns))
 
@@ -92,7 +93,6 @@ def ramp_taxi_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = ["arrival_runway_actual", "arrival_stand_actual"]
     taxi = seconds_between("arrival_movement_area_actual_time", "arrival_stand_actual_time").alias("ramp_taxi_seconds")
     flights = first_reports(run.extract("flight_summary"), run.scope).select(AIRPORT, "gufi", *pair, taxi, SUMMARY_TIME)
-    flights = materialize(flights, "taxi-times")
     training = before_cutoff(flights, run.scope, SUMMARY_TIME)
     return add_group_mean(flights, training, [AIRPORT], pair, "ramp_taxi_seconds", "avg_ramp_taxi_time").drop(SUMMARY_TIME)
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from glidepath.jobs.outputs import log_report
 from glidepath.operators.asof import asof_join
 from glidepath.operators.audits import coverage, filled_share
-from glidepath.operators.columns import add_suffix
+from glidepath.operators.columns import add_suffix, select_present
+from glidepath.operators.joins import lookup_join
 from glidepath.plans import extracts, snapshots
 from glidepath.plans.estimates import estimate_timeline
 from glidepath.plans.run import Run
-from glidepath.plans.runways import MATCHED_LOOKAHEAD, match_by_lookahead
+from glidepath.plans.runways import MATCHED_LOOKAHEAD, FeaturesByLookahead
 from glidepath.plans.scope import AIRPORT
 from glidepath.settings import DEFAULTS, Parameters
 from glidepath.sources.scratch import materialize
@@ -75,8 +76,10 @@ def asof_lookahead_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = sources.table("runway_features").select(
         AIRPORT, "gufi", "lookahead", "record_id", "airport_configuration", "arrival_meter_fix"
     )
-    matched = match_by_lookahead(messages, features, "estimate", DEFAULTS.runway_match_seconds, ["record_id"])
-    matched = materialize(matched.drop(AIRPORT, "estimate"), "lookahead-matches")
+    by_lookahead = FeaturesByLookahead(features)
+    packed = lookup_join(messages, by_lookahead.packs, by_lookahead.KEYS, "left")
+    matched = by_lookahead.match(packed, "estimate", DEFAULTS.runway_match_seconds).drop(AIRPORT, "estimate")
+    matched = materialize(select_present(matched, [*MESSAGE, *matched.columns]), "lookahead-matches")
     log_report("runway features", filled_share(matched, MATCHED_LOOKAHEAD))
     return matched
 

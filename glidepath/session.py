@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -30,9 +31,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("glidepath").config(conf=conf).config(map=dict(settings or {})).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for shuffles of few bytes that lead to much work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:
+    """One task per core, unless that gives each fewer or more rows than the two bounds."""
+    fewest, most = rows_per_task
+    return max(min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism), math.ceil(rows / most), 1)
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

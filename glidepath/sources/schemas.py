@@ -4,6 +4,9 @@ Every time is a zone-less timestamp that means UTC. ``gufi`` is the flight id, `
 which a message was sent, and ``record_id`` a row's place in its table's load order.
 """
 
+MESSAGE_FEEDS = ("flight_messages", "position_reports", "metering_messages", "track_messages")
+GROWING_TABLES = (*MESSAGE_FEEDS, "flight_summaries", "runway_landings", "runway_features")
+
 SOURCE_SCHEMAS = {
     "flight_messages": """
         record_id bigint, gufi string, ts timestamp_ntz,
@@ -115,5 +118,9 @@ EXTRACT_SCHEMAS = {
 }
 
 
+def column_types(schema: str) -> dict[str, str]:
+    return dict(column.split() for column in schema.split(","))
+
+
 def extract_columns(name: str) -> list[str]:
-    return [column.split()[0] for column in EXTRACT_SCHEMAS[name].split(",")]
+    return list(column_types(EXTRACT_SCHEMAS[name]))

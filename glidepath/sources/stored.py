@@ -33,8 +33,8 @@ class StoredTable:
         self.csv = csv
         self._notes = Folder(spark, posixpath.join(path, "_parts"))
 
-    def replace(self, rows: DataFrame, parts: Iterable[str], *, order: Sequence[str] = (), tag: str = "") -> None:
-        """Make ``rows`` the whole content of ``parts``, and leave all other parts alone.
+    def replace(self, rows: DataFrame, parts: Iterable[str], *, order: Sequence[str] = (), tag: str = "") -> int:
+        """Make ``rows`` the whole content of ``parts``, leave all other parts alone, and return the row count.
 
         Each file is sorted by ``order``. ``tag`` describes how the rows were made, for
         ``complete_parts`` to recognise them by.
@@ -42,13 +42,14 @@ class StoredTable:
         parts = sorted(parts)
         self.withdraw(parts)
         written = Observation()
-        observed = rows.observe(written, F.collect_set(self._part_name()).alias("parts"))
+        observed = rows.observe(written, F.collect_set(self._part_name()).alias("parts"), F.expr("count(*) AS rows"))
         if order:
             observed = observed.sortWithinPartitions(*self.keys, *order)
         writer = csv_writer(observed) if self.csv else observed.write.format("parquet")
         writer.partitionBy(*self.keys).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         filled = sorted(written.get["parts"])
         self._note(sorted({*parts, *filled}), filled=filled, tag=tag, schema=rows.schema.jsonValue())
+        return written.get["rows"]
 
     def withdraw(self, parts: Iterable[str]) -> None:
         """Take parts out of the table until they are written again."""

@@ -68,7 +68,7 @@ def current_best_estimate(run: Run, feeds: Feeds, path: str) -> StreamingJob:
         extracts.metering_feed(feeds("metering_messages"), summaries, scope, lookback),
         extracts.tracked_messages(messages, scope, lookback).selectExpr(*keys, "ts AS tracked_at"),
     )
-    state = updates.groupBy(*keys).agg(
+    state = updates.where(all_present("gufi")).groupBy(*keys).agg(
         F.expr("max(ts) AS ts"),
         F.expr("min(tracked_at) AS time_first_tracked"),
         *(latest_present(name, F.struct("ts", "record_id")).alias(name) for name in ESTIMATE_FIELDS),
