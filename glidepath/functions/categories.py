@@ -6,7 +6,8 @@ An encoding is carried as its *slot*: the place of its single 1, or null for all
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,11 +28,19 @@ def one_hot(slot: str, width: int) -> Column:
     return F.expr(f"coalesce({marked}, array_repeat(0D, {width}))")
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """An array constant. As JSON it reaches the JVM in one call, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def place_among(categories: Sequence[str], value: ColumnOrName) -> Column:
+    """``slot_in`` for categories that are the same for every row."""
+    return slot_in(_constant(json.dumps(list(categories)), "array<string>"), value)
 
 
-def text_map(entries: Mapping[str, str | None]) -> Column:
-    """A map constant, made like ``text_array``."""
-    return F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")
+def constant_at(constants: Sequence[Any], sql_type: str, place: Column) -> Column:
+    """The constant at each row's place, from 0. Equal constants are held in the plan once."""
+    distinct: dict[str, int] = {}
+    places = [distinct.setdefault(json.dumps(constant), len(distinct)) for constant in constants]
+    held = _constant(f"[{', '.join(distinct)}]", f"array<{sql_type}>")
+    return F.get(held, F.get(_constant(json.dumps(places), "array<int>"), place))
+
+
+def _constant(json_text: str, sql_type: str) -> Column:
+    """As JSON a constant reaches the JVM in one call, however large it is. The optimizer parses it once."""
+    return F.from_json(F.lit(json_text), sql_type)

@@ -36,13 +36,13 @@ def aircraft_class_lookup(spark: SparkSession, data_dir: str, output_dir: str |
 
 def build_flight_table(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """Store and return one cross-checked row per landed flight, with its true landing time and split."""
-    run = Run.open(spark, data_dir, airports, parameters).with_extract_computed("landing_position")
+    run = Run.open(spark, data, airports, parameters).with_extract_computed("landing_position")
     outputs = Outputs(spark, output_dir)
     flights, _ = run_concurrently(
         spark,
@@ -54,13 +54,13 @@ def build_flight_table(
 
 def build_snapshot_table(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """Store and return what was known about each flight at each instant, its predicted runway included."""
-    run = Run.open(spark, data_dir, airports, parameters)
+    run = Run.open(spark, data, airports, parameters)
     stored = _store(run, Outputs(spark, output_dir), SNAPSHOTS, run.snapshot_table(MATCHED_LOOKAHEAD))
     _report_runways(run, stored)
     return stored.drop(MATCHED_LOOKAHEAD)
@@ -68,18 +68,18 @@ def build_snapshot_table(
 
 def build_training_table(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """Store and return the instants of tracked flights, labelled with the seconds left until landing."""
-    return store_training_table(Run.open(spark, data_dir, airports, parameters), Outputs(spark, output_dir))
+    return store_training_table(Run.open(spark, data, airports, parameters), Outputs(spark, output_dir))
 
 
 def build_sampled_training_table(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
@@ -88,7 +88,7 @@ def build_sampled_training_table(
 
     Without an ``output_dir`` nothing can have been saved, so the extract job runs first.
     """
-    run = Run.open(spark, data_dir, airports, replace(parameters, keep_unsampled=False))
+    run = Run.open(spark, data, airports, replace(parameters, keep_unsampled=False))
     outputs = Outputs(spark, output_dir)
     if output_dir is None:
         save_extracts(run, outputs)
@@ -97,7 +97,7 @@ def build_sampled_training_table(
 
 def build_training_table_in_batches(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
@@ -112,7 +112,7 @@ def build_training_table_in_batches(
     with the same settings finished are kept. ``from_extracts`` starts from the saved batch extracts.
     """
     outputs = Outputs(spark, output_dir)
-    run = Run.open(spark, data_dir, airports, parameters)
+    run = Run.open(spark, data, airports, parameters)
     if from_extracts:
         run = replace(run, saved_extract=outputs.load_extract)
     stored, tag, windows = outputs.training_batches(), settings_tag(run), run.scope.batches()

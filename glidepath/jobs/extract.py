@@ -25,13 +25,13 @@ SAVED_IN_LANDING_ORDER = ("flight_summary", "surveillance_landings")
 
 def extract_and_save_all(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """Save each airport's extracts for its whole window; return the rows and flights in each."""
-    run = Run.open(spark, data_dir, airports, parameters)
+    run = Run.open(spark, data, airports, parameters)
     outputs = Outputs(spark, output_dir)
     save_extracts(run, outputs)
     return _inventory(outputs, run.scope.windows()).selectExpr(
@@ -41,7 +41,7 @@ def extract_and_save_all(
 
 def extract_in_batches(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
@@ -53,7 +53,7 @@ def extract_in_batches(
 
     With ``resume``, batches that a stopped run with the same settings finished are not done again.
     """
-    run = Run.open(spark, data_dir, airports, parameters)
+    run = Run.open(spark, data, airports, parameters)
     outputs = Outputs(spark, output_dir)
     tag = settings_tag(run)
     done = set.intersection(*(outputs.extract(name).complete_parts(tag) for name in EXTRACT_SCHEMAS)) if resume else ()
@@ -64,7 +64,9 @@ def extract_in_batches(
     )
 
 
-def load_typed_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str = "flight_messages") -> DataFrame:
+def load_typed_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str = "flight_messages"
+) -> DataFrame:
     """Save a whole feed as CSV for a system that reads no Parquet, and return it as loaded from there."""
     path = Outputs(spark, output_dir).path_of("feeds", feed, stamped_name())
     csv_writer(Sources(spark, data_dir).table(feed)).save(path)

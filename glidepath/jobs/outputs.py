@@ -64,5 +64,5 @@ class Outputs:
 def log_report(title: str, report: DataFrame) -> None:
     """Log an aggregate that has a fixed, small number of rows per airport of the run."""
     for row in sorted(report.collect(), key=str):
-        cells = (f"{name}={round(value, 2) if isinstance(value, float) else value}" for name, value in row.asDict().items())
-        log.info("%s: %s", title, " ".join(cells))
+        cells = {name: round(value, 2) if isinstance(value, float) else value for name, value in row.asDict().items()}
+        log.info("%s: %s", title, " ".join(f"{name}={value}" for name, value in cells.items()))

@@ -1,16 +1,16 @@
-"""All stages in one run, and restarting from any of them."""
+"""All stages in one run, restarting from any of them, and running any job by its name."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import inspect
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.jobs.engineer import FLIGHTS, TRAINING, store_training_table
-from glidepath.jobs.extract import save_extracts
-from glidepath.jobs.modelling import PREDICTIONS, configured_grids, model_stored_table
+from glidepath.jobs import engineer, extract, modelling
 from glidepath.jobs.outputs import Outputs
 from glidepath.models.regressors import Passthrough
 from glidepath.operators.columns import union_by_name
@@ -19,13 +19,14 @@ from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT
 from glidepath.plans.snapshots import instant_counts
 from glidepath.settings import DEFAULTS, Parameters
+from glidepath.sources.tables import Sources
 
 STAGES = ("extract", "engineering", "modelling")
 
 
 def run_all_stages(
     spark: SparkSession,
-    data_dir: str,
+    data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
     parameters: Parameters = DEFAULTS,
@@ -40,19 +41,54 @@ def run_all_stages(
     if from_stage not in STAGES:
         raise ValueError(f"unknown stage: {from_stage}; choose from {', '.join(STAGES)}")
     stages = STAGES[STAGES.index(from_stage) :]
-    grids = configured_grids(parameters)
-    run = Run.open(spark, data_dir, airports, parameters)
+    grids = modelling.configured_grids(parameters)
+    run = Run.open(spark, data, airports, parameters)
     outputs = Outputs(spark, output_dir)
     if "extract" in stages:
-        save_extracts(run, outputs)
+        extract.save_extracts(run, outputs)
     if "engineering" in stages:
-        store_training_table(replace(run, saved_extract=outputs.load_extract), outputs)
-    model_stored_table(outputs, run.scope, parameters, grids)
+        engineer.store_training_table(replace(run, saved_extract=outputs.load_extract), outputs)
+    modelling.model_stored_table(outputs, run.scope, parameters, grids)
     return _summary(run, outputs)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        extract.extract_and_save_all,
+        extract.extract_in_batches,
+        engineer.build_flight_table,
+        engineer.build_snapshot_table,
+        engineer.build_training_table,
+        engineer.build_sampled_training_table,
+        engineer.build_training_table_in_batches,
+        modelling.train_and_evaluate_models,
+        run_all_stages,
+    )
+}
+
+
+def run_job(
+    spark: SparkSession,
+    name: str,
+    data: str | Sources,
+    output_dir: str,
+    airports: Sequence[str] | None = None,
+    overrides: Mapping[str, Any] | None = None,
+    **options: Any,
+) -> DataFrame:
+    """Run the named job with ``overrides`` of the default parameters. ``options`` are the job's own keywords."""
+    if name not in JOBS:
+        raise ValueError(f"unknown job: {name}; choose from {', '.join(JOBS)}")
+    unsupported = sorted(options.keys() - inspect.signature(JOBS[name]).parameters.keys())
+    if unsupported:
+        raise ValueError(f"{name} has no option {', '.join(unsupported)}")
+    return JOBS[name](spark, data, output_dir, airports, DEFAULTS.with_overrides(overrides or {}), **options)
+
+
 def _summary(run: Run, outputs: Outputs) -> DataFrame:
-    flights, training, predictions = (outputs.table(name).read(run.scope.parts) for name in (FLIGHTS, TRAINING, PREDICTIONS))
+    tables = (engineer.FLIGHTS, engineer.TRAINING, modelling.PREDICTIONS)
+    flights, training, predictions = (outputs.table(name).read(run.scope.parts) for name in tables)
     rows = union_by_name(
         run.scope.settings(),
         instant_counts(flights, run.parameters.step_seconds).select(AIRPORT, "instants"),
@@ -63,5 +99,9 @@ def _summary(run: Run, outputs: Outputs) -> DataFrame:
         f"avg(absolute_error) FILTER (WHERE model = '{name}') AS {'baseline' if name == Passthrough.kind else name}_mae"
         for name in run.parameters.models
     ]
-    sizes = ["count(instants) AS flight_count", "zeroifnull(sum(instants)) AS snapshot_rows", "count(training_row) AS training_rows"]
+    sizes = [
+        "count(instants) AS flight_count",
+        "zeroifnull(sum(instants)) AS snapshot_rows",
+        "count(training_row) AS training_rows",
+    ]
     return rows.groupBy(AIRPORT).agg(*map(F.expr, [*sizes, *errors]))

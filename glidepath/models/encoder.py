@@ -1,4 +1,4 @@
-"""One airport's fitted feature preparation."""
+"""Each airport's fitted feature preparation."""
 
 from __future__ import annotations
 
@@ -6,20 +6,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.functions.categories import one_hot, slot_in, text_array, text_map
-from glidepath.functions.columns import as_column, quoted
+from glidepath.functions.categories import constant_at, one_hot, slot_in
+from glidepath.functions.columns import quoted
+from glidepath.models.corrections import NO_SLOT
 from glidepath.plans.features import add_durations, fill_missing
 from glidepath.plans.scope import AIRPORT
 from glidepath.settings import Airport
 from glidepath.sources.tables import collect_bounded
 from glidepath.spec import Encoding, InputSpec
 
-FEATURES = "features"
-
 # Every category is a feature of the model, so these bound the model's size, not the data's.
 MAX_CATEGORIES_PER_AIRPORT = 10_000
 MAX_AIRCRAFT_TYPES = 50_000
@@ -42,28 +42,38 @@ class FeatureEncoder:
         return asdict(self)
 
     @property
-    def feature_names(self) -> list[str]:
-        """What each place of the feature vector holds: a number, or an indicator like ``carrier_slot=2``."""
-        indicators = [f"{item.slot}={n}" for item in self.spec.encoded() for n in range(len(self.categories[item.name]))]
-        return self.spec.numeric_features + indicators
-
-    def add_features(self, rows: DataFrame) -> DataFrame:
-        """Fill the raw inputs in place, and add the spec's feature columns and their vector."""
-        slots = {}
-        for item in self.spec.encoded():
-            value = as_column(item.name)
-            if item.encoding == Encoding.AIRCRAFT_CLASS:
-                value = F.try_element_at(text_map(self.aircraft_classes), value)
-            slots[item.slot] = slot_in(text_array(self.categories[item.name]), value)
-        # A number that is still null belongs to a row that the guards refuse, or to an optional
-        # input without a fill rule. The vector is dense because trees read that much faster.
+    def terms(self) -> np.ndarray:
+        """For each place of the ``vector``: which of the spec's features it is from, and the slot it marks."""
+        slots = [[NO_SLOT]] * len(self.spec.numeric_features)
+        slots += [range(len(self.categories[item.name])) for item in self.spec.encoded()]
+        return np.array([(feature, slot) for feature, marked in enumerate(slots) for slot in marked])
+
+    def vector(self) -> Column:
+        """The features as MLlib takes them. The vector is dense because trees read that much faster."""
+        # A number that is still null is an optional input without a fill rule.
         numbers = ", ".join(f"coalesce({quoted(name)}, 0D)" for name in self.spec.numeric_features)
         indicators = [one_hot(item.slot, len(self.categories[item.name])) for item in self.spec.encoded()]
-        return (
-            add_durations(fill_missing(rows, self.spec), self.spec)
-            .withColumns(slots)
-            .withColumn(FEATURES, array_to_vector(F.concat(F.expr(f"array({numbers})"), *indicators)))
-        )
+        return array_to_vector(F.concat(F.expr(f"array({numbers})"), *indicators))
+
+
+def add_features(rows: DataFrame, spec: InputSpec, encoders: Sequence[FeatureEncoder], which: Column) -> DataFrame:
+    """Fill the raw inputs in place and add the spec's features, by the encoder at each row's place ``which``."""
+    encoded = spec.encoded()
+    classes = constant_at([encoder.aircraft_classes for encoder in encoders], "map<string, string>", which)
+    values = [
+        F.try_element_at(classes, item.name) if item.encoding == Encoding.AIRCRAFT_CLASS else item.name
+        for item in encoded
+    ]
+    lists = [[encoder.categories[item.name] for item in encoded] for encoder in encoders]
+    texts = F.array(*values).cast("array<string>")
+    # With a lookup written out per input, the generated code would be too long for the JVM to compile.
+    places = F.zip_with(constant_at(lists, "array<array<string>>", which), texts, F.array_position)
+    return (
+        add_durations(fill_missing(rows, spec), spec)
+        .withColumn("_places", places)
+        .withColumns({item.slot: F.expr(f"int(nullifzero(_places[{n}]) - 1)") for n, item in enumerate(encoded)})
+        .drop("_places")
+    )
 
 
 def fit_encoders(
@@ -71,7 +81,7 @@ def fit_encoders(
 ) -> dict[str, FeatureEncoder]:
     """Each airport's encoder, with the categories that occur in its ``rows``, from one pass over all."""
     classified = class_lookup.where("category IS NOT NULL").select("aircraft_type", "category")
-    classes = dict(collect_bounded(classified, MAX_AIRCRAFT_TYPES, "aircraft types in the class lookup"))
+    classes = dict(sorted(collect_bounded(classified, MAX_AIRCRAFT_TYPES, "aircraft types in the class lookup")))
     learned = [item.name for item in spec.encoded(Encoding.LEARNED)]
     seen: dict[tuple[str, str], list[str]] = {}
     if learned:

@@ -1,43 +1,83 @@
-"""MLlib's tree ensembles, without a Python object for every tree.
-
-PySpark wraps each tree of an ensemble as soon as it is fitted or loaded. For 300 trees that takes
-seconds under the interpreter lock, which serialises the many concurrent fits of a grid search.
-These subclasses wrap the trees only when they are asked for, and are otherwise the same.
-"""
+"""Fitting MLlib's tree ensembles, and taking their nodes out of the JVM."""
 
 from __future__ import annotations
 
-from typing import Self
+import posixpath
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import regression
 from pyspark.sql import SparkSession
 
+from glidepath.models.corrections import Trees
+from glidepath.sources.scratch import temporary_folder
+
+# The part of MLlib's saved form of an ensemble that is read.
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, rawCount: bigint, leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
+    >
+"""
+
 
 class _LazyTrees:
-    java_name: str
+    """PySpark wraps every tree of a new ensemble, which holds up concurrent fits for seconds each."""
 
     @property
     def trees(self) -> list[regression.DecisionTreeRegressionModel]:
-        return [regression.DecisionTreeRegressionModel(tree) for tree in self._java_obj.trees()]
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        return cls(getattr(SparkSession.active()._jvm, cls.java_name).load(path))
+        return super().trees
 
 
-class RandomForestRegressionModel(_LazyTrees, regression.RandomForestRegressionModel):
-    java_name = "org.apache.spark.ml.regression.RandomForestRegressionModel"
+class _ForestModel(_LazyTrees, regression.RandomForestRegressionModel):
+    pass
 
 
-class GBTRegressionModel(_LazyTrees, regression.GBTRegressionModel):
-    java_name = "org.apache.spark.ml.regression.GBTRegressionModel"
+class _BoostedModel(_LazyTrees, regression.GBTRegressionModel):
+    pass
 
 
 class RandomForestRegressor(regression.RandomForestRegressor):
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return RandomForestRegressionModel(java_model)
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
 
 
 class GBTRegressor(regression.GBTRegressor):
-    def _create_model(self, java_model) -> GBTRegressionModel:
-        return GBTRegressionModel(java_model)
+    def _create_model(self, java_model) -> _BoostedModel:
+        return _BoostedModel(java_model)
+
+
+def trees_of(
+    spark: SparkSession, ensemble: _ForestModel | _BoostedModel, weights: Sequence[float], terms: np.ndarray
+) -> Trees:
+    """An ensemble over continuous features, with a weight for each tree and a term for each feature."""
+    path = posixpath.join(temporary_folder(spark, "ensemble"), "model")
+    ensemble.save(path)
+    saved = spark.read.schema(_SAVED_NODES).parquet(posixpath.join(path, "data"))
+    columns = saved.selectExpr(
+        "treeID AS tree",
+        "nodeData.id AS number",
+        "nodeData.prediction AS prediction",
+        "nodeData.rawCount AS fitting_rows",
+        "nodeData.leftChild AS no",
+        "nodeData.rightChild AS yes",
+        "greatest(nodeData.split.featureIndex, 0) AS feature",
+        "zeroifnull(get(nodeData.split.leftCategoriesOrThreshold, 0)) AS threshold",
+    )
+    table = columns.toArrow().sort_by([("tree", "ascending"), ("number", "ascending")])
+    nodes = {name: table[name].to_numpy() for name in table.column_names}
+
+    itself = np.arange(table.num_rows)[:, None]
+    within_tree = np.column_stack([nodes["no"], nodes["yes"]])
+    tests, test = np.unique(np.column_stack([nodes["feature"], nodes["threshold"]]), axis=0, return_inverse=True)
+    return Trees(
+        terms=terms[tests[:, 0].astype(int)],
+        thresholds=tests[:, 1],
+        roots=np.flatnonzero(nodes["number"] == 0),
+        test=test.ravel(),
+        children=np.where(within_tree < 0, itself, itself - nodes["number"][:, None] + within_tree),
+        value=nodes["prediction"] * np.take(weights, nodes["tree"]),
+        fitting_rows=nodes["fitting_rows"],
+        depth=ensemble.getMaxDepth(),
+    )

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import io
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
+import numpy as np
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.functions.categories import text_array
-from glidepath.functions.columns import as_column, quoted
-from glidepath.models.encoder import FeatureEncoder
-from glidepath.models.regressors import REGRESSORS, Correction, Regressor
-from glidepath.operators.columns import require_columns, union_by_name
+from glidepath.functions.categories import constant_at, place_among
+from glidepath.functions.columns import quoted
+from glidepath.models.corrections import Correction, correction_seconds
+from glidepath.models.encoder import FeatureEncoder, add_features
+from glidepath.models.regressors import REGRESSORS, Regressor
+from glidepath.operators.columns import add_null_columns, require_columns
 from glidepath.operators.evaluation import PREDICTED
 from glidepath.plans.guards import PREDICTED_TIME, REFUSAL, with_guarded_prediction, with_refusal
 from glidepath.plans.scope import AIRPORT
-from glidepath.session import map_concurrently
 from glidepath.sources.filesystem import Folder
 
+OUTPUTS = (REFUSAL, PREDICTED, PREDICTED_TIME)
 NO_MODEL = "no_model"
+DESCRIPTION_FILE = "model.json"
+CORRECTION_FILE = "correction.npz"
 
 
 class LandingModel(Model):
@@ -36,49 +41,67 @@ class LandingModel(Model):
         self.regressor = regressor
         self.correction = correction
 
+    @property
+    def can_predict(self) -> bool:
+        """False if there was something to learn, but no row to learn it from."""
+        return self.correction is not None or self.regressor.learns is None
+
     @classmethod
     def load_from(cls, folder: Folder) -> LandingModel:
-        saved = folder.read_json("model.json")
+        saved = folder.read_json(DESCRIPTION_FILE)
         regressor = REGRESSORS[saved["kind"]](**saved["settings"])
         correction = None
-        if saved["unit_seconds"] is not None:
-            correction = Correction(regressor.model_class.load(folder.path_of("regressor")), saved["unit_seconds"])
+        if saved["has_correction"]:
+            correction = regressor.learns(**np.load(io.BytesIO(folder.read_bytes(CORRECTION_FILE))))
         return cls(FeatureEncoder.from_dict(saved["encoder"]), regressor, correction)
 
     def save_to(self, folder: Folder) -> None:
-        if self.correction:
-            self.correction.model.save(folder.path_of("regressor"))
+        if self.correction is not None:
+            arrays = io.BytesIO()
+            np.savez_compressed(arrays, **vars(self.correction))
+            folder.write_bytes(CORRECTION_FILE, arrays.getvalue())
         description = {
             "kind": self.regressor.kind,
             "settings": asdict(self.regressor),
-            "unit_seconds": self.correction.unit_seconds if self.correction else None,
+            "has_correction": self.correction is not None,
             "encoder": self.encoder.to_dict(),
         }
-        folder.write_json("model.json", description)
+        folder.write_json(DESCRIPTION_FILE, description)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        spec = self.encoder.spec
-        require_columns(dataset, spec.names, "model inputs")
-        if self.correction is None and self.regressor.model_class:
-            return _refuse_all(dataset)
-        inputs = dataset.selectExpr("struct(*) AS _row", *map(quoted, dict.fromkeys(["ts", *spec.names])))
-        features = self.encoder.add_features(with_refusal(inputs, spec, text_array(self.encoder.known_runways)))
-        scored = self.regressor.add_seconds(features, self.correction, "_seconds")
-        guarded = with_guarded_prediction(scored, as_column("_seconds"), spec)
-        return guarded.selectExpr("_row.*", REFUSAL, PREDICTED, PREDICTED_TIME)
+        return _score(dataset, [self] if self.can_predict else [], F.lit(0))
 
 
 def score_by_airport(rows: DataFrame, models: Mapping[str, LandingModel]) -> DataFrame:
-    """Score each row with its airport's model; rows of other airports stay, refused.
-
-    Each model reads its own airport's rows, so a table partitioned by airport is scanned once.
-    """
-    airport = as_column(AIRPORT)
-    scored = map_concurrently(rows.sparkSession, lambda code: models[code].transform(rows.where(airport == code)), models)
-    return union_by_name(*scored, _refuse_all(rows.where(airport.isNull() | ~airport.isin(list(models)))))
-
-
-def _refuse_all(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*", f"'{NO_MODEL}' AS {REFUSAL}", f"double(NULL) AS {PREDICTED}", f"NULL::timestamp_ntz AS {PREDICTED_TIME}"
+    """Score each row with its airport's model, in one pass without a shuffle. Other rows stay, refused."""
+    able = {code: model for code, model in models.items() if model.can_predict}
+    return _score(rows, list(able.values()), place_among(list(able), AIRPORT))
+
+
+def unguarded_seconds(features: DataFrame, models: Sequence[LandingModel], which: Column) -> Column:
+    """For rows that have the features, the output of the model at each row's place ``which``."""
+    start = F.get(F.expr(f"array({', '.join(model.regressor.start for model in models)})"), which)
+    corrections = [model.correction for model in models]
+    return start + correction_seconds(features.sparkSession, corrections, which, models[0].encoder.spec.features)
+
+
+def _score(rows: DataFrame, models: Sequence[LandingModel], place: Column) -> DataFrame:
+    if not models:
+        refused = rows.withColumn(REFUSAL, F.lit(NO_MODEL))
+        return add_null_columns(refused, {PREDICTED: "double", PREDICTED_TIME: "timestamp_ntz"})
+    encoders = [model.encoder for model in models]
+    spec, which = encoders[0].spec, F.col("_model")
+    if any(encoder.spec != spec for encoder in encoders):
+        raise ValueError("these models were fitted on different input specs; score with them separately")
+    require_columns(rows, spec.names, "model inputs")
+
+    # Inputs are filled in place on the way to the features, so the caller's columns are set aside.
+    own = [quoted(name) for name in rows.columns if name not in OUTPUTS]
+    inputs = rows.selectExpr("*", *(f"{name} AS _own{n}" for n, name in enumerate(own))).withColumn("_model", place)
+    runways = constant_at([encoder.known_runways for encoder in encoders], "array<string>", which)
+    checked = with_refusal(inputs, spec, runways).withColumn(
+        REFUSAL, F.expr(f"if(_model IS NULL, '{NO_MODEL}', {REFUSAL})")
     )
+    features = add_features(checked, spec, encoders, which)
+    guarded = with_guarded_prediction(features, unguarded_seconds(features, models, which), spec)
+    return guarded.selectExpr(*(f"_own{n} AS {name}" for n, name in enumerate(own)), *OUTPUTS)

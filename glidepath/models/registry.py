@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,8 @@ from glidepath.models.landing import LandingModel
 from glidepath.models.training import Fit
 from glidepath.session import map_concurrently
 from glidepath.settings import Airport
+from glidepath.sources.filesystem import Folder
+from glidepath.sources.stored import MissingOutputError
 from glidepath.sources.versions import Versions
 
 
@@ -27,6 +29,14 @@ class ModelRegistry:
     def versions(self, code: str, kind: str) -> Versions:
         return Versions(self.spark, posixpath.join(self.path, quote(code, safe=""), kind))
 
+    def airports(self, kind: str) -> list[str]:
+        """The airports that have a model of this kind. Fails if none has."""
+        known = map(unquote, Folder(self.spark, self.path).names())
+        codes = [code for code in known if self.versions(code, kind).names()]
+        if not codes:
+            raise MissingOutputError(f"{self.path} holds no {kind} model")
+        return codes
+
     def save(self, airport: Airport, fit: Fit, details: Mapping[str, Any]) -> str:
         """Save a fitted model and return its version. The airport's settings name its runway model."""
         regressor, spec = fit.model.regressor, fit.model.encoder.spec

@@ -2,73 +2,51 @@
 
 from __future__ import annotations
 
-import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from itertools import product
 from typing import Any, ClassVar, Self
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions.columns import quoted
-from glidepath.models.encoder import FEATURES
-from glidepath.models.ensembles import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from glidepath.sources.scratch import temporary_folder
+from glidepath.models.corrections import Correction, Linear, Trees
+from glidepath.models.encoder import FeatureEncoder
+from glidepath.models.ensembles import GBTRegressor, RandomForestRegressor, trees_of
 from glidepath.spec import ESTIMATE, LABEL
 
 
-@dataclass(frozen=True)
-class Correction:
-    """A fitted MLlib model whose output, in units of ``unit_seconds``, is added to the starting point."""
-
-    model: RegressionModel
-    unit_seconds: float = 1.0
-
-
 @dataclass(frozen=True)
 class Regressor(ABC):
-    """``residual_of`` names the feature that predictions start from; with ``None`` they start from 0."""
+    """``residual_of`` names the feature that predictions start from; left empty, they start from 0."""
 
     kind: ClassVar[str]
-    model_class: ClassVar[type[RegressionModel] | None] = None
+    learns: ClassVar[type[Correction] | None] = None
 
-    residual_of: str | None = ESTIMATE
+    residual_of: str = ESTIMATE
 
-    @abstractmethod
-    def fit(self, rows: DataFrame, seed: int) -> Correction | None:
-        """Learn from one or more rows that have the features and the label."""
+    @property
+    def start(self) -> str:
+        """SQL for the seconds that the learned correction is added to."""
+        return quoted(self.residual_of) if self.residual_of else "0D"
 
-    def add_seconds(self, rows: DataFrame, correction: Correction | None, output: str) -> DataFrame:
-        """Add the unguarded prediction to rows that have the features."""
-        if correction is None:
-            return rows.withColumn(output, F.expr(self._start))
-        seconds = F.expr(f"{self._start} + prediction * {correction.unit_seconds!r}D")
-        return correction.model.transform(rows).withColumn(output, seconds).drop("prediction")
+    @abstractmethod
+    def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> Correction | None:
+        """Learn from one or more rows that have the encoder's features and the label."""
 
     def fitted_through(self, grid: Sequence[Self]) -> Self:
-        """The candidate of the grid whose fit also answers for this one. Often that is this one."""
+        """Settings whose fit contains this candidate's, and those of as many others of the grid as can be."""
         return self
 
-    def held_out_errors(self, correction: Correction, rows: DataFrame, served: Sequence[Self]) -> list[float]:
-        """The mean absolute error on ``rows`` of each candidate that is ``fitted_through`` this one."""
-        scored = self.add_seconds(rows, correction, "_seconds")
-        return [scored.selectExpr(f"avg(abs({LABEL} - _seconds))").first()[0]] * len(served)
-
-    @property
-    def _start(self) -> str:
-        return quoted(self.residual_of) if self.residual_of else "0D"
+    def part_of(self, correction: Correction) -> Correction:
+        """This candidate's model, given the one that it is ``fitted_through``."""
+        return correction
 
-    def _residuals(self, rows: DataFrame, unit_seconds: float = 1.0) -> DataFrame:
-        return rows.selectExpr(FEATURES, f"({LABEL} - {self._start}) / {unit_seconds!r}D AS label")
+    def _residuals(self, rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+        return rows.select(encoder.vector().alias("features"), F.expr(f"{LABEL} - {self.start} AS label"))
 
 
 @dataclass(frozen=True)
@@ -77,16 +55,20 @@ class Passthrough(Regressor):
 
     kind = "passthrough"
 
-    def fit(self, rows: DataFrame, seed: int) -> None:
+    def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> None:
         return None
 
 
 @dataclass(frozen=True)
 class Forest(Regressor):
-    """A random forest. ``max_features`` is per split: ``sqrt``, ``all`` or another MLlib strategy."""
+    """A random forest. ``max_features`` is per split: ``sqrt``, ``all`` or another MLlib strategy.
+
+    Trees are independent and grow from the top, so a large forest contains every smaller and
+    shallower one. That gives ``min_split_rows``, which MLlib lacks, and spares a grid most fits.
+    """
 
     kind = "forest"
-    model_class = RandomForestRegressionModel
+    learns = Trees
 
     trees: int = 300
     max_features: str = "sqrt"
@@ -94,7 +76,7 @@ class Forest(Regressor):
     min_split_rows: int = 2
     max_depth: int = 8
 
-    def fit(self, rows: DataFrame, seed: int) -> Correction:
+    def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> Trees:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy=self.max_features,
@@ -102,32 +84,21 @@ class Forest(Regressor):
             maxDepth=self.max_depth,
             cacheNodeIds=True,
             seed=seed,
-        ).fit(self._residuals(rows))
-        return Correction(self._pruned(forest, rows) if self._limits_splits else forest)
+        ).fit(self._residuals(rows, encoder))
+        return self.part_of(trees_of(rows.sparkSession, forest, [1 / self.trees] * self.trees, encoder.terms))
 
     def fitted_through(self, grid: Sequence[Self]) -> Self:
-        return self if self._limits_splits else replace(self, min_split_rows=2)
+        growth = (self.residual_of, self.max_features, self.min_leaf_rows)
+        alike = [other for other in grid if (other.residual_of, other.max_features, other.min_leaf_rows) == growth]
+        return replace(
+            self,
+            trees=max(other.trees for other in alike),
+            max_depth=max(other.max_depth for other in alike),
+            min_split_rows=min(other.min_split_rows for other in alike),
+        )
 
-    @property
-    def _limits_splits(self) -> bool:
-        return self.min_split_rows > 2 * self.min_leaf_rows
-
-    def _pruned(self, forest: RandomForestRegressionModel, rows: DataFrame) -> RandomForestRegressionModel:
-        """Turn nodes of fewer than ``min_split_rows`` rows into leaves.
-
-        MLlib has no such setting, but it grows trees from the top, so cutting them back in their
-        saved form gives the trees that stopping early would have.
-        """
-        spark = rows.sparkSession
-        folder = temporary_folder(spark, "forest")
-        grown, pruned = posixpath.join(folder, "grown"), posixpath.join(folder, "pruned")
-        forest.save(grown)
-        leaf = F.col("nodeData").withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-        node = F.when(F.col("nodeData.rawCount") < self.min_split_rows, leaf).otherwise(F.col("nodeData"))
-        spark.read.parquet(f"{grown}/data").withColumn("nodeData", node).write.parquet(f"{pruned}/data")
-        spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
-        spark.read.text(f"{grown}/metadata").write.text(f"{pruned}/metadata")
-        return RandomForestRegressionModel.load(pruned)
+    def part_of(self, correction: Trees) -> Trees:
+        return correction.cut(self.trees, self.max_depth, self.min_split_rows, len(correction.roots) / self.trees)
 
 
 @dataclass(frozen=True)
@@ -135,7 +106,7 @@ class BoostedTrees(Regressor):
     """Gradient-boosted trees with absolute loss."""
 
     kind = "boosted"
-    model_class = GBTRegressionModel
+    learns = Trees
 
     rounds: int = 20
     learning_rate: float = 0.3
@@ -144,14 +115,14 @@ class BoostedTrees(Regressor):
     min_gain: float = 0.0
     max_features: str = "all"
 
-    def fit(self, rows: DataFrame, seed: int) -> Correction:
+    def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> Trees:
         # With absolute loss an MLlib tree moves a prediction by at most the learning rate, so the
         # residual is measured in units of its own spread. MLlib fits the first tree with squared
         # loss; the tails are pulled in so that outliers cannot steer that one either.
-        lowest, lower, upper, highest = self._residuals(rows).approxQuantile("label", [0.01, 0.25, 0.75, 0.99], 0.001)
+        residuals = self._residuals(rows, encoder)
+        lowest, lower, upper, highest = residuals.approxQuantile("label", [0.01, 0.25, 0.75, 0.99], 0.001)
         unit = max((upper - lower) / 2, 1.0)
-        pulled_in = F.greatest(F.least("label", F.lit(highest / unit)), F.lit(lowest / unit))
-        trees = GBTRegressor(
+        boosted = GBTRegressor(
             lossType="absolute",
             maxIter=self.rounds,
             stepSize=self.learning_rate,
@@ -160,17 +131,15 @@ class BoostedTrees(Regressor):
             minInfoGain=self.min_gain,
             featureSubsetStrategy=self.max_features,
             seed=seed,
-        ).fit(self._residuals(rows, unit).withColumn("label", pulled_in))
-        return Correction(trees, unit)
+        ).fit(residuals.withColumn("label", F.greatest(F.least("label", F.lit(highest)), F.lit(lowest)) / unit))
+        return trees_of(rows.sparkSession, boosted, [weight * unit for weight in boosted.treeWeights], encoder.terms)
 
     def fitted_through(self, grid: Sequence[Self]) -> Self:
         """A shorter ensemble is the beginning of a longer one with the same settings."""
-        return max((other for other in grid if replace(other, rounds=self.rounds) == self), key=lambda c: c.rounds)
+        return replace(self, rounds=max(other.rounds for other in grid if replace(other, rounds=self.rounds) == self))
 
-    def held_out_errors(self, correction: Correction, rows: DataFrame, served: Sequence[Self]) -> list[float]:
-        unit = correction.unit_seconds
-        errors = correction.model.evaluateEachIteration(self._residuals(rows, unit), "absolute")
-        return [errors[candidate.rounds - 1] * unit for candidate in served]
+    def part_of(self, correction: Trees) -> Trees:
+        return correction.cut(self.rounds, self.max_depth)
 
 
 @dataclass(frozen=True)
@@ -178,16 +147,14 @@ class Lasso(Regressor):
     """Minimises half the mean squared error plus ``alpha`` times the absolute, unscaled coefficients."""
 
     kind = "lasso"
-    model_class = LinearRegressionModel
+    learns = Linear
 
     alpha: float = 5.0
 
-    def fit(self, rows: DataFrame, seed: int) -> Correction:
-        # The assembler makes the mostly-zero vectors sparse, which shortens the one pass over them.
-        dense = self._residuals(rows).withColumnRenamed(FEATURES, "_dense")
-        sparse = VectorAssembler(inputCols=["_dense"], outputCol=FEATURES).transform(dense)
-        linear = LinearRegression(regParam=self.alpha, elasticNetParam=1, standardization=False, maxIter=1000, tol=1e-9)
-        return Correction(linear.fit(sparse))
+    def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> Linear:
+        lasso = LinearRegression(regParam=self.alpha, elasticNetParam=1, standardization=False, maxIter=1000, tol=1e-9)
+        fitted = lasso.fit(self._residuals(rows, encoder))
+        return Linear(encoder.terms, fitted.coefficients.toArray(), fitted.intercept)
 
 
 REGRESSORS: dict[str, type[Regressor]] = {kind.kind: kind for kind in (Passthrough, Forest, BoostedTrees, Lasso)}

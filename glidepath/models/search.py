@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions.draws import uniform_draw
+from glidepath.models.encoder import FeatureEncoder
+from glidepath.models.landing import LandingModel, unguarded_seconds
 from glidepath.models.regressors import Regressor
 from glidepath.operators.ordered import number_rows
 from glidepath.session import map_concurrently
+from glidepath.spec import LABEL
 
 DEALING_SLICES = 4096
 
@@ -44,21 +47,29 @@ def assign_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     return dealt.withColumn("fold", F.pmod("fold", folds))
 
 
-def cross_validate(rows: DataFrame, grid: Sequence[Regressor], folds: int, seed: int) -> list[Trial]:
-    """Try every candidate on the same folds. Candidates that one fit can answer for share that fit."""
+def cross_validate(
+    rows: DataFrame, encoder: FeatureEncoder, grid: Sequence[Regressor], folds: int, seed: int
+) -> list[Trial]:
+    """Try every candidate on the same folds. Candidates that one fit contains share that fit."""
     served: dict[Regressor, list[Regressor]] = {}
     for candidate in grid:
         served.setdefault(candidate.fitted_through(grid), []).append(candidate)
     folded = assign_folds(rows, folds, seed)
 
-    def hold_out(task: tuple[int, Regressor]) -> list[tuple[Regressor, float]]:
+    def hold_out(task: tuple[int, Regressor]) -> dict[Regressor, float]:
         fold, regressor = task
-        correction = regressor.fit(folded.where(f"fold <> {fold}"), seed)
-        errors = regressor.held_out_errors(correction, folded.where(f"fold = {fold}"), served[regressor])
-        return list(zip(served[regressor], errors, strict=True))
-
-    fold_errors: dict[Regressor, list[float]] = {candidate: [] for candidate in grid}
-    for results in map_concurrently(rows.sparkSession, hold_out, product(range(folds), served)):
-        for candidate, error in results:
-            fold_errors[candidate].append(error)
-    return [Trial(candidate, tuple(errors)) for candidate, errors in fold_errors.items()]
+        whole = regressor.fit(folded.where(f"fold <> {fold}"), encoder, seed)
+        models = [LandingModel(encoder, candidate, candidate.part_of(whole)) for candidate in served[regressor]]
+        return _mean_absolute_errors(folded.where(f"fold = {fold}"), models)
+
+    results = map_concurrently(rows.sparkSession, hold_out, product(range(folds), served))
+    return [
+        Trial(candidate, tuple(errors[candidate] for errors in results if candidate in errors)) for candidate in grid
+    ]
+
+
+def _mean_absolute_errors(rows: DataFrame, models: Sequence[LandingModel]) -> dict[Regressor, float]:
+    tried = rows.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS _model")
+    error = F.col(LABEL) - unguarded_seconds(tried, models, F.col("_model"))
+    means = tried.groupBy("_model").agg(F.avg(F.abs(error)))
+    return {models[place].regressor: mean for place, mean in means.collect()}

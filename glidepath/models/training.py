@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.models.encoder import FEATURES, fit_encoders
+from glidepath.functions.categories import place_among
+from glidepath.models.corrections import Trees
+from glidepath.models.encoder import add_features, fit_encoders
 from glidepath.models.landing import LandingModel
 from glidepath.models.regressors import Regressor
 from glidepath.models.search import Trial, cross_validate
-from glidepath.plans.guards import REFUSAL, with_refusal
+from glidepath.plans.guards import is_learnable, with_refusal
 from glidepath.plans.scope import AIRPORT, Scope
 from glidepath.session import run_concurrently, task_count
 from glidepath.settings import Parameters
@@ -47,14 +50,14 @@ def fitting_rows(table: DataFrame, scope: Scope, parameters: Parameters, *, samp
     spec = parameters.spec
     train = table.where("split = 'train' AND train_sample" if sampled_only else "split = 'train'")
     checked = with_refusal(scope.attach(train, "known_runways"), spec, "known_runways")
-    valid = checked.where(F.isnull(REFUSAL) & F.col(LABEL).between(*spec.label_limits))
-    return valid.select(*dict.fromkeys([AIRPORT, "gufi", "ts", *spec.names, LABEL]))
+    return checked.where(is_learnable(spec)).select(*dict.fromkeys([AIRPORT, "gufi", "ts", *spec.names, LABEL]))
 
 
 class Trainer:
-    """Prepares the airports' ``fitting_rows`` once, for any number of models.
+    """Prepares the features of the airports' ``fitting_rows`` once, for any number of models.
 
-    Categories are learned from those rows too, unless ``learning_rows`` gives others.
+    Categories are learned from those rows too, unless ``learning_rows`` gives others. The rows are
+    read several times and airport by airport, so they should be stored, partitioned by airport.
     """
 
     def __init__(
@@ -67,17 +70,23 @@ class Trainer:
     ):
         self.scope = scope
         self.parameters = parameters
-        self.rows = materialize(rows, "fitting-rows", [AIRPORT])
-        learning = self.rows if learning_rows is None else learning_rows
+        self.rows = rows
+        learning = rows if learning_rows is None else learning_rows
         self.encoders, counts = run_concurrently(
             scope.spark,
             lambda: fit_encoders(learning, scope.airports, parameters.spec, class_lookup),
-            lambda: dict(self.rows.groupBy(AIRPORT).count().collect()),
+            lambda: rows_per_airport(rows),
         )
-        self.row_counts = {code: counts.get(code, 0) for code in scope.codes}
+        self.row_counts = {code: counts.get(code, 0) for code in self.encoders}
+        placed = rows.withColumn("_encoder", place_among(list(self.encoders), AIRPORT))
+        encoded = add_features(placed, parameters.spec, list(self.encoders.values()), F.col("_encoder"))
+        self.features = encoded.select(AIRPORT, "gufi", "ts", *parameters.spec.features, LABEL)
 
-    def features(self, code: str) -> DataFrame:
-        return self.encoders[code].add_features(self.rows.where(F.col(AIRPORT) == code))
+    @classmethod
+    def on_sample(cls, table: DataFrame, scope: Scope, parameters: Parameters, class_lookup: DataFrame) -> Trainer:
+        """A trainer for the sampled rows of a training table, which is read once."""
+        rows = materialize(fitting_rows(table, scope, parameters), "fitting-rows", [AIRPORT])
+        return cls(rows, scope, parameters, class_lookup)
 
     def fit(self, code: str, grid: Sequence[Regressor]) -> Fit:
         """Fit the best candidate of the grid; the first, if the rows cannot fill the folds.
@@ -85,24 +94,33 @@ class Trainer:
         An airport without rows gets a model that refuses to predict, unless there is nothing to learn.
         """
         started = time.monotonic()
-        count, folds, seed = self.row_counts[code], self.parameters.folds, self.parameters.seed
+        encoder, count = self.encoders[code], self.row_counts[code]
+        folds, seed = self.parameters.folds, self.parameters.seed
         best, trials, correction = grid[0], [], None
-        if count and best.model_class:
-            rows = self._spread(code).persist()
-            try:
+        if count and best.learns:
+            with self._rows_for(code, best) as rows:
                 if len(grid) > 1 and count >= folds:
-                    trials = cross_validate(rows, grid, folds, seed)
+                    trials = cross_validate(rows, encoder, grid, folds, seed)
                     best = min(trials, key=lambda trial: trial.cv_mae).candidate
-                correction = best.fit(rows, seed)
-            finally:
-                rows.unpersist()
+                correction = best.fit(rows, encoder, seed)
         seconds = time.monotonic() - started
         log.info("%s: fitted %s on %d rows in %.1f s", code, best, count, seconds)
-        return Fit(LandingModel(self.encoders[code], best, correction), count, seconds, trials)
-
-    def _spread(self, code: str) -> DataFrame:
-        """The airport's features in a fixed order, so that a recomputed task draws the same bootstrap."""
+        return Fit(LandingModel(encoder, best, correction), count, seconds, trials)
+
+    @contextmanager
+    def _rows_for(self, code: str, regressor: Regressor) -> Iterator[DataFrame]:
+        """Trees get the rows evenly spread and in a fixed order, so a retried task draws the same bootstrap."""
+        rows = self.features.where(F.col(AIRPORT) == code)
+        if regressor.learns is not Trees:
+            yield rows
+            return
         tasks = task_count(self.scope.spark, self.row_counts[code], ROWS_PER_TASK)
-        rows = self.rows.where(F.col(AIRPORT) == code).repartition(tasks, "gufi", "ts").sortWithinPartitions("gufi", "ts")
-        features = self.encoders[code].add_features(rows)
-        return features.select("gufi", "ts", *self.parameters.spec.numeric_features, FEATURES, LABEL)
+        spread = rows.repartition(tasks, "gufi", "ts").sortWithinPartitions("gufi", "ts").persist()
+        try:
+            yield spread
+        finally:
+            spread.unpersist()
+
+
+def rows_per_airport(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(AIRPORT).count().collect())

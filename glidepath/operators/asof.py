@@ -98,7 +98,9 @@ def asof_join(
         stack = union_by_name(probes, axis.copy_to_slices(offers, reach["forward"], reach["backward"]))
 
     winner_last = {"backward": tie.asc_nulls_first(), "forward": tie.desc_nulls_first()}
-    scanned = stack.withColumns({f"_{scan}": _last_offer(keys, scan, allow_exact, [winner_last[scan]]) for scan in scans})
+    scanned = stack.withColumns(
+        {f"_{scan}": _last_offer(keys, scan, allow_exact, [winner_last[scan]]) for scan in scans}
+    )
 
     match = f"_{direction}"
     if direction == "nearest":
@@ -135,7 +137,8 @@ def nearest_in_band(
         fields = [f"{side}.{quoted(name)}" for name in prefer]
         return f"struct({', '.join([_gap(side), *(f'{field} IS NULL, {field}' for field in fields)])})"
 
-    match = F.expr(f"if(_backward IS NULL OR _forward IS NOT NULL AND {rank('_forward')} < {rank('_backward')}, _forward, _backward)")
+    forward_is_better = f"_forward IS NOT NULL AND {rank('_forward')} < {rank('_backward')}"
+    match = F.expr(f"if(_backward IS NULL OR {forward_is_better}, _forward, _backward)")
     return _unpack(scanned.withColumn(_MATCH, match), F.expr(_gap(_MATCH)) < axis.length(band), left, right, keys)
 
 

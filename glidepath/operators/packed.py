@@ -31,14 +31,16 @@ class PackedAsof:
         self._keys, self._on, self._tie_break = list(keys), on, tie_break
         self._added = [name for name in right.columns if name not in keys]
         packable = right.dropna(subset=[*keys, on])
-        oversized = packable.groupBy(*keys).agg(F.expr(f"count(*) > {max_rows_per_pack} AS _oversized")).where("_oversized")
+        sizes = packable.groupBy(*keys).agg(F.expr(f"count(*) > {max_rows_per_pack} AS _oversized"))
+        oversized = sizes.where("_oversized")
         self._unpacked = None
         if not oversized.isEmpty():
             self._unpacked = lookup_join(packable, oversized, keys, "left_semi")
             packable = lookup_join(packable, oversized, keys, "left_anti")
         row = F.struct(*dict.fromkeys([on, tie_break, *self._added]))
         packs = packable.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("_pack"))
-        self.packs = packs.selectExpr("*", f"_pack.{quoted(on)} AS _places")
+        # No place is null, but only an array whose type says so is sorted as primitive numbers.
+        self.packs = packs.selectExpr("*", f"transform(_pack, row -> zeroifnull(row.{quoted(on)})) AS _places")
         if self._unpacked is not None:
             self.packs = union_by_name(self.packs, oversized)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from glidepath.functions.columns import all_present
 from glidepath.operators.encoding import LearnedCategories
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.per_key import one_per_key
 
 
@@ -15,10 +16,12 @@ def class_lookup(aircraft_classes: DataFrame) -> DataFrame:
     return one_per_key(lines, ["aircraft_type"], "record_id", "last").select("aircraft_type", "category")
 
 
-def with_class_slot(rows: DataFrame, aircraft_type: str, lookup: DataFrame, classes: LearnedCategories, slot: str) -> DataFrame:
+def with_class_slot(
+    rows: DataFrame, aircraft_type: str, lookup: DataFrame, classes: LearnedCategories, slot: str
+) -> DataFrame:
     """Add each row's ``category`` and its slot among ``classes``; both are null for an unlisted type."""
     encoded = classes.add_slot(lookup, "category", slot).withColumnRenamed("aircraft_type", aircraft_type)
-    return rows.join(encoded, aircraft_type, "left")
+    return lookup_join(rows, encoded, [aircraft_type], "left")
 
 
 def listed_classes(lookup: DataFrame) -> LearnedCategories:

@@ -12,6 +12,7 @@ from glidepath.plans.guards import (
     PREDICTED_TIME,
     REFUSAL,
     input_rules,
+    is_learnable,
     is_outside,
     with_guarded_prediction,
     with_refusal,
@@ -31,8 +32,22 @@ def with_truth_and_estimate(rows: DataFrame) -> DataFrame:
 def baseline_predictions(table: DataFrame, scope: Scope, spec: InputSpec) -> DataFrame:
     """Each training row's best estimate, or the reason why it is refused. It needs no fitting."""
     checked = with_refusal(scope.attach(table, "known_runways"), spec, "known_runways")
-    scored = with_guarded_prediction(checked, seconds_between("ts", BEST_TIME), spec)
-    return scored.selectExpr(*scope.flight_keys, "ts", "split", f"{LABEL} AS {ACTUAL}", REFUSAL, PREDICTED, PREDICTED_TIME)
+    scored = with_guarded_prediction(checked.withColumnRenamed(LABEL, ACTUAL), seconds_between("ts", BEST_TIME), spec)
+    return scored.select(*scope.flight_keys, "ts", "split", ACTUAL, REFUSAL, PREDICTED, PREDICTED_TIME)
+
+
+def split_counts(table: DataFrame, scope: Scope, spec: InputSpec) -> DataFrame:
+    """Per split: all rows and flights, and the usable ones, whose inputs and label are valid."""
+    checked = with_refusal(scope.attach(table, "known_runways"), spec, "known_runways")
+    flights = checked.groupBy(*scope.flight_keys, "split").agg(
+        F.expr("count(*) AS instants"), F.count_if(is_learnable(spec)).alias("usable")
+    )
+    return flights.groupBy(*scope.keys, "split").agg(
+        F.expr("sum(instants) AS row_count"),
+        F.expr("count(*) AS flight_count"),
+        F.expr("sum(usable) AS usable_rows"),
+        F.expr("count_if(usable > 0) AS usable_flights"),
+    )
 
 
 def guard_report(table: DataFrame, scope: Scope, spec: InputSpec) -> DataFrame:

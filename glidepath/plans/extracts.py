@@ -43,10 +43,15 @@ TAKE_OFF_PLANS = {
 }
 
 
+def as_extract(rows: DataFrame, name: str, scope: Scope) -> DataFrame:
+    """The scope's keys and the declared columns of the named extract."""
+    return rows.selectExpr(*scope.keys, *extract_columns(name))
+
+
 def metering_feed(metering: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
     """Arrival-metering updates of inbound flights, without replays of old state."""
     inbound = _of_inbound_flights(without_replays(metering), summaries, scope, lookback_hours)
-    return inbound.selectExpr(*scope.keys, *extract_columns("metering_feed"))
+    return as_extract(inbound, "metering_feed", scope)
 
 
 def without_replays(metering: DataFrame) -> DataFrame:
@@ -56,8 +61,7 @@ def without_replays(metering: DataFrame) -> DataFrame:
 
 def track_feed(tracks: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
     """En-route track updates of inbound flights."""
-    inbound = _of_inbound_flights(tracks, summaries, scope, lookback_hours)
-    return inbound.selectExpr(*scope.keys, *extract_columns("track_feed"))
+    return as_extract(_of_inbound_flights(tracks, summaries, scope, lookback_hours), "track_feed", scope)
 
 
 def flow_estimates(messages: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
@@ -107,7 +111,7 @@ def flight_summary(summaries: DataFrame, scope: Scope) -> DataFrame:
         scope.locate(flown, DESTINATION)
         .where(scope.in_window("arrival_runway_actual_time"))
         .withColumns(best_reports | delays)
-        .selectExpr(*scope.keys, *extract_columns("flight_summary"))
+        .transform(as_extract, "flight_summary", scope)
     )
 
 
@@ -122,14 +126,14 @@ def surveillance_landings(landings: DataFrame, scope: Scope) -> DataFrame:
         located_landings(landings, scope, "surface_surveillance_available")
         .where(scope.in_window("arrival_runway_actual_time"))
         .where("points_on_runway = surface_surveillance_available")
-        .selectExpr(*scope.keys, *extract_columns("surveillance_landings"))
+        .transform(as_extract, "surveillance_landings", scope)
     )
 
 
 def landing_position(messages: DataFrame, reports: DataFrame, scope: Scope, band_seconds: float) -> DataFrame:
     """Each flight's position report nearest to a landing time that the surface system reported."""
     pairs = nearest_positions(reported_landings(messages, scope), usable_positions(reports), scope, band_seconds)
-    return pairs.selectExpr(*scope.keys, *extract_columns("landing_position"))
+    return as_extract(best_pairs(pairs, scope), "landing_position", scope)
 
 
 def reported_landings(messages: DataFrame, scope: Scope) -> DataFrame:
@@ -147,9 +151,8 @@ def usable_positions(reports: DataFrame) -> DataFrame:
 
 
 def nearest_positions(landings: DataFrame, positions: DataFrame, scope: Scope, band_seconds: float) -> DataFrame:
-    """Per flight, the best pair within the band of its ``reported_landings`` and ``usable_positions``."""
+    """Pairs of each of the ``reported_landings`` with the nearest of its flight's ``usable_positions`` in the band."""
     keys = scope.flight_keys
-    landings = first_per_key(landings, ["arrival_runway_actual_time", *keys], ["record_id"])
     # Positions name no airport. They get it from the landings in the same short slice of time,
     # which also sheds the many positions that are near no landing, and divides a hot flight.
     axis = Axis(is_time=True, width=3 * band_seconds)
@@ -162,7 +165,7 @@ def nearest_positions(landings: DataFrame, positions: DataFrame, scope: Scope, b
         .drop(SLICE, "window_start", "window_end")
     )
     paired = nearest_in_band(
-        landings,
+        first_per_key(landings, ["arrival_runway_actual_time", *keys], ["record_id"]),
         offered,
         keys,
         "arrival_runway_actual_time",
@@ -170,13 +173,13 @@ def nearest_positions(landings: DataFrame, positions: DataFrame, scope: Scope, b
         band=band_seconds,
         prefer=["position_source", "position_record_id"],
     )
-    return first_per_key(paired.where(all_present("position_timestamp")), keys, touchdown_precedence())
+    return paired.where(all_present("position_timestamp"))
 
 
-def touchdown_precedence() -> list[Column | str]:
-    """The order of a flight's pairs of landing and position, best first."""
+def best_pairs(pairs: DataFrame, scope: Scope) -> DataFrame:
+    """Each flight's nearest pair of a landing and a position."""
     gap = F.abs(micros_between("arrival_runway_actual_time", "position_timestamp"))
-    return [gap, "position_source", "position_record_id", "record_id"]
+    return first_per_key(pairs, scope.flight_keys, [gap, "position_source", "position_record_id", "record_id"])
 
 
 def first_schedule(messages: DataFrame, scope: Scope) -> DataFrame:
@@ -194,7 +197,8 @@ def earliest_gate_times(messages: DataFrame, flight_keys: Sequence[str]) -> Data
     for side in ("departure", "arrival"):
         gate = f"{side}_stand_airline_time"
         firsts.append(F.expr(f"min(struct(ts, record_id, {gate})) FILTER (WHERE {gate} IS NOT NULL) AS {side}"))
-        columns += [f"{side}.ts AS {side}_stand_scheduled_time_timestamp", f"{side}.{gate} AS {side}_stand_scheduled_time"]
+        scheduled = f"{side}_stand_scheduled_time"
+        columns += [f"{side}.ts AS {scheduled}_timestamp", f"{side}.{gate} AS {scheduled}"]
     return (
         messages.where(all_present("gufi", "ts"))
         .where("departure_stand_airline_time IS NOT NULL OR arrival_stand_airline_time IS NOT NULL")
@@ -218,7 +222,8 @@ def airport_configs(bulletins: DataFrame, scope: Scope) -> DataFrame:
         scope.locate(bulletins, "airport_id")
         .where(scope.in_window("start_time"))
         .where(scope.in_window("datis_time", BULLETIN_ISSUE_MARGIN_HOURS, BULLETIN_ISSUE_MARGIN_HOURS))
-        .selectExpr(*scope.keys, "record_id", "start_time AS ts", "arrival_runways", "departure_runways", "weather_report")
+        .withColumnRenamed("start_time", "ts")
+        .select(*scope.keys, "record_id", "ts", "arrival_runways", "departure_runways", "weather_report")
     )
 
 
@@ -228,5 +233,5 @@ def _sent_in_window(messages: DataFrame, scope: Scope, lookback_hours: int = 0)
 
 def _of_inbound_flights(feed: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
     """Rows of a feed that names no destination, under each airport that a summary of the flight names."""
-    destinations = scope.locate(summaries.select("gufi", DESTINATION).distinct(), DESTINATION)
-    return lookup_join(feed, destinations, ["gufi"]).where(scope.in_window("ts", lookback_hours))
+    destinations = summaries.select("gufi", DESTINATION).distinct()
+    return _sent_in_window(lookup_join(feed, destinations, ["gufi"]), scope, lookback_hours)

@@ -15,6 +15,8 @@ from glidepath.operators.encoding import LearnedCategories
 from glidepath.plans.aircraft import listed_classes, with_class_slot
 from glidepath.spec import Encoding, InputSpec
 
+IMPUTED_SUFFIX = "_imputed"
+
 
 def fill_missing(rows: DataFrame, spec: InputSpec, *, indicators: bool = False) -> DataFrame:
     """Null out the markers for a missing input, then fill each null by its input's rule.
@@ -30,7 +32,7 @@ def fill_missing(rows: DataFrame, spec: InputSpec, *, indicators: bool = False)
             stand_ins.append(F.lit(item.fill_value))
         if stand_ins:
             filled[item.name] = F.coalesce(item.name, *stand_ins)
-    flags = {f"{name}_imputed": F.isnull(name) for name in filled} if indicators else {}
+    flags = {name + IMPUTED_SUFFIX: F.isnull(name) for name in filled} if indicators else {}
     return rows.withColumns(filled | flags)
 
 

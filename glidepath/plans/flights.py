@@ -130,4 +130,5 @@ def _with_positions(
     detected = add_suffix(landings.where(all_present("gufi")), SURVEILLANCE_SUFFIX, keys)
     joined = lookup_join(detected, add_suffix(positions, POSITION_SUFFIX, keys), keys, how)
     limit = parameters.max_position_time_difference_seconds
-    return joined.withColumn("position_agrees", times_agree(LANDING_TIME, "position_timestamp" + POSITION_SUFFIX, limit))
+    agrees = times_agree(LANDING_TIME, "position_timestamp" + POSITION_SUFFIX, limit)
+    return joined.withColumn("position_agrees", agrees)

@@ -9,7 +9,7 @@ from glidepath.functions.columns import ColumnOrName, all_present, any_of, as_co
 from glidepath.functions.times import add_seconds
 from glidepath.operators.columns import require_columns
 from glidepath.operators.evaluation import PREDICTED
-from glidepath.spec import NUMBER, Encoding, Input, InputSpec
+from glidepath.spec import LABEL, NUMBER, Encoding, Input, InputSpec
 
 REFUSAL = "refusal"
 PREDICTED_TIME = "predicted_landing_time"
@@ -34,7 +34,9 @@ def input_rules(spec: InputSpec, known_runways: ColumnOrName) -> dict[str, dict[
     runways = spec.encoded(Encoding.KNOWN_RUNWAYS)
     return {
         "missing_core": {"missing_core": any_of(is_missing(item) for item in spec.inputs if item.core)},
-        "unknown_runway": {f"unknown_{item.short_name}": is_unknown_runway(item.name, known_runways) for item in runways},
+        "unknown_runway": {
+            f"unknown_{item.short_name}": is_unknown_runway(item.name, known_runways) for item in runways
+        },
         "invalid_input": {
             f"{item.short_name}_out_of_range": is_outside(item.name, item.limits) for item in spec.inputs if item.limits
         },
@@ -50,6 +52,11 @@ def with_refusal(rows: DataFrame, spec: InputSpec, known_runways: ColumnOrName)
     return rows.withColumn(REFUSAL, F.coalesce(*reasons))
 
 
+def is_learnable(spec: InputSpec) -> Column:
+    """For labelled rows ``with_refusal``: whether both the inputs and the label are valid."""
+    return F.isnull(REFUSAL) & F.col(LABEL).between(*spec.label_limits)
+
+
 def with_guarded_prediction(rows: DataFrame, seconds: Column, spec: InputSpec) -> DataFrame:
     """Publish a model's output for rows ``with_refusal``, in seconds and as a time.
 

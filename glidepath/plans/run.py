@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from glidepath.operators.columns import add_null_columns, select_present
 from glidepath.plans import extracts, snapshots
+from glidepath.plans.aircraft import class_lookup
 from glidepath.plans.flights import flight_attrition, flight_table
 from glidepath.plans.runways import FEATURE_SUFFIX, FeaturesByLookahead, RunwayRules
 from glidepath.plans.scope import AIRPORT, Scope
@@ -40,12 +41,12 @@ class Run:
     def open(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        data: str | Sources,
         airports: Sequence[str] | None = None,
         parameters: Parameters = DEFAULTS,
     ) -> Run:
         """A run over the airports with these ICAO codes, or over all that are configured."""
-        sources = Sources(spark, data_dir)
+        sources = data if isinstance(data, Sources) else Sources(spark, data)
         return cls(sources, Scope(spark, sources.airports(airports)), parameters)
 
     @property
@@ -60,7 +61,11 @@ class Run:
         if self.saved_extract:
             return self
         rows = materialize(self.extract(name), name)
-        return replace(self, saved_extract=lambda other, scope: rows if (other, scope) == (name, self.scope) else self.over(scope).extract(other))
+
+        def saved_extract(other: str, scope: Scope) -> DataFrame:
+            return rows if (other, scope) == (name, self.scope) else self.over(scope).extract(other)
+
+        return replace(self, saved_extract=saved_extract)
 
     def extract(self, name: str) -> DataFrame:
         """One of the seven extracts that the engineering job starts from."""
@@ -94,6 +99,9 @@ class Run:
     def flight_attrition(self) -> DataFrame:
         return flight_attrition(*self._landing_reports, self.scope, self.parameters)
 
+    def class_lookup(self) -> DataFrame:
+        return class_lookup(self.sources.table("aircraft_classes"))
+
     def scored_runway_features(self) -> DataFrame:
         classifier = self.runway_classifier or RunwayRules(self.sources.table("runway_model"), self.scope)
         return classifier.transform(self.sources.table("runway_features"))
@@ -133,8 +141,8 @@ class Run:
         return select_present(self.instants(), [*self._snapshot_columns(), "train_sample", *extra_columns])
 
     def training_table(self) -> DataFrame:
-        fixed = [name for name in self.flights.columns if name != "split"]
         labelled = snapshots.with_label(self.instants(tracked_only=True))
+        fixed = [name for name in self.flights.columns if name != "split"]
         return select_present(labelled, [*self._snapshot_columns(), *fixed, LABEL, "split", "train_sample"])
 
     def _runway_predictions(self) -> FeaturesByLookahead | None:

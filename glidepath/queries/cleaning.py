@@ -15,7 +15,7 @@ from glidepath.operators.columns import normalise_missing, select_present, union
 from glidepath.operators.joins import join_with_suffixes
 from glidepath.operators.ordered import number_in_time_order
 from glidepath.operators.per_key import KeepPolicy, collapse_copies, column_minima, one_per_key
-from glidepath.plans.extracts import earliest_gate_times
+from glidepath.plans.extracts import DESTINATION, earliest_gate_times
 from glidepath.plans.flights import SURVEILLANCE_SUFFIX
 from glidepath.plans.guards import has_core_inputs, with_failed_fields
 from glidepath.plans.run import Run
@@ -32,8 +32,8 @@ SKETCH_BITS = 15
 def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns, null cells and text volume of each table that grows with the traffic."""
     sources = Sources(spark, data_dir)
-    profiles = (table_profile(sources.table(name)).selectExpr(f"'{name}' AS table_name", "*") for name in GROWING_TABLES)
-    return union_by_name(*profiles)
+    profiles = {name: table_profile(sources.table(name)) for name in GROWING_TABLES}
+    return union_by_name(*(profile.selectExpr(f"'{name}' AS table_name", "*") for name, profile in profiles.items()))
 
 
 def approx_daily_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def drop_repeated_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_summary_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that each way of resolving a repeated flight id would keep."""
-    columns = ["gufi", "record_id", "arrival_aerodrome_icao_name", "aircraft_type", "major_carrier", "arrival_runway_actual_time"]
+    columns = ["gufi", "record_id", DESTINATION, "aircraft_type", "major_carrier", "arrival_runway_actual_time"]
     summaries = Sources(spark, data_dir).table("flight_summaries").where(all_present("gufi")).select(*columns)
     kept = (
         one_per_key(summaries, ["gufi"], "record_id", keep).selectExpr(f"'{keep}' AS keep_policy", "*")
@@ -89,7 +89,7 @@ def join_summaries_to_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary beside each surveillance landing of its flight, and whether their times agree."""
     sources = Sources(spark, data_dir)
     reported = ["gufi", "record_id", "arrival_runway_actual", "arrival_runway_actual_time"]
-    summaries = sources.table("flight_summaries").select(*reported[:2], "arrival_aerodrome_icao_name", *reported[2:])
+    summaries = sources.table("flight_summaries").select(*reported[:2], DESTINATION, *reported[2:])
     landings = sources.table("runway_landings").select(*reported, "distance_from_runway", "points_on_runway")
     times = (LANDING_TIME, "arrival_runway_actual_time_mfs")
     return join_with_suffixes(summaries, landings, ["gufi"], ("_mfs", SURVEILLANCE_SUFFIX)).withColumns(
@@ -109,7 +109,8 @@ def drop_missing_core_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that have every core input of the spec. What that removes is logged."""
     run = Run.open(spark, data_dir)
     spec, keys = run.parameters.spec, run.scope.keys
-    rows = materialize(select_present(run.training_table(), [*run.scope.flight_keys, *spec.core_names, LABEL]), "core-inputs")
+    columns = [*run.scope.flight_keys, *spec.core_names, LABEL]
+    rows = materialize(select_present(run.training_table(), columns), "core-inputs")
     complete = has_core_inputs(rows, spec)
     tallies = rows.select(*keys, F.lit(1).alias("row"), complete.cast("int").alias("complete"))
     log_report("core inputs", attrition(tallies, keys, {"missing_core": ("row", "complete")}))

@@ -21,7 +21,8 @@ SPLIT_KEYS = (AIRPORT, "split")
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's best estimate behind the guards, in seconds and as a time, split at the cutoff."""
     run = Run.open(spark, data_dir)
-    return baseline.baseline_predictions(split_at_cutoff(run.training_table(), run.scope), run.scope, run.parameters.spec)
+    table = split_at_cutoff(run.training_table(), run.scope)
+    return baseline.baseline_predictions(table, run.scope, run.parameters.spec)
 
 
 def prediction_guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,12 @@ def prediction_guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.guard_report(run.training_table(), run.scope, run.parameters.spec)
 
 
+def training_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and flights of each airport's splits, and how many pass the guards: is there enough to model?"""
+    run = Run.open(spark, data_dir)
+    return baseline.split_counts(run.training_table(), run.scope, run.parameters.spec)
+
+
 def baseline_metrics_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error metric of the baseline, per airport and split."""
     return evaluation.error_metrics(_baseline_scores(spark, data_dir), SPLIT_KEYS, DEFAULTS.within_seconds)
@@ -59,7 +66,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str, bin_seconds: int
     return evaluation.approximate_error_by_lookahead(_raw_estimates(spark, data_dir), [], bin_seconds)
 
 
-def percent_within_by_lookahead(spark: SparkSession, data_dir: str, bin_seconds: int = DEFAULTS.bin_seconds) -> DataFrame:
+def percent_within_by_lookahead(
+    spark: SparkSession, data_dir: str, bin_seconds: int = DEFAULTS.bin_seconds
+) -> DataFrame:
     """The share of estimates within 10, 30 and 60 seconds of the truth, per source and time left."""
     scored = _raw_estimates(spark, data_dir).where("last_update_source IS NOT NULL")
     return evaluation.within_by_lookahead(scored, ["last_update_source"], bin_seconds, DEFAULTS.within_seconds)
@@ -76,4 +85,5 @@ def _baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Sources(spark, data_dir).table
-    return message_estimates(table("flight_messages"), first_landings(table("runway_landings")), DEFAULTS.spec.label_limits)
+    landed = first_landings(table("runway_landings"))
+    return message_estimates(table("flight_messages"), landed, DEFAULTS.spec.label_limits)

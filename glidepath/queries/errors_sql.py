@@ -61,6 +61,14 @@ BROKEN_RULES = f"WITH training AS ({_TRAINING_ROWS})" + "UNION ALL".join(
     for name, broken in _RULES.items()
 )
 
+_USABLE = " AND ".join(f"({broken}) IS NOT TRUE" for name, broken in _RULES.items() if name != "estimate_out_of_range")
+
+SPLIT_COUNTS = f"""
+SELECT airport_icao, split, count(*) AS row_count, count(DISTINCT gufi) AS flight_count,
+    count(*) FILTER ({_USABLE}) AS usable_rows, count(DISTINCT gufi) FILTER ({_USABLE}) AS usable_flights
+FROM ({_TRAINING_ROWS}) GROUP BY ALL
+"""
+
 BASELINE_METRICS = f"SELECT airport_icao, split, {_METRICS} FROM ({BASELINE_PREDICTIONS}) GROUP BY ALL"
 
 BASELINE_ERROR_BY_LOOKAHEAD = f"""

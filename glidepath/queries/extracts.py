@@ -66,7 +66,8 @@ def extract_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_airport_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's runway and weather bulletins, in the order in which they came into force."""
     run = Run.open(spark, data_dir)
-    return extracts.airport_configs(run.sources.table("airport_bulletins"), run.scope).orderBy(AIRPORT, "ts", "record_id")
+    bulletins = extracts.airport_configs(run.sources.table("airport_bulletins"), run.scope)
+    return bulletins.orderBy(AIRPORT, "ts", "record_id")
 
 
 def extract_with_stored_query(spark: SparkSession, data_dir: str, name: str = "metering_feed") -> DataFrame:

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from glidepath.functions.categories import slot_in
 from glidepath.functions.missing import blank_to_null
 from glidepath.functions.times import seconds_between
-from glidepath.operators.audits import column_profile
+from glidepath.operators.audits import column_profile, condition_counts
 from glidepath.operators.encoding import LearnedCategories, add_group_mean
 from glidepath.operators.joins import lookup_join
 from glidepath.plans.aircraft import class_lookup, listed_classes, with_class_slot
 from glidepath.plans.extracts import DESTINATION
-from glidepath.plans.features import add_durations, feature_table, fill_missing
+from glidepath.plans.features import IMPUTED_SUFFIX, add_durations, feature_table, fill_missing
 from glidepath.plans.flights import SUMMARY_TIME, before_cutoff, first_reports
 from glidepath.plans.run import Run
-from glidepath.plans.scope import AIRPORT
+from glidepath.plans.scope import AIRPORT, INSTANT
 from glidepath.sources.scratch import materialize
 from glidepath.sources.tables import Sources
 from glidepath.spec import LANDING_SPEC, LANDING_TIME, UNKNOWN
 
-INSTANT = (AIRPORT, "gufi", "ts")
 DEPARTURE_TIMES = (
     "departure_runway_actual_time",
     "departure_stand_actual_time",
@@ -38,6 +37,21 @@ def impute_departure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(times, run.parameters.spec.restricted_to(times.columns))
 
 
+def imputed_input_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many training rows and flights rely on a fill rule for each input. A jump shows a feed going quiet."""
+    run = Run.open(spark, data_dir)
+    filled = fill_missing(run.training_table(), run.parameters.spec, indicators=True)
+    flags = {name.removesuffix(IMPUTED_SUFFIX): F.col(name) for name in filled.columns if name.endswith(IMPUTED_SUFFIX)}
+    return condition_counts(filled, [AIRPORT], "gufi", flags).selectExpr(
+        AIRPORT,
+        "condition AS input_name",
+        "row_count",
+        "matching_rows AS imputed_rows",
+        "100 * matching_rows / row_count AS percent_imputed",
+        "matching_entities AS imputed_flights",
+    )
+
+
 def onehot_learned_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's carrier, one-hot encoded over the carriers seen at its airport before the cutoff."""
     run = Run.open(spark, data_dir)
@@ -51,7 +65,8 @@ def onehot_learned_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def onehot_known_runways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metered runway, one-hot encoded over its airport's fixed list of runways."""
     run = Run.open(spark, data_dir)
-    rows = run.scope.attach(run.extract("metering_feed"), "known_runways").withColumn("category", _or_unknown("arrival_runway"))
+    metered = run.extract("metering_feed").withColumn("category", _or_unknown("arrival_runway"))
+    rows = run.scope.attach(metered, "known_runways")
     slot, width = slot_in("known_runways", "category"), F.size("known_runways")
     return rows.select(AIRPORT, "record_id", "gufi", "ts", "category", slot.alias("slot"), width.alias("width"))
 
@@ -83,8 +98,8 @@ def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.open(spark, data_dir)
     spec, scope = run.parameters.spec, run.scope
     table = materialize(run.training_table().select(AIRPORT, "gufi", *spec.names, LANDING_TIME), "inputs")
-    lookup = class_lookup(run.sources.table("aircraft_classes"))
-    return feature_table(scope.attach(table, "known_runways"), before_cutoff(table, scope), scope.keys, INSTANT, spec, lookup)
+    rows = scope.attach(table, "known_runways")
+    return feature_table(rows, before_cutoff(table, scope), scope.keys, INSTANT, spec, run.class_lookup())
 
 
 def ramp_taxi_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +109,8 @@ def ramp_taxi_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     taxi = seconds_between("arrival_movement_area_actual_time", "arrival_stand_actual_time").alias("ramp_taxi_seconds")
     flights = first_reports(run.extract("flight_summary"), run.scope).select(AIRPORT, "gufi", *pair, taxi, SUMMARY_TIME)
     training = before_cutoff(flights, run.scope, SUMMARY_TIME)
-    return add_group_mean(flights, training, [AIRPORT], pair, "ramp_taxi_seconds", "avg_ramp_taxi_time").drop(SUMMARY_TIME)
+    encoded = add_group_mean(flights, training, [AIRPORT], pair, "ramp_taxi_seconds", "avg_ramp_taxi_time")
+    return encoded.drop(SUMMARY_TIME)
 
 
 def _or_unknown(text: str) -> Column:

@@ -3,7 +3,7 @@
 from glidepath.jobs.engineer_sql import CLASS_LOOKUP, TRAINING_TABLE, seconds
 from glidepath.queries.days_sql import FIRST_SUMMARIES
 from glidepath.queries.extracts_sql import FIRST_TRACKED, FLIGHT_SUMMARY, METERING_FEED
-from glidepath.spec import LANDING_TIME
+from glidepath.spec import LANDING_SPEC, LANDING_TIME
 
 
 def _or_unknown(text: str) -> str:
@@ -42,6 +42,17 @@ SELECT airport_icao, record_id, gufi, time_first_tracked, {_TOOK_OFF} AS departu
 FROM ({FLIGHT_SUMMARY}) LEFT JOIN ({FIRST_TRACKED}) USING (airport_icao, gufi)
 """
 
+IMPUTED_INPUTS = f"WITH training AS ({TRAINING_TABLE})" + "UNION ALL".join(
+    f"""
+    SELECT airport_icao, '{item.name}' AS input_name, count(*) AS row_count, count(*) FILTER (missing) AS imputed_rows,
+        100 * imputed_rows / row_count AS percent_imputed, count(DISTINCT gufi) FILTER (missing) AS imputed_flights
+    FROM (SELECT *, regexp_full_match(coalesce(CAST({item.name} AS VARCHAR), ''), ' *') AS missing FROM training)
+    GROUP BY airport_icao
+    """
+    for item in LANDING_SPEC.inputs
+    if not item.core
+)
+
 CARRIER_SLOTS = f"""
 WITH inbound AS (SELECT * FROM flight_summaries JOIN airports ON arrival_aerodrome_icao_name = airport_icao),
 learned AS (

@@ -9,6 +9,7 @@ from glidepath.functions.geo import great_circle_km
 from glidepath.jobs.outputs import log_report
 from glidepath.operators.asof import asof_join
 from glidepath.operators.audits import disagreement, filled_share
+from glidepath.operators.joins import lookup_join
 from glidepath.plans import snapshots
 from glidepath.plans.flights import before_cutoff
 from glidepath.plans.guards import with_failed_fields
@@ -59,11 +60,11 @@ def distance_to_runway(spark: SparkSession, data_dir: str) -> DataFrame:
     metering = run.extract("metering_feed").selectExpr(
         *keys, "ts AS metered_at", "record_id AS metering_record_id", f"arrival_runway AS {METERED_RUNWAY}"
     )
-    headed = asof_join(tracks, metering, keys, "ts", "metered_at", tie_break="metering_record_id", spread_by=["record_id"])
+    headed = asof_join(tracks, metering, keys, "ts", "metered_at", tie_break="metering_record_id")
     points = _touchdown_points(run).withColumnRenamed("runway", METERED_RUNWAY)
     checked = with_failed_fields(headed, TRACK_SPEC.restricted_to(TRACK_POINT))
     distance = F.when(F.col("is_valid"), great_circle_km(TRACK_POINT, ("median_latitude", "median_longitude")))
-    return checked.join(points, [AIRPORT, METERED_RUNWAY], "left").select(
+    return lookup_join(checked, points, [AIRPORT, METERED_RUNWAY], "left").select(
         AIRPORT, "record_id", "gufi", "ts", METERED_RUNWAY, distance.alias("distance_km")
     )
 

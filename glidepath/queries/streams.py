@@ -6,16 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glidepath.functions.times import floor_time
 from glidepath.jobs.modelling import fit_from_sources
 from glidepath.jobs.outputs import Outputs
 from glidepath.models.regressors import Forest
 from glidepath.plans.run import Run
-from glidepath.plans.scope import AIRPORT
-from glidepath.sources.schemas import extract_columns
 from glidepath.sources.scratch import temporary_folder
 from glidepath.streaming import jobs
 from glidepath.streaming.feeds import Feeds, replay, replayed_feeds
 
+# A flight's snapshots are replayed in pieces of this length.
+SNAPSHOT_DELIVERY_SECONDS = 1800
+
 
 def stream_flow_estimate_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow estimates ingested continuously, each record exactly once."""
@@ -34,7 +36,7 @@ def stream_current_best_estimate(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_landing_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's touchdown position, from the landing and position feeds."""
-    return _replayed(spark, data_dir, jobs.landing_position).select(AIRPORT, *extract_columns("landing_position"))
+    return _replayed(spark, data_dir, jobs.landing_position)
 
 
 def stream_hourly_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def stream_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     run, outputs = Run.open(spark, data_dir), Outputs(spark)
     table, _ = fit_from_sources(run, outputs, [Forest()])
     models = outputs.models().load_latest(run.scope.codes, Forest.kind)
-    return jobs.score_snapshots(replay(table, ["gufi", "ts"]), models, outputs.path_of("streams", "predictions")).catch_up()
+    snapshots = replay(table, ["gufi", floor_time("ts", SNAPSHOT_DELIVERY_SECONDS)])
+    return jobs.score_snapshots(snapshots, models, outputs.path_of("streams", "predictions")).catch_up()
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[[Run, Feeds, str], jobs.StreamingJob]) -> DataFrame:

@@ -1,6 +1,13 @@
 """The grids and as-of matches in DuckDB SQL."""
 
-from glidepath.jobs.engineer_sql import SNAPSHOTS, WINDOWED_GRID, WINDOWED_TIMELINE, known_at, latest_at_each_time, seconds
+from glidepath.jobs.engineer_sql import (
+    SNAPSHOTS,
+    WINDOWED_GRID,
+    WINDOWED_TIMELINE,
+    known_at,
+    latest_at_each_time,
+    seconds,
+)
 from glidepath.queries.extracts_sql import AIRPORT_CONFIGS, SURVEILLANCE_LANDINGS, TRACK_FEED
 
 _METERING_COLUMNS = """r.record_id AS record_id_tbfm, r.ts AS ts_tbfm, r.arrival_meter_fix AS arrival_meter_fix_tbfm,

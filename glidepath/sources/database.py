@@ -1,6 +1,8 @@
-"""Stored SQL queries with the named parameters ``:airport``, ``:start_time`` and ``:end_time``.
+"""Source databases, read over JDBC in parallel chunks of a day.
 
-The same text runs in a source database over JDBC, or in Spark over a folder of source tables.
+``DatabaseSources`` lets any job take its feeds from a database. Alternatively an extract can be a
+stored query with the named parameters ``:airport``, ``:start_time`` and ``:end_time``, whose text
+runs unchanged in the database or in Spark.
 """
 
 from __future__ import annotations
@@ -9,7 +11,9 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import cached_property
 from importlib.resources import files
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from glidepath.functions.times import time_literal
 from glidepath.operators.columns import union_by_name
 from glidepath.settings import Airport, cut_window
-from glidepath.sources.schemas import SOURCE_SCHEMAS
+from glidepath.sources.schemas import SOURCE_SCHEMAS, TIME_COLUMNS, column_types
 from glidepath.sources.tables import Sources
 
 ONE_DAY = timedelta(days=1)
@@ -56,9 +60,10 @@ def chunk_conditions(time_column: str, start: datetime, end: datetime, chunk: ti
     lookback and the last its inclusive end.
     """
     cuts = [bind(":cut", {"cut": cut}) for cut, _ in cut_window(start, end, chunk)[1:]]
-    lower = ["1 = 1", *(f"{time_column} >= {cut}" for cut in cuts)]
-    upper = [*(f"({time_column} < {cut} OR {time_column} IS NULL)" for cut in cuts[:1]), *(f"{time_column} < {cut}" for cut in cuts[1:]), "1 = 1"]
-    return [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{time_column} >= {low} AND {time_column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{time_column} < {cuts[0]} OR {time_column} IS NULL", *inner, f"{time_column} >= {cuts[-1]}"]
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,12 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 32
 
+    def read(self, table: str, conditions: list[str]) -> DataFrame:
+        """A table or subquery, with a partition per condition. Filters on the result run in the database."""
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
+        rows = self.spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
+        return rows.toDF(*map(str.lower, rows.columns))
+
     def extract(
         self,
         query: str,
@@ -80,17 +91,39 @@ class Database:
         chunk: timedelta = ONE_DAY,
     ) -> DataFrame:
         """The query's rows for each airport's window, each chunk of ``time_column`` fetched on its own."""
-        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         results = []
         for airport in airports:
             conditions = chunk_conditions(time_column, airport.start_time, airport.end_time, chunk)
             subquery = f"({bind(query, _arguments(airport, lookback))}\n) windowed"
-            rows = self.spark.read.jdbc(self.url, subquery, predicates=conditions, properties=options)
-            results.append(_under(airport, rows.toDF(*map(str.lower, rows.columns))))
+            results.append(_under(airport, self.read(subquery, conditions)))
         return union_by_name(*results).coalesce(self.max_connections)
 
 
-def query_sources(sources: Sources, query: str, airports: Sequence[Airport], lookback: timedelta = timedelta(0)) -> DataFrame:
+@dataclass(frozen=True)
+class DatabaseSources(Sources):
+    """Sources of which some lie in a database: ``tables`` gives their names there."""
+
+    database: Database
+    tables: Mapping[str, str]
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            return super().table(name)
+        conditions = ["1 = 1"]
+        if name in TIME_COLUMNS:
+            conditions = chunk_conditions(TIME_COLUMNS[name], *self._period, ONE_DAY)
+        rows = self.database.read(self.tables[name], conditions).coalesce(self.database.max_connections)
+        return rows.select(*(F.col(column).cast(kind) for column, kind in column_types(SOURCE_SCHEMAS[name]).items()))
+
+    @cached_property
+    def _period(self) -> tuple[datetime, datetime]:
+        airports = self.airports()
+        return min(airport.start_time for airport in airports), max(airport.end_time for airport in airports)
+
+
+def query_sources(
+    sources: Sources, query: str, airports: Sequence[Airport], lookback: timedelta = timedelta(0)
+) -> DataFrame:
     """The query's rows for each airport's window, computed by Spark from the source tables."""
     tables = {name: sources.table(name) for name in SOURCE_SCHEMAS if re.search(rf"\b{name}\b", query)}
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

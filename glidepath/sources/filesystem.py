@@ -1,15 +1,18 @@
-"""Small control files, on any file system that the Spark session can write to."""
+"""Control files and saved models, on any file system that the Spark session can write to."""
 
 from __future__ import annotations
 
 import json
 import posixpath
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+BYTES_PER_CALL = 1 << 24
+
 
 def stamped_name() -> str:
     """A name that is unique and sorts by the time at which it was made."""
@@ -39,23 +42,24 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def write_json(self, name: str, content: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all."""
         draft = self._hadoop_path(self.path_of(f"_{name}.{uuid.uuid4().hex}"))
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content, indent=1, default=str).encode())
-        finally:
-            stream.close()
+        with closing(self._files.create(draft, False)) as stream:
+            for start in range(0, len(content), BYTES_PER_CALL):
+                stream.write(content[start : start + BYTES_PER_CALL])
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path_of(name))):
             raise FileExistsError(self.path_of(name))
 
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._files.open(self._hadoop_path(self.path_of(name)))) as stream:
+            return b"".join(iter(lambda: bytes(stream.readNBytes(BYTES_PER_CALL)), b""))
+
+    def write_json(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content, indent=1, default=str).encode())
+
     def read_json(self, name: str) -> Any:
-        stream = self._files.open(self._hadoop_path(self.path_of(name)))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes(name))
 
     def temporary_folder(self, prefix: str) -> str:
         """Make a folder with a new name in this one. It is removed when the application ends."""

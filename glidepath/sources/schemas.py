@@ -7,6 +7,14 @@ which a message was sent, and ``record_id`` a row's place in its table's load or
 MESSAGE_FEEDS = ("flight_messages", "position_reports", "metering_messages", "track_messages")
 GROWING_TABLES = (*MESSAGE_FEEDS, "flight_summaries", "runway_landings", "runway_features")
 
+# The column by which a table's rows fall into a run's window.
+TIME_COLUMNS = {
+    **dict.fromkeys(MESSAGE_FEEDS, "ts"),
+    "flight_summaries": "arrival_runway_actual_time",
+    "runway_landings": "arrival_runway_actual_time",
+    "airport_bulletins": "start_time",
+}
+
 SOURCE_SCHEMAS = {
     "flight_messages": """
         record_id bigint, gufi string, ts timestamp_ntz,

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glidepath.functions.columns import ColumnOrName
 from glidepath.sources.schemas import SOURCE_SCHEMAS
 from glidepath.sources.scratch import temporary_folder
 from glidepath.sources.tables import Sources
@@ -29,7 +30,7 @@ def replayed_feeds(sources: Sources, deliveries: int = DELIVERIES) -> Feeds:
     return lambda name: replay(sources.table(name), ["record_id"], deliveries)
 
 
-def replay(rows: DataFrame, identity: list[str], deliveries: int = DELIVERIES) -> DataFrame:
+def replay(rows: DataFrame, identity: Sequence[ColumnOrName], deliveries: int = DELIVERIES) -> DataFrame:
     """A table's rows, unchanged, as a stream of several deliveries.
 
     Rows are dealt out by a hash of ``identity``, so most arrive out of order. That is the hardest

@@ -1,62 +1,73 @@
 """The streaming jobs. They share their logic with the batch plans and end with the same results.
 
-None sets a watermark: messages are stored up to days late and must still count. Their state is one
-row per flight, per hour or per record id, so a cluster should use the RocksDB state store.
+Messages arrive up to days late and must still count, so no watermark could ever clear a state
+store. The jobs therefore use none: what they remember is in the tables that they maintain. Each
+keeps its checkpoint under its ``path``, and carries on from there when it is started again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from glidepath.functions.columns import all_present, latest_present
+from glidepath.functions.columns import all_present
 from glidepath.functions.times import floor_time
 from glidepath.models.landing import LandingModel, score_by_airport
 from glidepath.operators.columns import union_by_name
 from glidepath.operators.evaluation import ACTUAL, PREDICTED, with_errors
+from glidepath.operators.per_key import column_minima
 from glidepath.plans import extracts
 from glidepath.plans.baseline import ESTIMATED, with_truth_and_estimate
 from glidepath.plans.estimates import ESTIMATE_FIELDS, best_time, first_landings, message_estimates
 from glidepath.plans.guards import PREDICTED_TIME
 from glidepath.plans.run import Run
-from glidepath.plans.scope import AIRPORT
+from glidepath.plans.scope import AIRPORT, INSTANT
 from glidepath.spec import BEST_TIME
 from glidepath.streaming.feeds import Feeds
-from glidepath.streaming.sinks import AppendTable, UpsertTable
+from glidepath.streaming.sinks import BATCH, WEEK, UpsertTable, WeeklyLog, week_of
 from glidepath.streaming.touchdowns import TouchdownMatcher
 
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A stream that is ready to start, and the table that it maintains."""
+    """A stream that is ready to start. ``read`` gives its table as it stands."""
 
     writer: DataStreamWriter
-    table: AppendTable | UpsertTable
+    path: str
+    read: Callable[[], DataFrame]
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        query = self.writer.trigger(availableNow=True).start()
+        query = self.start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.table.read()
+        return self.read()
 
 
 def flow_estimate_ingest(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     """The flow-estimate extract, with each record once however often it is delivered."""
     estimates = extracts.flow_estimates(feeds("flight_messages"), run.scope, run.parameters.lookback_hours)
-    return _appending(estimates.dropDuplicates(["record_id"]), path)
+    dated = estimates.withColumn(WEEK, week_of("ts"))
+    table = WeeklyLog(run.spark, f"{path}/rows", dated.schema, [AIRPORT])
+    writer = dated.writeStream.foreachBatch(partial(table.append_unseen, identity="record_id"))
+    return StreamingJob(writer, path, lambda: table.read().drop(WEEK, BATCH))
 
 
 def first_tracked(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     """Each flight's first-tracked time, lowered whenever an earlier message turns up."""
-    times = extracts.first_tracked(feeds("flight_messages"), run.scope, run.parameters.lookback_hours)
-    return _upserting(times, path, run.scope.flight_keys)
+    keys = run.scope.flight_keys
+    tracked = extracts.tracked_messages(feeds("flight_messages"), run.scope, run.parameters.lookback_hours)
+    return _upserting(tracked.selectExpr(*keys, "ts AS time_first_tracked"), path, partial(column_minima, keys=keys))
 
 
 def current_best_estimate(run: Run, feeds: Feeds, path: str) -> StreamingJob:
@@ -66,53 +77,70 @@ def current_best_estimate(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     updates = union_by_name(
         extracts.flow_estimates(messages, scope, lookback),
         extracts.metering_feed(feeds("metering_messages"), summaries, scope, lookback),
-        extracts.tracked_messages(messages, scope, lookback).selectExpr(*keys, "ts AS tracked_at"),
-    )
-    state = updates.where(all_present("gufi")).groupBy(*keys).agg(
-        F.expr("max(ts) AS ts"),
-        F.expr("min(tracked_at) AS time_first_tracked"),
-        *(latest_present(name, F.struct("ts", "record_id")).alias(name) for name in ESTIMATE_FIELDS),
+        extracts.tracked_messages(messages, scope, lookback).selectExpr(*keys, "ts AS time_first_tracked"),
     )
-    best = best_time("ts", run.parameters).alias(BEST_TIME)
-    return _upserting(state.where(all_present("ts")).select(*keys, "ts", *ESTIMATE_FIELDS, best), path, keys)
+    stamped = [
+        f"if({name} IS NULL, NULL, struct(ts, record_id, {name} AS value)) AS {name}" for name in ESTIMATE_FIELDS
+    ]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("ts", *ESTIMATE_FIELDS))
+        return rows.groupBy(*keys).agg(F.expr("min(time_first_tracked) AS time_first_tracked"), *latest)
+
+    def present(rows: DataFrame) -> DataFrame:
+        values = rows.withColumns({name: F.col(f"{name}.value") for name in ESTIMATE_FIELDS})
+        best = best_time("ts", run.parameters).alias(BEST_TIME)
+        return values.where(all_present("ts")).select(*keys, "ts", *ESTIMATE_FIELDS, best)
+
+    changes = updates.where(all_present("gufi")).selectExpr(*keys, "time_first_tracked", "ts", *stamped)
+    return _upserting(changes, path, merge, present)
 
 
 def landing_position(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     """Each flight's touchdown position, replaced whenever a late message completes a nearer pair."""
     matcher = TouchdownMatcher(run, feeds("flight_messages"), feeds("position_reports"), f"{path}/halves")
-    table = UpsertTable(run.spark, path, matcher.pair_schema(), run.scope.flight_keys, extracts.touchdown_precedence())
-    return StreamingJob(table.writer(matcher.halves, matcher.new_pairs), table)
+    table = UpsertTable(run.spark, f"{path}/rows", matcher.pair_schema, partial(extracts.best_pairs, scope=run.scope))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(matcher.new_pairs(batch, batch_id), batch_id)
+
+    writer = matcher.halves.writeStream.foreachBatch(match)
+    return StreamingJob(writer, path, lambda: extracts.as_extract(table.read(), "landing_position", run.scope))
 
 
 def hourly_estimate_error(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     """The mean error of the estimates sent by each source in each hour, against the known landings."""
     landed = first_landings(run.sources.table("runway_landings"))
     scored = message_estimates(feeds("flight_messages"), landed, run.parameters.spec.label_limits)
-    keys = ["last_update_source", "hour_start"]
-    hours = (
+    keys, totals = ["last_update_source", "hour_start"], ["num_samples", "error", "absolute_error"]
+    changes = (
         with_errors(scored.where(all_present("last_update_source")))
-        .withColumn("hour_start", floor_time("ts", 3600))
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS num_samples"),
-            F.expr("avg(error) AS mean_error"),
-            F.expr("avg(absolute_error) AS mean_absolute_error"),
-        )
+        .withColumns({"hour_start": floor_time("ts", 3600), "num_samples": F.expr("1L")})
+        .select(*keys, *totals)
+    )
+    means = ["error / num_samples AS mean_error", "absolute_error / num_samples AS mean_absolute_error"]
+    return _upserting(
+        changes,
+        path,
+        merge=lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals)),
+        present=lambda rows: rows.selectExpr(*keys, "num_samples", *means),
     )
-    return _upserting(hours, path, keys)
 
 
 def score_snapshots(snapshots: DataFrame, models: Mapping[str, LandingModel], path: str) -> StreamingJob:
     """A predicted landing time for each arriving snapshot, from models that are already fitted."""
     scored = score_by_airport(with_truth_and_estimate(snapshots), models)
-    return _appending(scored.select(AIRPORT, "gufi", "ts", ACTUAL, ESTIMATED, PREDICTED, PREDICTED_TIME), path)
-
-
-def _appending(stream: DataFrame, path: str) -> StreamingJob:
-    table = AppendTable(stream.sparkSession, path, stream.schema, [AIRPORT])
-    return StreamingJob(table.writer(stream), table)
-
-
-def _upserting(stream: DataFrame, path: str, keys: list[str]) -> StreamingJob:
-    table = UpsertTable(stream.sparkSession, path, stream.schema, keys)
-    return StreamingJob(table.writer(stream), table)
+    rows = scored.select(*INSTANT, ACTUAL, ESTIMATED, PREDICTED, PREDICTED_TIME)
+    writer = rows.writeStream.format("parquet").partitionBy(AIRPORT).option("path", f"{path}/rows")
+    reader = snapshots.sparkSession.read.schema(rows.schema)
+    return StreamingJob(writer, path, lambda: reader.parquet(f"{path}/rows").select(*rows.columns))
+
+
+def _upserting(
+    changes: DataFrame,
+    path: str,
+    merge: Callable[[DataFrame], DataFrame],
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingJob:
+    table = UpsertTable(changes.sparkSession, f"{path}/rows", changes.schema, merge)
+    return StreamingJob(changes.writeStream.foreachBatch(table.upsert), path, lambda: present(table.read()))

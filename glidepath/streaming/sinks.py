@@ -1,68 +1,71 @@
-"""Stored tables that a stream maintains.
+"""Parquet tables that a stream maintains, one micro-batch at a time.
 
-Each keeps its stream's checkpoint beside its rows. Starting the same stream on the same table
-again therefore carries on where it stopped, without losing or doubling input.
+Rows are filed under the number of the batch that wrote them. Spark repeats an unfinished batch
+with the same number and input, and the repeat replaces those files: nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from glidepath.operators.columns import union_by_name
-from glidepath.operators.per_key import first_per_key
+from glidepath.functions.columns import ColumnOrName, as_column
+from glidepath.operators.joins import lookup_join
 from glidepath.sources.filesystem import Folder
 
 BATCH = "micro_batch"
+WEEK = "week"
 
 
-class AppendTable:
-    """A Parquet table that grows by each row of a stream exactly once."""
+def week_of(time: ColumnOrName) -> Column:
+    return F.trunc(as_column(time).cast("date"), "week")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.format("parquet").partitionBy(*self.partition_by)
-        return writer.options(path=f"{self.path}/rows", checkpointLocation=f"{self.path}/checkpoint")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows").select(*self.schema.names)
-
-
-class BatchLog:
-    """Rows filed by the micro-batch that produced them. A batch that is run again replaces its own."""
+class WeeklyLog:
+    """A growing table whose rows have a ``week``, so that a batch need only look at the weeks it concerns."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType([*schema.toNullable().fields, StructField(BATCH, LongType())])
-        self.partition_by = [*partition_by, BATCH]
+        self._folder = Folder(spark, path)
+        self._schema = schema.toNullable().add(BATCH, "long")
+        self._partition_by = [*partition_by, WEEK, BATCH]
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.withColumn(BATCH, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._partition_by)
+
+    def append_unseen(self, rows: DataFrame, batch_id: int, identity: str) -> None:
+        """Append each row that no earlier batch brought. Rows of one ``identity`` must be copies."""
+        distinct = rows.distinct().persist()
+        try:
+            earlier = self._weeks_of(distinct).where(F.col(BATCH) < batch_id)
+            self.append(distinct.join(earlier, identity, "left_anti").hint("rebalance", WEEK), batch_id)
+        finally:
+            distinct.unpersist()
 
     def read(self) -> DataFrame:
-        paths = [self.path] if Folder(self.spark, self.path).names() else []
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        paths = [self._folder.path] if self._folder.names() else []
+        return self._folder.spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all its columns, of which ``week`` is one."""
+        return lookup_join(self._weeks_of(wanted), wanted.distinct(), wanted.columns, "left_semi")
+
+    def _weeks_of(self, rows: DataFrame) -> DataFrame:
+        weeks = [week for (week,) in rows.select(WEEK).distinct().collect()]
+        return self.read().where(F.col(WEEK).isin(weeks))
 
 
 class UpsertTable:
-    """A Parquet table with one row per key, in which a stream's later row replaces the earlier.
+    """A table with one row per key, where ``merge`` says what several rows of a key add up to.
 
-    With ``precedence``, the row that sorts first by it stays instead, whenever it came.
+    ``merge`` must keep the columns, and give the same in whatever order and grouping rows reach it.
 
-    A micro-batch writes only its changes, and reading picks each key's row. So that reads stay
-    short, every ``compact_every``-th batch writes the whole table, and earlier ones are skipped.
+    A batch writes only its own changes, and reading merges the batches. To keep those few, every
+    ``fan_in``-th batch takes in the ones before it, every ``fan_in``-th of those likewise, and so
+    on. A row is thus rewritten a logarithmic number of times, however long the stream runs.
     """
 
     def __init__(
@@ -70,43 +73,36 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        keys: Sequence[str],
-        precedence: Sequence[Column | str] = (),
-        compact_every: int = 50,
+        merge: Callable[[DataFrame], DataFrame],
+        fan_in: int = 16,
     ):
-        self.path = path
-        self.keys = keys
-        self.precedence = precedence
-        self.compact_every = compact_every
-        self._changes = BatchLog(spark, posixpath.join(path, "rows"), schema)
-        self._compactions = Folder(spark, posixpath.join(path, "compactions"))
-
-    def writer(
-        self, stream: DataFrame, changes_of: Callable[[DataFrame, int], DataFrame] | None = None
-    ) -> DataStreamWriter:
-        """Upsert each micro-batch of the stream, or the changes that ``changes_of`` derives from it."""
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self.upsert(changes_of(batch, batch_id) if changes_of else batch, batch_id)
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-        return writer.option("checkpointLocation", f"{self.path}/checkpoint")
+        self._folder = Folder(spark, path)
+        self._schema = schema
+        self._merge = merge
+        self._fan_in = fan_in
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        if batch_id == 0 or batch_id % self.compact_every:
-            self._changes.write(changes, batch_id)
-            return
-        history = union_by_name(self._history(before=batch_id), changes.withColumn(BATCH, F.lit(batch_id)))
-        self._changes.write(self._current(history), batch_id)
-        if not self._compactions.has(str(batch_id)):
-            self._compactions.write_json(str(batch_id), {})
+        first = self._first_held_by(batch_id)
+        if first < batch_id:
+            changes = changes.unionByName(self._batches(first, batch_id - 1))
+        self._merge(changes).write.parquet(self._folder.path_of(f"{BATCH}-{batch_id}"), mode="overwrite")
 
     def read(self) -> DataFrame:
-        return self._current(self._history())
-
-    def _history(self, before: float = float("inf")) -> DataFrame:
-        whole = max((batch for batch in map(int, self._compactions.names()) if batch < before), default=0)
-        return self._changes.read().where((F.col(BATCH) >= whole) & (F.col(BATCH) < before))
-
-    def _current(self, history: DataFrame) -> DataFrame:
-        return first_per_key(history, self.keys, [*self.precedence, F.desc(BATCH)]).drop(BATCH)
+        begun = sorted((int(name.removeprefix(f"{BATCH}-")) for name in self._folder.names()), reverse=True)
+        last = next((number for number in begun if self._folder.has(f"{BATCH}-{number}/_SUCCESS")), -1)
+        return self._merge(self._batches(0, last))
+
+    def _batches(self, first: int, last: int) -> DataFrame:
+        paths = (self._folder.path_of(f"{BATCH}-{number}") for number in self._holders(first, last))
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+
+    def _holders(self, first: int, last: int) -> Iterator[int]:
+        while last >= first:
+            yield last
+            last = self._first_held_by(last) - 1
+
+    def _first_held_by(self, batch_id: int) -> int:
+        held = 1
+        while (batch_id + 1) % (held * self._fan_in) == 0:
+            held *= self._fan_in
+        return batch_id + 1 - held

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,7 @@ from glidepath.functions.times import add_seconds
 from glidepath.operators.columns import union_by_name
 from glidepath.plans import extracts
 from glidepath.plans.run import Run
-from glidepath.streaming.sinks import BATCH, BatchLog
+from glidepath.streaming.sinks import BATCH, WEEK, WeeklyLog, week_of
 
 
 class TouchdownMatcher:
@@ -29,25 +29,15 @@ class TouchdownMatcher:
         self.halves = union_by_name(
             landings.selectExpr("gufi", "arrival_runway_actual_time AS happened", "struct(*) AS landing"),
             positions.selectExpr("gufi", "position_timestamp AS happened", "struct(*) AS position"),
-        ).withColumn("week", _week(F.col("happened")))
-        self._history = BatchLog(run.spark, path, self.halves.schema, ["week"])
-
-    def pair_schema(self) -> StructType:
-        return self._best_pairs(self._history.read()).schema
+        ).withColumn(WEEK, week_of("happened"))
+        self.pair_schema = StructType([*landings.schema, *positions.drop("gufi").schema])
+        self._history = WeeklyLog(run.spark, path, self.halves.schema)
 
     def new_pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Per flight in the batch, a pair at least as near as any that the batch completes."""
-        self._history.write(batch, batch_id)
-        history = self._history.read()
-        reach = F.array(_week(add_seconds("happened", -self._band)), _week(add_seconds("happened", self._band)))
-        touched = history.where(F.col(BATCH) == batch_id).select("gufi", F.explode(reach).alias("week")).distinct()
-        weeks = [row.week for row in touched.select("week").distinct().collect()]
-        return self._best_pairs(history.where(F.col("week").isin(weeks)).join(touched, ["gufi", "week"], "left_semi"))
-
-    def _best_pairs(self, halves: DataFrame) -> DataFrame:
-        landings, positions = (halves.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("landing", "position"))
-        return extracts.nearest_positions(landings, positions, self._scope, self._band)
-
-
-def _week(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "week")
+        """Pairs that include, for each flight, one at least as near as any that the batch completes."""
+        self._history.append(batch, batch_id)
+        reach = F.array(*(week_of(add_seconds("happened", shift)) for shift in (-self._band, self._band)))
+        arrived = self._history.read().where(F.col(BATCH) == batch_id)
+        halves = self._history.matching(arrived.select("gufi", F.explode(reach).alias(WEEK)))
+        sides = (halves.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("landing", "position"))
+        return extracts.nearest_positions(*sides, self._scope, self._band)
