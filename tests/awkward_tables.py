@@ -33,17 +33,28 @@ def awkward_tables(seed: int = 1, flights: int = 180) -> dict[str, list[dict]]:
 
 def _settings() -> dict[str, list[dict]]:
     def airport(code, zone, batch_days, overlap_days, cutoff, model, watched, start=START):
-        values = (f"X{code}", code, zone, start, END, batch_days, overlap_days, cutoff, ["20", "02", "5"], model, watched)
+        runways = ["20", "02", "5"]
+        values = (f"X{code}", code, zone, start, END, batch_days, overlap_days, cutoff, runways, model, watched)
         return dict(zip(column_types(SOURCE_SCHEMAS["airports"]), values, strict=True))
 
-    classes = [("0640", "OLD"), ("640", "LIGHT"), ("0640", "HEAVY"), ("2E3", "LIGHT"), ("B7", "HEAVY"), ("B7", None), (None, "NONE")]
     return {
         "airports": [
             airport("AAA", "America/Chicago", 2, 1, CUTOFF, "models:/a/2", True),
             airport("BBB", "Asia/Kolkata", 3, 0, None, None, False),
             airport("CCC", "America/Phoenix", 9, 1, CUTOFF, "models:/a/1", True, START + timedelta(days=1)),
         ],
-        "aircraft_classes": [{"record_id": n, "aircraft_type": kind, "category": name} for n, (kind, name) in enumerate(classes)],
+        "aircraft_classes": [
+            {"record_id": line, "aircraft_type": kind, "category": name}
+            for line, kind, name in (
+                (0, "0640", "OLD"),
+                (1, "640", "LIGHT"),
+                (2, "0640", "HEAVY"),
+                (3, "2E3", "LIGHT"),
+                (4, "B7", "HEAVY"),
+                (5, "B7", None),
+                (6, None, "NONE"),
+            )
+        ],
         "runway_model": [
             {"model_uri": uri, "airport_configuration": "north", "arrival_meter_fix": fix, "runway": runway}
             for uri, fix, runway in (

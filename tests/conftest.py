@@ -3,11 +3,18 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# Every example is a Spark job, so examples are few and each holds many rows.
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,6 +49,6 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -60,7 +60,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SOURCE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)")
+            scan = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
         for name, rows in tables.items():
             connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()

@@ -1,8 +1,12 @@
 """Each query whose result is fixed, against a plain statement of it in SQL."""
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from glidepath.jobs import engineer, engineer_sql, extract, extract_sql, incremental, incremental_sql
+from glidepath.operators.evaluation import ERROR_QUANTILES
 from glidepath.queries import (
     cleaning,
     cleaning_sql,
@@ -21,7 +25,8 @@ from glidepath.queries import (
     timelines,
     timelines_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from glidepath.sources.schemas import MESSAGE_FEEDS
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 STATED_IN_SQL = {
     engineer.aircraft_class_lookup: engineer_sql.CLASS_LOOKUP,
@@ -48,6 +53,7 @@ STATED_IN_SQL = {
     days.departure_compliance_by_day: days_sql.DAILY_DELAYS,
     errors.baseline_predictions: errors_sql.BASELINE_PREDICTIONS,
     errors.prediction_guard_report: errors_sql.BROKEN_RULES,
+    errors.training_split_counts: errors_sql.SPLIT_COUNTS,
     errors.baseline_metrics_by_split: errors_sql.BASELINE_METRICS,
     errors.baseline_lookahead_report: errors_sql.BASELINE_ERROR_BY_LOOKAHEAD,
     errors.feed_error_metrics: errors_sql.FEED_METRICS,
@@ -68,6 +74,7 @@ STATED_IN_SQL = {
     extracts.extract_in_day_chunks: extracts_sql.FIRST_TRACKED_BY_DAY,
     extracts.assign_batch_windows: extracts_sql.MESSAGES_BY_BATCH,
     features.impute_departure_times: features_sql.FILLED_DEPARTURE_TIMES,
+    features.imputed_input_rates: features_sql.IMPUTED_INPUTS,
     features.onehot_learned_categories: features_sql.CARRIER_SLOTS,
     features.onehot_known_runways: features_sql.RUNWAY_SLOTS,
     features.onehot_aircraft_class: features_sql.AIRCRAFT_CLASS_SLOTS,
@@ -105,16 +112,54 @@ STATED_BUT_FOR_THE_SAMPLE = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir, request):
+    """The rows and plan of each selected query. They run side by side: on small tables they mostly plan."""
+
+    def run(query):
+        rows = query(spark, data_dir)
+        return rows.toArrow(), physical_plan(rows)
+
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, query):
+def test_query_equals_its_sql_without_pairing_all_rows(data_dir, outcomes, query):
     expected = run_sql(data_dir, STATED_IN_SQL[query])
+    rows, plan = outcomes[query].result()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("query", STATED_BUT_FOR_THE_SAMPLE, ids=lambda query: query.__name__)
+def test_engineered_table_equals_its_sql_and_flags_two_percent(data_dir, outcomes, query):
+    rows, _ = outcomes[query].result()
+    assert_same_rows(rows.drop_columns("train_sample"), run_sql(data_dir, STATED_BUT_FOR_THE_SAMPLE[query]))
+    flagged = sum(rows["train_sample"].to_pylist())
+    assert abs(flagged - 0.02 * rows.num_rows) <= 5 * math.sqrt(0.0196 * rows.num_rows)
+
+
+def test_daily_flight_counts_are_near_the_true_ones(spark, data_dir):
+    feeds = " UNION ALL ".join(f"SELECT '{name}' AS feed, gufi, ts FROM {name}" for name in MESSAGE_FEEDS)
+    sql = f"SELECT feed, ts::DATE, count(*), count(DISTINCT gufi) FROM ({feeds}) WHERE ts IS NOT NULL GROUP BY ALL"
+    exact = sorted(tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist())
+    estimated = sorted(cleaning.approx_daily_flight_counts(spark, data_dir).collect())
+    assert [row[:3] for row in estimated] == [row[:3] for row in exact]
+    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=3)
 
 
-@pytest.mark.parametrize("job", STATED_BUT_FOR_THE_SAMPLE, ids=lambda job: job.__name__)
-def test_engineered_table_equals_its_sql_and_flags_two_percent(spark, data_dir, job):
-    table = job(spark, data_dir)
-    assert_same_rows(table.drop("train_sample"), run_sql(data_dir, STATED_BUT_FOR_THE_SAMPLE[job]))
-    rows, flagged = table.selectExpr("count(*)", "count_if(train_sample)").first()
-    assert abs(flagged - 0.02 * rows) <= 5 * (0.0196 * rows) ** 0.5
+def test_sketched_quantiles_lie_within_a_percent_of_their_rank(spark, data_dir):
+    sql = f"SELECT bin_lower, list_sort(list(signed_error)) AS errors FROM ({errors_sql.ESTIMATE_ERRORS}) GROUP BY ALL"
+    ranked = {row["bin_lower"]: row["errors"] for row in run_sql(data_dir, sql).to_pylist()}
+    bins = errors.approx_error_quantiles(spark, data_dir).collect()
+    assert {row.bin_lower: row.num_samples for row in bins} == {lower: len(found) for lower, found in ranked.items()}
+    for row in bins:
+        for name, probability in ERROR_QUANTILES.items():
+            lowest = max(math.floor((probability - 0.01) * row.num_samples), 1)
+            highest = min(math.ceil((probability + 0.01) * row.num_samples + 1), row.num_samples)
+            assert ranked[row.bin_lower][lowest - 1] <= row[name] <= ranked[row.bin_lower][highest - 1]
