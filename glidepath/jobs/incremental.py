@@ -12,6 +12,7 @@ from glidepath.jobs.outputs import Outputs
 from glidepath.operators.columns import union_by_name
 from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT
+from glidepath.session import shuffle_partitions
 from glidepath.sources.stored import StoredTable
 from glidepath.sources.versions import VersionedCsv
 
@@ -76,8 +77,7 @@ def store_days_since(run: Run, table: StoredTable, messages: DataFrame, since: s
         .select(*messages.columns, DAY)
     )
     # Ranges of time give each task few days to write, and divide a crowded day among several.
-    tasks = int(run.spark.conf.get("spark.sql.shuffle.partitions"))
-    table.replace(rows.repartitionByRange(tasks, AIRPORT, "ts", "record_id"), days)
+    table.replace(rows.repartitionByRange(shuffle_partitions(run.spark), AIRPORT, "ts", "record_id"), days)
 
 
 def _sent_before(run: Run, messages: DataFrame, end: str) -> DataFrame:

@@ -1 +1 @@
-"""MLlib models that correct a flight's best landing estimate."""
+"""Models that correct a flight's best landing estimate."""

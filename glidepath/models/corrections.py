@@ -1,10 +1,10 @@
-"""Fitted MLlib models as plain arrays, applied to Arrow batches.
+"""Fitted regressors as plain arrays, applied to Arrow batches.
 
-MLlib does all the fitting, but it scores row by row and with one model per plan. As arrays, the
-models of all airports are applied in a single pass, and a forest about ten times faster.
+MLlib scores row by row, and with one model per plan. As arrays, the models of all airports are
+applied in a single pass, and a forest about ten times faster.
 
 Rows come as the spec's features, in which a one-hot block is a single slot. Each place of the
-vector that MLlib saw is a *term*: a feature's number, or whether the feature holds a given slot.
+full feature vector is a *term*: a feature's number, or whether the feature holds a given slot.
 """
 
 from __future__ import annotations
@@ -31,14 +31,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True, eq=False)
 class Linear:
-    """A coefficient for each of the (feature, slot) ``terms``."""
+    """A coefficient for each of the (feature, slot) ``terms``, and the ``objective`` that fitting attained."""
 
     terms: np.ndarray
     coefficients: np.ndarray
     intercept: float
+    objective: float
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        return (_values_of(self.terms, features) * self.coefficients).sum(axis=1) + self.intercept
+        return (values_of(self.terms, features) * self.coefficients).sum(axis=1) + self.intercept
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,7 +60,7 @@ class Trees:
     depth: int
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        answers = _values_of(self.terms, features) > self.thresholds
+        answers = values_of(self.terms, features) > self.thresholds
         # A flight's neighbouring instants mostly answer every test alike, and are walked once.
         packed = np.ascontiguousarray(np.packbits(answers, axis=1))
         _, first, same_as = np.unique(packed.view(f"V{packed.shape[1]}")[:, 0], return_index=True, return_inverse=True)
@@ -106,7 +107,7 @@ def correction_seconds(
 
     @F.arrow_udf("double")
     def correct(*columns: pa.Array) -> pa.Array:
-        batch = np.column_stack([column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in columns])
+        batch = as_matrix(columns)
         seconds = np.zeros(len(batch))
         for place in shipped.keys() & set(np.unique(batch[:, 0])):
             kind, arrays = shipped[place]
@@ -117,7 +118,12 @@ def correction_seconds(
     return correct(which, *features)
 
 
-def _values_of(terms: np.ndarray, features: np.ndarray) -> np.ndarray:
+def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Numeric columns side by side, with NaN for null."""
+    return np.column_stack([column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in columns])
+
+
+def values_of(terms: np.ndarray, features: np.ndarray) -> np.ndarray:
     """A column per term. As in the fitted vector, a missing number counts as 0."""
     values, slots = features.take(terms[:, 0], axis=1), terms[:, 1]
     return np.where((slots == NO_SLOT) & ~np.isnan(values), values, values == slots)

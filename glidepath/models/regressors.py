@@ -1,4 +1,4 @@
-"""The kinds of model, each a set of settings that knows how to fit itself with MLlib."""
+"""The kinds of model, each a set of settings that knows how to fit itself on a DataFrame."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from dataclasses import dataclass, fields, replace
 from itertools import product
 from typing import Any, ClassVar, Self
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from glidepath.functions.columns import quoted
 from glidepath.models.corrections import Correction, Linear, Trees
 from glidepath.models.encoder import FeatureEncoder
 from glidepath.models.ensembles import GBTRegressor, RandomForestRegressor, trees_of
+from glidepath.models.lasso import fit_lasso
 from glidepath.spec import ESTIMATE, LABEL
 
 
@@ -152,9 +152,8 @@ class Lasso(Regressor):
     alpha: float = 5.0
 
     def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> Linear:
-        lasso = LinearRegression(regParam=self.alpha, elasticNetParam=1, standardization=False, maxIter=1000, tol=1e-9)
-        fitted = lasso.fit(self._residuals(rows, encoder))
-        return Linear(encoder.terms, fitted.coefficients.toArray(), fitted.intercept)
+        columns = rows.selectExpr(*map(quoted, encoder.spec.features), f"{LABEL} - {self.start} AS residual")
+        return fit_lasso(columns, encoder.terms, self.alpha)
 
 
 REGRESSORS: dict[str, type[Regressor]] = {kind.kind: kind for kind in (Passthrough, Forest, BoostedTrees, Lasso)}

@@ -1,4 +1,4 @@
-"""Fitting one model per airport. Each fit is a distributed MLlib job, and airports run side by side."""
+"""Fitting one model per airport. Each fit is distributed over its rows, and airports run side by side."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present, as_column, quoted
 from glidepath.operators.columns import union_by_name
-from glidepath.operators.joins import lookup_join
+from glidepath.operators.joins import salted_join
 from glidepath.operators.per_key import first_per_key
 from glidepath.operators.slices import (
     CROWDED_SLICE_DIVISOR,
@@ -88,7 +88,7 @@ def asof_join(
             max_rows_per_slice=None,
         )
         added = [name for name in right.columns if name not in keys]
-        return lookup_join(left, matches, [*keys, left_on], "left").select(*left.columns, *added)
+        return salted_join(left, matches, [*keys, left_on], "left").select(*left.columns, *added)
 
     tie = F.expr(f"{_OFFER}.{quoted(tie_break)}")
     if tolerance is None:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from glidepath.functions.columns import quoted
+from glidepath.session import shuffle_partitions
+
+MAX_SALTED_KEYS = 200
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,9 +21,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     after it relies on that shuffle. A per-flight table is already partitioned by flight, which
     would rule that out; joining on the keys' hash as well gives the join a partitioning of its own.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    hashed_rows, hashed_lookup = (side.withColumn("_key_hash", _hash_of(keys)) for side in (rows, lookup))
+    return hashed_rows.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` for rows that may be a flood of copies, at the price of reading their keys twice.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, underrates them.
+    Here the rows of a frequent key stay as spread out as they came, and its lookup rows go to each part.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    (frequent,) = rows.select(_hash_of(keys).alias("hash")).freqItems(["hash"], 1 / MAX_SALTED_KEYS).first()
+    last_salt = F.when(_hash_of(keys).isin(frequent), salts - 1).otherwise(0)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted_rows.join(salted_lookup, ["_salt", *keys], how).drop("_salt")
 
 
 def join_with_suffixes(
@@ -32,3 +49,7 @@ def join_with_suffixes(
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
     return left.join(right, list(keys), how)
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))})")

@@ -19,6 +19,7 @@ from glidepath.operators.slices import (
     Axis,
     is_crowded,
 )
+from glidepath.session import shuffle_partitions
 
 # How many consecutive tie-break values share a slice among rows that have no time.
 TIMELESS_SLICE_WIDTH = 10_000_000
@@ -91,7 +92,7 @@ def number_in_time_order(
     numbered = number_rows(merged, keys, order, slices(slice_width / CROWDED_SLICE_DIVISOR), "_last", "_copies")
     # Copies are restored in short runs that are dealt out first, so that no task restores a flood alone.
     runs = numbered.selectExpr("*", f"explode(sequence(_last - _copies + 1, _last, {COPIES_PER_RUN})) AS _first")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_RUN - 1}, _last)))")
     return runs.repartition(tasks, *keys, "_first").select(*rows.columns, numbers.alias(output))
 

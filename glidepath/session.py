@@ -35,9 +35,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:
-    """One task per core, unless that gives each fewer or more rows than the two bounds."""
+    """One task per core, unless that gives each fewer or more rows than the two bounds; never a lone task."""
     fewest, most = rows_per_task
-    return max(min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism), math.ceil(rows / most), 1)
+    return max(min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism), math.ceil(rows / most), 2)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -87,6 +87,7 @@ def test_a_grid_includes_both_ends_and_skips_reversed_or_open_spans(spark):
 def test_an_instant_sees_every_update_up_to_it_and_none_after(spark, seed):
     rows = updates(seed)
     spans = [("a", -120, 150), ("b", 10, 5), ("hot", 0, 170), ("silent", 0, 30)]
-    grid = states_on_grid(table(spark, SPANS, spans), table(spark, UPDATES, rows), ["k"], "first", "last", 30, "t", "id")
+    sides = table(spark, SPANS, spans), table(spark, UPDATES, rows)
+    grid = states_on_grid(*sides, ["k"], "first", "last", 30, "t", "id")
     expected = [(k, at(t), latest_value(rows, k, t)) for k, first, last in spans for t in range(first, last + 1, 30)]
     assert tuples(grid, "k", "t", "v") == expected
