@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from glidepath.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -32,17 +33,13 @@ def time_literal(value: datetime) -> Column:
     return F.expr(time_sql(value))
 
 
-def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(MICROSECOND))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in signed seconds, fractions kept."""
-    return _exact_seconds(start, end).cast("double")
-
-
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (_exact_seconds(start, end) * MICROS_PER_SECOND).cast("long")
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
@@ -50,7 +47,7 @@ def epoch_micros(time: ColumnOrName) -> Column:
 
 
 def add_micros(time: ColumnOrName, micros: Column | int) -> Column:
-    return as_column(time) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return as_column(time) + F.expr(MICROSECOND) * micros
 
 
 def add_seconds(time: ColumnOrName, seconds: Column | float) -> Column:

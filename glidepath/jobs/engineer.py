@@ -19,7 +19,7 @@ from glidepath.plans.run import Run
 from glidepath.plans.runways import MATCHED_LOOKAHEAD
 from glidepath.plans.scope import WINDOW
 from glidepath.plans.snapshots import instant_counts
-from glidepath.session import run_concurrently
+from glidepath.session import map_concurrently, run_concurrently
 from glidepath.settings import DEFAULTS, Parameters
 from glidepath.sources.tables import Sources
 from glidepath.spec import LANDING_TIME, METERED_RUNWAY, PREDICTED_RUNWAY
@@ -155,9 +155,10 @@ def store_training_table(run: Run, outputs: Outputs) -> DataFrame:
 
 def _store(run: Run, outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
     table = outputs.table(name)
-    count = table.replace(rows, run.scope.parts)
-    log.info("size of the %s table: rows=%d columns=%d", name, count, len(rows.columns))
-    return table.read(run.scope.parts)
+    table.replace(rows, run.scope.parts)
+    stored = table.read(run.scope.parts)
+    log.info("size of the %s table: rows=%d columns=%d", name, stored.count(), len(stored.columns))
+    return stored
 
 
 def _save_class_lookup(sources: Sources, outputs: Outputs) -> None:
@@ -171,14 +172,16 @@ def _report_runways(run: Run, snapshots: DataFrame) -> None:
         reports["runway coverage"] = coverage(snapshots, keys, "gufi", [MATCHED_LOOKAHEAD, PREDICTED_RUNWAY])
     if {PREDICTED_RUNWAY, METERED_RUNWAY} <= columns:
         reports["predicted against metered runway"] = disagreement(snapshots, keys, PREDICTED_RUNWAY, METERED_RUNWAY)
-    for title, report in reports.items():
-        log_report(title, report)
+    map_concurrently(run.spark, lambda title: log_report(title, reports[title]), reports)
 
 
 def _instant_attrition(run: Run, table: DataFrame) -> DataFrame:
     """The instants that were dropped are counted from the flights' spans, not generated again."""
     keys = run.scope.keys
     spans = instant_counts(run.flights, run.parameters.step_seconds).select(*keys, "instants", "tracked_instants")
-    kept = table.groupBy(*keys).agg(F.expr("count(*) AS kept"))
+    if run.parameters.keep_unsampled:
+        tallies = spans.withColumn("kept", F.col("tracked_instants"))
+    else:
+        tallies = union_by_name(spans, table.selectExpr(*keys, "1L AS kept"))
     steps = {"before_first_tracked": ("instants", "tracked_instants"), "sampling": ("tracked_instants", "kept")}
-    return attrition(union_by_name(spans, kept), keys, steps)
+    return attrition(tallies, keys, steps)

@@ -22,10 +22,10 @@ class LearnedCategories:
     def __init__(self, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]):
         self.keys = list(keys)
         values = rows.select(*keys, *columns).distinct().unpivot(self.keys, list(columns), "_column", "_category")
-        distinct = materialize(values.where(all_present("_category")).distinct(), "categories")
+        distinct = values.where(all_present("_category")).distinct()
         leading = F.substring("_category", 1, SLICE_CHARACTERS)
-        self._numbered = number_rows(distinct, [*keys, "_column"], ["_category"], [leading], "_number")
-        self._distinct = distinct
+        numbered = number_rows(distinct, [*keys, "_column"], ["_category"], [leading], "_number")
+        self._numbered = materialize(numbered, "categories")
 
     def add_slot(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the place, from 0, of each row's value among its key's categories; null if unseen."""
@@ -36,7 +36,7 @@ class LearnedCategories:
 
     def add_width(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the number of categories that each row's key has."""
-        widths = self._distinct.where(F.col("_column") == column).groupBy(*self.keys)
+        widths = self._numbered.where(F.col("_column") == column).groupBy(*self.keys)
         counted = widths.agg(F.expr("int(count(*))").alias(output))
         if not self.keys:
             return rows.withColumn(output, counted.scalar())

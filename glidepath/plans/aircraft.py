@@ -20,8 +20,8 @@ def with_class_slot(
     rows: DataFrame, aircraft_type: str, lookup: DataFrame, classes: LearnedCategories, slot: str
 ) -> DataFrame:
     """Add each row's ``category`` and its slot among ``classes``; both are null for an unlisted type."""
-    encoded = classes.add_slot(lookup, "category", slot).withColumnRenamed("aircraft_type", aircraft_type)
-    return lookup_join(rows, encoded, [aircraft_type], "left")
+    classified = lookup_join(rows, lookup.withColumnRenamed("aircraft_type", aircraft_type), [aircraft_type], "left")
+    return classes.add_slot(classified, "category", slot)
 
 
 def listed_classes(lookup: DataFrame) -> LearnedCategories:

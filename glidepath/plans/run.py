@@ -120,14 +120,11 @@ class Run:
             extras,
         )
 
-    def instants(self, *, tracked_only: bool = False) -> DataFrame:
-        """Every column that is known of each airborne instant."""
+    def instants(self, span: snapshots.Span) -> DataFrame:
+        """Every column that is known of each instant in the flights' spans."""
         parameters = self.parameters
         runways, _ = run_concurrently(self.spark, self._runway_predictions, lambda: self.flights)
-        rows = self.known_at_instants(snapshots.airborne_span(parameters.step_seconds), runways and runways.packs)
-        if tracked_only:
-            rows = rows.where("ts >= time_first_tracked")
-        rows = snapshots.with_sample_flag(rows, parameters)
+        rows = snapshots.with_sample_flag(self.known_at_instants(span, runways and runways.packs), parameters)
         if runways:
             rows = runways.match(rows, BEST_TIME, parameters.runway_match_seconds)
             rows = rows.withColumnRenamed(PREDICTED_RUNWAY + FEATURE_SUFFIX, PREDICTED_RUNWAY)
@@ -138,10 +135,11 @@ class Run:
         return add_null_columns(rows, {item.name: item.type for item in uncounted})
 
     def snapshot_table(self, *extra_columns: str) -> DataFrame:
-        return select_present(self.instants(), [*self._snapshot_columns(), "train_sample", *extra_columns])
+        instants = self.instants(snapshots.airborne_span(self.parameters.step_seconds))
+        return select_present(instants, [*self._snapshot_columns(), "train_sample", *extra_columns])
 
     def training_table(self) -> DataFrame:
-        labelled = snapshots.with_label(self.instants(tracked_only=True))
+        labelled = snapshots.with_label(self.instants(snapshots.tracked_span(self.parameters.step_seconds)))
         fixed = [name for name in self.flights.columns if name != "split"]
         return select_present(labelled, [*self._snapshot_columns(), *fixed, LABEL, "split", "train_sample"])
 

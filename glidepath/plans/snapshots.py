@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present
 from glidepath.functions.draws import uniform_draw
-from glidepath.functions.times import add_micros, add_seconds, ceil_time, seconds_between
+from glidepath.functions.times import add_micros, add_seconds, ceil_time, seconds_between, to_micros
 from glidepath.operators.columns import add_null_columns, add_suffix, union_by_name
 from glidepath.operators.grid import instant_count, states_on_grid, time_grid
 from glidepath.operators.ordered import count_neighbours
@@ -30,6 +30,13 @@ def airborne_span(step_seconds: float) -> Span:
     return F.coalesce("departure_runway_actual_time", "time_first_tracked"), add_seconds(LANDING_TIME, step_seconds)
 
 
+def tracked_span(step_seconds: float) -> Span:
+    """The instants of ``airborne_span`` at which the flight was already tracked; none if it never was."""
+    start, end = airborne_span(step_seconds)
+    untracked = instant_count(start, "time_first_tracked", step_seconds, before_end=True)
+    return F.when(all_present("time_first_tracked"), add_micros(start, untracked * to_micros(step_seconds))), end
+
+
 def clock_span(step_seconds: float) -> Span:
     """From first being tracked to landing, on the ticks of a clock that all flights share."""
     return ceil_time("time_first_tracked", step_seconds), F.col(LANDING_TIME)
@@ -41,11 +48,8 @@ def flight_grid(flights: DataFrame, step_seconds: float) -> DataFrame:
 
 def instant_counts(flights: DataFrame, step_seconds: float) -> DataFrame:
     """Add how many ``instants`` each flight has, and how many of them are ``tracked_instants``."""
-    start, end = airborne_span(step_seconds)
-    untracked = instant_count(start, add_micros("time_first_tracked", -1), step_seconds)
-    tracked = F.when(all_present("time_first_tracked"), F.col("instants") - untracked)
-    counted = flights.withColumn("instants", instant_count(start, end, step_seconds))
-    return counted.withColumn("tracked_instants", F.greatest(tracked, F.lit(0)))
+    spans = {"instants": airborne_span(step_seconds), "tracked_instants": tracked_span(step_seconds)}
+    return flights.withColumns({name: instant_count(*span, step_seconds) for name, span in spans.items()})
 
 
 def known_at_instants(

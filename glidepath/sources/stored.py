@@ -33,23 +33,24 @@ class StoredTable:
         self.csv = csv
         self._notes = Folder(spark, posixpath.join(path, "_parts"))
 
-    def replace(self, rows: DataFrame, parts: Iterable[str], *, order: Sequence[str] = (), tag: str = "") -> int:
-        """Make ``rows`` the whole content of ``parts``, leave all other parts alone, and return the row count.
+    def replace(self, rows: DataFrame, parts: Iterable[str], *, order: Sequence[str] = (), tag: str = "") -> None:
+        """Make ``rows`` the whole content of ``parts``, in which they must lie, and leave all other parts alone.
 
         Each file is sorted by ``order``. ``tag`` describes how the rows were made, for
         ``complete_parts`` to recognise them by.
         """
-        parts = sorted(parts)
+        parts = set(parts)
         self.withdraw(parts)
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self._part_name()).alias("parts"), F.expr("count(*) AS rows"))
+        # A part that gets no rows keeps its earlier files, which readers must then pass over.
+        written = Observation() if Folder(self.spark, self.path).names() else None
+        if written:
+            rows = rows.observe(written, F.collect_set(self._part_name()).alias("parts"))
         if order:
-            observed = observed.sortWithinPartitions(*self.keys, *order)
-        writer = csv_writer(observed) if self.csv else observed.write.format("parquet")
+            rows = rows.sortWithinPartitions(*self.keys, *order)
+        writer = csv_writer(rows) if self.csv else rows.write.format("parquet")
         writer.partitionBy(*self.keys).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        filled = sorted(written.get["parts"])
-        self._note(sorted({*parts, *filled}), filled=filled, tag=tag, schema=rows.schema.jsonValue())
-        return written.get["rows"]
+        emptied = sorted(parts.difference(written.get["parts"])) if written else []
+        self._note(sorted(parts), emptied=emptied, tag=tag, schema=rows.schema.jsonValue())
 
     def withdraw(self, parts: Iterable[str]) -> None:
         """Take parts out of the table until they are written again."""
@@ -69,7 +70,7 @@ class StoredTable:
             raise MissingOutputError(f"{self.path} is not completely stored for: {', '.join(missing) or 'any part'}")
         columns = StructType.fromDDL(schema) if schema else self._stored_schema(notes[part] for part in parts)
         reader = csv_reader(self.spark) if self.csv else self.spark.read.format("parquet")
-        filled = [part for part in parts if part in notes[part]["filled"]]
+        filled = [part for part in parts if part not in notes[part]["emptied"]]
         rows = reader.schema(columns).load(self.path)
         return rows.where(self._part_name().isin(filled)).select(*columns.names)
 
@@ -84,7 +85,6 @@ class StoredTable:
         latest = {}
         for name in self._notes.names():
             note = self._notes.read_json(name)
-            note["filled"] = set(note.get("filled", ()))
             latest.update(dict.fromkeys(note["parts"], note))
         return {part: note for part, note in latest.items() if not note.get("withdrawn")}
 

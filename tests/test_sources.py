@@ -42,9 +42,11 @@ def test_csv_that_breaks_its_schema_fails(spark, tmp_path, content):
 def test_a_write_replaces_its_own_parts_even_with_nothing(spark, tmp_path, csv):
     stored = StoredTable(spark, str(tmp_path), ["k"], csv=csv)
     stored.replace(table(spark, "k string, v int", [("01", 1), ("b", 2), ("c", 3)]), ["01", "b", "c"])
-    assert stored.replace(table(spark, "k string, v int", [("b", 4)]), ["b", "c"]) == 1
+    stored.replace(table(spark, "k string, v int", [("b", 4)]), ["b", "c"])
     assert tuples(stored.read()) == [("01", 1), ("b", 4)]
     assert tuples(stored.read(["c"])) == []
+    stored.replace(table(spark, "k string, v int", []), ["b"], order=["v"])
+    assert tuples(stored.read()) == [("01", 1)]
 
 
 def test_a_part_is_unreadable_after_a_write_that_failed(spark, tmp_path):
