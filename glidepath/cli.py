@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glidepath.jobs.outputs import Outputs
 from glidepath.jobs.stages import JOBS, STAGES, run_job
-from glidepath.models.landing import score_by_airport
+from glidepath.models.landing import LandingModel, score_by_airport
 from glidepath.models.regressors import REGRESSORS, Forest
 from glidepath.plans.run import Run
 from glidepath.queries import cleaning, days, errors, extracts, features, models, runways, streams, timelines
@@ -24,7 +24,7 @@ from glidepath.sources.database import Database, DatabaseSources
 from glidepath.sources.stored import MissingOutputError
 from glidepath.sources.tables import Sources
 from glidepath.streaming import jobs as streaming
-from glidepath.streaming.feeds import live_feeds
+from glidepath.streaming.feeds import live_feeds, live_snapshots
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -40,6 +40,7 @@ STREAMS = {
         streaming.current_best_estimate,
         streaming.landing_position,
         streaming.hourly_estimate_error,
+        streaming.score_snapshots,
     )
 }
 
@@ -97,7 +98,11 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sources, overrides = _sources_and_overrides(spark, arguments)
     run = Run.open(spark, sources, arguments.airport, DEFAULTS.with_overrides(overrides))
     path = Outputs(spark, arguments.output).path_of("streams", arguments.name)
-    job = STREAMS[arguments.name](run, live_feeds(spark, arguments.inbox), path)
+    if STREAMS[arguments.name] is streaming.score_snapshots:
+        snapshots = live_snapshots(spark, arguments.inbox, run.parameters.spec)
+        job = streaming.score_snapshots(snapshots, _saved_models(spark, arguments), path)
+    else:
+        job = STREAMS[arguments.name](run, live_feeds(spark, arguments.inbox), path)
     if arguments.every:
         job.start(processingTime=f"{arguments.every} seconds").awaitTermination()
     else:
@@ -105,9 +110,12 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(score_by_airport(spark.read.parquet(arguments.snapshots), _saved_models(spark, arguments)), arguments.to)
+
+
+def _saved_models(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, LandingModel]:
     registry = Outputs(spark, arguments.output).models()
-    saved = registry.load_latest(arguments.airport or registry.airports(arguments.model), arguments.model)
-    _deliver(score_by_airport(spark.read.parquet(arguments.snapshots), saved), arguments.to)
+    return registry.load_latest(arguments.airport or registry.airports(arguments.model), arguments.model)
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:
@@ -118,12 +126,13 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, output, settings, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, output, settings, model, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of source tables")
     output.add_argument("--output", required=True, help="folder in which the jobs keep their outputs")
     output.add_argument("--airport", action="append", metavar="ICAO", help="may be repeated; all airports if absent")
     settings.add_argument("--config", type=Path, help="TOML file of parameters")
     settings.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override a parameter")
+    model.add_argument("--model", choices=REGRESSORS, default=Forest.kind, help="the saved models to score with")
     result.add_argument("--to", help="new folder for the result as Parquet; without it the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="glidepath", description=__doc__)
@@ -140,14 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.set_defaults(action=_query)
 
-    stream = commands.add_parser("stream", parents=[data, output, settings], help="keep a table up to date")
+    stream = commands.add_parser("stream", parents=[data, output, settings, model], help="keep a table up to date")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving Parquet files per feed")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running; without it, catch up and stop")
     stream.set_defaults(action=_stream)
 
-    predict = commands.add_parser("predict", parents=[output, result], help="score rows with the latest saved models")
+    predict = commands.add_parser("predict", parents=[output, model, result], help="score rows with saved models")
     predict.add_argument("snapshots", help="Parquet rows with airport_icao and the model inputs")
-    predict.add_argument("--model", choices=REGRESSORS, default=Forest.kind)
     predict.set_defaults(action=_predict)
     return parser

@@ -20,6 +20,9 @@ def settings_tag(run: Run) -> str:
 def pending_passes(run: Run, done: Collection[str], batches_per_pass: int) -> Iterator[Run]:
     """Runs over the batches that are not ``done``, earliest first, so that a pass covers one period."""
     batches = run.scope.batches()
+    if not batches.airports:
+        # A pass over nothing still gives the outputs their columns.
+        yield run.over(batches)
     pending = [batch for batch, part in zip(batches.airports, batches.parts, strict=True) if part not in done]
     pending.sort(key=lambda batch: batch.start_time)
     for first in range(0, len(pending), batches_per_pass):

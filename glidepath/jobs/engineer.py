@@ -13,16 +13,15 @@ from glidepath.jobs.extract import save_extracts
 from glidepath.jobs.outputs import Outputs, log, log_report
 from glidepath.operators.audits import attrition, coverage, disagreement
 from glidepath.operators.columns import union_by_name
-from glidepath.operators.per_key import one_per_key
 from glidepath.plans.aircraft import class_lookup
+from glidepath.plans.batches import merge_batches
 from glidepath.plans.run import Run
 from glidepath.plans.runways import MATCHED_LOOKAHEAD
-from glidepath.plans.scope import WINDOW
 from glidepath.plans.snapshots import instant_counts
 from glidepath.session import map_concurrently, run_concurrently
 from glidepath.settings import DEFAULTS, Parameters
 from glidepath.sources.tables import Sources
-from glidepath.spec import LANDING_TIME, METERED_RUNWAY, PREDICTED_RUNWAY
+from glidepath.spec import METERED_RUNWAY, PREDICTED_RUNWAY
 
 FLIGHTS, SNAPSHOTS, TRAINING = "flights", "snapshots", "training"
 
@@ -115,18 +114,15 @@ def build_training_table_in_batches(
     run = Run.open(spark, data, airports, parameters)
     if from_extracts:
         run = replace(run, saved_extract=outputs.load_extract)
-    stored, tag, windows = outputs.training_batches(), settings_tag(run), run.scope.batches()
+    stored, tag = outputs.training_batches(), settings_tag(run)
     if not resume:
         stored.withdraw(part for part in stored.complete_parts() if part.rpartition("/")[0] in run.scope.codes)
     for batches in pending_passes(run, stored.complete_parts(tag), batches_per_pass):
         stored.replace(batches.training_table(), batches.scope.parts, tag=tag)
 
-    rows = windows.attach(stored.read(windows.parts), "window_start AS batch_start").drop(WINDOW)
-    merged = one_per_key(rows, [*run.scope.flight_keys, "ts"], "batch_start", "last")
-    # The last batch looks past the end of the run; flights that landed out there are not wanted.
-    trimmed = run.scope.attach(merged, "window_end").where(f"{LANDING_TIME} <= window_end").drop("window_end")
+    merged = merge_batches(stored.read(run.scope.batches().parts), run.scope, parameters)
     table, _ = run_concurrently(
-        spark, lambda: _store(run, outputs, TRAINING, trimmed), lambda: _save_class_lookup(run.sources, outputs)
+        spark, lambda: _store(run, outputs, TRAINING, merged), lambda: _save_class_lookup(run.sources, outputs)
     )
     return table
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from glidepath.jobs.batching import BATCHES_PER_PASS, pending_passes, settings_tag
 from glidepath.jobs.outputs import Outputs
 from glidepath.operators.columns import union_by_name
+from glidepath.operators.ordered import partition_in_order
 from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT, WINDOW, Scope
 from glidepath.session import map_concurrently
@@ -92,7 +93,7 @@ def save_extracts(run: Run, outputs: Outputs, tag: str = "") -> None:
         rows, order = run.extract(name), []
         if name in SAVED_IN_LANDING_ORDER:
             order = ["arrival_runway_actual_time", "record_id"]
-            rows = rows.repartitionByRange(*run.scope.keys, *order)
+            rows = partition_in_order(rows, [*run.scope.keys, *order])
         outputs.extract(name).replace(rows, run.scope.parts, order=order, tag=tag)
 
     map_concurrently(run.spark, save, EXTRACT_SCHEMAS)

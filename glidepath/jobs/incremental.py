@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from glidepath.functions.times import operational_date
 from glidepath.jobs.outputs import Outputs
 from glidepath.operators.columns import union_by_name
+from glidepath.operators.ordered import partition_in_order
 from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT
 from glidepath.session import shuffle_partitions
@@ -77,7 +78,7 @@ def store_days_since(run: Run, table: StoredTable, messages: DataFrame, since: s
         .select(*messages.columns, DAY)
     )
     # Ranges of time give each task few days to write, and divide a crowded day among several.
-    table.replace(rows.repartitionByRange(shuffle_partitions(run.spark), AIRPORT, "ts", "record_id"), days)
+    table.replace(partition_in_order(rows, [AIRPORT, "ts", "record_id"], shuffle_partitions(run.spark)), days)
 
 
 def _sent_before(run: Run, messages: DataFrame, end: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.functions.categories import constant_at, one_hot, slot_in
+from glidepath.functions.categories import constant_at, one_hot
 from glidepath.functions.columns import quoted
 from glidepath.models.corrections import NO_SLOT
 from glidepath.plans.features import add_durations, fill_missing

@@ -61,7 +61,7 @@ class Passthrough(Regressor):
 
 @dataclass(frozen=True)
 class Forest(Regressor):
-    """A random forest. ``max_features`` is per split: ``sqrt``, ``all`` or another MLlib strategy.
+    """A random forest. ``max_features`` is per split: ``sqrt``, ``all`` or a share such as ``"0.3"``.
 
     Trees are independent and grow from the top, so a large forest contains every smaller and
     shallower one. That gives ``min_split_rows``, which MLlib lacks, and spares a grid most fits.
@@ -103,7 +103,7 @@ class Forest(Regressor):
 
 @dataclass(frozen=True)
 class BoostedTrees(Regressor):
-    """Gradient-boosted trees with absolute loss."""
+    """Gradient-boosted trees. The ``loss`` is ``absolute``, which resists outliers, or ``squared``."""
 
     kind = "boosted"
     learns = Trees
@@ -114,6 +114,7 @@ class BoostedTrees(Regressor):
     min_leaf_rows: int = 5
     min_gain: float = 0.0
     max_features: str = "all"
+    loss: str = "absolute"
 
     def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> Trees:
         # With absolute loss an MLlib tree moves a prediction by at most the learning rate, so the
@@ -123,7 +124,7 @@ class BoostedTrees(Regressor):
         lowest, lower, upper, highest = residuals.approxQuantile("label", [0.01, 0.25, 0.75, 0.99], 0.001)
         unit = max((upper - lower) / 2, 1.0)
         boosted = GBTRegressor(
-            lossType="absolute",
+            lossType=self.loss,
             maxIter=self.rounds,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,13 +20,13 @@ from glidepath.plans.guards import is_learnable, with_refusal
 from glidepath.plans.scope import AIRPORT, Scope
 from glidepath.session import run_concurrently, task_count
 from glidepath.settings import Parameters
-from glidepath.sources.scratch import materialize
+from glidepath.sources.scratch import checkpointed, materialize
 from glidepath.spec import LABEL
 
 log = logging.getLogger(__name__)
 
 # Hundreds of trees make a row expensive, so few rows are worth a task. The upper bound keeps a
-# task's share of the cached feature vectors within its memory.
+# task's share of what MLlib caches within its memory.
 ROWS_PER_TASK = (1_000, 500_000)
 
 
@@ -98,29 +97,23 @@ class Trainer:
         folds, seed = self.parameters.folds, self.parameters.seed
         best, trials, correction = grid[0], [], None
         if count and best.learns:
-            with self._rows_for(code, best) as rows:
-                if len(grid) > 1 and count >= folds:
-                    trials = cross_validate(rows, encoder, grid, folds, seed)
-                    best = min(trials, key=lambda trial: trial.cv_mae).candidate
-                correction = best.fit(rows, encoder, seed)
+            rows = self.features.where(F.col(AIRPORT) == code)
+            if best.learns is Trees:
+                rows = _spread(rows, count)
+            if len(grid) > 1 and count >= folds:
+                trials = cross_validate(rows, encoder, grid, folds, seed)
+                best = min(trials, key=lambda trial: trial.cv_mae).candidate
+            correction = best.fit(rows, encoder, seed)
         seconds = time.monotonic() - started
         log.info("%s: fitted %s on %d rows in %.1f s", code, best, count, seconds)
         return Fit(LandingModel(encoder, best, correction), count, seconds, trials)
 
-    @contextmanager
-    def _rows_for(self, code: str, regressor: Regressor) -> Iterator[DataFrame]:
-        """Trees get the rows evenly spread and in a fixed order, so a retried task draws the same bootstrap."""
-        rows = self.features.where(F.col(AIRPORT) == code)
-        if regressor.learns is not Trees:
-            yield rows
-            return
-        tasks = task_count(self.scope.spark, self.row_counts[code], ROWS_PER_TASK)
-        spread = rows.repartition(tasks, "gufi", "ts").sortWithinPartitions("gufi", "ts").persist()
-        try:
-            yield spread
-        finally:
-            spread.unpersist()
-
 
 def rows_per_airport(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(AIRPORT).count().collect())
+
+
+def _spread(rows: DataFrame, count: int) -> DataFrame:
+    """Rows evenly spread and in a fixed order, so that a retried task draws the same bootstrap."""
+    tasks = task_count(rows.sparkSession, count, ROWS_PER_TASK)
+    return checkpointed(rows.repartition(tasks, "gufi", "ts").sortWithinPartitions("gufi", "ts"))

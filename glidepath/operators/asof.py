@@ -18,17 +18,10 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present, as_column, quoted
 from glidepath.operators.columns import union_by_name
-from glidepath.operators.joins import salted_join
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.per_key import first_per_key
-from glidepath.operators.slices import (
-    CROWDED_SLICE_DIVISOR,
-    DEFAULT_SLICE_WIDTH,
-    MAX_ROWS_PER_SLICE,
-    PLACE,
-    SLICE,
-    Axis,
-    is_crowded,
-)
+from glidepath.operators.skew import hash_sql, hot_keys
+from glidepath.operators.slices import CROWDED_SLICE_DIVISOR, DEFAULT_SLICE_WIDTH, PLACE, SLICE, Axis
 
 Direction = Literal["backward", "forward", "nearest"]
 
@@ -50,7 +43,7 @@ def asof_join(
     tolerance: float | None = None,
     slice_width: float = DEFAULT_SLICE_WIDTH,
     spread_by: Sequence[str] | None = None,
-    max_rows_per_slice: int | None = MAX_ROWS_PER_SLICE,
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Add to ``left`` the non-key columns of the last right row before it, the next, or the nearer.
 
@@ -59,8 +52,8 @@ def asof_join(
     the greatest distance allowed, in seconds on a time axis. Left rows that lie nowhere on the
     axis are spread over tasks by a hash of ``spread_by``, by default of all their columns.
 
-    If a slice exceeds ``max_rows_per_slice``, each distinct place is matched once and the matches
-    are joined back. Pass ``None`` to skip that check when both sides have one row per place.
+    If a slice is ``crowded``, each distinct place is matched once and the matches are joined back.
+    Finding that out takes a pass over the keys, which a caller who knows can spare.
     """
     if direction not in _SCANS:
         raise ValueError(f"unknown direction: {direction}")
@@ -72,7 +65,9 @@ def asof_join(
     offers = _offers(left, right, keys, right_on, axis)
     stack = union_by_name(probes, offers.withColumn(SLICE, axis.slice_of(as_column(PLACE))))
 
-    if max_rows_per_slice and is_crowded(stack, [*keys, SLICE], max_rows_per_slice):
+    if crowded is None:
+        crowded = bool(hot_keys(stack, [*keys, SLICE]))
+    if crowded:
         best_first = {"backward": F.desc(tie_break), "forward": tie_break}
         matches = asof_join(
             left.select(*keys, left_on).dropna().distinct(),
@@ -85,10 +80,10 @@ def asof_join(
             allow_exact=allow_exact,
             tolerance=tolerance,
             slice_width=slice_width / CROWDED_SLICE_DIVISOR,
-            max_rows_per_slice=None,
+            crowded=False,
         )
         added = [name for name in right.columns if name not in keys]
-        return salted_join(left, matches, [*keys, left_on], "left").select(*left.columns, *added)
+        return lookup_join(left, matches, [*keys, left_on], "left").select(*left.columns, *added)
 
     tie = F.expr(f"{_OFFER}.{quoted(tie_break)}")
     if tolerance is None:
@@ -172,7 +167,7 @@ def count_in_band(
 
 
 def _probes(left: DataFrame, on: str, axis: Axis, spread_by: Sequence[str] | None = None) -> DataFrame:
-    anywhere = F.expr(f"xxhash64({', '.join(map(quoted, spread_by or left.columns))})")
+    anywhere = F.expr(hash_sql(spread_by or left.columns))
     placed = left.withColumns({PLACE: axis.place(on), "_is_probe": F.lit(True)})
     return placed.withColumn(SLICE, F.coalesce(axis.slice_of(as_column(PLACE)), anywhere))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present
-from glidepath.operators.joins import lookup_join
+from glidepath.operators.joins import dimension_join, lookup_join
 from glidepath.operators.ordered import number_rows
 from glidepath.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ class LearnedCategories:
         slots = self._numbered.where(F.col("_column") == column).select(
             *self.keys, F.col("_category").alias(column), F.expr("int(_number - 1)").alias(output)
         )
-        return lookup_join(rows, slots, [*self.keys, column], "left")
+        return dimension_join(rows, slots, [*self.keys, column])
 
     def add_width(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the number of categories that each row's key has."""
@@ -40,7 +40,7 @@ class LearnedCategories:
         counted = widths.agg(F.expr("int(count(*))").alias(output))
         if not self.keys:
             return rows.withColumn(output, counted.scalar())
-        return lookup_join(rows, counted, self.keys, "left").fillna({output: 0})
+        return dimension_join(rows, counted, self.keys).fillna({output: 0})
 
 
 def add_group_mean(
@@ -54,5 +54,5 @@ def add_group_mean(
     sums = materialize(sums.agg(F.sum(target).alias("_sum"), F.expr("count(*) AS _rows")), "group-sums")
     own = sums.select(*keys, *group, F.expr("_sum / _rows AS _own"))
     overall = sums.groupBy(*keys).agg(F.expr("sum(_sum) / sum(_rows) AS _overall"))
-    means = lookup_join(lookup_join(rows, own, [*keys, *group], "left"), overall, keys, "left")
+    means = dimension_join(lookup_join(rows, own, [*keys, *group], "left"), overall, keys)
     return means.select(*rows.columns, F.coalesce("_own", "_overall").alias(output))

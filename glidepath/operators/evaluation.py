@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present, bin_start, quoted
 from glidepath.functions.times import MICROS_PER_SECOND, to_micros
-from glidepath.operators.quantiles import aggregate_with_quantiles
+from glidepath.operators.quantiles import aggregate_with_quantiles, exact_quantiles
 
 ACTUAL = "actual_seconds"
 PREDICTED = "predicted_seconds"
@@ -65,9 +65,8 @@ def error_by_lookahead(scored: DataFrame, keys: Sequence[str], bin_seconds: int,
     """The exact error distribution per key and bin of the ``lookahead`` column."""
     quantiles = {"median_absolute_error": METRICS["median_absolute_error"]}
     quantiles |= {name: ("error", probability) for name, probability in ERROR_QUANTILES.items()}
-    bins = aggregate_with_quantiles(
-        _binned(scored, bin_seconds, lookahead), [*keys, "bin_lower"], [F.expr("count(*) AS num_samples")], quantiles
-    )
+    binned = _binned(scored, bin_seconds, lookahead)
+    bins = exact_quantiles(binned, [*keys, "bin_lower"], quantiles, count_as="num_samples")
     return bins.selectExpr(
         *map(quoted, keys),
         "bin_lower",

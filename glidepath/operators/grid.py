@@ -81,7 +81,8 @@ def states_on_grid(
     )
     if extras is not None:
         bounded = bounded.join(extras, [name for name in keys if name in extras.columns], "left")
-    stretches = stretches.join(bounded, list(keys)).withColumn("_until", F.coalesce("_next", "_until"))
+    # A broadcast could swap the sides, and with them lose the tasks that were sized for the instants.
+    stretches = stretches.join(bounded.hint("merge"), list(keys)).withColumn("_until", F.coalesce("_next", "_until"))
     return _instants(_runs(stretches), step_seconds, time).drop("_start", "_from", "_next", "_until")
 
 

@@ -1,55 +1,70 @@
-"""Equi-joins."""
+"""Equi-joins that stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.functions.columns import quoted
-from glidepath.session import shuffle_partitions
+from glidepath.operators.columns import union_by_name
+from glidepath.operators.skew import hash_sql, hot_keys
 
-MAX_SALTED_KEYS = 200
+MAX_BROADCAST_BYTES = 4 << 20
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be hot, to a ``lookup`` with few rows per key.
+    """Join ``rows``, in which some keys may be hot, to a ``lookup`` with few rows per key.
 
-    Spark broadcasts the lookup while it measures small. Beyond that, adaptive execution divides a
-    hot partition among tasks, but only if both sides were shuffled for this join alone and nothing
-    after it relies on that shuffle. A per-flight table is already partitioned by flight, which
-    would rule that out; joining on the keys' hash as well gives the join a partitioning of its own.
-    """
-    hashed_rows, hashed_lookup = (side.withColumn("_key_hash", _hash_of(keys)) for side in (rows, lookup))
-    return hashed_rows.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
+    A lookup made from small tables is left for Spark to broadcast. Otherwise hot keys are salted:
+    their rows stay as spread out as they came, and their lookup rows go to each part. Adaptive
+    execution alone would not do, as it goes by bytes and a flood of copies compresses to nothing.
+    Filter ``rows`` beforehand, because no filter is pushed down past the salt.
 
+    Streams cannot be sampled and do rely on adaptive execution. That divides only a shuffle made
+    for this join alone, which joining on the keys' hash as well ensures.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    parts = {} if rows.isStreaming or _source_bytes(lookup) <= threshold else hot_keys(rows, keys)
+    rows, lookup = (side.selectExpr("*", f"{hash_sql(keys)} AS _hash") for side in (rows, lookup))
+    if parts:
+        count = f"coalesce(map({', '.join(f'{key}L, {n}' for key, n in parts.items())})[_hash], 1)"
+        rows = rows.withColumn("_hash", F.expr(f"_hash ^ (spark_partition_id() % {count})"))
+        copies = lookup.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _salt")
+        lookup = copies.withColumn("_hash", F.expr("_hash ^ _salt")).drop("_salt")
+    return rows.join(lookup, ["_hash", *keys], how).drop("_hash")
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``lookup_join`` for rows that may be a flood of copies, at the price of reading their keys twice.
 
-    Copies compress to almost nothing, so adaptive execution, which goes by bytes, underrates them.
-    Here the rows of a frequent key stay as spread out as they came, and its lookup rows go to each part.
-    """
-    salts = shuffle_partitions(rows.sparkSession)
-    (frequent,) = rows.select(_hash_of(keys).alias("hash")).freqItems(["hash"], 1 / MAX_SALTED_KEYS).first()
-    last_salt = F.when(_hash_of(keys).isin(frequent), salts - 1).otherwise(0)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted_rows.join(salted_lookup, ["_salt", *keys], how).drop("_salt")
+def dimension_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to a list that should not grow with the rows: broadcast, unless it has grown after all."""
+    if is_small(dimension):
+        return rows.join(F.broadcast(dimension), list(keys), "left")
+    return lookup_join(rows, dimension, keys, "left")
 
 
-def join_with_suffixes(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str], how: str = "left"
+def left_join_with_suffixes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]
 ) -> DataFrame:
-    """An equi-join that tells apart the non-key columns which both sides have, and only those."""
+    """A left join that tells apart the non-key columns which both sides have, and only those.
+
+    Spark cannot divide a key that is hot on the right of an outer join, so the pairs come from an
+    inner join and the unmatched rows are added.
+    """
     shared = (set(left.columns) & set(right.columns)) - set(keys)
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
-    return left.join(right, list(keys), how)
+    unmatched = lookup_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return union_by_name(left.join(right, list(keys)), unmatched)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table that has no more rows than its sources is safe to broadcast."""
+    return _source_bytes(table) <= MAX_BROADCAST_BYTES
 
 
-def _hash_of(keys: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
+def _source_bytes(table: DataFrame) -> int:
+    """The stored size of all that a table is computed from."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from glidepath.functions.columns import all_present, latest_present
 from glidepath.functions.times import epoch_micros, to_micros
 from glidepath.operators.columns import union_by_name
-from glidepath.operators.slices import (
-    CROWDED_SLICE_DIVISOR,
-    DEFAULT_SLICE_WIDTH,
-    MAX_ROWS_PER_SLICE,
-    PLACE,
-    SLICE,
-    Axis,
-    is_crowded,
-)
+from glidepath.operators.skew import hot_keys
+from glidepath.operators.slices import CROWDED_SLICE_DIVISOR, DEFAULT_SLICE_WIDTH, PLACE, SLICE, Axis
 from glidepath.session import shuffle_partitions
 
-# How many consecutive tie-break values share a slice among rows that have no time.
-TIMELESS_SLICE_WIDTH = 10_000_000
+# Rows without a time are sliced by their tie-break, this many consecutive values to a second of width.
+TIE_BREAKS_PER_SECOND = 1_000
 COPIES_PER_RUN = 10_000
 
 
+def partition_in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Consecutive ranges of ``order`` for a sorted write. Rows that tie are divided by where they came from."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = [*order, "_origin"]
+    return (marked.repartitionByRange(tasks, *ranges) if tasks else marked.repartitionByRange(*ranges)).drop("_origin")
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -74,18 +74,20 @@ def number_in_time_order(
     tie_break: str,
     output: str,
     slice_width: float = DEFAULT_SLICE_WIDTH,
-    max_rows_per_slice: int = MAX_ROWS_PER_SLICE,
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 by time, null last, and then by the number ``tie_break``."""
 
     def slices(width: float) -> list[Column]:
         axis = Axis.of(rows, time, width)
-        timeless = F.when(~all_present(time), F.floor(F.col(tie_break) / TIMELESS_SLICE_WIDTH))
+        timeless = F.when(~all_present(time), F.floor(F.col(tie_break) / (width * TIE_BREAKS_PER_SECOND)))
         return [axis.slice_of(axis.place(time)).alias(SLICE), timeless.alias("_timeless")]
 
     order = [F.asc_nulls_last(time), F.asc_nulls_last(tie_break)]
-    sliced = rows.select(*keys, *slices(slice_width))
-    if not is_crowded(sliced, sliced.columns, max_rows_per_slice):
+    if crowded is None:
+        sliced = rows.select(*keys, *slices(slice_width))
+        crowded = bool(hot_keys(sliced, sliced.columns))
+    if not crowded:
         return number_rows(rows, keys, order, slices(slice_width), output)
 
     merged = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))

@@ -11,6 +11,8 @@ from glidepath.functions.columns import quoted
 from glidepath.operators.asof import asof_join
 from glidepath.operators.columns import union_by_name
 from glidepath.operators.joins import lookup_join
+from glidepath.operators.per_key import first_per_key
+from glidepath.sources.scratch import materialize
 
 MAX_ROWS_PER_PACK = 256
 
@@ -21,8 +23,8 @@ class PackedAsof:
     ``packs`` has one row per key, with that key's right rows in a sorted array. Join it to the left
     side, at best while that is still small, and ``next_within`` is a search in each row's array.
 
-    Keys are counted first. One with more than ``max_rows_per_pack`` rows is not packed, and its
-    left rows go through ``asof_join``, with the same result.
+    Keys are counted first. If one has more than ``max_rows_per_pack`` rows, even without those that
+    lose a tie, it is not packed, and its left rows go through ``asof_join``, with the same result.
     """
 
     def __init__(
@@ -31,12 +33,13 @@ class PackedAsof:
         self._keys, self._on, self._tie_break = list(keys), on, tie_break
         self._added = [name for name in right.columns if name not in keys]
         packable = right.dropna(subset=[*keys, on])
-        sizes = packable.groupBy(*keys).agg(F.expr(f"count(*) > {max_rows_per_pack} AS _oversized"))
-        oversized = sizes.where("_oversized")
         self._unpacked = None
-        if not oversized.isEmpty():
-            self._unpacked = lookup_join(packable, oversized, keys, "left_semi")
-            packable = lookup_join(packable, oversized, keys, "left_anti")
+        if not _oversized(packable, keys, max_rows_per_pack).isEmpty():
+            packable = materialize(first_per_key(packable, [on, *keys], [tie_break]), "winners")
+            oversized = _oversized(packable, keys, max_rows_per_pack)
+            if not oversized.isEmpty():
+                self._unpacked = lookup_join(packable, oversized, keys, "left_semi")
+                packable = lookup_join(packable, oversized, keys, "left_anti")
         row = F.struct(*dict.fromkeys([on, tie_break, *self._added]))
         packs = packable.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("_pack"))
         # No place is null, but only an array whose type says so is sorted as primitive numbers.
@@ -64,7 +67,7 @@ class PackedAsof:
         if self._unpacked is None:
             return matched
         others = asof_join(
-            rows.where("_oversized").select(*own),
+            materialize(rows.where("_oversized").select(*own), "unpacked"),
             self._unpacked,
             self._keys,
             on,
@@ -75,3 +78,7 @@ class PackedAsof:
             slice_width=tolerance or 1,
         )
         return union_by_name(matched, others)
+
+
+def _oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr(f"count(*) > {limit} AS _oversized")).where("_oversized")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import quoted
 from glidepath.operators.columns import union_by_name
+from glidepath.operators.joins import is_small
 from glidepath.sources.scratch import materialize
 
 # The first histogram is logarithmic, with cells about 3% wide, and needs no knowledge of the range.
@@ -27,12 +28,14 @@ def exact_quantiles(
     keys: Sequence[str],
     wanted: Mapping[str, tuple[str, float]],
     max_rows_per_cell: int = MAX_ROWS_PER_CELL,
+    *,
+    count_as: str | None = None,
 ) -> DataFrame:
     """One row per key with a column for each ``name: (column, probability)`` in ``wanted``.
 
     Of n sorted values, quantile p lies at place p(n - 1), interpolated linearly. Null and NaN are
-    skipped; a quantile of no values is null, and a key without any values has no row. ``rows`` is
-    read at least twice, so it should be cheap to compute.
+    skipped; a quantile of no values is null, and a key without any values has no row. ``count_as``
+    adds the n of the fullest column. ``rows`` is read at least twice, so it should be cheap to compute.
     """
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
     places = {
@@ -53,15 +56,15 @@ def exact_quantiles(
     while True:
         candidates = candidates.withColumn("_cell", F.expr(cell))
         cells = materialize(_histogram(candidates, keys).where(holds_a_rank), "quantile-cells")
-        candidates = _inside(candidates, cells, keys)
+        candidates = _inside(candidates, F.broadcast(cells) if is_small(cells) else cells, keys)
         if cells.where(f"_rows > {max_rows_per_cell} AND _low < _high").isEmpty():
             break
         cell = f"if(_low < _high, floor((_value - _low) / (_high - _low) * {CELLS_PER_DIVISION}), 0)"
 
     distinct_values = _histogram(candidates.withColumn("_cell", F.expr("_value")), keys).where(holds_a_rank)
-    return distinct_values.groupBy(*keys).agg(
-        *(F.expr(f"{_interpolation(measure, place)} AS {quoted(name)}") for name, (measure, place) in places.items())
-    )
+    results = {count_as: "max(_total)"} if count_as else {}
+    results |= {name: _interpolation(measure, place) for name, (measure, place) in places.items()}
+    return distinct_values.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in results.items()))
 
 
 def aggregate_with_quantiles(

@@ -5,12 +5,12 @@ can hold a third of a feed. The ordered operators therefore partition by key *an
 on only what a slice needs to know about the others: one row, one value or one count.
 
 Slices cannot part rows that lie at one place, such as a flood of copies of one message. So the
-operators first ask ``is_crowded``, and if so merge such rows on the map side and cut finer slices.
+operators first look for a *crowded* slice; if there is one, they merge such rows on the map side
+and cut finer slices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,20 +24,9 @@ from glidepath.functions.times import epoch_micros, to_micros
 PLACE = "_place"
 SLICE = "_slice"
 DEFAULT_SLICE_WIDTH = 3600
-MAX_ROWS_PER_SLICE = 1_000_000
 CROWDED_SLICE_DIVISOR = 60
 
 
-def is_crowded(sliced: DataFrame, slice_keys: Sequence[str], max_rows: int) -> bool:
-    """Whether some slice has more than about ``max_rows`` rows, judged from a sample.
-
-    The answer only chooses between two exact plans.
-    """
-    fraction = min(100 / max_rows, 1.0)
-    sizes = sliced.select(*slice_keys).sample(fraction=fraction, seed=0).groupBy(*slice_keys).count()
-    return not sizes.where(f"count > {max_rows * fraction}").isEmpty()
-
-
 @dataclass(frozen=True)
 class Axis:
     """A time or number line, cut into slices of ``width`` seconds or units."""

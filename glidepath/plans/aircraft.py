@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from glidepath.functions.columns import all_present
 from glidepath.operators.encoding import LearnedCategories
-from glidepath.operators.joins import lookup_join
+from glidepath.operators.joins import dimension_join
 from glidepath.operators.per_key import one_per_key
 
 
@@ -20,7 +20,7 @@ def with_class_slot(
     rows: DataFrame, aircraft_type: str, lookup: DataFrame, classes: LearnedCategories, slot: str
 ) -> DataFrame:
     """Add each row's ``category`` and its slot among ``classes``; both are null for an unlisted type."""
-    classified = lookup_join(rows, lookup.withColumnRenamed("aircraft_type", aircraft_type), [aircraft_type], "left")
+    classified = dimension_join(rows, lookup.withColumnRenamed("aircraft_type", aircraft_type), [aircraft_type])
     return classes.add_slot(classified, "category", slot)
 
 

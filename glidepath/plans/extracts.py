@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present
@@ -159,8 +159,9 @@ def nearest_positions(landings: DataFrame, positions: DataFrame, scope: Scope, b
     placed = landings.select(*keys, axis.place("arrival_runway_actual_time").alias(PLACE))
     wanted = axis.copy_to_slices(placed, band_seconds, band_seconds).drop(PLACE).distinct()
     offered = (
-        positions.withColumn(SLICE, axis.slice_of(axis.place("position_timestamp")))
-        .join(scope.attach(wanted, "window_start", "window_end"), [SLICE, "gufi"])
+        positions.where(scope.in_period("position_ts"))
+        .withColumn(SLICE, axis.slice_of(axis.place("position_timestamp")))
+        .transform(lookup_join, scope.attach(wanted, "window_start", "window_end").hint("merge"), [SLICE, "gufi"])
         .where(scope.in_window("position_ts"))
         .drop(SLICE, "window_start", "window_end")
     )
@@ -234,4 +235,5 @@ def _sent_in_window(messages: DataFrame, scope: Scope, lookback_hours: int = 0)
 def _of_inbound_flights(feed: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
     """Rows of a feed that names no destination, under each airport that a summary of the flight names."""
     destinations = summaries.select("gufi", DESTINATION).distinct()
-    return _sent_in_window(lookup_join(feed, destinations, ["gufi"]), scope, lookback_hours)
+    timely = feed.where(scope.in_period("ts", lookback_hours))
+    return _sent_in_window(lookup_join(timely, destinations, ["gufi"]), scope, lookback_hours)

@@ -54,7 +54,7 @@ def flight_table(
         tolerance=2 * limit,
         tie_break="record_id" + SURVEILLANCE_SUFFIX,
         spread_by=["record_id"],
-        max_rows_per_slice=None,
+        crowded=False,
     )
     flights = first_per_key(paired.where(all_present(LANDING_TIME)), keys, [SUMMARY_TIME, "record_id"])
     flights = scope.attach(flights.join(first_tracked, keys, "left"), "tz_name", "test_set_start_time")

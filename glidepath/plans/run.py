@@ -10,7 +10,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.operators.columns import add_null_columns, select_present
+from glidepath.operators.columns import select_present
 from glidepath.plans import extracts, snapshots
 from glidepath.plans.aircraft import class_lookup
 from glidepath.plans.flights import flight_attrition, flight_table
@@ -47,7 +47,8 @@ class Run:
     ) -> Run:
         """A run over the airports with these ICAO codes, or over all that are configured."""
         sources = data if isinstance(data, Sources) else Sources(spark, data)
-        return cls(sources, Scope(spark, sources.airports(airports)), parameters)
+        settings = [parameters.applied_to(airport) for airport in sources.airports(airports)]
+        return cls(sources, Scope(spark, settings), parameters)
 
     @property
     def spark(self) -> SparkSession:
@@ -130,9 +131,13 @@ class Run:
             rows = rows.withColumnRenamed(PREDICTED_RUNWAY + FEATURE_SUFFIX, PREDICTED_RUNWAY)
         elif parameters.runway_source != "model":
             rows = snapshots.with_stand_in_runway(rows, self.scope, parameters.runway_source)
-        # Each flight has its own instants here, so there are no neighbours to count.
-        uncounted = [item for item in parameters.spec.inputs if item.name.startswith(snapshots.NEIGHBOUR_PREFIX)]
-        return add_null_columns(rows, {item.name: item.type for item in uncounted})
+        if any(name.startswith(snapshots.NEIGHBOUR_PREFIX) for name in parameters.spec.names):
+            rows = snapshots.with_neighbour_counts(rows, self.neighbour_counts(), self.scope, parameters.step_seconds)
+        return rows
+
+    def neighbour_counts(self) -> DataFrame:
+        on_the_clock = self.known_at_instants(snapshots.clock_span(self.parameters.step_seconds))
+        return snapshots.neighbour_counts(on_the_clock, self.scope)
 
     def snapshot_table(self, *extra_columns: str) -> DataFrame:
         instants = self.instants(snapshots.airborne_span(self.parameters.step_seconds))

@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glidepath.functions.columns import bin_start, quoted
+from glidepath.functions.geo import great_circle_km
 from glidepath.functions.times import seconds_between
+from glidepath.operators.asof import asof_join
 from glidepath.operators.columns import add_suffix
-from glidepath.operators.joins import lookup_join
+from glidepath.operators.joins import dimension_join, lookup_join
 from glidepath.operators.packed import PackedAsof
-from glidepath.operators.quantiles import aggregate_with_quantiles
+from glidepath.operators.quantiles import exact_quantiles
 from glidepath.plans.flights import first_reports
+from glidepath.plans.guards import with_failed_fields
 from glidepath.plans.scope import AIRPORT, Scope
-from glidepath.spec import PREDICTED_RUNWAY
+from glidepath.spec import METERED_RUNWAY, PREDICTED_RUNWAY, TRACK_SPEC
 
 FEATURE_SUFFIX = "_arr_rwy"
 OWN_LOOKAHEAD = "lookahead" + FEATURE_SUFFIX
 MATCHED_LOOKAHEAD = "matched_lookahead"
+TRACK_POINT = ("last_tfm_position_latitude", "last_tfm_position_longitude")
 
 
 class RunwayRules(Transformer):
@@ -40,7 +44,7 @@ class RunwayRules(Transformer):
         self._rules = chosen.selectExpr(*self.INPUTS, f"runway AS {PREDICTED_RUNWAY}")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.join(self._rules, list(self.INPUTS), "left")
+        return dimension_join(dataset, self._rules, self.INPUTS)
 
 
 class FeaturesByLookahead:
@@ -84,7 +88,20 @@ def touchdown_points(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
         "position_longitude_at_landing AS longitude",
     )
     medians = {"median_latitude": ("latitude", 0.5), "median_longitude": ("longitude", 0.5)}
-    return aggregate_with_quantiles(landings.dropna(), [*keys, "runway"], [F.expr("count(*) AS flight_count")], medians)
+    return exact_quantiles(landings.dropna(), [*keys, "runway"], medians, count_as="flight_count")
+
+
+def runway_distances(tracks: DataFrame, metering: DataFrame, points: DataFrame, scope: Scope) -> DataFrame:
+    """Each track update's distance to the ``touchdown_points`` row of the runway then metered for its flight."""
+    keys, update = scope.flight_keys, [*scope.keys, "record_id", "gufi", "ts"]
+    metered = metering.selectExpr(
+        *keys, "ts AS metered_at", "record_id AS metering_id", f"arrival_runway AS {METERED_RUNWAY}"
+    )
+    headed = asof_join(tracks.select(*update, *TRACK_POINT), metered, keys, "ts", "metered_at", tie_break="metering_id")
+    located = dimension_join(headed, points.withColumnRenamed("runway", METERED_RUNWAY), [*scope.keys, METERED_RUNWAY])
+    checked = with_failed_fields(located, TRACK_SPEC.restricted_to(TRACK_POINT))
+    distance = F.when(F.col("is_valid"), great_circle_km(TRACK_POINT, ("median_latitude", "median_longitude")))
+    return checked.select(*update, METERED_RUNWAY, distance.alias("distance_km"))
 
 
 def _on_known_runway(rows: DataFrame, runway: str, scope: Scope) -> DataFrame:

@@ -71,19 +71,19 @@ class Scope:
         return rows.where(F.expr(code).isin(codes)).join(F.broadcast(settings), code)
 
     def in_window(self, time: str, hours_before: int = 0, hours_after: int = 0) -> Column:
-        """Whether a time lies in its row's widened window, ends included.
+        """Whether a time lies in its row's widened window, ends included."""
+        return self.in_period(time, hours_before, hours_after) & F.expr(
+            f"{time} >= window_start - INTERVAL {hours_before} HOURS"
+            f" AND {time} <= window_end + INTERVAL {hours_after} HOURS"
+        )
 
-        The outer bounds of all windows are repeated as constants, which can reach the scan.
-        """
+    def in_period(self, time: str, hours_before: int = 0, hours_after: int = 0) -> Column:
+        """Whether a time lies within the outer bounds of all windows: constants, which can reach the scan."""
         if not self.airports:
             return F.lit(False)
         earliest = min(airport.start_time for airport in self.airports) - timedelta(hours=hours_before)
         latest = max(airport.end_time for airport in self.airports) + timedelta(hours=hours_after)
-        return F.expr(
-            f"{time} >= {time_sql(earliest)} AND {time} <= {time_sql(latest)}"
-            f" AND {time} >= window_start - INTERVAL {hours_before} HOURS"
-            f" AND {time} <= window_end + INTERVAL {hours_after} HOURS"
-        )
+        return F.expr(f"{time} >= {time_sql(earliest)} AND {time} <= {time_sql(latest)}")
 
     @cached_property
     def _table(self) -> DataFrame:

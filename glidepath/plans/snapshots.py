@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import all_present
 from glidepath.functions.draws import uniform_draw
-from glidepath.functions.times import add_micros, add_seconds, ceil_time, seconds_between, to_micros
+from glidepath.functions.times import add_micros, add_seconds, ceil_time, floor_time, seconds_between, to_micros
 from glidepath.operators.columns import add_null_columns, add_suffix, union_by_name
 from glidepath.operators.grid import instant_count, states_on_grid, time_grid
 from glidepath.operators.ordered import count_neighbours
@@ -140,6 +140,14 @@ def neighbour_counts(instants: DataFrame, scope: Scope) -> DataFrame:
     return count_neighbours(due, ["ts", *scope.keys, METERED_RUNWAY], BEST_TIME, bins)
 
 
+def with_neighbour_counts(instants: DataFrame, counts: DataFrame, scope: Scope, step_seconds: float) -> DataFrame:
+    """Give each instant its flight's ``neighbour_counts`` at the shared clock's last tick; null if it had none."""
+    added = [name for name in counts.columns if name.startswith(NEIGHBOUR_PREFIX)]
+    at_ticks = counts.selectExpr(*scope.flight_keys, "ts AS _tick", *(f"double({name}) AS {name}" for name in added))
+    ticked = instants.withColumn("_tick", floor_time("ts", step_seconds))
+    return ticked.join(at_ticks, [*scope.flight_keys, "_tick"], "left").drop("_tick")
+
+
 def _track_updates(tracks: DataFrame, scope: Scope) -> DataFrame:
     return tracks.select(*scope.flight_keys, "ts", "record_id", F.struct(*TRACK_SPEC.names).alias("track"))
 

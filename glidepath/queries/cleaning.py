@@ -12,7 +12,7 @@ from glidepath.functions.times import seconds_between, times_agree
 from glidepath.jobs.outputs import log_report
 from glidepath.operators.audits import attrition, table_profile
 from glidepath.operators.columns import normalise_missing, select_present, union_by_name
-from glidepath.operators.joins import join_with_suffixes
+from glidepath.operators.joins import left_join_with_suffixes
 from glidepath.operators.ordered import number_in_time_order
 from glidepath.operators.per_key import KeepPolicy, collapse_copies, column_minima, one_per_key
 from glidepath.plans.extracts import DESTINATION, earliest_gate_times
@@ -92,7 +92,7 @@ def join_summaries_to_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = sources.table("flight_summaries").select(*reported[:2], DESTINATION, *reported[2:])
     landings = sources.table("runway_landings").select(*reported, "distance_from_runway", "points_on_runway")
     times = (LANDING_TIME, "arrival_runway_actual_time_mfs")
-    return join_with_suffixes(summaries, landings, ["gufi"], ("_mfs", SURVEILLANCE_SUFFIX)).withColumns(
+    return left_join_with_suffixes(summaries, landings, ["gufi"], ("_mfs", SURVEILLANCE_SUFFIX)).withColumns(
         {
             "difference_seconds": seconds_between(*times),
             "times_agree": times_agree(*times, DEFAULTS.max_landing_time_difference_seconds),

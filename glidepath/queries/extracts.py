@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from glidepath.plans import extracts
+from glidepath.plans.batches import messages_by_batch
 from glidepath.plans.run import Run
-from glidepath.plans.scope import AIRPORT, Scope
+from glidepath.plans.scope import AIRPORT
 from glidepath.settings import DEFAULTS
 from glidepath.sources.database import query_sources, stored_query
 from glidepath.sources.tables import Sources
@@ -87,26 +88,11 @@ def extract_in_day_chunks(
     lookback_hours: int = DEFAULTS.lookback_hours,
 ) -> DataFrame:
     """First-tracked times per chunk of each airport's window, or of the window given."""
-    sources = Sources(spark, data_dir)
-    windows = [
-        replace(airport, start_time=start_time or airport.start_time, end_time=end_time or airport.end_time)
-        for airport in sources.airports(airports)
-    ]
-    messages = sources.table("flight_messages")
-    return extracts.first_tracked_by_chunk(messages, Scope(spark, windows), lookback_hours, chunk_days)
+    run = Run.open(spark, data_dir, airports, replace(DEFAULTS, start_time=start_time, end_time=end_time))
+    return extracts.first_tracked_by_chunk(run.sources.table("flight_messages"), run.scope, lookback_hours, chunk_days)
 
 
 def assign_batch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight message once for every batch window of its destination that contains it."""
     run = Run.open(spark, data_dir)
-    batches = run.scope.batches()
-    assigned = batches.locate(run.sources.table("flight_messages"), extracts.DESTINATION).where(batches.in_window("ts"))
-    return run.scope.attach(assigned, "window_start AS run_start", "batch_days").selectExpr(
-        AIRPORT,
-        "int((window_start - run_start) div make_dt_interval(batch_days)) AS batch_no",
-        "window_start AS batch_start",
-        "window_end AS batch_end",
-        "record_id",
-        "gufi",
-        "ts",
-    )
+    return messages_by_batch(run.sources.table("flight_messages"), run.scope)

@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from glidepath.functions.geo import great_circle_km
 from glidepath.jobs.outputs import log_report
-from glidepath.operators.asof import asof_join
 from glidepath.operators.audits import disagreement, filled_share
-from glidepath.operators.joins import lookup_join
-from glidepath.plans import snapshots
 from glidepath.plans.flights import before_cutoff
-from glidepath.plans.guards import with_failed_fields
 from glidepath.plans.run import Run
-from glidepath.plans.runways import runway_probabilities, touchdown_points
+from glidepath.plans.runways import runway_distances, runway_probabilities, touchdown_points
 from glidepath.plans.scope import AIRPORT
-from glidepath.spec import METERED_RUNWAY, PREDICTED_RUNWAY, TRACK_SPEC
-
-TRACK_POINT = ("last_tfm_position_latitude", "last_tfm_position_longitude")
+from glidepath.sources.scratch import materialize
+from glidepath.spec import METERED_RUNWAY, PREDICTED_RUNWAY
 
 
 def score_runway_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +28,7 @@ def runway_disagreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runway_neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flight and half minute, the other flights due on its runway shortly before and after it."""
-    run = Run.open(spark, data_dir)
-    instants = run.known_at_instants(snapshots.clock_span(run.parameters.step_seconds))
-    return snapshots.neighbour_counts(instants, run.scope)
+    return Run.open(spark, data_dir).neighbour_counts()
 
 
 def metering_runway_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +46,8 @@ def runway_touchdown_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_to_runway(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each track update is from the touchdown point of the runway then metered for the flight."""
     run = Run.open(spark, data_dir)
-    keys = run.scope.flight_keys
-    tracks = run.extract("track_feed").select(AIRPORT, "record_id", "gufi", "ts", *TRACK_POINT)
-    metering = run.extract("metering_feed").selectExpr(
-        *keys, "ts AS metered_at", "record_id AS metering_record_id", f"arrival_runway AS {METERED_RUNWAY}"
-    )
-    headed = asof_join(tracks, metering, keys, "ts", "metered_at", tie_break="metering_record_id")
-    points = _touchdown_points(run).withColumnRenamed("runway", METERED_RUNWAY)
-    checked = with_failed_fields(headed, TRACK_SPEC.restricted_to(TRACK_POINT))
-    distance = F.when(F.col("is_valid"), great_circle_km(TRACK_POINT, ("median_latitude", "median_longitude")))
-    return lookup_join(checked, points, [AIRPORT, METERED_RUNWAY], "left").select(
-        AIRPORT, "record_id", "gufi", "ts", METERED_RUNWAY, distance.alias("distance_km")
-    )
+    points = materialize(_touchdown_points(run), "touchdown-points")
+    return runway_distances(run.extract("track_feed"), run.extract("metering_feed"), points, run.scope)
 
 
 def _touchdown_points(run: Run) -> DataFrame:

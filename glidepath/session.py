@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 # Results depend on none of these. Whatever the cluster or the caller sets takes precedence.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from typing import Any
 
 from pyspark.sql import Row
@@ -60,6 +60,10 @@ def cut_window(start: datetime, end: datetime, length: timedelta) -> list[tuple[
 class Parameters:
     """Everything that can be tuned without touching code. The README describes each one."""
 
+    start_time: datetime | None = None
+    end_time: datetime | None = None
+    test_set_start_time: datetime | None = None
+
     lookback_hours: int = 12
     landing_band_seconds: float = 10
 
@@ -89,15 +93,29 @@ class Parameters:
     def lookback(self) -> timedelta:
         return timedelta(hours=self.lookback_hours)
 
+    def applied_to(self, airport: Airport) -> Airport:
+        """The airport's settings, with the window and the cutoff given here in place of its own."""
+        times = {name: getattr(self, name) for name in ("start_time", "end_time", "test_set_start_time")}
+        return replace(airport, **{name: value for name, value in times.items() if value})
+
     def with_overrides(self, overrides: Mapping[str, Any]) -> Parameters:
         """A copy with values from a settings file or the command line."""
         unknown = sorted(set(overrides) - {item.name for item in fields(self)})
         if unknown:
             raise ValueError(f"unknown parameter: {', '.join(unknown)}")
-        values = {name: tuple(value) if isinstance(value, list) else value for name, value in overrides.items()}
+        values = {name: _as_parameter(value) for name, value in overrides.items()}
         if isinstance(values.get("spec"), dict):
             values["spec"] = InputSpec.from_dict(values["spec"])
         return replace(self, **values)
 
 
+def _as_parameter(value: Any) -> Any:
+    """Lists become tuples, and a bare date means its midnight."""
+    if isinstance(value, list):
+        return tuple(value)
+    if isinstance(value, date) and not isinstance(value, datetime):
+        return datetime.combine(value, time.min)
+    return value
+
+
 DEFAULTS = Parameters()

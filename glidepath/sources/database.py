@@ -8,7 +8,7 @@ runs unchanged in the database or in Spark.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -18,16 +18,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.functions.times import time_literal
+from glidepath.functions.times import EPOCH, time_literal
 from glidepath.operators.columns import union_by_name
 from glidepath.settings import Airport, cut_window
 from glidepath.sources.schemas import SOURCE_SCHEMAS, TIME_COLUMNS, column_types
 from glidepath.sources.tables import Sources
 
+Values = Mapping[str, str | datetime]
+
 ONE_DAY = timedelta(days=1)
 
-# Quoted text and ``::`` casts are matched too, so that they are passed over.
-_PARAMETER = re.compile(r"'[^']*'|::|:([A-Za-z_]\w*)")
+# Comments, quoted text and ``::`` casts are matched too, so that they are passed over.
+_PARAMETER = re.compile(r"--.*|'[^']*'|::|:([A-Za-z_]\w*)")
 
 
 def stored_query(name: str) -> str:
@@ -35,7 +37,7 @@ def stored_query(name: str) -> str:
     return files(__package__).joinpath("stored_queries", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def bind(query: str, values: Mapping[str, str | datetime]) -> str:
+def bind(query: str, values: Values) -> str:
     """Write values into a query as standard SQL literals; Spark's JDBC source cannot bind them."""
 
     def literal(match: re.Match[str]) -> str:
@@ -91,12 +93,12 @@ class Database:
         chunk: timedelta = ONE_DAY,
     ) -> DataFrame:
         """The query's rows for each airport's window, each chunk of ``time_column`` fetched on its own."""
-        results = []
-        for airport in airports:
-            conditions = chunk_conditions(time_column, airport.start_time, airport.end_time, chunk)
-            subquery = f"({bind(query, _arguments(airport, lookback))}\n) windowed"
-            results.append(_under(airport, self.read(subquery, conditions)))
-        return union_by_name(*results).coalesce(self.max_connections)
+
+        def fetch(values: Values) -> DataFrame:
+            conditions = chunk_conditions(time_column, values["start_time"] + lookback, values["end_time"], chunk)
+            return self.read(f"({bind(query, values)}\n) windowed", conditions)
+
+        return _for_each_airport(fetch, airports, lookback).coalesce(self.max_connections)
 
 
 @dataclass(frozen=True)
@@ -128,19 +130,21 @@ def query_sources(
     tables = {name: sources.table(name) for name in SOURCE_SCHEMAS if re.search(rf"\b{name}\b", query)}
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     text = f"WITH {definitions} SELECT * FROM ({query.replace('{', '{{').replace('}', '}}')}\n)"
-    results = []
-    for airport in airports:
-        arguments = {
-            name: time_literal(value) if isinstance(value, datetime) else value
-            for name, value in _arguments(airport, lookback).items()
-        }
-        results.append(_under(airport, sources.spark.sql(text, arguments, **tables)))
-    return union_by_name(*results)
 
+    def compute(values: Values) -> DataFrame:
+        times = {name: time_literal(value) for name, value in values.items() if isinstance(value, datetime)}
+        return sources.spark.sql(text, {**values, **times}, **tables)
 
-def _arguments(airport: Airport, lookback: timedelta) -> dict[str, str | datetime]:
-    return {"airport": airport.airport_icao, "start_time": airport.start_time - lookback, "end_time": airport.end_time}
+    return _for_each_airport(compute, airports, lookback)
 
 
-def _under(airport: Airport, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(airport.airport_icao).alias("airport_icao"), "*")
+def _for_each_airport(
+    rows_for: Callable[[Values], DataFrame], airports: Sequence[Airport], lookback: timedelta
+) -> DataFrame:
+    windows = [(airport.airport_icao, airport.start_time - lookback, airport.end_time) for airport in airports]
+    results = []
+    # Without airports, a window that ends before it starts gives the columns and no rows.
+    for code, start, end in windows or [("", EPOCH + ONE_DAY, EPOCH)]:
+        rows = rows_for({"airport": code, "start_time": start, "end_time": end})
+        results.append(rows.select(F.lit(code).alias("airport_icao"), "*"))
+    return union_by_name(*results)

@@ -42,6 +42,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a Hadoop glob pattern."""
+        entries = self._files.globStatus(self._hadoop_path(self.path_of(pattern)))
+        return [entry.getPath().toString() for entry in entries or ()]
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all."""
         draft = self._hadoop_path(self.path_of(f"_{name}.{uuid.uuid4().hex}"))

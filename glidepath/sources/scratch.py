@@ -51,3 +51,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for readers that need the very same partitions, in the same order, every time."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from glidepath.sources.csv_files import csv_reader, csv_writer
 from glidepath.sources.filesystem import Folder, stamped_name
 
+Note = dict[str, Any]
+
 
 class MissingOutputError(FileNotFoundError):
     """An output that a job needs has not been stored, or its write did not finish."""
@@ -59,16 +61,17 @@ class StoredTable:
             self._note(stored, withdrawn=True)
 
     def complete_parts(self, tag: str | None = None) -> set[str]:
-        return {part for part, note in self._standing_notes().items() if tag in (None, note["tag"])}
+        return {part for part, note in _standing(self._history()).items() if tag in (None, note["tag"])}
 
     def read(self, parts: Iterable[str] | None = None, schema: str | None = None) -> DataFrame:
         """The rows of ``parts``, or of all complete parts, under ``schema`` or the one they were written with."""
-        notes = self._standing_notes()
+        history = self._history()
+        notes = _standing(history)
         parts = sorted(notes if parts is None else parts)
         missing = [part for part in parts if part not in notes]
-        if missing or not parts:
+        if missing or not history:
             raise MissingOutputError(f"{self.path} is not completely stored for: {', '.join(missing) or 'any part'}")
-        columns = StructType.fromDDL(schema) if schema else self._stored_schema(notes[part] for part in parts)
+        columns = StructType.fromDDL(schema) if schema else _all_columns([notes[part] for part in parts] or history[:1])
         reader = csv_reader(self.spark) if self.csv else self.spark.read.format("parquet")
         filled = [part for part in parts if part not in notes[part]["emptied"]]
         rows = reader.schema(columns).load(self.path)
@@ -81,15 +84,17 @@ class StoredTable:
         number = len(self._notes.names())
         self._notes.write_json(f"{number:08d}-{stamped_name()}.json", {"parts": parts, **details})
 
-    def _standing_notes(self) -> dict[str, dict[str, Any]]:
-        latest = {}
-        for name in self._notes.names():
-            note = self._notes.read_json(name)
-            latest.update(dict.fromkeys(note["parts"], note))
-        return {part: note for part, note in latest.items() if not note.get("withdrawn")}
-
-    @staticmethod
-    def _stored_schema(notes: Iterable[dict[str, Any]]) -> StructType:
-        """The columns of all the given writes, by name; a part that lacks one reads it as null."""
-        fields = {field["name"]: field for note in notes for field in note["schema"]["fields"]}
-        return StructType.fromJson({"type": "struct", "fields": list(fields.values())})
+    def _history(self) -> list[Note]:
+        return [self._notes.read_json(name) for name in self._notes.names()]
+
+
+def _standing(history: Iterable[Note]) -> dict[str, Note]:
+    """For each complete part, the note of the write that made it."""
+    latest = {part: note for note in history for part in note["parts"]}
+    return {part: note for part, note in latest.items() if not note.get("withdrawn")}
+
+
+def _all_columns(writes: Iterable[Note]) -> StructType:
+    """The columns of all the given writes, by name; a part that lacks one reads it as null."""
+    fields = {field["name"]: field for note in writes for field in note["schema"]["fields"]}
+    return StructType.fromJson({"type": "struct", "fields": list(fields.values())})

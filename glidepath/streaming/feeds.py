@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.functions.columns import ColumnOrName
+from glidepath.functions.columns import ColumnOrName, quoted
 from glidepath.sources.schemas import SOURCE_SCHEMAS
 from glidepath.sources.scratch import temporary_folder
 from glidepath.sources.tables import Sources
+from glidepath.spec import InputSpec
 
 DELIVERIES = 3
 FILES_PER_MICRO_BATCH = 1_000
@@ -26,6 +27,13 @@ def live_feeds(spark: SparkSession, inbox: str, files_per_micro_batch: int = FIL
     return lambda name: _watch(spark, posixpath.join(inbox, name), SOURCE_SCHEMAS[name], files_per_micro_batch)
 
 
+def live_snapshots(spark: SparkSession, inbox: str, spec: InputSpec) -> DataFrame:
+    """Flights' model inputs, arriving as Parquet files under ``<inbox>/snapshots``."""
+    inputs = ", ".join(f"{quoted(item.name)} {item.type}" for item in spec.inputs)
+    schema = f"airport_icao string, gufi string, {inputs}"
+    return _watch(spark, posixpath.join(inbox, "snapshots"), schema, FILES_PER_MICRO_BATCH)
+
+
 def replayed_feeds(sources: Sources, deliveries: int = DELIVERIES) -> Feeds:
     return lambda name: replay(sources.table(name), ["record_id"], deliveries)
 

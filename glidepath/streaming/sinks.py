@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glidepath.functions.columns import ColumnOrName, as_column
-from glidepath.operators.joins import lookup_join
 from glidepath.sources.filesystem import Folder
+from glidepath.sources.tables import local_table
 
 BATCH = "micro_batch"
 WEEK = "week"
@@ -30,32 +30,36 @@ class WeeklyLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self._folder = Folder(spark, path)
         self._schema = schema.toNullable().add(BATCH, "long")
-        self._partition_by = [*partition_by, WEEK, BATCH]
+        self._partition_by = partition_by
+        self._empty = local_table(spark, [], self._schema.toDDL())
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.withColumn(BATCH, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._partition_by)
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=[*self._partition_by, WEEK, BATCH])
 
     def append_unseen(self, rows: DataFrame, batch_id: int, identity: str) -> None:
         """Append each row that no earlier batch brought. Rows of one ``identity`` must be copies."""
         distinct = rows.distinct().persist()
         try:
-            earlier = self._weeks_of(distinct).where(F.col(BATCH) < batch_id)
+            earlier = self.weeks_of(distinct).where(F.col(BATCH) < batch_id)
             self.append(distinct.join(earlier, identity, "left_anti").hint("rebalance", WEEK), batch_id)
         finally:
             distinct.unpersist()
 
-    def read(self) -> DataFrame:
-        paths = [self._folder.path] if self._folder.names() else []
-        return self._folder.spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        return self._read(f"{WEEK}=*" if batch_id is None else f"{WEEK}=*/{BATCH}={batch_id}")
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in all its columns, of which ``week`` is one."""
-        return lookup_join(self._weeks_of(wanted), wanted.distinct(), wanted.columns, "left_semi")
+    def weeks_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the weeks that occur in ``rows``. The files of other weeks are not even listed."""
+        weeks = rows.selectExpr(f"string({WEEK})").distinct().collect()
+        return self._read(*(f"{WEEK}={week}" for (week,) in weeks))
 
-    def _weeks_of(self, rows: DataFrame) -> DataFrame:
-        weeks = [week for (week,) in rows.select(WEEK).distinct().collect()]
-        return self.read().where(F.col(WEEK).isin(weeks))
+    def _read(self, *patterns: str) -> DataFrame:
+        above = "".join(f"{name}=*/" for name in self._partition_by)
+        paths = [path for pattern in patterns for path in self._folder.glob(above + pattern)]
+        reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(*self._schema.names) if paths else self._empty
 
 
 class UpsertTable:

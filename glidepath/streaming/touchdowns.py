@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glidepath.functions.times import add_seconds
+from glidepath.functions.times import add_seconds, floor_time
 from glidepath.operators.columns import union_by_name
 from glidepath.plans import extracts
 from glidepath.plans.run import Run
-from glidepath.streaming.sinks import BATCH, WEEK, WeeklyLog, week_of
+from glidepath.streaming.sinks import WEEK, WeeklyLog, week_of
+
+# A new half brings back its flight's halves of the same period, of this many band widths.
+PERIOD_IN_BANDS = 30
 
 
 class TouchdownMatcher:
     """Files both halves by the week in which they happened, and re-matches what a micro-batch touched.
 
     A stream-stream join without a watermark would hold every position report in the state store
-    and emit every pair in the band. Here history lies in Parquet, of which a batch reads only its
-    own weeks and flights, and the match is the batch job's, which forms no pairs.
+    and emit every pair in the band. Here history lies in Parquet, of which a batch scans only its
+    own weeks and keeps only what is near its own rows. The match is the batch job's.
     """
 
     def __init__(self, run: Run, messages: DataFrame, reports: DataFrame, path: str):
@@ -36,8 +39,10 @@ class TouchdownMatcher:
     def new_pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Pairs that include, for each flight, one at least as near as any that the batch completes."""
         self._history.append(batch, batch_id)
-        reach = F.array(*(week_of(add_seconds("happened", shift)) for shift in (-self._band, self._band)))
-        arrived = self._history.read().where(F.col(BATCH) == batch_id)
-        halves = self._history.matching(arrived.select("gufi", F.explode(reach).alias(WEEK)))
+        reach = F.array(add_seconds("happened", -self._band), add_seconds("happened", self._band))
+        arrived = self._history.read(batch_id).select("gufi", F.explode(reach).alias("happened"))
+        period = floor_time("happened", PERIOD_IN_BANDS * self._band).alias("period")
+        touched = arrived.select("gufi", period, week_of("happened").alias(WEEK)).distinct()
+        halves = self._history.weeks_of(touched).select("*", period).join(touched, ["period", "gufi"], "left_semi")
         sides = (halves.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("landing", "position"))
         return extracts.nearest_positions(*sides, self._scope, self._band)

@@ -48,14 +48,12 @@ def best_partner(row, right, direction, allow_exact=True, tolerance=None):
 
 
 @pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
-@pytest.mark.parametrize("max_rows_per_slice", [None, 1], ids=["even", "crowded"])
+@pytest.mark.parametrize("crowded", [False, True], ids=["even", "crowded"])
 @given(seeds, st.booleans(), st.sampled_from([None, 0, 4, 480]), st.sampled_from([3, 3600]))
-def test_asof_join_picks_the_best_of_all_pairs(
-    spark, direction, max_rows_per_slice, seed, allow_exact, tolerance, slice_width
-):
+def test_asof_join_picks_the_best_of_all_pairs(spark, direction, crowded, seed, allow_exact, tolerance, slice_width):
     left, right = events(seed, 120), events(seed + 1, 70)
     rules = {"direction": direction, "allow_exact": allow_exact, "tolerance": tolerance}
-    slicing = {"slice_width": slice_width, "max_rows_per_slice": max_rows_per_slice}
+    slicing = {"slice_width": slice_width, "crowded": crowded}
     joined = asof_join(*sides(spark, left, right), ["k"], "t", "rt", tie_break="rid", **rules, **slicing)
     assert tuples(joined, "id", "rid") == [(row[0], best_partner(row, right, **rules)) for row in sorted(left)]
 

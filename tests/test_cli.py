@@ -13,6 +13,7 @@ from glidepath.queries import errors_sql, extracts_sql
 from glidepath.settings import DEFAULTS
 from tests.support import assert_same_rows, run_sql, tuples
 
+PREDICTION = ["airport_icao", "gufi", "ts", "predicted_seconds"]
 SMALL_MODELS = ["--set", "models.passthrough={}", "--set", "models.forest.trees=10"]
 
 
@@ -57,8 +58,18 @@ def test_predict_gives_what_the_modelling_job_stored(spark, output, tmp_path):
     result = str(tmp_path / "result")
     cli.main(["predict", str(output / "tables" / "training"), "--output", str(output), "--to", result])
     stored = Outputs(spark, str(output)).table("predictions").read().where("model = 'forest'")
-    columns = ["airport_icao", "gufi", "ts", "predicted_seconds"]
-    assert_same_rows(spark.read.parquet(result).select(*columns), stored.select(*columns))
+    assert_same_rows(spark.read.parquet(result).select(*PREDICTION), stored.select(*PREDICTION))
+
+
+def test_arriving_snapshots_are_scored_once_across_restarts(spark, sample_dir, output, tmp_path):
+    outputs = Outputs(spark, str(output))
+    for split in ("train", "test"):
+        arriving = outputs.table("training").read().where(f"split = '{split}'")
+        arriving.write.parquet(str(tmp_path / "snapshots" / split))
+        cli.main(["stream", "score_snapshots", "--data", sample_dir, "--inbox", str(tmp_path), "--output", str(output)])
+    streamed = spark.read.parquet(outputs.path_of("streams", "score_snapshots", "rows"))
+    stored = outputs.table("predictions").read().where("model = 'forest'")
+    assert_same_rows(streamed.select(*PREDICTION), stored.select(*PREDICTION))
 
 
 def test_a_query_can_be_written_out(spark, awkward_dir, tmp_path):

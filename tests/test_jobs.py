@@ -8,15 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.ml.feature import SQLTransformer
 
-from glidepath.jobs import engineer, engineer_sql, extract, extract_sql, incremental
+from glidepath.jobs import engineer, engineer_sql, extract, extract_sql, incremental, stages
 from glidepath.jobs.outputs import Outputs
 from glidepath.plans.run import Run
-from glidepath.queries import extracts_sql, timelines, timelines_sql
+from glidepath.queries import extracts_sql, runways_sql, timelines, timelines_sql
 from glidepath.settings import DEFAULTS
 from glidepath.sources.schemas import EXTRACT_SCHEMAS
 from glidepath.sources.stored import MissingOutputError, StoredTable
-from glidepath.spec import LANDING_SPEC, TRACK_SPEC
-from tests.support import assert_same_rows, run_sql, tuples
+from glidepath.spec import LANDING_SPEC, NUMBER, TRACK_SPEC, Input
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_same_rows, run_sql, tuples, write_tables
 
 
 class Stop(Exception):
@@ -64,6 +65,13 @@ def test_the_sampled_table_from_csv_is_the_flagged_part_of_the_whole(spark, awkw
     assert_same_rows(sampled, Run.open(spark, awkward_dir).training_table().where("train_sample"))
 
 
+@pytest.mark.parametrize("kept", [["airports"], []], ids=["no traffic", "no airports either"])
+def test_all_stages_run_on_empty_feeds(spark, tmp_path, kept):
+    tables = {name: awkward_tables()[name] for name in kept}
+    summary = stages.run_all_stages(spark, write_tables(tmp_path / "feeds", tables), str(tmp_path / "output"))
+    assert tuples(summary) == [(row["airport_icao"], 0, 0, 0, None, None) for row in tables.get("airports", [])]
+
+
 def test_engineering_fails_without_its_extracts(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingOutputError):
         engineer.build_sampled_training_table(spark, awkward_dir, str(tmp_path))
@@ -126,6 +134,18 @@ def test_naming_track_inputs_in_the_spec_brings_them_into_the_snapshots(spark, a
     assert_same_rows(snapshots.select(*expected.column_names), expected)
 
 
+def test_a_neighbour_count_in_the_spec_comes_from_the_clocks_last_tick(spark, awkward_dir):
+    name = "num_arrival_runway_best_time_m2_p2"
+    spec = replace(LANDING_SPEC, inputs=(*LANDING_SPEC.inputs, Input(name, NUMBER, fill_value=0.0)))
+    snapshots = Run.open(spark, awkward_dir, parameters=replace(DEFAULTS, spec=spec)).snapshot_table()
+    sql = f"""
+    SELECT g.airport_icao, g.gufi, g.ts, n.{name}::DOUBLE AS {name}
+    FROM ({timelines_sql.TIME_GRID}) g LEFT JOIN ({runways_sql.NEIGHBOUR_COUNTS}) n
+        ON n.airport_icao = g.airport_icao AND n.gufi = g.gufi AND n.ts = time_bucket(INTERVAL 30 SECONDS, g.ts)
+    """
+    assert_same_rows(snapshots.select("airport_icao", "gufi", "ts", name), run_sql(awkward_dir, sql))
+
+
 def test_any_transformer_can_be_the_runway_classifier(spark, awkward_dir):
     classifier = SQLTransformer(statement="SELECT *, '20' AS predicted_arrival_runway FROM __THIS__")
     snapshots = replace(Run.open(spark, awkward_dir), runway_classifier=classifier).snapshot_table()

@@ -32,19 +32,19 @@ def latest_value(rows, key, time):
     return max(sent)[2] if sent else None
 
 
-@pytest.mark.parametrize("max_rows_per_slice", [1_000_000, 1], ids=["even", "crowded"])
+@pytest.mark.parametrize("crowded", [False, True], ids=["even", "crowded"])
 @given(seeds)
-def test_numbering_equals_one_window_per_key(spark, max_rows_per_slice, seed):
+def test_numbering_equals_one_window_per_key(spark, crowded, seed):
     rows = table(spark, UPDATES, updates(seed))
     plain = F.row_number().over(Window.partitionBy("k").orderBy(F.asc_nulls_last("t"), "id"))
-    numbered = number_in_time_order(rows, ["k"], "t", "id", "n", 40, max_rows_per_slice)
+    numbered = number_in_time_order(rows, ["k"], "t", "id", "n", 40, crowded)
     assert tuples(numbered) == tuples(rows.withColumn("n", plain))
 
 
 def test_a_flood_of_copies_is_numbered_without_gaps(spark):
     copies = 2 * COPIES_PER_RUN + 1
     flood = table(spark, UPDATES, [("a", 0, 1, 1)] * copies)
-    numbered = number_in_time_order(flood, ["k"], "t", "id", "n", max_rows_per_slice=1000)
+    numbered = number_in_time_order(flood, ["k"], "t", "id", "n")
     assert tuples(numbered, "n") == [(n,) for n in range(1, copies + 1)]
 
 

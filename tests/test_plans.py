@@ -6,24 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from glidepath.operators.asof import asof_join
-from glidepath.operators.joins import lookup_join, salted_join
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.ordered import number_in_time_order, running_state
 from glidepath.plans.run import Run
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 ROWS = 120_000
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """A session that treats small tables as a cluster treats large ones."""
+    """A session that neither broadcasts small tables nor merges small partitions."""
     session = spark.newSession()
     settings = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.maxMetadataStringLength": "5000",
     }
     for key, value in settings.items():
@@ -40,11 +38,11 @@ def feed(spark, flood: bool):
 
 
 def joined_as_of(rows):
-    return asof_join(rows, rows.toDF("k", "rid", "rt"), ["k"], "t", "rt", tie_break="rid", max_rows_per_slice=2000)
+    return asof_join(rows, rows.toDF("k", "rid", "rt"), ["k"], "t", "rt", tie_break="rid")
 
 
 def numbered(rows):
-    return number_in_time_order(rows, ["k"], "t", "id", "n", max_rows_per_slice=2000)
+    return number_in_time_order(rows, ["k"], "t", "id", "n")
 
 
 def carried_forward(rows):
@@ -62,6 +60,15 @@ def test_no_task_gets_all_of_a_hot_key(as_if_large, operator, flood):
     assert result["task"].to_pandas().value_counts().max() < ROWS / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(as_if_large, how):
+    rows = feed(as_if_large, flood=True).withColumn("k", F.expr("if(id % 4 = 1, NULL, k)"))
+    lookup = as_if_large.range(-2, 4000).selectExpr("floor(id / 2) AS k", "id AS value")
+    joined = lookup_join(rows, lookup, ["k"], how)
+    assert "SPARK_PARTITION_ID" in physical_plan(joined)
+    assert_same_rows(joined, rows.join(lookup, "k", how))
+
+
 def test_an_extracts_filters_and_columns_reach_the_scan(as_if_large, sample_dir):
     plan = physical_plan(Run.open(as_if_large, sample_dir, ["XQVA"]).extract("flow_estimates"))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line)

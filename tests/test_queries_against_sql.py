@@ -25,7 +25,6 @@ from glidepath.queries import (
     timelines,
     timelines_sql,
 )
-from glidepath.sources.schemas import MESSAGE_FEEDS
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 STATED_IN_SQL = {
@@ -145,9 +144,7 @@ def test_engineered_table_equals_its_sql_and_flags_two_percent(data_dir, outcome
 
 
 def test_daily_flight_counts_are_near_the_true_ones(spark, data_dir):
-    feeds = " UNION ALL ".join(f"SELECT '{name}' AS feed, gufi, ts FROM {name}" for name in MESSAGE_FEEDS)
-    sql = f"SELECT feed, ts::DATE, count(*), count(DISTINCT gufi) FROM ({feeds}) WHERE ts IS NOT NULL GROUP BY ALL"
-    exact = sorted(tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist())
+    exact = sorted(tuple(row.values()) for row in run_sql(data_dir, cleaning_sql.EXACT_DAILY_FLIGHT_COUNTS).to_pylist())
     estimated = sorted(cleaning.approx_daily_flight_counts(spark, data_dir).collect())
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=3)

@@ -22,7 +22,8 @@ SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
 def test_csv_loses_nothing(spark, tmp_path):
     # Made-up text that is hard on a CSV reader.
-    texts = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "\r", "#1", "02", "2E3", "NaN", "null", "迂"]
+    texts = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "\r"]
+    texts += ["#1", "02", "2E3", "NaN", "null", "迂"]
     numbers = [None, float("nan"), float("-inf"), 0.1 + 0.2, 1e-300]
     times = [None, 3600.000001, datetime(1969, 12, 31, 23, 59, 59, 999_999)]
     schema = "text string, number double, time timestamp_ntz, last string"

@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import asdict, replace
-from datetime import datetime
+from datetime import date, datetime
 from graphlib import CycleError
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from glidepath.plans.features import fill_missing
 from glidepath.plans.guards import has_core_inputs, with_guarded_prediction, with_refusal
+from glidepath.plans.run import Run
 from glidepath.settings import DEFAULTS
 from glidepath.sources.tables import Sources
 from glidepath.spec import LANDING_SPEC, NUMBER, TEXT, TIME, Encoding, Input, InputSpec
@@ -67,6 +68,13 @@ def test_batches_overlap_and_the_last_runs_past_the_end(spark, awkward_dir):
     assert [(batch.start_time.day, batch.end_time.day) for batch in month.batches()] == [(1, 12), (11, 22), (21, 27)]
 
 
+def test_a_window_and_cutoff_can_be_given_as_dates_or_times(spark, awkward_dir):
+    overrides = {"end_time": datetime(2024, 3, 11, 6), "test_set_start_time": date(2024, 3, 10)}
+    (airport,) = Run.open(spark, awkward_dir, ["XBBB"], DEFAULTS.with_overrides(overrides)).scope.airports
+    assert airport.window_name == "20240308T000000_20240311T060000"
+    assert airport.test_set_start_time == datetime(2024, 3, 10)
+
+
 def test_an_unknown_parameter_is_rejected():
     assert DEFAULTS.with_overrides({"within_seconds": [5]}).within_seconds == (5,)
     with pytest.raises(ValueError, match="unknown parameter: sead"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from glidepath.operators.audits import attrition, disagreement, table_profile
 from glidepath.operators.encoding import LearnedCategories, add_group_mean
-from glidepath.operators.joins import join_with_suffixes
+from glidepath.operators.joins import left_join_with_suffixes
 from glidepath.operators.per_key import collapse_copies, column_minima, one_per_key, sample_per_key
 from tests.support import table, tuples
 
@@ -44,7 +44,7 @@ def test_a_sample_has_exactly_the_count_whatever_the_partitioning(spark):
 
 def test_only_clashing_columns_get_a_suffix(spark):
     left, right = table(spark, "k int, v int, a int", [(1, 2, 3)]), table(spark, "k int, v int, b int", [])
-    assert join_with_suffixes(left, right, ["k"], ("_l", "_r")).columns == ["k", "v_l", "a", "v_r", "b"]
+    assert left_join_with_suffixes(left, right, ["k"], ("_l", "_r")).columns == ["k", "v_l", "a", "v_r", "b"]
 
 
 def test_categories_are_numbered_by_code_point_within_their_key(spark):
