@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
+from threading import BoundedSemaphore
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from glidepath.models.encoder import FeatureEncoder
 from glidepath.models.landing import LandingModel, unguarded_seconds
 from glidepath.models.regressors import Regressor
 from glidepath.operators.ordered import number_rows
-from glidepath.session import map_concurrently
+from glidepath.session import MAX_CONCURRENT_JOBS, map_concurrently
 from glidepath.spec import LABEL
 
 DEALING_SLICES = 4096
 
+# A growing model is held in the application's memory, so all searches together run only so many fits.
+_FIT_SLOTS = BoundedSemaphore(MAX_CONCURRENT_JOBS)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -58,7 +62,8 @@ def cross_validate(
 
     def hold_out(task: tuple[int, Regressor]) -> dict[Regressor, float]:
         fold, regressor = task
-        whole = regressor.fit(folded.where(f"fold <> {fold}"), encoder, seed)
+        with _FIT_SLOTS:
+            whole = regressor.fit(folded.where(f"fold <> {fold}"), encoder, seed)
         models = [LandingModel(encoder, candidate, candidate.part_of(whole)) for candidate in served[regressor]]
         return _mean_absolute_errors(folded.where(f"fold = {fold}"), models)
 

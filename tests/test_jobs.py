@@ -3,6 +3,7 @@
 import csv
 import logging
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from glidepath.jobs import engineer, engineer_sql, extract, extract_sql, incremental, stages
 from glidepath.jobs.outputs import Outputs
+from glidepath.plans import runways
 from glidepath.plans.run import Run
 from glidepath.queries import extracts_sql, runways_sql, timelines, timelines_sql
 from glidepath.settings import DEFAULTS
@@ -146,6 +148,12 @@ def test_a_neighbour_count_in_the_spec_comes_from_the_clocks_last_tick(spark, aw
     assert_same_rows(snapshots.select("airport_icao", "gufi", "ts", name), run_sql(awkward_dir, sql))
 
 
+def test_flights_with_too_many_runway_features_to_pack_get_the_same_runways(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(runways, "PackedAsof", partial(runways.PackedAsof, max_rows_per_pack=8))
+    snapshots = Run.open(spark, awkward_dir).snapshot_table().drop("train_sample")
+    assert_same_rows(snapshots, run_sql(awkward_dir, engineer_sql.SNAPSHOTS))
+
+
 def test_any_transformer_can_be_the_runway_classifier(spark, awkward_dir):
     classifier = SQLTransformer(statement="SELECT *, '20' AS predicted_arrival_runway FROM __THIS__")
     snapshots = replace(Run.open(spark, awkward_dir), runway_classifier=classifier).snapshot_table()
