@@ -151,7 +151,7 @@ def store_training_table(run: Run, outputs: Outputs) -> DataFrame:
 
 def _store(run: Run, outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
     table = outputs.table(name)
-    table.replace(rows, run.scope.parts)
+    table.replace(rows, run.scope.parts, tag=run.runway_models())
     stored = table.read(run.scope.parts)
     log.info("size of the %s table: rows=%d columns=%d", name, stored.count(), len(stored.columns))
     return stored

@@ -85,7 +85,7 @@ def save_database_extract(run: Run, database: Database, name: str, outputs: Outp
     return outputs.load_extract(name, run.scope)
 
 
-def save_extracts(run: Run, outputs: Outputs, tag: str = "") -> None:
+def save_extracts(run: Run, outputs: Outputs, tag: str | None = None) -> None:
     """Write one CSV dataset per extract, airport and window, in place of any of the same name."""
     run = run.over(run.scope.windows())
 

@@ -1,7 +1,7 @@
 """Fitted regressors as plain arrays, applied to Arrow batches.
 
 MLlib scores row by row, and with one model per plan. As arrays, the models of all airports are
-applied in a single pass, and a forest about ten times faster.
+applied in a single pass, and a forest several times faster.
 
 Rows come as the spec's features, in which a one-hot block is a single slot. Each place of the
 full feature vector is a *term*: a feature's number, or whether the feature holds a given slot.

@@ -38,7 +38,7 @@ class ModelRegistry:
         return codes
 
     def save(self, airport: Airport, fit: Fit, details: Mapping[str, Any]) -> str:
-        """Save a fitted model and return its version. The airport's settings name its runway model."""
+        """Save a fitted model, with the ``details`` added to its record, and return its version."""
         regressor, spec = fit.model.regressor, fit.model.encoder.spec
         record = {
             "airport": asdict(airport),

@@ -65,7 +65,8 @@ def states_on_grid(
     fields = [name for name in updates.columns if name not in (*keys, time, tie_break)]
     bounded = _bounded(spans, start, end, step_seconds)
     last_instant = add_micros("_start", F.expr(f"(_until - 1) * {to_micros(step_seconds)}")).alias("_last")
-    visible = lookup_join(updates, bounded.select(*keys, "_start", last_instant), keys).where(f"{time} <= _last")
+    reach = bounded.select(*keys, "_start", last_instant)
+    visible = lookup_join(updates, reach, keys, spread_by=time).where(as_column(time) <= F.col("_last"))
     first_seen = instant_count("_start", time, step_seconds, before_end=True).alias("_from")
     snapped = visible.select(*keys, first_seen, F.struct(time, tie_break).alias("_order"), *fields)
 

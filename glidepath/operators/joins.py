@@ -7,31 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glidepath.functions.columns import quoted
 from glidepath.operators.columns import union_by_name
 from glidepath.operators.skew import hash_sql, hot_keys
 
 MAX_BROADCAST_BYTES = 4 << 20
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which some keys may be hot, to a ``lookup`` with few rows per key.
 
     A lookup made from small tables is left for Spark to broadcast. Otherwise hot keys are salted:
-    their rows stay as spread out as they came, and their lookup rows go to each part. Adaptive
-    execution alone would not do, as it goes by bytes and a flood of copies compresses to nothing.
-    Filter ``rows`` beforehand, because no filter is pushed down past the salt.
+    their rows are divided by where they came from and by the column ``spread_by``, and their lookup
+    rows go to each part. Adaptive execution alone would not do, as it goes by bytes and a flood of
+    copies compresses to nothing. Filter ``rows`` beforehand: no filter is pushed past the salt.
 
     Streams cannot be sampled and do rely on adaptive execution. That divides only a shuffle made
     for this join alone, which joining on the keys' hash as well ensures.
     """
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    parts = {} if rows.isStreaming or _source_bytes(lookup) <= threshold else hot_keys(rows, keys)
+    hot = {} if rows.isStreaming or _source_bytes(lookup) <= threshold else hot_keys(rows, keys)
     rows, lookup = (side.selectExpr("*", f"{hash_sql(keys)} AS _hash") for side in (rows, lookup))
-    if parts:
-        count = f"coalesce(map({', '.join(f'{key}L, {n}' for key, n in parts.items())})[_hash], 1)"
-        rows = rows.withColumn("_hash", F.expr(f"_hash ^ (spark_partition_id() % {count})"))
-        copies = lookup.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _salt")
-        lookup = copies.withColumn("_hash", F.expr("_hash ^ _salt")).drop("_salt")
+    if hot:
+        parts = f"coalesce(map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[_hash], 1)"
+        salt = f"pmod(bigint(hash({quoted(spread_by or '_hash')})) + spark_partition_id(), {parts})"
+        rows, lookup = (
+            side.withColumn("_salt", F.expr(salts)).withColumn("_hash", F.expr("_hash ^ _salt")).drop("_salt")
+            for side, salts in ((rows, salt), (lookup, f"explode(sequence(0, {parts} - 1))"))
+        )
     return rows.join(lookup, ["_hash", *keys], how).drop("_hash")
 
 

@@ -32,10 +32,14 @@ def estimate_timeline(
     flow: DataFrame, metering: DataFrame, first_tracked: DataFrame, flight_keys: Sequence[str], parameters: Parameters
 ) -> DataFrame:
     """The estimates in force, and the best of them, at each time that either feed spoke of a flight."""
-    timeline = running_state(union_by_name(flow, metering), flight_keys, "ts", "record_id", ESTIMATE_FIELDS)
-    return lookup_join(timeline, first_tracked, flight_keys, "left").select(
-        *flight_keys, "ts", *ESTIMATE_FIELDS, best_time("ts", parameters).alias(BEST_TIME)
+    # Being tracked is carried forward like an estimate, which spares the timeline a join.
+    updates = union_by_name(
+        union_by_name(flow, metering).withColumn("updated_at", F.col("ts")),
+        first_tracked.withColumn("ts", F.col("time_first_tracked")),
     )
+    fields = [*ESTIMATE_FIELDS, "updated_at", "time_first_tracked"]
+    timeline = running_state(updates, flight_keys, "ts", "record_id", fields).where("updated_at = ts")
+    return timeline.select(*flight_keys, "ts", *ESTIMATE_FIELDS, best_time("ts", parameters).alias(BEST_TIME))
 
 
 def first_landings(landings: DataFrame) -> DataFrame:
@@ -46,7 +50,8 @@ def first_landings(landings: DataFrame) -> DataFrame:
 
 def with_time_left(messages: DataFrame, landed: DataFrame, limits: tuple[float, float]) -> DataFrame:
     """Messages with their actual seconds to ``first_landings``, where those lie within ``limits``."""
-    timed = lookup_join(messages, landed, ["gufi"]).withColumn(ACTUAL, seconds_between("ts", "landing_time"))
+    joined = lookup_join(messages, landed, ["gufi"], spread_by="ts")
+    timed = joined.withColumn(ACTUAL, seconds_between("ts", "landing_time"))
     return timed.where(F.col(ACTUAL).between(*limits))
 
 

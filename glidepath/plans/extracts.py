@@ -236,4 +236,4 @@ def _of_inbound_flights(feed: DataFrame, summaries: DataFrame, scope: Scope, loo
     """Rows of a feed that names no destination, under each airport that a summary of the flight names."""
     destinations = summaries.select("gufi", DESTINATION).distinct()
     timely = feed.where(scope.in_period("ts", lookback_hours))
-    return _sent_in_window(lookup_join(timely, destinations, ["gufi"]), scope, lookback_hours)
+    return _sent_in_window(lookup_join(timely, destinations, ["gufi"], spread_by="ts"), scope, lookback_hours)

@@ -103,28 +103,28 @@ class Run:
     def class_lookup(self) -> DataFrame:
         return class_lookup(self.sources.table("aircraft_classes"))
 
+    def runway_models(self) -> dict[str, str | None]:
+        """By airport, the version of the classifier that predicts its runways in this run, if one does."""
+        if self.parameters.runway_source != "model":
+            return dict.fromkeys(self.scope.codes)
+        if self.runway_classifier:
+            return dict.fromkeys(self.scope.codes, self.runway_classifier.uid)
+        return {airport.airport_icao: airport.arr_rwy_model_uri for airport in self.scope.airports}
+
     def scored_runway_features(self) -> DataFrame:
         classifier = self.runway_classifier or RunwayRules(self.sources.table("runway_model"), self.scope)
         return classifier.transform(self.sources.table("runway_features"))
 
     def known_at_instants(self, span: snapshots.Span, extras: DataFrame | None = None) -> DataFrame:
-        """The feeds read off at each instant. The track feed is joined only if the spec uses it."""
-        uses_tracks = set(TRACK_SPEC.names) & set(self.parameters.spec.names)
+        flow, metering, tracks = self._feeds
         return snapshots.known_at_instants(
-            self.flights,
-            self.extract("flow_estimates"),
-            self.extract("metering_feed"),
-            self.scope,
-            self.parameters,
-            span,
-            self.extract("track_feed") if uses_tracks else None,
-            extras,
+            self.flights, flow, metering, self.scope, self.parameters, span, tracks, extras
         )
 
     def instants(self, span: snapshots.Span) -> DataFrame:
         """Every column that is known of each instant in the flights' spans."""
         parameters = self.parameters
-        runways, _ = run_concurrently(self.spark, self._runway_predictions, lambda: self.flights)
+        runways, *_ = run_concurrently(self.spark, self._runway_predictions, lambda: self.flights, lambda: self._feeds)
         rows = snapshots.with_sample_flag(self.known_at_instants(span, runways and runways.packs), parameters)
         if runways:
             rows = runways.match(rows, BEST_TIME, parameters.runway_match_seconds)
@@ -159,6 +159,13 @@ class Run:
         varying = [name for name in self.parameters.spec.names if name not in self.flights.columns]
         return [*self.scope.flight_keys, "ts", *varying, *snapshots.probability_columns(self.scope)]
 
+    @cached_property
+    def _feeds(self) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        """The flow and metering feeds, and the track feed only if the spec uses it."""
+        uses_tracks = set(TRACK_SPEC.names) & set(self.parameters.spec.names)
+        tracks = self.extract("track_feed") if uses_tracks else None
+        return self.extract("flow_estimates"), self.extract("metering_feed"), tracks
+
     @cached_property
     def _landing_reports(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.extract("flight_summary"), self.extract("surveillance_landings"), self.extract("landing_position")

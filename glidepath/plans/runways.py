@@ -68,8 +68,9 @@ def runway_probabilities(metering: DataFrame, landings: DataFrame, scope: Scope,
     keys = scope.flight_keys
     landed = _on_known_runway(first_reports(landings, scope), "arrival_runway_actual", scope)
     metered = _on_known_runway(metering, "arrival_runway", scope)
+    truth = landed.select(*keys, "arrival_runway_actual_time", "arrival_runway_actual")
     counts = (
-        lookup_join(metered, landed.select(*keys, "arrival_runway_actual_time", "arrival_runway_actual"), keys)
+        lookup_join(metered, truth, keys, spread_by="ts")
         .where("ts <= arrival_runway_actual_time")
         .withColumn("bin_lower", bin_start(seconds_between("ts", "arrival_runway_actual_time"), bin_seconds))
         .groupBy(*scope.keys, "bin_lower", "arrival_runway", "arrival_runway_actual")

@@ -77,7 +77,7 @@ def asof_lookahead_features(spark: SparkSession, data_dir: str) -> DataFrame:
         AIRPORT, "gufi", "lookahead", "record_id", "airport_configuration", "arrival_meter_fix"
     )
     by_lookahead = FeaturesByLookahead(features)
-    packed = lookup_join(messages, by_lookahead.packs, by_lookahead.KEYS, "left")
+    packed = lookup_join(messages, by_lookahead.packs, by_lookahead.KEYS, "left", spread_by="ts")
     matched = by_lookahead.match(packed, "estimate", DEFAULTS.runway_match_seconds).drop(AIRPORT, "estimate")
     matched = materialize(select_present(matched, [*MESSAGE, *matched.columns]), "lookahead-matches")
     log_report("runway features", filled_share(matched, MATCHED_LOOKAHEAD))

@@ -35,11 +35,10 @@ class StoredTable:
         self.csv = csv
         self._notes = Folder(spark, posixpath.join(path, "_parts"))
 
-    def replace(self, rows: DataFrame, parts: Iterable[str], *, order: Sequence[str] = (), tag: str = "") -> None:
+    def replace(self, rows: DataFrame, parts: Iterable[str], *, order: Sequence[str] = (), tag: Any = None) -> None:
         """Make ``rows`` the whole content of ``parts``, in which they must lie, and leave all other parts alone.
 
-        Each file is sorted by ``order``. ``tag`` describes how the rows were made, for
-        ``complete_parts`` to recognise them by.
+        Each file is sorted by ``order``. ``tag`` is any JSON value that tells how the rows were made.
         """
         parts = set(parts)
         self.withdraw(parts)
@@ -60,8 +59,13 @@ class StoredTable:
         if stored:
             self._note(stored, withdrawn=True)
 
-    def complete_parts(self, tag: str | None = None) -> set[str]:
-        return {part for part, note in _standing(self._history()).items() if tag in (None, note["tag"])}
+    def tags(self) -> dict[str, Any]:
+        """The tag that each complete part was written with."""
+        return {part: note["tag"] for part, note in _standing(self._history()).items()}
+
+    def complete_parts(self, tag: Any = None) -> set[str]:
+        """All complete parts, or those written with this tag."""
+        return {part for part, own in self.tags().items() if tag in (None, own)}
 
     def read(self, parts: Iterable[str] | None = None, schema: str | None = None) -> DataFrame:
         """The rows of ``parts``, or of all complete parts, under ``schema`` or the one they were written with."""

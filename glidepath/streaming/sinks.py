@@ -42,7 +42,8 @@ class WeeklyLog:
         distinct = rows.distinct().persist()
         try:
             earlier = self.weeks_of(distinct).where(F.col(BATCH) < batch_id)
-            self.append(distinct.join(earlier, identity, "left_anti").hint("rebalance", WEEK), batch_id)
+            unseen = distinct.join(earlier, identity, "left_anti")
+            self.append(unseen.hint("rebalance", *self._partition_by, WEEK), batch_id)
         finally:
             distinct.unpersist()
 

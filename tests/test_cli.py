@@ -28,7 +28,8 @@ def test_a_whole_run_leaves_models_with_their_records_and_all_reports(spark, out
     outputs = Outputs(spark, str(output))
     record = outputs.models().versions("XQVA", "forest").record()
     assert record["settings"]["trees"] == 10
-    assert record["airport"]["arr_rwy_model_uri"].startswith("models:/")
+    assert record["runway_model"].startswith("models:/")
+    assert record["test_rows"] == outputs.table("training").read(["XQVA"]).where("split = 'test'").count() > 0
     assert len(record["example_inputs"]) == len(record["example_labels"]) == 10
     for report in ("metrics", "error_by_lookahead", "actual_against_predicted"):
         assert outputs.report(report).read().select("airport_icao", "model", "split").distinct().count() == 24

@@ -45,12 +45,14 @@ def forest_scores(spark, sample_dir):
 
 
 def assert_beats_the_estimate_on_test_rows(scores, trainer, training):
-    enough = [code for code, count in trainer.row_counts.items() if count >= 200]
-    held_out = scores.where(F.col("airport_icao").isin(enough)).where("split = 'test'").dropna()
-    model, estimate = held_out.selectExpr(
-        "avg(abs(actual_seconds - predicted_seconds))", "avg(abs(actual_seconds - estimate_seconds))"
-    ).first()
-    assert model < 0.8 * estimate
+    """It must also beat the estimate shifted by its airport's mean error, which is the trivial correction."""
+    biases = trainer.features.groupBy("airport_icao").agg(
+        F.expr(f"avg({LABEL} - {ESTIMATE}) AS bias"), F.expr("count(*) AS fitting_rows")
+    )
+    held_out = scores.join(biases, "airport_icao").where("split = 'test' AND fitting_rows >= 200").dropna()
+    rivals = ("predicted_seconds", "estimate_seconds + bias", "estimate_seconds")
+    model, shifted, estimate = held_out.selectExpr(*(f"avg(abs({rival} - actual_seconds))" for rival in rivals)).first()
+    assert model < min(shifted, 0.8 * estimate)
     assert_same_rows(scores.select(*KEY, "split"), training.select(*KEY, "split"))
 
 
@@ -123,7 +125,7 @@ def test_only_valid_sampled_train_rows_are_learned_from(run, training):
 @pytest.mark.parametrize("regressor", [Passthrough(), Forest(trees=3), BoostedTrees(rounds=2), Lasso(residual_of="")])
 def test_a_loaded_model_predicts_the_same_even_for_unseen_categories(spark, tmp_path, trainer, training, regressor):
     outputs = Outputs(spark, str(tmp_path))
-    fits = fit_and_save(trainer, [regressor], training, outputs)
+    fits = fit_and_save(trainer, [regressor], outputs, {code: {"note": code} for code in trainer.encoders})
     unseen = dict.fromkeys(["major_carrier", "aircraft_type", "arrival_meter_fix_tbfm"], F.lit("never seen"))
     raw = training.select("airport_icao", "gufi", *LANDING_SPEC.names).withColumns(unseen)
     own = raw.where(F.col("airport_icao") == BUSIEST)
@@ -132,7 +134,7 @@ def test_a_loaded_model_predicts_the_same_even_for_unseen_categories(spark, tmp_
     assert_same_rows(loaded.select(*own.columns), own)
     assert loaded.selectExpr("count(predicted_seconds) / count(*)").first()[0] > 0.8
     record = outputs.models().versions(BUSIEST, regressor.kind).record()
-    assert record["fitting_rows"] == trainer.row_counts[BUSIEST] and record["test_rows"] > 0
+    assert record["fitting_rows"] == trainer.row_counts[BUSIEST] and record["note"] == BUSIEST
 
 
 def test_airports_with_one_row_or_none_do_not_fail(run, training, trainer):

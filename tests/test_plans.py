@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from glidepath.operators import joins, skew
 from glidepath.operators.asof import asof_join
-from glidepath.operators.joins import lookup_join
+from glidepath.operators.joins import dimension_join, lookup_join
 from glidepath.operators.ordered import number_in_time_order, running_state
 from glidepath.plans.run import Run
-from tests.support import assert_same_rows, physical_plan
+from glidepath.queries import cleaning, errors, extracts, features, runways, timelines
+from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.test_queries_against_sql import STATED_IN_SQL
 
 ROWS = 120_000
 
@@ -69,6 +72,36 @@ def test_salting_changes_no_result(as_if_large, how):
     assert_same_rows(joined, rows.join(lookup, "k", how))
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(1 << 20, True), (10, False)])
+def test_a_dimension_is_broadcast_only_while_it_is_small(as_if_large, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows, dimension = feed(as_if_large, flood=False), as_if_large.range(-1, 50).selectExpr("id AS k", "id AS value")
+    joined = dimension_join(rows, dimension, ["k"])
+    assert ("BroadcastExchange" in physical_plan(joined)) == broadcast
+    assert_same_rows(joined, rows.join(dimension, "k", "left"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.join_summaries_to_landings,
+        errors.feed_error_metrics,
+        extracts.extract_route_history,
+        features.model_feature_table,
+        runways.metering_runway_probabilities,
+        timelines.asof_lookahead_features,
+        timelines.asof_nearest_track,
+    ],
+)
+def test_the_plans_for_large_skewed_tables_give_the_same_results(as_if_large, awkward_dir, monkeypatch, query):
+    as_if_large.conf.set("spark.sql.shuffle.partitions", "3")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda spark: 500)
+    assert_same_rows(query(as_if_large, awkward_dir), run_sql(awkward_dir, STATED_IN_SQL[query]))
+
+
 def test_an_extracts_filters_and_columns_reach_the_scan(as_if_large, sample_dir):
     plan = physical_plan(Run.open(as_if_large, sample_dir, ["XQVA"]).extract("flow_estimates"))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line)

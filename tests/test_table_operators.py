@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from glidepath.operators.audits import attrition, disagreement, table_profile
 from glidepath.operators.encoding import LearnedCategories, add_group_mean
-from glidepath.operators.joins import left_join_with_suffixes
+from glidepath.operators.joins import left_join_with_suffixes, lookup_join
 from glidepath.operators.per_key import collapse_copies, column_minima, one_per_key, sample_per_key
 from tests.support import table, tuples
 
@@ -47,6 +47,11 @@ def test_only_clashing_columns_get_a_suffix(spark):
     assert left_join_with_suffixes(left, right, ["k"], ("_l", "_r")).columns == ["k", "v_l", "a", "v_r", "b"]
 
 
+def test_keys_that_would_hash_differently_are_rejected(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(table(spark, "k int", []), table(spark, "k bigint", []), ["k"])
+
+
 def test_categories_are_numbered_by_code_point_within_their_key(spark):
     values = ["b", "B", "abcd", "abcde", "abcdd", "～", "\U0001f6ec", " b"]
     training = table(spark, "k string, v string", [("x", value) for value in [*values, *values, None]] + [("y", "b")])
