@@ -36,7 +36,8 @@ def instant_count(start: ColumnOrName, end: ColumnOrName, step_seconds: float, *
 def time_grid(spans: DataFrame, start: ColumnOrName, end: ColumnOrName, step_seconds: float, time: str) -> DataFrame:
     """Each span once per instant, with the instant as ``time`` and its ``step_no`` from 0."""
     bounded = _bounded(spans, start, end, step_seconds)
-    runs = _runs(bounded.selectExpr("*", "0L AS _from")).repartition(_tasks_for(bounded))
+    tasks, _ = _workload(bounded)
+    runs = _runs(bounded.selectExpr("*", "0L AS _from")).repartition(tasks)
     return _instants(runs, step_seconds, time).select(*spans.columns, time, "step_no")
 
 
@@ -64,6 +65,7 @@ def states_on_grid(
     """
     fields = [name for name in updates.columns if name not in (*keys, time, tie_break)]
     bounded = _bounded(spans, start, end, step_seconds)
+    tasks, has_long_span = _workload(bounded)
     last_instant = add_micros("_start", F.expr(f"(_until - 1) * {to_micros(step_seconds)}")).alias("_last")
     reach = bounded.select(*keys, "_start", last_instant)
     visible = lookup_join(updates, reach, keys, spread_by=time).where(as_column(time) <= F.col("_last"))
@@ -77,14 +79,17 @@ def states_on_grid(
         union_by_name(snapped, bounded.selectExpr(*keys, "0L AS _from"))
         .groupBy(*keys, "_from")
         .agg(*(latest_present(name, "_order").alias(name) for name in fields))
-        .repartition(_tasks_for(bounded), *keys)
+        .repartition(tasks, *keys)
         .select(*keys, "_from", F.lead("_from").over(ordered).alias("_next"), *carried)
     )
     if extras is not None:
         bounded = bounded.join(extras, [name for name in keys if name in extras.columns], "left")
     # A broadcast could swap the sides, and with them lose the tasks that were sized for the instants.
     stretches = stretches.join(bounded.hint("merge"), list(keys)).withColumn("_until", F.coalesce("_next", "_until"))
-    return _instants(_runs(stretches), step_seconds, time).drop("_start", "_from", "_next", "_until")
+    runs = _runs(stretches)
+    if has_long_span:
+        runs = runs.repartition(tasks, *keys, "_from")
+    return _instants(runs, step_seconds, time).drop("_start", "_from", "_next", "_until")
 
 
 def _bounded(spans: DataFrame, start: ColumnOrName, end: ColumnOrName, step_seconds: float) -> DataFrame:
@@ -92,10 +97,14 @@ def _bounded(spans: DataFrame, start: ColumnOrName, end: ColumnOrName, step_seco
     return spans.where(as_column(start) <= as_column(end)).withColumns(bounds)
 
 
-def _tasks_for(bounded: DataFrame) -> int:
-    """Tasks are sized by the instants they will generate. Spark sees only the few bytes they read."""
-    instants = bounded.selectExpr("zeroifnull(sum(_until))").first()[0]
-    return task_count(bounded.sparkSession, instants, INSTANTS_PER_TASK)
+def _workload(bounded: DataFrame) -> tuple[int, bool]:
+    """How many tasks the instants need, and whether some span is too long for one of them.
+
+    Spark cannot tell either: it sees only the few bytes that the instants are generated from.
+    """
+    instants, longest = bounded.selectExpr("zeroifnull(sum(_until))", "zeroifnull(max(_until))").first()
+    tasks = task_count(bounded.sparkSession, instants, INSTANTS_PER_TASK)
+    return tasks, longest > max(instants / tasks, STEPS_PER_RUN)
 
 
 def _runs(stretches: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from glidepath.operators import joins, skew
 from glidepath.operators.asof import asof_join
+from glidepath.operators.grid import states_on_grid
 from glidepath.operators.joins import dimension_join, lookup_join
 from glidepath.operators.ordered import number_in_time_order, running_state
 from glidepath.plans.run import Run
 from glidepath.queries import cleaning, errors, extracts, features, runways, timelines
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql, table
 from tests.test_queries_against_sql import STATED_IN_SQL
 
 ROWS = 120_000
@@ -63,6 +64,17 @@ def test_no_task_gets_all_of_a_hot_key(as_if_large, operator, flood):
     assert result["task"].to_pandas().value_counts().max() < ROWS / 5
 
 
+def test_a_span_that_starts_a_year_early_is_generated_by_several_tasks(as_if_large):
+    year = 365 * 86_400
+    spans = table(as_if_large, "k int, first timestamp_ntz, last timestamp_ntz", [(1, -year, 0)])
+    updates = table(as_if_large, "k int, t timestamp_ntz, id int, v int", [(1, -60, 1, 7)])
+    grid = states_on_grid(spans, updates, ["k"], "first", "last", 30, "t", "id")
+    tasks = grid.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.count("v")).collect()
+    _, instants, with_value = zip(*tasks, strict=True)
+    assert (sum(instants), sum(with_value)) == (year // 30 + 1, 3)
+    assert max(instants) < 0.7 * sum(instants)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(as_if_large, how):
     rows = feed(as_if_large, flood=True).withColumn("k", F.expr("if(id % 4 = 1, NULL, k)"))
