@@ -120,6 +120,8 @@ def build_training_table_in_batches(
     for batches in pending_passes(run, stored.complete_parts(tag), batches_per_pass):
         stored.replace(batches.training_table(), batches.scope.parts, tag=tag)
 
+    # A flight table from an earlier, unbatched run would not belong to the merged table.
+    outputs.table(FLIGHTS).withdraw(run.scope.parts)
     merged = merge_batches(stored.read(run.scope.batches().parts), run.scope, parameters)
     table, _ = run_concurrently(
         spark, lambda: _store(run, outputs, TRAINING, merged), lambda: _save_class_lookup(run.sources, outputs)

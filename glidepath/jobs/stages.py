@@ -48,8 +48,9 @@ def run_all_stages(
         extract.save_extracts(run, outputs)
     if "engineering" in stages:
         engineer.store_training_table(replace(run, saved_extract=outputs.load_extract), outputs)
+    flights = outputs.table(engineer.FLIGHTS).read(run.scope.parts)
     modelling.model_stored_table(outputs, run.scope, parameters, grids)
-    return _summary(run, outputs)
+    return _summary(run, flights, outputs)
 
 
 JOBS = {
@@ -86,9 +87,9 @@ def run_job(
     return JOBS[name](spark, data, output_dir, airports, DEFAULTS.with_overrides(overrides or {}), **options)
 
 
-def _summary(run: Run, outputs: Outputs) -> DataFrame:
-    tables = (engineer.FLIGHTS, engineer.TRAINING, modelling.PREDICTIONS)
-    flights, training, predictions = (outputs.table(name).read(run.scope.parts) for name in tables)
+def _summary(run: Run, flights: DataFrame, outputs: Outputs) -> DataFrame:
+    tables = (engineer.TRAINING, modelling.PREDICTIONS)
+    training, predictions = (outputs.table(name).read(run.scope.parts) for name in tables)
     rows = union_by_name(
         run.scope.settings(),
         instant_counts(flights, run.parameters.step_seconds).select(AIRPORT, "instants"),

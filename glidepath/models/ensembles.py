@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,7 +9,8 @@ from pyspark.ml import regression
 from pyspark.sql import SparkSession
 
 from glidepath.models.corrections import Trees
-from glidepath.sources.scratch import temporary_folder
+from glidepath.sources.filesystem import Folder
+from glidepath.sources.scratch import shared_folder
 
 # The part of MLlib's saved form of an ensemble that is read.
 _SAVED_NODES = """
@@ -52,23 +52,8 @@ def trees_of(
     spark: SparkSession, ensemble: _ForestModel | _BoostedModel, weights: Sequence[float], terms: np.ndarray
 ) -> Trees:
     """An ensemble over continuous features, with a weight for each tree and a term for each feature."""
-    path = posixpath.join(temporary_folder(spark, "ensemble"), "model")
-    ensemble.save(path)
-    saved = spark.read.schema(_SAVED_NODES).parquet(posixpath.join(path, "data"))
-    columns = saved.selectExpr(
-        "treeID AS tree",
-        "nodeData.id AS number",
-        "nodeData.prediction AS prediction",
-        "nodeData.rawCount AS fitting_rows",
-        "nodeData.leftChild AS no",
-        "nodeData.rightChild AS yes",
-        "greatest(nodeData.split.featureIndex, 0) AS feature",
-        "zeroifnull(get(nodeData.split.leftCategoriesOrThreshold, 0)) AS threshold",
-    )
-    table = columns.toArrow().sort_by([("tree", "ascending"), ("number", "ascending")])
-    nodes = {name: table[name].to_numpy() for name in table.column_names}
-
-    itself = np.arange(table.num_rows)[:, None]
+    nodes = _nodes_of(spark, ensemble)
+    itself = np.arange(len(nodes["number"]))[:, None]
     within_tree = np.column_stack([nodes["no"], nodes["yes"]])
     tests, test = np.unique(np.column_stack([nodes["feature"], nodes["threshold"]]), axis=0, return_inverse=True)
     return Trees(
@@ -81,3 +66,22 @@ def trees_of(
         fitting_rows=nodes["fitting_rows"],
         depth=ensemble.getMaxDepth(),
     )
+
+
+def _nodes_of(spark: SparkSession, ensemble: _ForestModel | _BoostedModel) -> dict[str, np.ndarray]:
+    """All nodes in order of tree and number. Saving is the only public way to get at them in bulk."""
+    with Folder(spark, shared_folder(spark)).passing_folder("ensemble") as folder:
+        ensemble.save(f"{folder}/model")
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/model/data")
+        nodes = saved.selectExpr(
+            "treeID AS tree",
+            "nodeData.id AS number",
+            "nodeData.prediction AS prediction",
+            "nodeData.rawCount AS fitting_rows",
+            "nodeData.leftChild AS no",
+            "nodeData.rightChild AS yes",
+            "greatest(nodeData.split.featureIndex, 0) AS feature",
+            "zeroifnull(get(nodeData.split.leftCategoriesOrThreshold, 0)) AS threshold",
+        ).toArrow()
+    ordered = nodes.sort_by([("tree", "ascending"), ("number", "ascending")])
+    return {name: ordered[name].to_numpy() for name in ordered.column_names}

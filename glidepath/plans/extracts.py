@@ -158,10 +158,12 @@ def nearest_positions(landings: DataFrame, positions: DataFrame, scope: Scope, b
     axis = Axis(is_time=True, width=3 * band_seconds)
     placed = landings.select(*keys, axis.place("arrival_runway_actual_time").alias(PLACE))
     wanted = axis.copy_to_slices(placed, band_seconds, band_seconds).drop(PLACE).distinct()
+    # Both sides grow with the feeds, so neither is ever worth broadcasting.
+    wanted = scope.attach(wanted, "window_start", "window_end").hint("merge")
     offered = (
         positions.where(scope.in_period("position_ts"))
         .withColumn(SLICE, axis.slice_of(axis.place("position_timestamp")))
-        .transform(lookup_join, scope.attach(wanted, "window_start", "window_end").hint("merge"), [SLICE, "gufi"])
+        .transform(lookup_join, wanted, [SLICE, "gufi"])
         .where(scope.in_window("position_ts"))
         .drop(SLICE, "window_start", "window_end")
     )

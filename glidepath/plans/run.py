@@ -93,7 +93,7 @@ class Run:
 
     @cached_property
     def flights(self) -> DataFrame:
-        """The flight table. It is small and everything after it reads it, so it is computed once."""
+        """The flight table. Everything after it reads it several times, so it is computed once and stored."""
         table = flight_table(*self._landing_reports, self.extract("first_tracked"), self.scope, self.parameters)
         return materialize(table, "flights")
 

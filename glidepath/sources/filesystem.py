@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -72,3 +73,12 @@ class Folder:
         self._files.mkdirs(self._hadoop_path(path))
         self._files.deleteOnExit(self._hadoop_path(path))
         return path
+
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[str]:
+        """A new ``temporary_folder`` that is removed as soon as the block ends."""
+        path = self.temporary_folder(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)

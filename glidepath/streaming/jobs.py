@@ -27,6 +27,7 @@ from glidepath.plans.estimates import ESTIMATE_FIELDS, best_time, first_landings
 from glidepath.plans.guards import PREDICTED_TIME
 from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT, INSTANT
+from glidepath.sources.scratch import materialize
 from glidepath.spec import BEST_TIME
 from glidepath.streaming.feeds import Feeds
 from glidepath.streaming.sinks import BATCH, WEEK, UpsertTable, WeeklyLog, week_of
@@ -110,7 +111,7 @@ def landing_position(run: Run, feeds: Feeds, path: str) -> StreamingJob:
 
 def hourly_estimate_error(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     """The mean error of the estimates sent by each source in each hour, against the known landings."""
-    landed = first_landings(run.sources.table("runway_landings"))
+    landed = materialize(first_landings(run.sources.table("runway_landings")), "landings")
     scored = message_estimates(feeds("flight_messages"), landed, run.parameters.spec.label_limits)
     keys, totals = ["last_update_source", "hour_start"], ["num_samples", "error", "absolute_error"]
     changes = (

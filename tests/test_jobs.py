@@ -110,6 +110,12 @@ def test_a_stopped_batch_run_resumes_where_it_was(spark, awkward_dir, tmp_path,
     assert_same_rows(result.drop("train_sample"), run_sql(awkward_dir, sql))
 
 
+def test_batches_can_be_built_from_their_saved_extracts(spark, awkward_dir, tmp_path):
+    extract.extract_in_batches(spark, awkward_dir, str(tmp_path))
+    result = engineer.build_training_table_in_batches(spark, awkward_dir, str(tmp_path), from_extracts=True)
+    assert_same_rows(result.drop("train_sample"), run_sql(awkward_dir, engineer_sql.MERGED_BATCHES))
+
+
 def test_batches_built_with_other_settings_are_not_resumed(spark, awkward_dir, tmp_path):
     job = engineer.build_training_table_in_batches
     job(spark, awkward_dir, str(tmp_path), parameters=replace(DEFAULTS, step_seconds=7))
