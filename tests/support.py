@@ -59,6 +59,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
+        # DuckDB takes the expanded grid for a few rows, and would join it as-of by a nested loop.
+        connection.execute("SET asof_loop_join_threshold = 0")
         for name in SOURCE_SCHEMAS:
             scan = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
             connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
