@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -40,3 +40,8 @@ def bin_start(value: ColumnOrName, width: int) -> Column:
 def latest_present(name: str, order: ColumnOrName) -> Column:
     """Aggregate: the non-null value of a column that comes last in ``order``."""
     return F.max_by(name, F.when(all_present(name), as_column(order)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -27,7 +27,7 @@ def lookup_join(
     Streams cannot be sampled and do rely on adaptive execution. That divides only a shuffle made
     for this join alone, which joining on the keys' hash as well ensures.
     """
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+    if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in keys):
         raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     hot = {} if rows.isStreaming or _source_bytes(lookup) <= threshold else hot_keys(rows, keys)

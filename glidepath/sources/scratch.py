@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import posixpath
 import tempfile
-from collections.abc import Sequence
+import uuid
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +18,12 @@ from glidepath.sources.filesystem import Folder, stamped_name
 
 log = logging.getLogger(__name__)
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LIBRARY_ARCHIVE = "glidepath-modules.zip"
+
+# Computes a table once and returns its stored copy.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -46,11 +57,23 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     Unlike a cache, the written copy outlives the loss of executors. It also lets each reader
     prune columns, and gives the optimizer a measured size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(spark, purpose)
-    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    return _stored_copy(rows, temporary_folder(rows.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A ``materialize`` for inner steps, whose copies are removed when the block ends.
+
+    Within the block, a step's shuffle files are freed as soon as it has finished. Whatever is
+    read afterwards must not depend on the copies: ``materialize`` it before leaving.
+    """
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        with Folder(spark, shared_folder(spark)).passing_folder(purpose) as folder:
+            yield lambda rows: _stored_copy(rows, posixpath.join(folder, uuid.uuid4().hex))
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -60,3 +83,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library, whether or not it is installed on the executors."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, temporary_folder(spark, "library"))
+    folder.write_bytes(LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(folder.path_of(LIBRARY_ARCHIVE))
+
+
+def _stored_copy(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
