@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glidepath.jobs.outputs import Outputs
 from glidepath.jobs.stages import JOBS, STAGES, run_job
 from glidepath.models.landing import LandingModel, score_by_airport
+from glidepath.models.registry import SELECTED
 from glidepath.models.regressors import REGRESSORS, Forest
 from glidepath.plans.run import Run
 from glidepath.queries import cleaning, days, errors, extracts, features, models, runways, streams, timelines
@@ -32,6 +33,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+JOB_OPTIONS = ("from_stage", "resume", "from_extracts", "input_version", "model", "model_version")
 STREAMS = {
     job.__name__: job
     for job in (
@@ -77,17 +79,18 @@ def _overlay(settings: dict[str, Any], changes: dict[str, Any]) -> None:
 
 def _sources_and_overrides(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Sources, dict[str, Any]]:
     overrides = read_settings(arguments.config, arguments.set)
-    connection = overrides.pop("database", None)
-    if connection is None:
-        return Sources(spark, arguments.data), overrides
-    tables = connection.pop("tables", {})
-    return DatabaseSources(spark, arguments.data, Database(spark, **connection), tables), overrides
+    tables = {}
+    for connection in overrides.pop("database", ()):
+        names = connection.pop("tables", {})
+        tables |= {name: (Database(spark, **connection), own_name) for name, own_name in names.items()}
+    return DatabaseSources(spark, arguments.data, tables), overrides
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sources, overrides = _sources_and_overrides(spark, arguments)
-    options = {name: value for name in ("from_stage", "resume", "from_extracts") if (value := getattr(arguments, name))}
-    run_job(spark, arguments.job, sources, arguments.output, arguments.airport, overrides, **options).show()
+    options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name))}
+    result = run_job(spark, arguments.job, sources, arguments.output, arguments.airport, overrides, **options)
+    result.show(truncate=False)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -114,8 +117,8 @@ def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _saved_models(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, LandingModel]:
-    registry = Outputs(spark, arguments.output).models()
-    return registry.load_latest(arguments.airport or registry.airports(arguments.model), arguments.model)
+    registry, name = Outputs(spark, arguments.output).models(), arguments.model or Forest.kind
+    return registry.load_all(arguments.airport or registry.airports(name), name, arguments.model_version)
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:
@@ -132,17 +135,19 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--airport", action="append", metavar="ICAO", help="may be repeated; all airports if absent")
     settings.add_argument("--config", type=Path, help="TOML file of parameters")
     settings.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override a parameter")
-    model.add_argument("--model", choices=REGRESSORS, default=Forest.kind, help="the saved models to score with")
+    model.add_argument("--model", choices=[*REGRESSORS, SELECTED], help="the saved models to use; forest if absent")
+    model.add_argument("--model-version", help="the latest if absent")
     result.add_argument("--to", help="new folder for the result as Parquet; without it the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="glidepath", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[data, output, settings], help="run a batch job")
+    run = commands.add_parser("run", parents=[data, output, settings, model], help="run a batch job")
     run.add_argument("job", choices=JOBS)
     run.add_argument("--from-stage", choices=STAGES, help="reuse what the earlier stages stored")
     run.add_argument("--resume", action="store_true", help="keep the batches that a stopped run finished")
     run.add_argument("--from-extracts", action="store_true", help="build batches from their saved extracts")
+    run.add_argument("--input-version", help="the pinned inputs to build from; the latest if absent")
     run.set_defaults(action=_run)
 
     query = commands.add_parser("query", parents=[data, result], help="compute a ready-made table")

@@ -4,17 +4,34 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
+from glidepath.jobs.outputs import Outputs
 from glidepath.plans.run import Run
 from glidepath.plans.scope import Scope
+from glidepath.sources.filesystem import Folder, stamped_name
 
 # The batches of a pass share one scan of each feed; a stop loses at most the pass in progress.
 BATCHES_PER_PASS = 16
 
 
-def settings_tag(run: Run) -> str:
-    """Identifies a run's inputs and settings, so that a restart reuses only what it would build itself."""
-    return hashlib.sha256(repr((run.sources.data_dir, run.scope.airports, run.parameters)).encode()).hexdigest()
+@contextmanager
+def batch_run(run: Run, outputs: Outputs, job: str, resume: bool) -> Iterator[str]:
+    """The id with which a run tags its batches, so that a restart takes over only that run's own.
+
+    To ``resume`` is to go on with the job's last run on these inputs and settings, unless that one
+    finished. Any other run gets a new id. A run has finished when its block ends without an error.
+    """
+    settings = hashlib.sha256(repr((run.sources.data_dir, run.scope.airports, run.parameters)).encode()).hexdigest()
+    runs = Folder(run.spark, outputs.path_of("runs", job, settings))
+    last = max(runs.names(), default="").rpartition(".")[0]
+    if resume and last and not runs.has(f"{last}.finished"):
+        run_id = last
+    else:
+        run_id = stamped_name()
+        runs.write_json(f"{run_id}.started", {"airports": run.scope.codes})
+    yield run_id
+    runs.write_json(f"{run_id}.finished", {})
 
 
 def pending_passes(run: Run, done: Collection[str], batches_per_pass: int) -> Iterator[Run]:

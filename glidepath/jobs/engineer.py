@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.jobs.batching import BATCHES_PER_PASS, pending_passes, settings_tag
+from glidepath.jobs.batching import BATCHES_PER_PASS, batch_run, pending_passes
 from glidepath.jobs.extract import save_extracts
 from glidepath.jobs.outputs import Outputs, log, log_report
 from glidepath.operators.audits import attrition, coverage, disagreement
@@ -20,6 +20,7 @@ from glidepath.plans.runways import MATCHED_LOOKAHEAD
 from glidepath.plans.snapshots import instant_counts
 from glidepath.session import map_concurrently, run_concurrently
 from glidepath.settings import DEFAULTS, Parameters
+from glidepath.sources.scratch import frees_scratch
 from glidepath.sources.tables import Sources
 from glidepath.spec import METERED_RUNWAY, PREDICTED_RUNWAY
 
@@ -33,6 +34,7 @@ def aircraft_class_lookup(spark: SparkSession, data_dir: str, output_dir: str |
     return outputs.load_class_lookup()
 
 
+@frees_scratch
 def build_flight_table(
     spark: SparkSession,
     data: str | Sources,
@@ -41,16 +43,15 @@ def build_flight_table(
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """Store and return one cross-checked row per landed flight, with its true landing time and split."""
-    run = Run.open(spark, data, airports, parameters).with_extract_computed("landing_position")
-    outputs = Outputs(spark, output_dir)
+    run = Run.open(spark, data, airports, parameters)
+    outputs, filters = Outputs(spark, output_dir), run.flight_attrition()
     flights, _ = run_concurrently(
-        spark,
-        lambda: _store(run, outputs, FLIGHTS, run.flights),
-        lambda: log_report("flight filters", run.flight_attrition()),
+        spark, lambda: _store(run, outputs, FLIGHTS, run.flights), lambda: log_report("flight filters", filters)
     )
     return flights
 
 
+@frees_scratch
 def build_snapshot_table(
     spark: SparkSession,
     data: str | Sources,
@@ -65,6 +66,7 @@ def build_snapshot_table(
     return stored.drop(MATCHED_LOOKAHEAD)
 
 
+@frees_scratch
 def build_training_table(
     spark: SparkSession,
     data: str | Sources,
@@ -76,6 +78,7 @@ def build_training_table(
     return store_training_table(Run.open(spark, data, airports, parameters), Outputs(spark, output_dir))
 
 
+@frees_scratch
 def build_sampled_training_table(
     spark: SparkSession,
     data: str | Sources,
@@ -94,6 +97,7 @@ def build_sampled_training_table(
     return store_training_table(replace(run, saved_extract=outputs.load_extract), outputs)
 
 
+@frees_scratch
 def build_training_table_in_batches(
     spark: SparkSession,
     data: str | Sources,
@@ -107,37 +111,42 @@ def build_training_table_in_batches(
 ) -> DataFrame:
     """``build_training_table`` for each overlapping batch window, merged so that the later batch wins.
 
-    A fresh run sets aside the airports' earlier batches. With ``resume``, those that a stopped run
-    with the same settings finished are kept. ``from_extracts`` starts from the saved batch extracts.
+    The airports' batches from other runs are withdrawn at once, and overwritten as their windows come
+    up. With ``resume``, those of a stopped run with the same settings are kept; a finished run is
+    never resumed. ``from_extracts`` starts from the saved batch extracts.
     """
     outputs = Outputs(spark, output_dir)
     run = Run.open(spark, data, airports, parameters)
     if from_extracts:
         run = replace(run, saved_extract=outputs.load_extract)
-    stored, tag = outputs.training_batches(), settings_tag(run)
-    if not resume:
-        stored.withdraw(part for part in stored.complete_parts() if part.rpartition("/")[0] in run.scope.codes)
-    for batches in pending_passes(run, stored.complete_parts(tag), batches_per_pass):
-        stored.replace(batches.training_table(), batches.scope.parts, tag=tag)
-
-    # A flight table from an earlier, unbatched run would not belong to the merged table.
-    outputs.table(FLIGHTS).withdraw(run.scope.parts)
-    merged = merge_batches(stored.read(run.scope.batches().parts), run.scope, parameters)
-    table, _ = run_concurrently(
-        spark, lambda: _store(run, outputs, TRAINING, merged), lambda: _save_class_lookup(run.sources, outputs)
-    )
+    stored = outputs.training_batches()
+    with batch_run(run, outputs, "training_from_extracts" if from_extracts else "training", resume) as run_id:
+        done = stored.complete_parts(run_id)
+        stored.withdraw(part for part in stored.complete_parts() - done if part.rpartition("/")[0] in run.scope.codes)
+        for batches in pending_passes(run, done, batches_per_pass):
+            stored.replace(batches.training_table(), batches.scope.parts, tag=run_id)
+
+        # A flight table from an earlier, unbatched run would not belong to the merged table.
+        outputs.table(FLIGHTS).withdraw(run.scope.parts)
+        merged = merge_batches(stored.read(run.scope.batches().parts), run.scope, parameters)
+        table, _ = run_concurrently(
+            spark, lambda: _store(run, outputs, TRAINING, merged), lambda: _save_class_lookup(run.sources, outputs)
+        )
     return table
 
 
-def store_training_table(run: Run, outputs: Outputs) -> DataFrame:
-    """Store all that the modelling job needs, report what each filter removed, and return the table."""
-    run = run.with_extract_computed("landing_position")
+def store_training_table(run: Run, outputs: Outputs, extract_versions: Mapping[str, str] | None = None) -> DataFrame:
+    """Store all that the modelling job needs, report what each filter removed, and return the table.
+
+    The table's tag records the runway classifiers and any ``extract_versions`` that it is built from.
+    """
+    filters = run.flight_attrition()
 
     def store_tables() -> DataFrame:
         table = run.training_table()
         return run_concurrently(
             run.spark,
-            lambda: _store(run, outputs, TRAINING, table),
+            lambda: _store(run, outputs, TRAINING, table, extract_versions),
             lambda: _store(run, outputs, FLIGHTS, run.flights),
         )[0]
 
@@ -145,15 +154,17 @@ def store_training_table(run: Run, outputs: Outputs) -> DataFrame:
         run.spark,
         store_tables,
         lambda: _save_class_lookup(run.sources, outputs),
-        lambda: log_report("flight filters", run.flight_attrition()),
+        lambda: log_report("flight filters", filters),
     )
     log_report("instant filters", _instant_attrition(run, table))
     return table
 
 
-def _store(run: Run, outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
-    table = outputs.table(name)
-    table.replace(rows, run.scope.parts, tag=run.runway_models())
+def _store(
+    run: Run, outputs: Outputs, name: str, rows: DataFrame, extract_versions: Mapping[str, str] | None = None
+) -> DataFrame:
+    table, origin = outputs.table(name), {"runway_models": run.runway_models(), "extract_versions": extract_versions}
+    table.replace(rows, run.scope.parts, tag=origin)
     stored = table.read(run.scope.parts)
     log.info("size of the %s table: rows=%d columns=%d", name, stored.count(), len(stored.columns))
     return stored

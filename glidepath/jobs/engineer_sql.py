@@ -93,17 +93,20 @@ def known_at(instants: str) -> str:
     """
 
 
-_LOOKAHEAD = seconds("k.ts", "k.arrival_runway_best_time")
+def snapshots_at(instants: str) -> str:
+    lookahead = seconds("k.ts", "k.arrival_runway_best_time")
+    return f"""
+    SELECT k.*, f.predicted_arrival_runway
+    FROM ({known_at(instants)}) k
+    LEFT JOIN ({SCORED_RUNWAY_FEATURES}) f ON f.airport_icao = k.airport_icao AND f.gufi = k.gufi
+        AND f.lookahead BETWEEN {lookahead} AND {lookahead} + 120
+    QUALIFY row_number() OVER (
+        PARTITION BY k.airport_icao, k.window_start, k.gufi, k.ts ORDER BY f.lookahead, f.record_id
+    ) = 1
+    """
 
-WINDOWED_SNAPSHOTS = f"""
-SELECT k.*, f.predicted_arrival_runway
-FROM ({known_at(WINDOWED_GRID)}) k
-LEFT JOIN ({SCORED_RUNWAY_FEATURES}) f ON f.airport_icao = k.airport_icao AND f.gufi = k.gufi
-    AND f.lookahead BETWEEN {_LOOKAHEAD} AND {_LOOKAHEAD} + 120
-QUALIFY row_number() OVER (
-    PARTITION BY k.airport_icao, k.window_start, k.gufi, k.ts ORDER BY f.lookahead, f.record_id
-) = 1
-"""
+
+WINDOWED_SNAPSHOTS = snapshots_at(WINDOWED_GRID)
 
 WINDOWED_TRAINING_TABLE = f"""
 SELECT * EXCLUDE (split), {seconds("ts", LANDING_TIME)} AS {LABEL}, split
@@ -115,6 +118,11 @@ FLIGHT_TABLE = f"SELECT * EXCLUDE (window_start) FROM ({WINDOWED_FLIGHT_TABLE})"
 SNAPSHOTS = f"SELECT * EXCLUDE (window_start) FROM ({WINDOWED_SNAPSHOTS})"
 TRAINING_TABLE = f"SELECT * EXCLUDE (window_start) FROM ({WINDOWED_TRAINING_TABLE})"
 
+TRAINING_TABLE_WITH_ORIGINS = f"""
+SELECT t.*, a.arr_rwy_model_uri, c.category AS aircraft_class
+FROM ({TRAINING_TABLE}) t JOIN airports a USING (airport_icao) LEFT JOIN ({CLASS_LOOKUP}) c USING (aircraft_type)
+"""
+
 MERGED_BATCHES = f"""
 WITH airports AS ({extracts_sql.BATCHES}),
 merged AS (

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.jobs.batching import BATCHES_PER_PASS, pending_passes, settings_tag
+from glidepath.jobs.batching import BATCHES_PER_PASS, batch_run, pending_passes
 from glidepath.jobs.outputs import Outputs
 from glidepath.operators.columns import union_by_name
 from glidepath.operators.ordered import partition_in_order
@@ -16,7 +17,7 @@ from glidepath.plans.scope import AIRPORT, WINDOW, Scope
 from glidepath.session import map_concurrently
 from glidepath.settings import DEFAULTS, Parameters
 from glidepath.sources.csv_files import csv_reader, csv_writer
-from glidepath.sources.database import Database, stored_query
+from glidepath.sources.database import ONE_DAY, Database, stored_query
 from glidepath.sources.filesystem import stamped_name
 from glidepath.sources.schemas import EXTRACT_SCHEMAS, SOURCE_SCHEMAS
 from glidepath.sources.tables import Sources
@@ -53,13 +54,17 @@ def extract_in_batches(
     """Save the extracts for each overlapping batch window; return the rows and flights in each.
 
     With ``resume``, batches that a stopped run with the same settings finished are not done again.
+    Those of any other run count as missing until they are replaced.
     """
     run = Run.open(spark, data, airports, parameters)
     outputs = Outputs(spark, output_dir)
-    tag = settings_tag(run)
-    done = set.intersection(*(outputs.extract(name).complete_parts(tag) for name in EXTRACT_SCHEMAS)) if resume else ()
-    for batches in pending_passes(run, done, batches_per_pass):
-        save_extracts(batches, outputs, tag)
+    datasets = [outputs.extract(name) for name in EXTRACT_SCHEMAS]
+    with batch_run(run, outputs, "extract", resume) as run_id:
+        done = set.intersection(*(dataset.complete_parts(run_id) for dataset in datasets))
+        for dataset in datasets:
+            dataset.withdraw(set(run.scope.batches().parts) - done)
+        for batches in pending_passes(run, done, batches_per_pass):
+            save_extracts(batches, outputs, run_id)
     return _inventory(outputs, run.scope.batches()).selectExpr(
         AIRPORT, "window_start AS batch_start", "dataset", "window_end AS batch_end", "row_count", "flight_count"
     )
@@ -74,13 +79,15 @@ def load_typed_csv(
     return csv_reader(spark).schema(SOURCE_SCHEMAS[feed]).load(path)
 
 
-def save_database_extract(run: Run, database: Database, name: str, outputs: Outputs) -> DataFrame:
-    """Run the stored query of a feed's extract in a source database, a day per connection, and save it.
+def save_database_extract(
+    run: Run, database: Database, name: str, outputs: Outputs, chunk: timedelta = ONE_DAY
+) -> DataFrame:
+    """Run the stored query of a feed's extract in the database that holds it, a chunk per task, and save it.
 
     The engineering job reads the result like any other saved extract.
     """
     windows = run.scope.windows()
-    rows = database.extract(stored_query(name), windows.airports, lookback=run.parameters.lookback)
+    rows = database.extract(stored_query(name), windows.airports, lookback=run.parameters.lookback, chunk=chunk)
     outputs.extract(name).replace(run.scope.attach(rows, WINDOW), windows.parts)
     return outputs.load_extract(name, run.scope)
 

@@ -15,7 +15,6 @@ from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT
 from glidepath.session import shuffle_partitions
 from glidepath.sources.stored import StoredTable
-from glidepath.sources.versions import VersionedCsv
 
 DAY = "operational_date"
 FIRST_BATCH_END = "window_start + make_dt_interval(batch_days)"
@@ -27,7 +26,7 @@ def versioned_extract_store(spark: SparkSession, data_dir: str, output_dir: str
     Returns the first version as loaded by its name, and the second as loaded for being the latest.
     """
     run = Run.open(spark, data_dir)
-    store = VersionedCsv(spark, Outputs(spark, output_dir).path_of("versions", "flow_estimates"))
+    store = Outputs(spark, output_dir).extract_versions("flow_estimates")
     estimates = run.extract("flow_estimates")
     first = store.save(_sent_before(run, estimates, FIRST_BATCH_END))
     store.save(estimates)
@@ -44,7 +43,7 @@ def backfill_operational_days(spark: SparkSession, data_dir: str, output_dir: st
     Returns, for each stored day, which run wrote it and how many rows and flights it holds.
     """
     run = Run.open(spark, data_dir)
-    table = StoredTable(spark, Outputs(spark, output_dir).path_of("tables", "flow_estimates_by_day"), [AIRPORT, DAY])
+    table = Outputs(spark, output_dir).table("flow_estimates_by_day", [AIRPORT, DAY])
     estimates = run.extract("flow_estimates")
     lookback_start = f"window_start - INTERVAL {run.parameters.lookback_hours} HOURS"
     first_batch = _sent_before(run, estimates, FIRST_BATCH_END)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from glidepath.sources.filesystem import Folder
 from glidepath.sources.schemas import EXTRACT_SCHEMAS
 from glidepath.sources.scratch import output_folder
 from glidepath.sources.stored import MissingOutputError, StoredTable
+from glidepath.sources.versions import VersionedCsv
 
 log = logging.getLogger("glidepath.report")
 
@@ -36,14 +38,17 @@ class Outputs:
         rows = self.extract(name).read(scope.windows().parts, schema)
         return rows if scope.by_window else rows.drop(WINDOW)
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path_of("tables", name), [AIRPORT])
+    def extract_versions(self, name: str) -> VersionedCsv:
+        return VersionedCsv(self.spark, self.path_of("versions", name))
+
+    def table(self, name: str, keys: Sequence[str] = (AIRPORT,)) -> StoredTable:
+        return StoredTable(self.spark, self.path_of("tables", name), keys)
 
     def training_batches(self) -> StoredTable:
-        return StoredTable(self.spark, self.path_of("tables", "training_batches"), [AIRPORT, WINDOW])
+        return self.table("training_batches", [AIRPORT, WINDOW])
 
-    def report(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path_of("reports", name), [AIRPORT], csv=True)
+    def report(self, name: str, keys: Sequence[str] = (AIRPORT,)) -> StoredTable:
+        return StoredTable(self.spark, self.path_of("reports", name), keys, csv=True)
 
     def models(self) -> ModelRegistry:
         return ModelRegistry(self.spark, self.path_of("models"))

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.jobs import engineer, extract, modelling
+from glidepath.jobs import engineer, extract, modelling, pinned, scoring
 from glidepath.jobs.outputs import Outputs
 from glidepath.models.regressors import Passthrough
 from glidepath.operators.columns import union_by_name
@@ -18,18 +18,20 @@ from glidepath.operators.evaluation import with_errors
 from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT
 from glidepath.plans.snapshots import instant_counts
-from glidepath.settings import DEFAULTS, Parameters
+from glidepath.settings import DEFAULTS, ONE_FOREST, Parameters
+from glidepath.sources.scratch import frees_scratch
 from glidepath.sources.tables import Sources
 
 STAGES = ("extract", "engineering", "modelling")
 
 
+@frees_scratch
 def run_all_stages(
     spark: SparkSession,
     data: str | Sources,
     output_dir: str | None = None,
     airports: Sequence[str] | None = None,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters = ONE_FOREST,
     *,
     from_stage: str = STAGES[0],
 ) -> DataFrame:
@@ -63,7 +65,13 @@ JOBS = {
         engineer.build_training_table,
         engineer.build_sampled_training_table,
         engineer.build_training_table_in_batches,
+        pinned.pin_inputs,
+        pinned.build_from_pinned_inputs,
         modelling.train_and_evaluate_models,
+        modelling.model_lookahead_report,
+        modelling.select_model_per_airport,
+        scoring.score_window,
+        scoring.serve_inbound_flights,
         run_all_stages,
     )
 }
@@ -78,7 +86,10 @@ def run_job(
     overrides: Mapping[str, Any] | None = None,
     **options: Any,
 ) -> DataFrame:
-    """Run the named job with ``overrides`` of the default parameters. ``options`` are the job's own keywords."""
+    """Run the named job with ``overrides`` of ``DEFAULTS``, by which modelling searches the whole forest grid.
+
+    ``options`` are the job's own keywords.
+    """
     if name not in JOBS:
         raise ValueError(f"unknown job: {name}; choose from {', '.join(JOBS)}")
     unsupported = sorted(options.keys() - inspect.signature(JOBS[name]).parameters.keys())

@@ -9,24 +9,25 @@ full feature vector is a *term*: a feature's number, or whether the feature hold
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from glidepath.sources.scratch import ship_library
+
 # The slot of a term that is a number.
 NO_SLOT = -1
 
 # Rows go down the trees in blocks that stay in the processor's cache.
 ROWS_PER_BLOCK = 64
 
-# Executors get this module with the task, so they need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The most that one model may take in every Python worker.
+MAX_MODEL_BYTES = 256 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,14 +69,21 @@ class Trees:
         return np.concatenate([self._walk(block) for block in blocks])[same_as]
 
     def cut(self, trees: int, max_depth: int, min_split_rows: int = 2, scale: float = 1.0) -> Trees:
-        """The first ``trees`` trees, as they would be had their growth stopped at these limits."""
-        itself = np.arange(len(self.value))[:, None]
+        """The first ``trees`` trees, with only the nodes that they would have had within these limits."""
+        splits = (self.children[:, 0] != np.arange(len(self.value))) & (self.fitting_rows >= min_split_rows)
+        levels = [self.roots[:trees]]
+        while len(levels) <= max_depth and len(parents := levels[-1][splits[levels[-1]]]):
+            levels.append(self.children[parents].ravel())
+        splits[levels[-1]] = False
+        kept = np.sort(np.concatenate(levels))
         return replace(
             self,
-            roots=self.roots[:trees],
-            children=np.where(self.fitting_rows[:, None] < min_split_rows, itself, self.children),
-            value=self.value * scale,
-            depth=min(self.depth, max_depth),
+            roots=kept.searchsorted(levels[0]),
+            test=self.test[kept],
+            children=kept.searchsorted(np.where(splits[kept, None], self.children[kept], kept[:, None])),
+            value=self.value[kept] * scale,
+            fitting_rows=self.fitting_rows[kept],
+            depth=len(levels) - 1,
         )
 
     def _walk(self, answers: np.ndarray) -> np.ndarray:
@@ -90,6 +98,17 @@ class Trees:
 Correction = Linear | Trees
 
 
+def size_in_bytes(correction: Correction) -> int:
+    return sum(np.asarray(part).nbytes for part in vars(correction).values())
+
+
+def broadcast(spark: SparkSession, correction: Correction) -> Broadcast[Correction]:
+    if size_in_bytes(correction) > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {size_in_bytes(correction)} bytes is too large to send to every worker")
+    ship_library(spark)
+    return spark.sparkContext.broadcast(correction)
+
+
 def correction_seconds(
     spark: SparkSession, corrections: Sequence[Correction | None], which: Column, features: Sequence[str]
 ) -> Column:
@@ -97,11 +116,7 @@ def correction_seconds(
 
     Each is broadcast by itself, so a worker loads only those of the airports that it meets.
     """
-    shipped = {
-        place: (type(correction), spark.sparkContext.broadcast(vars(correction)))
-        for place, correction in enumerate(corrections)
-        if correction is not None
-    }
+    shipped = {place: broadcast(spark, correction) for place, correction in enumerate(corrections) if correction}
     if not shipped:
         return F.lit(0.0)
 
@@ -110,9 +125,8 @@ def correction_seconds(
         batch = as_matrix(columns)
         seconds = np.zeros(len(batch))
         for place in shipped.keys() & set(np.unique(batch[:, 0])):
-            kind, arrays = shipped[place]
             own = batch[:, 0] == place
-            seconds[own] = kind(**arrays.value).predict(batch[own, 1:])
+            seconds[own] = shipped[place].value.predict(batch[own, 1:])
         return pa.array(seconds)
 
     return correct(which, *features)

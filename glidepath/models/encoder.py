@@ -7,21 +7,22 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from glidepath.functions.categories import constant_at, one_hot
+from glidepath.functions.categories import constant_at
 from glidepath.functions.columns import quoted
 from glidepath.models.corrections import NO_SLOT
+from glidepath.operators.per_key import top_per_key
 from glidepath.plans.features import add_durations, fill_missing
 from glidepath.plans.scope import AIRPORT
 from glidepath.settings import Airport
 from glidepath.sources.tables import collect_bounded
 from glidepath.spec import Encoding, InputSpec
 
-# Every category is a feature of the model, so these bound the model's size, not the data's.
-MAX_CATEGORIES_PER_AIRPORT = 10_000
+# The lookup is saved with every model.
 MAX_AIRCRAFT_TYPES = 50_000
 
 
@@ -49,11 +50,18 @@ class FeatureEncoder:
         return np.array([(feature, slot) for feature, marked in enumerate(slots) for slot in marked])
 
     def vector(self) -> Column:
-        """The features as MLlib takes them. The vector is dense because trees read that much faster."""
+        """The features as MLlib takes them: a sparse vector, whose bytes do not grow with the categories."""
         # A number that is still null is an optional input without a fill rule.
-        numbers = ", ".join(f"coalesce({quoted(name)}, 0D)" for name in self.spec.numeric_features)
-        indicators = [one_hot(item.slot, len(self.categories[item.name])) for item in self.spec.encoded()]
-        return array_to_vector(F.concat(F.expr(f"array({numbers})"), *indicators))
+        entries = [(str(n), f"coalesce({quoted(name)}, 0D)") for n, name in enumerate(self.spec.numeric_features)]
+        size = len(entries)
+        for item in self.spec.encoded():
+            entries.append((f"{size} + {quoted(item.slot)}", "1D"))
+            size += len(self.categories[item.name])
+        listed = ", ".join(f"struct({index} AS index, {value} AS value)" for index, value in entries)
+        held = f"filter(array({listed}), entry -> entry.index IS NOT NULL)"
+        stored = f"struct(struct(0 AS type, {size} AS size, {held}.index AS indices, {held}.value AS values) AS vector)"
+        # No SQL function builds a sparse vector, but one can be parsed from the form in which it is stored.
+        return F.from_json(F.to_json(F.expr(stored)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def add_features(rows: DataFrame, spec: InputSpec, encoders: Sequence[FeatureEncoder], which: Column) -> DataFrame:
@@ -77,9 +85,12 @@ def add_features(rows: DataFrame, spec: InputSpec, encoders: Sequence[FeatureEnc
 
 
 def fit_encoders(
-    rows: DataFrame, airports: Sequence[Airport], spec: InputSpec, class_lookup: DataFrame
+    rows: DataFrame, airports: Sequence[Airport], spec: InputSpec, class_lookup: DataFrame, max_categories: int
 ) -> dict[str, FeatureEncoder]:
-    """Each airport's encoder, with the categories that occur in its ``rows``, from one pass over all."""
+    """Each airport's encoder, with the categories that occur in its ``rows``, from one pass over all.
+
+    Every category is a feature of the model. Fails if any airport has more than ``max_categories``.
+    """
     classified = class_lookup.where("category IS NOT NULL").select("aircraft_type", "category")
     classes = dict(sorted(collect_bounded(classified, MAX_AIRCRAFT_TYPES, "aircraft types in the class lookup")))
     learned = [item.name for item in spec.encoded(Encoding.LEARNED)]
@@ -87,7 +98,10 @@ def fit_encoders(
     if learned:
         combinations = fill_missing(rows, spec).select(AIRPORT, *learned)
         values = combinations.unpivot(AIRPORT, learned, "input", "category").dropna().distinct()
-        for code, name, category in collect_bounded(values, MAX_CATEGORIES_PER_AIRPORT * len(airports), "categories"):
+        numbered = top_per_key(values, [AIRPORT], ["input", "category"], max_categories + 1, "number")
+        for code, name, category, number in numbered.collect():
+            if number > max_categories:
+                raise ValueError(f"{code} has more than {max_categories} categories; raise max_categories")
             seen.setdefault((code, name), []).append(category)
 
     def categories(airport: Airport, name: str, encoding: Encoding) -> list[str]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Condition
 
 import numpy as np
 from pyspark.ml import regression
 from pyspark.sql import SparkSession
 
-from glidepath.models.corrections import Trees
+from glidepath.models.corrections import MAX_MODEL_BYTES, Trees
+from glidepath.session import MAX_CONCURRENT_JOBS
 from glidepath.sources.filesystem import Folder
 from glidepath.sources.scratch import shared_folder
 
@@ -22,6 +25,38 @@ _SAVED_NODES = """
 """
 
 
+class NodeBudget:
+    """MLlib grows its trees in the application's memory, so all running fits together get only so many nodes."""
+
+    def __init__(self, nodes: int):
+        self.nodes = self._free = nodes
+        self._released = Condition()
+
+    @contextmanager
+    def reserved(self, trees: int, max_depth: int, min_leaf_rows: int, rows: int) -> Iterator[None]:
+        """Wait until the largest ensemble that these settings allow has room. Fails if it never could."""
+        nodes = trees * (2 * min(2**max_depth, max(rows // min_leaf_rows, 1)) - 1)
+        if nodes > self.nodes:
+            raise ValueError(
+                f"{trees} trees on {rows} rows could have {nodes} nodes, more than the {self.nodes} allowed; "
+                "raise min_leaf_rows, or lower max_depth or sample_share"
+            )
+        share = max(nodes, self.nodes // MAX_CONCURRENT_JOBS)
+        with self._released:
+            self._released.wait_for(lambda: self._free >= share)
+            self._free -= share
+        try:
+            yield
+        finally:
+            with self._released:
+                self._free += share
+                self._released.notify_all()
+
+
+# A node takes 40 bytes as ``Trees``, and about ten times that while it grows.
+NODE_BUDGET = NodeBudget(MAX_MODEL_BYTES // 40)
+
+
 class _LazyTrees:
     """PySpark wraps every tree of a new ensemble, which holds up concurrent fits for seconds each."""
 

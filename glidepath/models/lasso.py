@@ -8,65 +8,93 @@ same route, but its solver stalls short of the optimum on unscaled durations bes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from glidepath.models.corrections import NO_SLOT, Linear, as_matrix, values_of
+from glidepath.models.corrections import NO_SLOT, Linear, as_matrix
 
 MAX_SWEEPS = 100_000
 # Descent ends when a sweep gains less than this share of the response's variance.
 TOLERANCE = 1e-11
 
 
+@dataclass(frozen=True)
+class _Moments:
+    """The mean products of the constant 1, the terms and the response, as a sparse symmetric matrix.
+
+    It holds the ``values`` of the sorted ``cells``, which are only the pairs that meet in some row.
+    """
+
+    size: int
+    cells: np.ndarray
+    values: np.ndarray
+
+    def row(self, n: int) -> np.ndarray:
+        held = slice(*self.cells.searchsorted([n * self.size, (n + 1) * self.size]))
+        return np.bincount(self.cells[held] - n * self.size, self.values[held], self.size)
+
+
 def fit_lasso(rows: DataFrame, terms: np.ndarray, alpha: float) -> Linear:
-    """Fit the last column of ``rows`` to the ``terms`` of the others. Slots that never occur get no term."""
+    """Fit the last column of ``rows`` to the ``terms`` of the others. Slots that never occur get no term.
+
+    Each coefficient in turn is set to its best value given the others, until none moves. Fails if
+    that takes more than ``MAX_SWEEPS``.
+    """
     moments = _second_moments(rows, terms)
-    means = moments[0, 1:]
-    covariance = moments[1:, 1:] - np.outer(means, means)
-    varies = covariance.diagonal() > 1e-12 * moments.diagonal()[1:]
-    coefficients = _descend(covariance, np.flatnonzero(varies[:-1]), alpha)
+    means = moments.row(0)[1:]
+
+    def covariances(n: int) -> np.ndarray:
+        return moments.row(n + 1)[1:] - means[n] * means
+
+    variances = np.array([covariances(n)[n] for n in range(len(means))])
+    free = np.flatnonzero((variances > 1e-12 * (variances + means**2))[:-1])
+    coefficients, with_residual = np.zeros(len(terms)), covariances(len(terms))
+    for _ in range(MAX_SWEEPS):
+        gain = 0.0
+        for n in free:
+            pull = with_residual[n] + variances[n] * coefficients[n]
+            step = (pull - min(max(pull, -alpha), alpha)) / variances[n] - coefficients[n]
+            if step:
+                coefficients[n] += step
+                with_residual -= step * covariances(n)
+                gain += variances[n] * step**2
+        if gain <= TOLERANCE * abs(variances[-1]):
+            break
+    else:
+        raise ValueError(f"the lasso has not converged after {MAX_SWEEPS} sweeps; raise alpha")
 
     residual = np.append(-coefficients, 1.0)
-    objective = max(residual @ covariance @ residual, 0.0) / 2 + alpha * np.abs(coefficients).sum()
+    objective = max(residual @ with_residual, 0.0) / 2 + alpha * np.abs(coefficients).sum()
     occurs = (terms[:, 1] == NO_SLOT) | (means[:-1] > 0)
     return Linear(terms[occurs], coefficients[occurs], intercept=residual @ means, objective=objective)
 
 
-def _second_moments(rows: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """The mean product of every two of: the constant 1, the terms and the response."""
+def _second_moments(rows: DataFrame, terms: np.ndarray) -> _Moments:
     size = len(terms) + 2
+    _, first_terms = np.unique(terms[:, 0], return_index=True)
+    # For the constant, each feature and the response: where its terms begin, and whether it is a slot.
+    firsts = np.array([0, *first_terms + 1, size - 1])
+    is_slot = np.array([False, *(terms[first_terms, 1] != NO_SLOT), False])
+    used = [*terms[first_terms, 0], -1]
 
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((size, size))
+    def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = as_matrix(batch.columns)
-            values = np.column_stack([np.ones(len(columns)), values_of(terms, columns), columns[:, -1]])
-            totals += values.T @ values
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals.take(cells)})
-
-    summed = rows.mapInArrow(task_totals, "cell bigint, total double").groupBy("cell").sum("total")
-    cells, totals = (column.to_numpy() for column in summed.toArrow().columns)
-    moments = np.zeros((size, size))
-    moments.put(cells, totals)
-    return moments / moments[0, 0]
-
-
-def _descend(covariance: np.ndarray, free: np.ndarray, alpha: float) -> np.ndarray:
-    """Set each ``free`` coefficient in turn to its best value given the others, until none moves."""
-    coefficients = np.zeros(len(covariance) - 1)
-    with_residual = covariance[-1].copy()
-    for _ in range(MAX_SWEEPS):
-        gain = 0.0
-        for n in free:
-            pull = with_residual[n] + covariance[n, n] * coefficients[n]
-            step = (pull - min(max(pull, -alpha), alpha)) / covariance[n, n] - coefficients[n]
-            if step:
-                coefficients[n] += step
-                with_residual -= step * covariance[n]
-                gain += covariance[n, n] * step**2
-        if gain <= TOLERANCE * abs(covariance[-1, -1]):
-            break
-    return coefficients
+            columns = np.column_stack([np.ones(len(batch)), as_matrix(batch.columns)[:, used]])
+            filled = np.nan_to_num(columns)
+            places = (firsts + filled * is_slot).astype(np.int64).T
+            values = np.where(is_slot, ~np.isnan(columns), filled).T
+            found = []
+            for a, b in combinations_with_replacement(range(len(firsts)), 2):
+                cells, cell_of_row = np.unique(places[a] * size + places[b], return_inverse=True)
+                found.append((cells, np.bincount(cell_of_row, values[a] * values[b])))
+            yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), ["cell", "total"])
+
+    summed = rows.mapInArrow(batch_totals, "cell bigint, total double").groupBy("cell").sum("total")
+    upper, totals = (column.to_numpy() for column in summed.toArrow().columns)
+    cells, source = np.unique(np.append(upper, upper % size * size + upper // size), return_index=True)
+    values = totals[source % len(totals)]
+    return _Moments(size, cells, values / values[0])

@@ -19,26 +19,33 @@ from glidepath.sources.stored import MissingOutputError
 from glidepath.sources.versions import Versions
 
 
+# The name under which each airport's best model of any kind is saved. Other models go by their kind.
+SELECTED = "selected"
+
+
 class ModelRegistry:
-    """Models under ``<path>/<airport>/<kind>/<version>``, each with a record of how it was made."""
+    """Models under ``<path>/<airport>/<name>/<version>``, each with a record of how it was made.
+
+    All the models of one training run have the same version.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def versions(self, code: str, kind: str) -> Versions:
-        return Versions(self.spark, posixpath.join(self.path, quote(code, safe=""), kind))
+    def versions(self, code: str, name: str) -> Versions:
+        return Versions(self.spark, posixpath.join(self.path, quote(code, safe=""), name))
 
-    def airports(self, kind: str) -> list[str]:
-        """The airports that have a model of this kind. Fails if none has."""
+    def airports(self, name: str) -> list[str]:
+        """The airports that have a model of this name. Fails if none has."""
         known = map(unquote, Folder(self.spark, self.path).names())
-        codes = [code for code in known if self.versions(code, kind).names()]
+        codes = [code for code in known if self.versions(code, name).names()]
         if not codes:
-            raise MissingOutputError(f"{self.path} holds no {kind} model")
+            raise MissingOutputError(f"{self.path} holds no {name} model")
         return codes
 
-    def save(self, airport: Airport, fit: Fit, details: Mapping[str, Any]) -> str:
-        """Save a fitted model, with the ``details`` added to its record, and return its version."""
+    def save(self, airport: Airport, name: str, version: str, fit: Fit, details: Mapping[str, Any]) -> None:
+        """Save a fitted model, with the ``details`` added to its record."""
         regressor, spec = fit.model.regressor, fit.model.encoder.spec
         record = {
             "airport": asdict(airport),
@@ -48,13 +55,16 @@ class ModelRegistry:
             "core_inputs": spec.core_names,
             "fitting_rows": fit.fitting_rows,
             "training_seconds": fit.seconds,
-            "trials": [asdict(trial) for trial in fit.trials],
+            "searched": bool(fit.trials),
+            "chosen_by": fit.chosen_by,
+            "trials": [{"model": trial.candidate.kind, **asdict(trial)} for trial in fit.trials],
             **details,
         }
-        return self.versions(airport.airport_icao, regressor.kind).add(fit.model.save_to, record)
+        self.versions(airport.airport_icao, name).add(fit.model.save_to, record, version)
 
-    def load(self, code: str, kind: str, version: str | None = None) -> LandingModel:
-        return LandingModel.load_from(self.versions(code, kind).folder(version))
+    def load(self, code: str, name: str, version: str | None = None) -> LandingModel:
+        return LandingModel.load_from(self.versions(code, name).folder(version))
 
-    def load_latest(self, codes: Iterable[str], kind: str) -> dict[str, LandingModel]:
-        return dict(map_concurrently(self.spark, lambda code: (code, self.load(code, kind)), codes))
+    def load_all(self, codes: Iterable[str], name: str, version: str | None = None) -> dict[str, LandingModel]:
+        """Each airport's model in the given version, or in its latest. Fails if an airport lacks it."""
+        return dict(map_concurrently(self.spark, lambda code: (code, self.load(code, name, version)), codes))

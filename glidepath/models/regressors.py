@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from glidepath.functions.columns import quoted
 from glidepath.models.corrections import Correction, Linear, Trees
 from glidepath.models.encoder import FeatureEncoder
-from glidepath.models.ensembles import GBTRegressor, RandomForestRegressor, trees_of
+from glidepath.models.ensembles import NODE_BUDGET, GBTRegressor, RandomForestRegressor, trees_of
 from glidepath.models.lasso import fit_lasso
 from glidepath.spec import ESTIMATE, LABEL
 
@@ -38,7 +38,7 @@ class Regressor(ABC):
         """Learn from one or more rows that have the encoder's features and the label."""
 
     def fitted_through(self, grid: Sequence[Self]) -> Self:
-        """Settings whose fit contains this candidate's, and those of as many others of the grid as can be."""
+        """Settings whose fit contains this candidate's, and as many as can be of a grid of the same kind."""
         return self
 
     def part_of(self, correction: Correction) -> Correction:
@@ -84,8 +84,10 @@ class Forest(Regressor):
             maxDepth=self.max_depth,
             cacheNodeIds=True,
             seed=seed,
-        ).fit(self._residuals(rows, encoder))
-        return self.part_of(trees_of(rows.sparkSession, forest, [1 / self.trees] * self.trees, encoder.terms))
+        )
+        with NODE_BUDGET.reserved(self.trees, self.max_depth, self.min_leaf_rows, rows.count()):
+            grown = forest.fit(self._residuals(rows, encoder))
+            return self.part_of(trees_of(rows.sparkSession, grown, [1 / self.trees] * self.trees, encoder.terms))
 
     def fitted_through(self, grid: Sequence[Self]) -> Self:
         growth = (self.residual_of, self.max_features, self.min_leaf_rows)
@@ -108,9 +110,9 @@ class BoostedTrees(Regressor):
     kind = "boosted"
     learns = Trees
 
-    rounds: int = 20
-    learning_rate: float = 0.3
-    max_depth: int = 3
+    rounds: int = 300
+    learning_rate: float = 0.1
+    max_depth: int = 5
     min_leaf_rows: int = 5
     min_gain: float = 0.0
     max_features: str = "all"
@@ -118,10 +120,9 @@ class BoostedTrees(Regressor):
 
     def fit(self, rows: DataFrame, encoder: FeatureEncoder, seed: int) -> Trees:
         # With absolute loss an MLlib tree moves a prediction by at most the learning rate, so the
-        # residual is measured in units of its own spread. MLlib fits the first tree with squared
-        # loss; the tails are pulled in so that outliers cannot steer that one either.
+        # residual is measured in units of its own spread.
         residuals = self._residuals(rows, encoder)
-        lowest, lower, upper, highest = residuals.approxQuantile("label", [0.01, 0.25, 0.75, 0.99], 0.001)
+        lower, upper = residuals.approxQuantile("label", [0.25, 0.75], 0.001)
         unit = max((upper - lower) / 2, 1.0)
         boosted = GBTRegressor(
             lossType=self.loss,
@@ -132,8 +133,10 @@ class BoostedTrees(Regressor):
             minInfoGain=self.min_gain,
             featureSubsetStrategy=self.max_features,
             seed=seed,
-        ).fit(residuals.withColumn("label", F.greatest(F.least("label", F.lit(highest)), F.lit(lowest)) / unit))
-        return trees_of(rows.sparkSession, boosted, [weight * unit for weight in boosted.treeWeights], encoder.terms)
+        )
+        with NODE_BUDGET.reserved(self.rounds, self.max_depth, self.min_leaf_rows, rows.count()):
+            grown = boosted.fit(residuals.withColumn("label", F.col("label") / unit))
+            return trees_of(rows.sparkSession, grown, [weight * unit for weight in grown.treeWeights], encoder.terms)
 
     def fitted_through(self, grid: Sequence[Self]) -> Self:
         """A shorter ensemble is the beginning of a longer one with the same settings."""

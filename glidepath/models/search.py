@@ -1,80 +1,102 @@
-"""Choosing a model's settings by cross-validation."""
+"""Choosing a model and its settings by cross-validation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
-from threading import BoundedSemaphore
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glidepath.functions.draws import uniform_draw
+from glidepath.models.corrections import Correction, as_matrix, broadcast
 from glidepath.models.encoder import FeatureEncoder
-from glidepath.models.landing import LandingModel, unguarded_seconds
 from glidepath.models.regressors import Regressor
+from glidepath.operators.evaluation import ACTUAL, PREDICTED, error_metrics
+from glidepath.operators.joins import lookup_join
 from glidepath.operators.ordered import number_rows
-from glidepath.session import MAX_CONCURRENT_JOBS, map_concurrently
+from glidepath.session import map_concurrently
+from glidepath.sources.filesystem import Folder
+from glidepath.sources.scratch import shared_folder
 from glidepath.spec import LABEL
 
 DEALING_SLICES = 4096
 
-# A growing model is held in the application's memory, so all searches together run only so many fits.
-_FIT_SLOTS = BoundedSemaphore(MAX_CONCURRENT_JOBS)
-
 
 @dataclass(frozen=True)
 class Trial:
-    """A candidate and its held-out mean absolute error, in seconds, on each fold."""
+    """A candidate and, for each metric, its held-out error on each fold."""
 
     candidate: Regressor
-    fold_errors: tuple[float, ...]
+    fold_errors: Mapping[str, tuple[float, ...]]
 
-    @property
-    def cv_mae(self) -> float:
-        return fmean(self.fold_errors)
+    def cv_error(self, metric: str) -> float:
+        return fmean(self.fold_errors[metric])
 
 
 def assign_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
-    """Add a ``fold`` to at least ``folds`` rows, leaving no fold empty.
-
-    A flight's instants share their error, so a flight stays in one fold. Only when the flights are
-    too few to reach every fold are the rows dealt out one by one.
-    """
-    by_flight = rows.withColumn("fold", F.floor(uniform_draw(seed, "fold", "gufi") * folds))
-    if by_flight.select("fold").distinct().count() == folds:
-        return by_flight
-    draw = uniform_draw(seed, "fold", "gufi", "ts")
-    dealt = number_rows(rows, [], [draw], [F.floor(draw * DEALING_SLICES)], "fold")
-    return dealt.withColumn("fold", F.pmod("fold", folds))
+    """Add a ``fold``. A flight's instants share their error, so whole flights are shuffled and dealt in turn."""
+    draw = uniform_draw(seed, "fold", "gufi")
+    dealt = number_rows(rows.select("gufi").distinct(), [], [draw, "gufi"], [F.floor(draw * DEALING_SLICES)], "fold")
+    return lookup_join(rows, dealt.withColumn("fold", F.pmod("fold", folds)), ["gufi"], spread_by="ts")
 
 
 def cross_validate(
-    rows: DataFrame, encoder: FeatureEncoder, grid: Sequence[Regressor], folds: int, seed: int
+    rows: DataFrame, encoder: FeatureEncoder, grid: Sequence[Regressor], metrics: Sequence[str], folds: int, seed: int
 ) -> list[Trial]:
-    """Try every candidate on the same folds. Candidates that one fit contains share that fit."""
-    served: dict[Regressor, list[Regressor]] = {}
-    for candidate in grid:
-        served.setdefault(candidate.fitted_through(grid), []).append(candidate)
-    folded = assign_folds(rows, folds, seed)
-
-    def hold_out(task: tuple[int, Regressor]) -> dict[Regressor, float]:
-        fold, regressor = task
-        with _FIT_SLOTS:
-            whole = regressor.fit(folded.where(f"fold <> {fold}"), encoder, seed)
-        models = [LandingModel(encoder, candidate, candidate.part_of(whole)) for candidate in served[regressor]]
-        return _mean_absolute_errors(folded.where(f"fold = {fold}"), models)
-
-    results = map_concurrently(rows.sparkSession, hold_out, product(range(folds), served))
+    """Try every candidate on the same ``assign_folds``, none of them empty. No prediction is refused here.
+
+    Candidates that one fit contains share that fit, and are scored from one broadcast of it.
+    """
+    spark = rows.sparkSession
+    served: dict[Regressor, list[int]] = {}
+    for number, candidate in enumerate(grid):
+        alike = [other for other in grid if other.kind == candidate.kind]
+        served.setdefault(candidate.fitted_through(alike), []).append(number)
+
+    with Folder(spark, shared_folder(spark)).passing_folder("held-out") as folder:
+
+        def hold_out(task: tuple[int, Regressor]) -> str:
+            fold, regressor = task
+            numbers, path = served[regressor], f"{folder}/{fold}-{served[regressor][0]}"
+            whole = regressor.fit(rows.where(f"fold <> {fold}"), encoder, seed)
+            with _corrections(spark, whole, [grid[n] for n in numbers], encoder.spec.features) as seconds:
+                corrected = rows.where(f"fold = {fold}").withColumn("_seconds", seconds)
+                corrected.select("*", F.explode(F.map_from_arrays(F.lit(numbers), "_seconds"))).selectExpr(
+                    "key AS candidate", "fold", f"{LABEL} AS {ACTUAL}", f"{regressor.start} + value AS {PREDICTED}"
+                ).write.parquet(path)
+            return path
+
+        scored = spark.read.parquet(*map_concurrently(spark, hold_out, product(range(folds), served)))
+        errors = {row[:2]: row for row in error_metrics(scored, ["candidate", "fold"], (), metrics).collect()}
     return [
-        Trial(candidate, tuple(errors[candidate] for errors in results if candidate in errors)) for candidate in grid
+        Trial(candidate, {name: tuple(errors[number, fold][name] for fold in range(folds)) for name in metrics})
+        for number, candidate in enumerate(grid)
     ]
 
 
-def _mean_absolute_errors(rows: DataFrame, models: Sequence[LandingModel]) -> dict[Regressor, float]:
-    tried = rows.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS _model")
-    error = F.col(LABEL) - unguarded_seconds(tried, models, F.col("_model"))
-    means = tried.groupBy("_model").agg(F.avg(F.abs(error)))
-    return {models[place].regressor: mean for place, mean in means.collect()}
+@contextmanager
+def _corrections(
+    spark: SparkSession, whole: Correction | None, candidates: Sequence[Regressor], features: Sequence[str]
+) -> Iterator[Column]:
+    """An array of each candidate's correction. Tasks cut the candidates from ``whole``, which is released after."""
+    if whole is None:
+        yield F.lit([0.0] * len(candidates))
+        return
+    shipped = broadcast(spark, whole)
+
+    @F.arrow_udf("array<double>")
+    def correct(*columns: pa.Array) -> pa.Array:
+        batch = as_matrix(columns)
+        seconds = np.column_stack([candidate.part_of(shipped.value).predict(batch) for candidate in candidates])
+        return pa.FixedSizeListArray.from_arrays(seconds.ravel(), len(candidates)).cast(pa.list_(pa.float64()))
+
+    try:
+        yield correct(*features)
+    finally:
+        shipped.destroy()

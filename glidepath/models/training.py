@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,29 +17,34 @@ from glidepath.models.corrections import Trees
 from glidepath.models.encoder import add_features, fit_encoders
 from glidepath.models.landing import LandingModel
 from glidepath.models.regressors import Regressor
-from glidepath.models.search import Trial, cross_validate
+from glidepath.models.search import Trial, assign_folds, cross_validate
 from glidepath.plans.guards import is_learnable, with_refusal
 from glidepath.plans.scope import AIRPORT, Scope
-from glidepath.session import run_concurrently, task_count
+from glidepath.session import run_concurrently
 from glidepath.settings import Parameters
 from glidepath.sources.scratch import checkpointed, materialize
 from glidepath.spec import LABEL
 
 log = logging.getLogger(__name__)
 
-# Hundreds of trees make a row expensive, so few rows are worth a task. The upper bound keeps a
-# task's share of what MLlib caches within its memory.
-ROWS_PER_TASK = (1_000, 500_000)
+# Hundreds of trees make a row expensive, so few rows are worth a task, up to so many tasks. Beyond
+# those, there are as many as keep each one's cached cells, rows times terms, within its memory.
+FEWEST_ROWS_PER_TASK, SMALL_FIT_TASKS = 1_000, 64
+MOST_CELLS_PER_TASK = 30_000_000
+
+# Every search reports these, whichever metric decides it.
+REPORTED_METRICS = ("mean_absolute_error",)
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and how it came about. ``trials`` is empty unless a grid was searched."""
+    """A fitted model and how it came about. Only a searched one has ``trials`` and a metric it was ``chosen_by``."""
 
     model: LandingModel
     fitting_rows: int
     seconds: float
     trials: Sequence[Trial] = ()
+    chosen_by: str | None = None
 
 
 def models_of(fits: Mapping[str, Fit]) -> dict[str, LandingModel]:
@@ -73,7 +80,7 @@ class Trainer:
         learning = rows if learning_rows is None else learning_rows
         self.encoders, counts = run_concurrently(
             scope.spark,
-            lambda: fit_encoders(learning, scope.airports, parameters.spec, class_lookup),
+            lambda: fit_encoders(learning, scope.airports, parameters.spec, class_lookup, parameters.max_categories),
             lambda: rows_per_airport(rows),
         )
         self.row_counts = {code: counts.get(code, 0) for code in self.encoders}
@@ -87,33 +94,48 @@ class Trainer:
         rows = materialize(fitting_rows(table, scope, parameters), "fitting-rows", [AIRPORT])
         return cls(rows, scope, parameters, class_lookup)
 
-    def fit(self, code: str, grid: Sequence[Regressor]) -> Fit:
-        """Fit the best candidate of the grid; the first, if the rows cannot fill the folds.
+    def can_search(self, code: str) -> bool:
+        """Whether the airport has a flight for every fold."""
+        return self._flight_counts.get(code, 0) >= self.parameters.folds
+
+    def fit(self, code: str, grid: Sequence[Regressor], metrics: Sequence[str] = REPORTED_METRICS) -> Fit:
+        """Fit the candidate of the grid with the lowest cross-validated ``search_metric``; the first on a tie.
 
-        An airport without rows gets a model that refuses to predict, unless there is nothing to learn.
+        An airport that cannot be searched gets the first candidate, with a warning and no trials. One
+        without rows gets a model that refuses to predict, unless there is nothing to learn.
         """
         started = time.monotonic()
-        encoder, count = self.encoders[code], self.row_counts[code]
-        folds, seed = self.parameters.folds, self.parameters.seed
+        encoder, count, parameters = self.encoders[code], self.row_counts[code], self.parameters
+        folds, seed, deciding = parameters.folds, parameters.seed, parameters.search_metric
+        rows, tasks = self.features.where(F.col(AIRPORT) == code), fitting_tasks(count, len(encoder.terms))
         best, trials, correction = grid[0], [], None
+        if len(grid) > 1 and self.can_search(code):
+            folded = _spread(assign_folds(rows, folds, seed), tasks)
+            trials = cross_validate(folded, encoder, grid, list(dict.fromkeys([*metrics, deciding])), folds, seed)
+            best = min(trials, key=lambda trial: trial.cv_error(deciding)).candidate
+        elif len(grid) > 1:
+            log.warning("%s has fewer flights than the %d folds: not searched, fitting %s", code, folds, best)
         if count and best.learns:
-            rows = self.features.where(F.col(AIRPORT) == code)
-            if best.learns is Trees:
-                rows = _spread(rows, count)
-            if len(grid) > 1 and count >= folds:
-                trials = cross_validate(rows, encoder, grid, folds, seed)
-                best = min(trials, key=lambda trial: trial.cv_mae).candidate
-            correction = best.fit(rows, encoder, seed)
+            correction = best.fit(_spread(rows, tasks) if best.learns is Trees else rows, encoder, seed)
         seconds = time.monotonic() - started
         log.info("%s: fitted %s on %d rows in %.1f s", code, best, count, seconds)
-        return Fit(LandingModel(encoder, best, correction), count, seconds, trials)
+        return Fit(LandingModel(encoder, best, correction), count, seconds, trials, deciding if trials else None)
+
+    @cached_property
+    def _flight_counts(self) -> dict[str, int]:
+        return rows_per_airport(self.rows.select(AIRPORT, "gufi").distinct())
 
 
 def rows_per_airport(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(AIRPORT).count().collect())
 
 
-def _spread(rows: DataFrame, count: int) -> DataFrame:
+def fitting_tasks(rows: int, terms: int) -> int:
+    """MLlib draws its bootstrap per partition, so their number must follow from the data and never the cluster."""
+    for_speed = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), SMALL_FIT_TASKS)
+    return max(for_speed, math.ceil(rows * terms / MOST_CELLS_PER_TASK), 2)
+
+
+def _spread(rows: DataFrame, tasks: int) -> DataFrame:
     """Rows evenly spread and in a fixed order, so that a retried task draws the same bootstrap."""
-    tasks = task_count(rows.sparkSession, count, ROWS_PER_TASK)
     return checkpointed(rows.repartition(tasks, "gufi", "ts").sortWithinPartitions("gufi", "ts"))

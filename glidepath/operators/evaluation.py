@@ -27,6 +27,9 @@ METRICS: dict[str, str | tuple[str, float]] = {
     "percent_valid_predictions": f"100 * try_divide(count({PREDICTED}), count(*))",
 }
 
+# The metrics of which less is better.
+ERROR_METRICS = tuple(name for name in METRICS if name != "percent_valid_predictions")
+
 
 def with_errors(scored: DataFrame) -> DataFrame:
     """Add the signed, absolute and percentage error. The last is null where the actual value is 0."""

@@ -16,6 +16,7 @@ from glidepath.functions.columns import ColumnOrName, as_column, latest_present
 from glidepath.functions.times import add_micros, micros_between, to_micros
 from glidepath.operators.columns import union_by_name
 from glidepath.operators.joins import lookup_join
+from glidepath.operators.skew import Skew
 from glidepath.session import task_count
 
 # Instants are generated in runs of at most this many, so a start that is years early makes many
@@ -51,12 +52,14 @@ def states_on_grid(
     time: str,
     tie_break: str,
     extras: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """``time_grid``, plus the latest non-null value at each instant of every other column of ``updates``.
 
     There must be one span per key. Among values sent at one time the highest ``tie_break`` wins.
     To take a message whole, nulls included, pass its fields as one struct. ``extras`` is left-joined
     on the keys that it has, by which it must be unique, before the instants are generated.
+    ``skew`` names the hot keys of ``updates``, if they are known.
 
     The grid is far larger than the updates, so it is generated last and never shuffled. Each
     update is first moved to the earliest instant that can see it, and the updates of an instant
@@ -68,7 +71,7 @@ def states_on_grid(
     tasks, has_long_span = _workload(bounded)
     last_instant = add_micros("_start", F.expr(f"(_until - 1) * {to_micros(step_seconds)}")).alias("_last")
     reach = bounded.select(*keys, "_start", last_instant)
-    visible = lookup_join(updates, reach, keys, spread_by=time).where(as_column(time) <= F.col("_last"))
+    visible = lookup_join(updates, reach, keys, spread_by=time, skew=skew).where(as_column(time) <= F.col("_last"))
     first_seen = instant_count("_start", time, step_seconds, before_end=True).alias("_from")
     snapped = visible.select(*keys, first_seen, F.struct(time, tie_break).alias("_order"), *fields)
 

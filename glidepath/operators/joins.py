@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import quoted
 from glidepath.operators.columns import union_by_name
-from glidepath.operators.skew import hash_sql, hot_keys
+from glidepath.operators.skew import Skew, hash_sql
 
 MAX_BROADCAST_BYTES = 4 << 20
+STREAM_SALTS = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which some keys may be hot, to a ``lookup`` with few rows per key.
 
@@ -24,22 +31,24 @@ def lookup_join(
     rows go to each part. Adaptive execution alone would not do, as it goes by bytes and a flood of
     copies compresses to nothing. Filter ``rows`` beforehand: no filter is pushed past the salt.
 
-    Streams cannot be sampled and do rely on adaptive execution. That divides only a shuffle made
-    for this join alone, which joining on the keys' hash as well ensures.
+    The hot keys come from a sample of ``rows``, unless ``skew`` knows them already. A stream cannot
+    be sampled, so all its keys get ``STREAM_SALTS`` parts. Joining on the keys' hash as well gives
+    the join a shuffle of its own, which adaptive execution may divide further.
     """
-    if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in keys):
-        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = {} if rows.isStreaming or _source_bytes(lookup) <= threshold else hot_keys(rows, keys)
-    rows, lookup = (side.selectExpr("*", f"{hash_sql(keys)} AS _hash") for side in (rows, lookup))
-    if hot:
-        parts = f"coalesce(map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[_hash], 1)"
-        salt = f"pmod(bigint(hash({quoted(spread_by or '_hash')})) + spark_partition_id(), {parts})"
-        rows, lookup = (
-            side.withColumn("_salt", F.expr(salts)).withColumn("_hash", F.expr("_hash ^ _salt")).drop("_salt")
-            for side, salts in ((rows, salt), (lookup, f"explode(sequence(0, {parts} - 1))"))
-        )
-    return rows.join(lookup, ["_hash", *keys], how).drop("_hash")
+    sides = _hashed(rows, lookup, keys)
+    if not _is_broadcast(lookup):
+        parts = str(STREAM_SALTS) if rows.isStreaming else (skew or Skew(rows, keys)).parts_sql()
+        sides = _salted(*sides, parts, spread_by)
+    return sides[0].join(sides[1], ["_hash", *keys], how).drop("_hash")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Each part of one side meets each of the other."""
+    ours, theirs = _hashed(left, right, keys)
+    if not (_is_broadcast(left) or _is_broadcast(right)):
+        ours, theirs = _salted(ours, theirs, Skew(left, keys).parts_sql())
+        theirs, ours = _salted(theirs, ours, Skew(right, keys).parts_sql())
+    return ours.join(theirs, ["_hash", *keys]).drop("_hash")
 
 
 def dimension_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +72,7 @@ def left_join_with_suffixes(
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
     unmatched = lookup_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return union_by_name(left.join(right, list(keys)), unmatched)
+    return union_by_name(pair_join(left, right, keys), unmatched)
 
 
 def is_small(table: DataFrame) -> bool:
@@ -71,6 +80,27 @@ def is_small(table: DataFrame) -> bool:
     return _source_bytes(table) <= MAX_BROADCAST_BYTES
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    return _source_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hashed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    if any(left.schema[key].simpleString() != right.schema[key].simpleString() for key in keys):
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
+    return [side.selectExpr("*", f"{hash_sql(keys)} AS _hash") for side in (left, right)]
+
+
+def _salted(divided: DataFrame, copied: DataFrame, parts: str | None, spread_by: str | None = None) -> list[DataFrame]:
+    """Mix a salt into ``_hash``: one of its key's ``parts`` for each row of one side, and all for the other."""
+    if parts is None:
+        return [divided, copied]
+    salt = f"pmod(bigint(hash({quoted(spread_by or '_hash')})) + spark_partition_id(), {parts})"
+    return [
+        side.withColumn("_salt", F.expr(salts)).withColumn("_hash", F.xxhash64("_hash", "_salt")).drop("_salt")
+        for side, salts in ((divided, salt), (copied, f"explode(sequence(0L, {parts} - 1))"))
+    ]
+
+
 def _source_bytes(table: DataFrame) -> int:
     """The stored size of all that a table is computed from."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()

@@ -21,7 +21,8 @@ class PackedAsof:
     """For a right side with few rows per key, and a left side that is many times larger.
 
     ``packs`` has one row per key, with that key's right rows in a sorted array. Join it to the left
-    side, at best while that is still small, and ``next_within`` is a search in each row's array.
+    side, at best while that is still small, and ``next_within`` is a binary search in each row's
+    array. The right side is read twice, so it should be stored.
 
     Keys are counted first. If one has more than ``max_rows_per_pack`` rows, even without those that
     lose a tie, it is not packed, and its left rows go through ``asof_join``, with the same result.
@@ -34,16 +35,16 @@ class PackedAsof:
         self._added = [name for name in right.columns if name not in keys]
         packable = right.dropna(subset=[*keys, on])
         self._unpacked = None
-        if not _oversized(packable, keys, max_rows_per_pack).isEmpty():
+        (largest,) = packable.groupBy(*keys).count().selectExpr("zeroifnull(max(count))").first()
+        self._search_steps = min(largest, max_rows_per_pack).bit_length()
+        if largest > max_rows_per_pack:
             packable = materialize(first_per_key(packable, [on, *keys], [tie_break]), "winners")
             oversized = _oversized(packable, keys, max_rows_per_pack)
             if not oversized.isEmpty():
                 self._unpacked = lookup_join(packable, oversized, keys, "left_semi")
                 packable = lookup_join(packable, oversized, keys, "left_anti")
         row = F.struct(*dict.fromkeys([on, tie_break, *self._added]))
-        packs = packable.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("_pack"))
-        # No place is null, but only an array whose type says so is sorted as primitive numbers.
-        self.packs = packs.selectExpr("*", f"transform(_pack, row -> zeroifnull(row.{quoted(on)})) AS _places")
+        self.packs = packable.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("_pack"))
         if self._unpacked is not None:
             self.packs = union_by_name(self.packs, oversized)
 
@@ -53,11 +54,14 @@ class PackedAsof:
         It may lie at most ``tolerance`` above. Among right rows that tie, the lowest tie-break wins.
         """
         place = quoted(on)
-        # Sorted in among the pack's places, the row's own lands just before the first not below it.
-        index = f"array_position(sort_array(concat(_places, array(zeroifnull({place})))), {place})"
         searched = rows if self._unpacked is None else rows.where("_oversized IS NULL")
-        own = [name for name in rows.columns if name not in ("_pack", "_places", "_oversized")]
-        matched = searched.selectExpr("*", f"try_element_at(_pack, int({index})) AS _next").selectExpr(
+        own = [name for name in rows.columns if name not in ("_pack", "_oversized")]
+        # Counts the pack's rows below the row's own place, one bit of that number at a time.
+        searched = searched.selectExpr("*", "0 AS _below")
+        for bit in reversed(range(self._search_steps)):
+            is_below = f"get(_pack, _below + {2**bit - 1}).{quoted(self._on)} < {place}"
+            searched = searched.withColumn("_below", F.expr(f"_below + if({is_below}, {2**bit}, 0)"))
+        matched = searched.selectExpr("*", "get(_pack, _below) AS _next").selectExpr(
             *map(quoted, own),
             *(
                 f"if(_next.{quoted(self._on)} <= {place} + {tolerance}, _next.{name}, NULL) AS {name}"

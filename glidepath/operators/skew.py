@@ -6,6 +6,7 @@ They are looked for in a sample. What is found only chooses between plans with t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from glidepath.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.001
 MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 200
 
 
 def hash_sql(columns: Sequence[str]) -> str:
@@ -23,10 +23,34 @@ def hash_sql(columns: Sequence[str]) -> str:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The largest keys that would fill more than one task, by their ``hash_sql``, and how many they would fill."""
+    """The keys that would fill more than one task, by their ``hash_sql``, and how many they would fill.
+
+    There cannot be more such keys than tasks, so none is left out.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
     hashes = rows.selectExpr(f"{hash_sql(keys)} AS hash")
     counts = hashes.sample(fraction=SAMPLE_SHARE, seed=0).rollup("hash").count()
     sizeable = counts.where(f"count >= {MIN_HOT_ROWS * SAMPLE_SHARE}")
-    largest = dict(sizeable.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    total, tasks = largest.pop(None, 0), shuffle_partitions(rows.sparkSession)
+    largest = dict(sizeable.orderBy(F.desc("count")).take(tasks + 1))
+    total = largest.pop(None, 0)
     return {key: filled for key, count in largest.items() if (filled := round(tasks * count / total)) > 1}
+
+
+class Skew:
+    """The ``hot_keys`` of some rows, looked for once and only when a join first asks.
+
+    Given a source's bare key column, it spares joins further down from sampling their whole plans.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+        self._hot: dict[int, int] | None = None
+        self._looking = Lock()
+
+    def parts_sql(self) -> str | None:
+        """SQL for the number of parts that a row's key needs, if any key needs several."""
+        with self._looking:
+            if self._hot is None:
+                self._hot = hot_keys(self._rows, self._keys)
+        entries = ", ".join(f"{key}L, {count}" for key, count in self._hot.items())
+        return f"coalesce(map({entries})[{hash_sql(self._keys)}], 1)" if entries else None

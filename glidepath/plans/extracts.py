@@ -18,6 +18,7 @@ from glidepath.operators.asof import nearest_in_band
 from glidepath.operators.joins import lookup_join
 from glidepath.operators.ordered import number_in_time_order
 from glidepath.operators.per_key import first_per_key
+from glidepath.operators.skew import Skew
 from glidepath.operators.slices import PLACE, SLICE, Axis
 from glidepath.plans.scope import Scope
 from glidepath.sources.schemas import extract_columns
@@ -25,6 +26,10 @@ from glidepath.sources.schemas import extract_columns
 DESTINATION = "arrival_aerodrome_icao_name"
 BULLETIN_ISSUE_MARGIN_HOURS = 24
 
+IS_TRACKED = "last_update_source IN ('TFM', 'TMA') AND gufi IS NOT NULL AND position_latitude IS NOT NULL"
+IS_LANDING_REPORT = "last_update_source = 'SMES' AND gufi IS NOT NULL AND arrival_runway_actual_time IS NOT NULL"
+IS_WITHHELD = "cancelled IS NOT NULL OR sensitive_data IS TRUE"
+
 # Summary fields that several parties report, with their other reports from most to least trusted.
 FALLBACKS = {
     "arrival_stand_actual": ("arrival_stand_user", "arrival_stand_airline"),
@@ -48,9 +53,16 @@ def as_extract(rows: DataFrame, name: str, scope: Scope) -> DataFrame:
     return rows.selectExpr(*scope.keys, *extract_columns(name))
 
 
-def metering_feed(metering: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
-    """Arrival-metering updates of inbound flights, without replays of old state."""
-    inbound = _of_inbound_flights(without_replays(metering), summaries, scope, lookback_hours)
+def destinations(summaries: DataFrame, scope: Scope) -> DataFrame:
+    """Each flight with each airport of the scope that one of its summaries names."""
+    return summaries.where(F.col(DESTINATION).isin(scope.codes)).select("gufi", DESTINATION).distinct()
+
+
+def metering_feed(
+    metering: DataFrame, bound_for: DataFrame, scope: Scope, lookback_hours: int, skew: Skew | None = None
+) -> DataFrame:
+    """Arrival-metering updates of the flights in ``destinations``, without replays of old state."""
+    inbound = _of_inbound_flights(without_replays(metering), bound_for, scope, lookback_hours, skew)
     return as_extract(inbound, "metering_feed", scope)
 
 
@@ -59,9 +71,9 @@ def without_replays(metering: DataFrame) -> DataFrame:
     return metering.where("NOT sync_message").drop("sync_message")
 
 
-def track_feed(tracks: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
-    """En-route track updates of inbound flights."""
-    return as_extract(_of_inbound_flights(tracks, summaries, scope, lookback_hours), "track_feed", scope)
+def track_feed(tracks: DataFrame, bound_for: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
+    """En-route track updates of the flights in ``destinations``."""
+    return as_extract(_of_inbound_flights(tracks, bound_for, scope, lookback_hours), "track_feed", scope)
 
 
 def flow_estimates(messages: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
@@ -74,8 +86,7 @@ def flow_estimates(messages: DataFrame, scope: Scope, lookback_hours: int) -> Da
 
 def tracked_messages(messages: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
     """The messages in which the flow or the metering system had a position for an inbound flight."""
-    tracked = messages.where(all_present("gufi", "position_latitude")).where("last_update_source IN ('TFM', 'TMA')")
-    return _sent_in_window(tracked, scope, lookback_hours)
+    return _sent_in_window(messages.where(IS_TRACKED), scope, lookback_hours)
 
 
 def first_tracked(messages: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
@@ -84,6 +95,15 @@ def first_tracked(messages: DataFrame, scope: Scope, lookback_hours: int) -> Dat
     return flights.agg(F.expr("min(ts) AS time_first_tracked"))
 
 
+def milestones(messages: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
+    """``first_tracked`` and the distinct ``reported_landings`` from one scan. Only the latter have a landing time."""
+    wanted = _sent_in_window(messages.where(f"({IS_TRACKED}) OR ({IS_LANDING_REPORT})"), scope, lookback_hours)
+    landing = F.expr(f"CASE WHEN {IS_LANDING_REPORT} THEN arrival_runway_actual_time END AS arrival_runway_actual_time")
+    firsts = ["min(ts) AS time_first_tracked", "min(record_id) AS record_id", "min_by(ts, record_id) AS ts"]
+    timely = wanted.where(F.expr(IS_TRACKED) | scope.in_window("ts"))
+    return timely.groupBy(*scope.flight_keys, landing).agg(*map(F.expr, firsts))
+
+
 def first_tracked_by_chunk(messages: DataFrame, scope: Scope, lookback_hours: int, chunk_days: int) -> DataFrame:
     """``first_tracked`` within each chunk of the window, with the number of messages behind it.
 
@@ -101,18 +121,18 @@ def first_tracked_by_chunk(messages: DataFrame, scope: Scope, lookback_hours: in
 
 def flight_summary(summaries: DataFrame, scope: Scope) -> DataFrame:
     """Flights that landed in the window, with each field's best report and three take-off delays."""
-    flown = summaries.where("cancelled IS NULL AND sensitive_data IS NOT TRUE")
+    landed = scope.locate(summaries, DESTINATION).where(scope.in_window("arrival_runway_actual_time"))
+    return as_extract(with_best_reports(landed.where(f"NOT ({IS_WITHHELD})")), "flight_summary", scope)
+
+
+def with_best_reports(summaries: DataFrame) -> DataFrame:
+    """Put the best report in each field that has ``FALLBACKS``, and add the take-off delays."""
     best_reports = {name: F.coalesce(name, *others) for name, others in FALLBACKS.items()}
     delays = {
         DELAY_PREFIX + kind: seconds_between(planned, "departure_runway_actual_time")
         for kind, planned in TAKE_OFF_PLANS.items()
     }
-    return (
-        scope.locate(flown, DESTINATION)
-        .where(scope.in_window("arrival_runway_actual_time"))
-        .withColumns(best_reports | delays)
-        .transform(as_extract, "flight_summary", scope)
-    )
+    return summaries.withColumns(best_reports | delays)
 
 
 def located_landings(landings: DataFrame, scope: Scope, *settings: str) -> DataFrame:
@@ -130,15 +150,15 @@ def surveillance_landings(landings: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def landing_position(messages: DataFrame, reports: DataFrame, scope: Scope, band_seconds: float) -> DataFrame:
-    """Each flight's position report nearest to a landing time that the surface system reported."""
-    pairs = nearest_positions(reported_landings(messages, scope), usable_positions(reports), scope, band_seconds)
+def landing_position(landings: DataFrame, reports: DataFrame, scope: Scope, band_seconds: float) -> DataFrame:
+    """Each flight's position report nearest to one of its ``reported_landings``."""
+    pairs = nearest_positions(landings, usable_positions(reports), scope, band_seconds)
     return as_extract(best_pairs(pairs, scope), "landing_position", scope)
 
 
 def reported_landings(messages: DataFrame, scope: Scope) -> DataFrame:
-    reported = messages.where("last_update_source = 'SMES'").where(all_present("gufi", "arrival_runway_actual_time"))
-    return _sent_in_window(reported, scope).selectExpr(
+    """The landing times that the surface system reported."""
+    return _sent_in_window(messages.where(IS_LANDING_REPORT), scope).selectExpr(
         *scope.flight_keys, "record_id", "ts", "arrival_runway_actual_time"
     )
 
@@ -234,8 +254,9 @@ def _sent_in_window(messages: DataFrame, scope: Scope, lookback_hours: int = 0)
     return scope.locate(messages, DESTINATION).where(scope.in_window("ts", lookback_hours))
 
 
-def _of_inbound_flights(feed: DataFrame, summaries: DataFrame, scope: Scope, lookback_hours: int) -> DataFrame:
-    """Rows of a feed that names no destination, under each airport that a summary of the flight names."""
-    destinations = summaries.select("gufi", DESTINATION).distinct()
+def _of_inbound_flights(
+    feed: DataFrame, bound_for: DataFrame, scope: Scope, lookback_hours: int, skew: Skew | None = None
+) -> DataFrame:
+    """Rows of a feed that names no destination, under each of their flight's ``destinations``."""
     timely = feed.where(scope.in_period("ts", lookback_hours))
-    return _sent_in_window(lookup_join(timely, destinations, ["gufi"], spread_by="ts"), scope, lookback_hours)
+    return _sent_in_window(lookup_join(timely, bound_for, ["gufi"], spread_by="ts", skew=skew), scope, lookback_hours)

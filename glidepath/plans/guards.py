@@ -29,6 +29,16 @@ def is_unknown_runway(runway: str, known_runways: ColumnOrName) -> Column:
     return all_present(runway) & ~F.array_contains(known_runways, as_column(runway))
 
 
+def value_rules(item: Input) -> dict[str, Column]:
+    """An input's own limits and allowed values, each true where a value that is present breaks it."""
+    kept = {}
+    if item.limits:
+        kept["out_of_range"] = as_column(item.name).between(*item.limits)
+    if item.allowed:
+        kept["not_allowed"] = as_column(item.name).isin(*item.allowed)
+    return {f"{item.short_name}_{name}": ~is_missing(item) & ~rule for name, rule in kept.items()}
+
+
 def input_rules(spec: InputSpec, known_runways: ColumnOrName) -> dict[str, dict[str, Column]]:
     """The spec's rules, each true where it is broken, by the refusal they lead to and then by name."""
     runways = spec.encoded(Encoding.KNOWN_RUNWAYS)
@@ -37,9 +47,7 @@ def input_rules(spec: InputSpec, known_runways: ColumnOrName) -> dict[str, dict[
         "unknown_runway": {
             f"unknown_{item.short_name}": is_unknown_runway(item.name, known_runways) for item in runways
         },
-        "invalid_input": {
-            f"{item.short_name}_out_of_range": is_outside(item.name, item.limits) for item in spec.inputs if item.limits
-        },
+        "invalid_input": {name: broken for item in spec.inputs for name, broken in value_rules(item).items()},
     }
 
 
@@ -78,12 +86,10 @@ def has_core_inputs(rows: DataFrame, spec: InputSpec) -> Column:
 
 
 def with_failed_fields(rows: DataFrame, spec: InputSpec) -> DataFrame:
-    """Add ``is_valid``, and in ``failed_fields`` the inputs that are core but missing, or out of range."""
+    """Add ``is_valid``, and in ``failed_fields`` the inputs that are core but missing, or break a rule."""
     failures = []
     for item in spec.inputs:
         checks = [is_missing(item)] if item.core else []
-        if item.limits:
-            checks.append(is_outside(item.name, item.limits))
-        failures.append(F.when(any_of(checks), item.short_name))
+        failures.append(F.when(any_of([*checks, *value_rules(item).values()]), item.short_name))
     failed = rows.withColumn("failed_fields", F.concat_ws(",", *failures))
     return failed.withColumn("is_valid", F.expr("failed_fields = ''"))

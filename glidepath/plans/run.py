@@ -10,11 +10,14 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.operators.columns import select_present
+from glidepath.operators.columns import select_present, union_by_name
+from glidepath.operators.joins import lookup_join
+from glidepath.operators.skew import Skew
 from glidepath.plans import extracts, snapshots
 from glidepath.plans.aircraft import class_lookup
+from glidepath.plans.classifiers import RunwayRules, SavedClassifiers
 from glidepath.plans.flights import flight_attrition, flight_table
-from glidepath.plans.runways import FEATURE_SUFFIX, FeaturesByLookahead, RunwayRules
+from glidepath.plans.runways import FEATURE_SUFFIX, FeaturesByLookahead
 from glidepath.plans.scope import AIRPORT, Scope
 from glidepath.session import run_concurrently
 from glidepath.settings import DEFAULTS, Parameters
@@ -22,13 +25,16 @@ from glidepath.sources.scratch import materialize
 from glidepath.sources.tables import Sources
 from glidepath.spec import BEST_TIME, LABEL, PREDICTED_RUNWAY, TRACK_SPEC
 
+FLIGHT_EXTRACTS = ("flight_summary", "surveillance_landings", "landing_position", "first_tracked")
+
 
 @dataclass(frozen=True)
 class Run:
     """Builds the plan of any table between the sources and the training table.
 
-    Extracts are computed from the sources, unless ``saved_extract`` loads them by name. The runway
-    classifier is the ``runway_model`` table, unless ``runway_classifier`` supplies another.
+    Extracts are computed from the sources, unless ``saved_extract`` loads them by name. Each airport's
+    runway classifier is the version that its settings name: in the ``runway_model`` table, or saved
+    in the parameters' ``classifier_dir``. A ``runway_classifier`` takes the place of them all.
     """
 
     sources: Sources
@@ -57,27 +63,16 @@ class Run:
     def over(self, scope: Scope) -> Run:
         return replace(self, scope=scope)
 
-    def with_extract_computed(self, name: str) -> Run:
-        """This run with one extract computed now, for a job that goes on to read it more than once."""
-        if self.saved_extract:
-            return self
-        rows = materialize(self.extract(name), name)
-
-        def saved_extract(other: str, scope: Scope) -> DataFrame:
-            return rows if (other, scope) == (name, self.scope) else self.over(scope).extract(other)
-
-        return replace(self, saved_extract=saved_extract)
-
-    def extract(self, name: str) -> DataFrame:
+    def extract(self, name: str, skew: Skew | None = None) -> DataFrame:
         """One of the seven extracts that the engineering job starts from."""
         if self.saved_extract:
             return self.saved_extract(name, self.scope)
         table, scope, lookback = self.sources.table, self.scope, self.parameters.lookback_hours
         match name:
             case "metering_feed":
-                return extracts.metering_feed(table("metering_messages"), table("flight_summaries"), scope, lookback)
+                return extracts.metering_feed(table("metering_messages"), self.destinations(), scope, lookback, skew)
             case "track_feed":
-                return extracts.track_feed(table("track_messages"), table("flight_summaries"), scope, lookback)
+                return extracts.track_feed(table("track_messages"), self.destinations(), scope, lookback)
             case "flow_estimates":
                 return extracts.flow_estimates(table("flight_messages"), scope, lookback)
             case "flight_summary":
@@ -87,18 +82,20 @@ class Run:
             case "surveillance_landings":
                 return extracts.surveillance_landings(table("runway_landings"), scope)
             case "landing_position":
-                band = self.parameters.landing_band_seconds
-                return extracts.landing_position(table("flight_messages"), table("position_reports"), scope, band)
+                return self._landing_position(extracts.reported_landings(table("flight_messages"), scope))
         raise ValueError(f"unknown extract: {name}")
 
+    def destinations(self) -> DataFrame:
+        return extracts.destinations(self.sources.table("flight_summaries"), self.scope)
+
     @cached_property
     def flights(self) -> DataFrame:
         """The flight table. Everything after it reads it several times, so it is computed once and stored."""
-        table = flight_table(*self._landing_reports, self.extract("first_tracked"), self.scope, self.parameters)
-        return materialize(table, "flights")
+        return materialize(flight_table(*self._flight_extracts, self.scope, self.parameters), "flights")
 
     def flight_attrition(self) -> DataFrame:
-        return flight_attrition(*self._landing_reports, self.scope, self.parameters)
+        summaries, landings, positions, _ = self._flight_extracts
+        return flight_attrition(summaries, landings, positions, self.scope, self.parameters)
 
     def class_lookup(self) -> DataFrame:
         return class_lookup(self.sources.table("aircraft_classes"))
@@ -109,22 +106,27 @@ class Run:
             return dict.fromkeys(self.scope.codes)
         if self.runway_classifier:
             return dict.fromkeys(self.scope.codes, self.runway_classifier.uid)
-        return {airport.airport_icao: airport.arr_rwy_model_uri for airport in self.scope.airports}
+        return self.scope.model_uris
 
     def scored_runway_features(self) -> DataFrame:
-        classifier = self.runway_classifier or RunwayRules(self.sources.table("runway_model"), self.scope)
-        return classifier.transform(self.sources.table("runway_features"))
+        return self._classifier.transform(self.sources.table("runway_features"))
+
+    def own_runway_features(self) -> DataFrame:
+        """The classifier's inputs for this run's flights. They have no time by which a window could select them."""
+        keys = FeaturesByLookahead.KEYS
+        features = self.sources.table("runway_features").where(F.col(AIRPORT).isin(self.scope.codes))
+        return lookup_join(features, self.flights.select(*keys), keys, "left_semi", spread_by="record_id")
 
     def known_at_instants(self, span: snapshots.Span, extras: DataFrame | None = None) -> DataFrame:
         flow, metering, tracks = self._feeds
         return snapshots.known_at_instants(
-            self.flights, flow, metering, self.scope, self.parameters, span, tracks, extras
+            self.flights, flow, metering, self.scope, self.parameters, span, tracks, extras, self._hot_flights
         )
 
     def instants(self, span: snapshots.Span) -> DataFrame:
         """Every column that is known of each instant in the flights' spans."""
         parameters = self.parameters
-        runways, *_ = run_concurrently(self.spark, self._runway_predictions, lambda: self.flights, lambda: self._feeds)
+        runways, _ = run_concurrently(self.spark, self._runway_predictions, lambda: self._feeds)
         rows = snapshots.with_sample_flag(self.known_at_instants(span, runways and runways.packs), parameters)
         if runways:
             rows = runways.match(rows, BEST_TIME, parameters.runway_match_seconds)
@@ -152,20 +154,63 @@ class Run:
         """The classifier is run on its own rows, which are far fewer than the instants they serve."""
         if self.parameters.runway_source != "model" or PREDICTED_RUNWAY not in self.parameters.spec.names:
             return None
-        scored = self.scored_runway_features().where(F.col(AIRPORT).isin(self.scope.codes))
+        scored = self._classifier.transform(materialize(self.own_runway_features(), "runway-features"))
         return FeaturesByLookahead(scored.select(AIRPORT, "gufi", "lookahead", "record_id", PREDICTED_RUNWAY))
 
     def _snapshot_columns(self) -> list[str]:
         varying = [name for name in self.parameters.spec.names if name not in self.flights.columns]
         return [*self.scope.flight_keys, "ts", *varying, *snapshots.probability_columns(self.scope)]
 
+    def _landing_position(self, landings: DataFrame) -> DataFrame:
+        reports, band = self.sources.table("position_reports"), self.parameters.landing_band_seconds
+        return extracts.landing_position(landings, reports, self.scope, band)
+
+    @property
+    def _uses_tracks(self) -> bool:
+        return not set(TRACK_SPEC.names).isdisjoint(self.parameters.spec.names)
+
+    @cached_property
+    def _classifier(self) -> Transformer:
+        if self.runway_classifier:
+            return self.runway_classifier
+        if self.parameters.classifier_dir:
+            return SavedClassifiers(self.spark, self.parameters.classifier_dir).by_airport(self.scope.model_uris)
+        return RunwayRules(self.sources.table("runway_model"), self.scope)
+
     @cached_property
     def _feeds(self) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """The flow and metering feeds, and the track feed only if the spec uses it."""
-        uses_tracks = set(TRACK_SPEC.names) & set(self.parameters.spec.names)
-        tracks = self.extract("track_feed") if uses_tracks else None
-        return self.extract("flow_estimates"), self.extract("metering_feed"), tracks
+        tracks = self.extract("track_feed") if self._uses_tracks else None
+        return self.extract("flow_estimates"), self.extract("metering_feed", self._hot_flights), tracks
 
     @cached_property
-    def _landing_reports(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return self.extract("flight_summary"), self.extract("surveillance_landings"), self.extract("landing_position")
+    def _hot_flights(self) -> Skew:
+        """One look at the flight ids of the feeds serves every join of their messages."""
+        origins = {"flow_estimates": "flight_messages", "metering_feed": "metering_messages"}
+        if self._uses_tracks:
+            origins["track_feed"] = "track_messages"
+        timely = self.scope.in_period("ts", self.parameters.lookback_hours)
+        feeds = map(self.extract, origins) if self.saved_extract else map(self.sources.table, origins.values())
+        return Skew(union_by_name(*(feed.where(timely).select("gufi") for feed in feeds)), ["gufi"])
+
+    @cached_property
+    def _flight_extracts(self) -> list[DataFrame]:
+        """The ``FLIGHT_EXTRACTS``. They have about a row per flight and are read several times, so they are stored."""
+        if self.saved_extract:
+            return [self.extract(name) for name in FLIGHT_EXTRACTS]
+
+        def from_messages() -> list[DataFrame]:
+            messages, lookback = self.sources.table("flight_messages"), self.parameters.lookback_hours
+            milestones = materialize(extracts.milestones(messages, self.scope, lookback), "milestones")
+            is_landing = F.isnotnull("arrival_runway_actual_time")
+            positions = self._landing_position(milestones.where(is_landing).drop("time_first_tracked"))
+            tracked = milestones.where(~is_landing).select(*self.scope.flight_keys, "time_first_tracked")
+            return [materialize(positions, "landing_position"), tracked]
+
+        summaries, landings, others = run_concurrently(
+            self.spark,
+            lambda: materialize(self.extract("flight_summary"), "flight_summary"),
+            lambda: materialize(self.extract("surveillance_landings"), "surveillance_landings"),
+            from_messages,
+        )
+        return [summaries, landings, *others]

@@ -1,10 +1,9 @@
-"""Runways: another team's classifier, how far metering can be trusted, and where flights touch down."""
+"""Runways: matching the classifier's rows, how far metering can be trusted, and where flights touch down."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from glidepath.operators.quantiles import exact_quantiles
 from glidepath.plans.flights import first_reports
 from glidepath.plans.guards import with_failed_fields
 from glidepath.plans.scope import AIRPORT, Scope
-from glidepath.spec import METERED_RUNWAY, PREDICTED_RUNWAY, TRACK_SPEC
+from glidepath.spec import METERED_RUNWAY, TRACK_SPEC
 
 FEATURE_SUFFIX = "_arr_rwy"
 OWN_LOOKAHEAD = "lookahead" + FEATURE_SUFFIX
@@ -27,26 +26,6 @@ MATCHED_LOOKAHEAD = "matched_lookahead"
 TRACK_POINT = ("last_tfm_position_latitude", "last_tfm_position_longitude")
 
 
-class RunwayRules(Transformer):
-    """The runway classifier, as decision rules in the version that each airport's settings name.
-
-    ``transform`` adds the predicted runway, or null where no rule fits. Any other transformer that
-    adds this column to the feature rows, such as a loaded ``PipelineModel``, can take its place.
-    """
-
-    INPUTS = (AIRPORT, "airport_configuration", "arrival_meter_fix")
-
-    def __init__(self, rules: DataFrame, scope: Scope):
-        super().__init__()
-        airports = {airport.airport_icao: airport for airport in scope.airports}
-        versions = Scope(scope.spark, list(airports.values())).settings("arr_rwy_model_uri AS model_uri")
-        chosen = rules.join(F.broadcast(versions), "model_uri")
-        self._rules = chosen.selectExpr(*self.INPUTS, f"runway AS {PREDICTED_RUNWAY}")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dimension_join(dataset, self._rules, self.INPUTS)
-
-
 class FeaturesByLookahead:
     """The classifier's rows, which have no clock time: they go by the seconds to the expected landing."""
 

@@ -43,6 +43,11 @@ class Scope:
     def codes(self) -> list[str]:
         return sorted({airport.airport_icao for airport in self.airports})
 
+    @property
+    def model_uris(self) -> dict[str, str | None]:
+        """By airport, the runway classifier that its settings name."""
+        return {airport.airport_icao: airport.arr_rwy_model_uri for airport in self.airports}
+
     @property
     def parts(self) -> list[str]:
         """What each airport or window is called in a table that is stored by ``keys``."""

@@ -13,6 +13,7 @@ from glidepath.functions.times import add_micros, add_seconds, ceil_time, floor_
 from glidepath.operators.columns import add_null_columns, add_suffix, union_by_name
 from glidepath.operators.grid import instant_count, states_on_grid, time_grid
 from glidepath.operators.ordered import count_neighbours
+from glidepath.operators.skew import Skew
 from glidepath.plans.estimates import ESTIMATE_FIELDS, best_time
 from glidepath.plans.scope import AIRPORT, Scope
 from glidepath.settings import Parameters
@@ -61,6 +62,7 @@ def known_at_instants(
     span: Span,
     tracks: DataFrame | None = None,
     extras: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Each flight at each instant of its span, with its best estimate and its latest whole messages."""
     sent = [*scope.flight_keys, "ts", "record_id"]
@@ -80,7 +82,7 @@ def known_at_instants(
     if tracks is not None:
         updates.append(_track_updates(tracks, scope))
         messages.append("track")
-    states = _states(flights, union_by_name(*updates), scope, parameters, span, extras)
+    states = _states(flights, union_by_name(*updates), scope, parameters, span, extras, skew)
     return (
         states.withColumn(BEST_TIME, best_time("updated_at", parameters))
         .selectExpr("*", *(f"{name}.*" for name in messages))
@@ -159,7 +161,8 @@ def _states(
     parameters: Parameters,
     span: Span,
     extras: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     # Sorting is fastest when the first key is the one that differs most.
     keys = ["gufi", *scope.keys]
-    return states_on_grid(flights, updates, keys, *span, parameters.step_seconds, "ts", "record_id", extras)
+    return states_on_grid(flights, updates, keys, *span, parameters.step_seconds, "ts", "record_id", extras, skew)

@@ -48,7 +48,7 @@ def stream_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save each airport's forest, then score the training table as a stream with the loaded models."""
     run, outputs = Run.open(spark, data_dir), Outputs(spark)
     table, _ = fit_from_sources(run, outputs, [Forest()])
-    models = outputs.models().load_latest(run.scope.codes, Forest.kind)
+    models = outputs.models().load_all(run.scope.codes, Forest.kind)
     snapshots = replay(table, ["gufi", floor_time("ts", SNAPSHOT_DELIVERY_SECONDS)])
     return jobs.score_snapshots(snapshots, models, outputs.path_of("streams", "predictions")).catch_up()
 

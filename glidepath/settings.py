@@ -9,8 +9,18 @@ from typing import Any
 
 from pyspark.sql import Row
 
+from glidepath.operators.evaluation import ERROR_METRICS
 from glidepath.spec import LANDING_SPEC, InputSpec
 
+# The 48 forests that the modelling job chooses among.
+FOREST_GRID = {
+    "trees": (300, 500),
+    "max_features": ("sqrt", "all"),
+    "min_leaf_rows": (1, 20),
+    "min_split_rows": (2, 20),
+    "max_depth": (8, 15, 30),
+}
+
 
 @dataclass(frozen=True)
 class Airport:
@@ -78,17 +88,24 @@ class Parameters:
     priority_once_tracked: tuple[str, ...] = ("arrival_runway_sta", "arrival_runway_eta", "tfms_eta")
     priority_before_tracked: tuple[str, ...] = ("tfms_eta", "arrival_runway_sta", "arrival_runway_eta")
     runway_source: str = "model"
+    classifier_dir: str | None = None
     runway_match_seconds: float = 120
     spec: InputSpec = LANDING_SPEC
 
-    models: Mapping[str, Mapping[str, Any]] = field(default_factory=lambda: {"passthrough": {}, "forest": {}})
+    models: Mapping[str, Mapping[str, Any]] = field(default_factory=lambda: {"passthrough": {}, "forest": FOREST_GRID})
     folds: int = 5
+    search_metric: str = "mean_absolute_error"
+    max_categories: int = 10_000
     profile_level: int = 2
     metrics: tuple[str, ...] | None = None
     within_seconds: tuple[int, ...] = (10, 30, 60)
     bin_seconds: int = 600
     example_count: int = 10
 
+    def __post_init__(self) -> None:
+        if self.search_metric not in ERROR_METRICS:
+            raise ValueError(f"unknown metric: {self.search_metric}; choose from {', '.join(ERROR_METRICS)}")
+
     @property
     def lookback(self) -> timedelta:
         return timedelta(hours=self.lookback_hours)
@@ -119,3 +136,6 @@ def _as_parameter(value: Any) -> Any:
 
 
 DEFAULTS = Parameters()
+
+# For a first look: one forest of 300 trees and depth 8, where ``DEFAULTS`` searches the whole grid.
+ONE_FOREST = Parameters(models={"passthrough": {}, "forest": {}})

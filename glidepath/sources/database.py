@@ -8,7 +8,7 @@ runs unchanged in the database or in Spark.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -22,7 +22,7 @@ from glidepath.functions.times import EPOCH, time_literal
 from glidepath.operators.columns import union_by_name
 from glidepath.settings import Airport, cut_window
 from glidepath.sources.schemas import SOURCE_SCHEMAS, TIME_COLUMNS, column_types
-from glidepath.sources.tables import Sources
+from glidepath.sources.tables import Sources, local_table
 
 Values = Mapping[str, str | datetime]
 
@@ -96,17 +96,17 @@ class Database:
 
         def fetch(values: Values) -> DataFrame:
             conditions = chunk_conditions(time_column, values["start_time"] + lookback, values["end_time"], chunk)
-            return self.read(f"({bind(query, values)}\n) windowed", conditions)
+            rows = self.read(f"({bind(query, values)}\n) windowed", conditions)
+            return rows.select(F.lit(values["airport"]).alias("airport_icao"), "*")
 
-        return _for_each_airport(fetch, airports, lookback).coalesce(self.max_connections)
+        return union_by_name(*map(fetch, _windows(airports, lookback))).coalesce(self.max_connections)
 
 
 @dataclass(frozen=True)
 class DatabaseSources(Sources):
-    """Sources of which some lie in a database: ``tables`` gives their names there."""
+    """Sources of which some lie in databases: ``tables`` gives each one's database and its name there."""
 
-    database: Database
-    tables: Mapping[str, str]
+    tables: Mapping[str, tuple[Database, str]]
 
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
@@ -114,7 +114,8 @@ class DatabaseSources(Sources):
         conditions = ["1 = 1"]
         if name in TIME_COLUMNS:
             conditions = chunk_conditions(TIME_COLUMNS[name], *self._period, ONE_DAY)
-        rows = self.database.read(self.tables[name], conditions).coalesce(self.database.max_connections)
+        database, own_name = self.tables[name]
+        rows = database.read(own_name, conditions).coalesce(database.max_connections)
         return rows.select(*(F.col(column).cast(kind) for column, kind in column_types(SOURCE_SCHEMAS[name]).items()))
 
     @cached_property
@@ -124,27 +125,36 @@ class DatabaseSources(Sources):
 
 
 def query_sources(
-    sources: Sources, query: str, airports: Sequence[Airport], lookback: timedelta = timedelta(0)
+    sources: Sources,
+    query: str,
+    airports: Sequence[Airport],
+    lookback: timedelta = timedelta(0),
+    time_column: str = "ts",
 ) -> DataFrame:
-    """The query's rows for each airport's window, computed by Spark from the source tables."""
+    """The query's rows for each airport's window, to which it must confine ``time_column``, computed by Spark.
+
+    The parameters become the columns of a small table that is joined to the query, so that one scan
+    of each source serves all airports. The outer bounds of their windows reach that scan.
+    """
     tables = {name: sources.table(name) for name in SOURCE_SCHEMAS if re.search(rf"\b{name}\b", query)}
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    text = f"WITH {definitions} SELECT * FROM ({query.replace('{', '{{').replace('}', '}}')}\n)"
-
-    def compute(values: Values) -> DataFrame:
-        times = {name: time_literal(value) for name, value in values.items() if isinstance(value, datetime)}
-        return sources.spark.sql(text, {**values, **times}, **tables)
-
-    return _for_each_airport(compute, airports, lookback)
-
-
-def _for_each_airport(
-    rows_for: Callable[[Values], DataFrame], airports: Sequence[Airport], lookback: timedelta
-) -> DataFrame:
-    windows = [(airport.airport_icao, airport.start_time - lookback, airport.end_time) for airport in airports]
-    results = []
-    # Without airports, a window that ends before it starts gives the columns and no rows.
-    for code, start, end in windows or [("", EPOCH + ONE_DAY, EPOCH)]:
-        rows = rows_for({"airport": code, "start_time": start, "end_time": end})
-        results.append(rows.select(F.lit(code).alias("airport_icao"), "*"))
-    return union_by_name(*results)
+    windows = _windows(airports, lookback)
+    values = local_table(sources.spark, windows, "airport string, start_time timestamp_ntz, end_time timestamp_ntz")
+    correlated = _PARAMETER.sub(lambda match: f"parameters.{match[1]}" if match[1] else match[0], query)
+    text = f"""
+        WITH {definitions}
+        SELECT /*+ BROADCAST(parameters) */ parameters.airport AS airport_icao, found.*
+        FROM {{parameters}} parameters, LATERAL ({correlated.replace("{", "{{").replace("}", "}}")}\n) found
+    """
+    earliest, latest = min(own["start_time"] for own in windows), max(own["end_time"] for own in windows)
+    in_period = F.col(time_column).between(time_literal(earliest), time_literal(latest))
+    return sources.spark.sql(text, parameters=values, **tables).where(in_period)
+
+
+def _windows(airports: Sequence[Airport], lookback: timedelta) -> list[Values]:
+    """Each airport's parameters. Without airports, a window that ends before it starts gives columns and no rows."""
+    bounds = [(airport.airport_icao, airport.start_time - lookback, airport.end_time) for airport in airports]
+    return [
+        {"airport": code, "start_time": start, "end_time": end}
+        for code, start, end in bounds or [("", EPOCH + ONE_DAY, EPOCH)]
+    ]

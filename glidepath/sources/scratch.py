@@ -10,7 +10,9 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ from glidepath.sources.filesystem import Folder, stamped_name
 log = logging.getLogger(__name__)
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+JOB_SCRATCH = "glidepath.scratch"
 LIBRARY_ARCHIVE = "glidepath-modules.zip"
 
 # Computes a table once and returns its stored copy.
@@ -38,8 +41,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared space that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_folder(purpose)
+    """A new folder in the shared space. It lasts as long as the application, or as a job that ``frees_scratch``."""
+    parent = spark.sparkContext.getLocalProperty(JOB_SCRATCH) or shared_folder(spark)
+    return Folder(spark, parent).temporary_folder(purpose)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job whose result reads only its outputs: remove its temporary folders as soon as it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        context = spark.sparkContext
+        outer = context.getLocalProperty(JOB_SCRATCH)
+        with Folder(spark, shared_folder(spark)).passing_folder(job.__name__) as folder:
+            # Unlike a session setting, a local property reaches this job's threads and no others.
+            context.setLocalProperty(JOB_SCRATCH, folder)
+            try:
+                return job(spark, *arguments, **options)
+            finally:
+                context.setLocalProperty(JOB_SCRATCH, outer)
+
+    return run
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

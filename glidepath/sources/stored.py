@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Collection, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from glidepath.session import map_concurrently
 from glidepath.sources.csv_files import csv_reader, csv_writer
 from glidepath.sources.filesystem import Folder, stamped_name
 
 Note = dict[str, Any]
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 class MissingOutputError(FileNotFoundError):
     """An output that a job needs has not been stored, or its write did not finish."""
@@ -33,69 +37,80 @@ class StoredTable:
         self.path = path
         self.keys = list(keys)
         self.csv = csv
+        self._table = Folder(spark, path)
         self._notes = Folder(spark, posixpath.join(path, "_parts"))
 
     def replace(self, rows: DataFrame, parts: Iterable[str], *, order: Sequence[str] = (), tag: Any = None) -> None:
         """Make ``rows`` the whole content of ``parts``, in which they must lie, and leave all other parts alone.
 
         Each file is sorted by ``order``. ``tag`` is any JSON value that tells how the rows were made.
+        A part that has no rows now is overwritten too, so that a plain read of the table is right.
         """
-        parts = set(parts)
+        parts = sorted(set(parts))
         self.withdraw(parts)
-        # A part that gets no rows keeps its earlier files, which readers must then pass over.
-        written = Observation() if Folder(self.spark, self.path).names() else None
-        if written:
-            rows = rows.observe(written, F.collect_set(self._part_name()).alias("parts"))
-        if order:
-            rows = rows.sortWithinPartitions(*self.keys, *order)
-        writer = csv_writer(rows) if self.csv else rows.write.format("parquet")
-        writer.partitionBy(*self.keys).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        emptied = sorted(parts.difference(written.get["parts"])) if written else []
-        self._note(sorted(parts), emptied=emptied, tag=tag, schema=rows.schema.jsonValue())
+        earlier = {part: self._folder_of(part).names() for part in parts} if self._table.names() else {}
+        ordered = rows.sortWithinPartitions(*self.keys, *order) if order else rows
+        self._writer(ordered).partitionBy(*self.keys).save(self.path, partitionOverwriteMode="dynamic")
+        # Dynamic overwrite passes over the parts that get no rows.
+        passed_over = [part for part, files in earlier.items() if files and files == self._folder_of(part).names()]
+        no_rows = rows.drop(*self.keys).limit(0)
+        map_concurrently(self.spark, lambda part: self._writer(no_rows).save(self._folder_of(part).path), passed_over)
+        self._note(parts, tag=tag, schema=rows.schema.jsonValue())
 
     def withdraw(self, parts: Iterable[str]) -> None:
-        """Take parts out of the table until they are written again."""
-        stored = sorted(set(parts) & self.complete_parts())
+        """Mark parts as incomplete until they are written again."""
+        stored = sorted(self._standing(set(parts)))
         if stored:
             self._note(stored, withdrawn=True)
 
     def tags(self) -> dict[str, Any]:
         """The tag that each complete part was written with."""
-        return {part: note["tag"] for part, note in _standing(self._history()).items()}
+        return {part: note["tag"] for part, note in self._standing().items()}
 
     def complete_parts(self, tag: Any = None) -> set[str]:
         """All complete parts, or those written with this tag."""
         return {part for part, own in self.tags().items() if tag in (None, own)}
 
-    def read(self, parts: Iterable[str] | None = None, schema: str | None = None) -> DataFrame:
-        """The rows of ``parts``, or of all complete parts, under ``schema`` or the one they were written with."""
-        history = self._history()
-        notes = _standing(history)
-        parts = sorted(notes if parts is None else parts)
-        missing = [part for part in parts if part not in notes]
-        if missing or not history:
+    def read(self, parts: Collection[str] | None = None, schema: str | None = None) -> DataFrame:
+        """The rows of ``parts``, or of all complete parts, under ``schema`` or the one they were written with.
+
+        The folders of other parts are not listed.
+        """
+        notes = self._standing(parts)
+        missing = sorted(set(parts or ()) - notes.keys())
+        if missing or not (notes or self._notes.names()):
             raise MissingOutputError(f"{self.path} is not completely stored for: {', '.join(missing) or 'any part'}")
-        columns = StructType.fromDDL(schema) if schema else _all_columns([notes[part] for part in parts] or history[:1])
+        writes = [notes[part] for part in sorted(notes)] or [self._notes.read_json(self._notes.names()[0])]
+        columns = StructType.fromDDL(schema) if schema else _all_columns(writes)
+        folders = [self._table.path_of(name) for name in map(self._folder_name, sorted(notes)) if self._table.has(name)]
         reader = csv_reader(self.spark) if self.csv else self.spark.read.format("parquet")
-        filled = [part for part in parts if part not in notes[part]["emptied"]]
-        rows = reader.schema(columns).load(self.path)
-        return rows.where(self._part_name().isin(filled)).select(*columns.names)
+        return reader.schema(columns).load(folders, basePath=self.path).select(*columns.names)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (csv_writer(rows) if self.csv else rows.write.format("parquet")).mode("overwrite")
 
-    def _part_name(self) -> Column:
-        return F.concat_ws("/", *self.keys)
+    def _folder_name(self, part: str) -> str:
+        values = part.rsplit("/", len(self.keys) - 1)
+        escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in values)
+        return "/".join(f"{key}={value}" for key, value in zip(self.keys, escaped, strict=True))
+
+    def _folder_of(self, part: str) -> Folder:
+        return Folder(self.spark, self._table.path_of(self._folder_name(part)))
 
     def _note(self, parts: list[str], **details: Any) -> None:
         number = len(self._notes.names())
         self._notes.write_json(f"{number:08d}-{stamped_name()}.json", {"parts": parts, **details})
 
-    def _history(self) -> list[Note]:
-        return [self._notes.read_json(name) for name in self._notes.names()]
-
-
-def _standing(history: Iterable[Note]) -> dict[str, Note]:
-    """For each complete part, the note of the write that made it."""
-    latest = {part: note for note in history for part in note["parts"]}
-    return {part: note for part, note in latest.items() if not note.get("withdrawn")}
+    def _standing(self, parts: Collection[str] | None = None) -> dict[str, Note]:
+        """For each complete part, the note of its write. Notes are read back only until all ``parts`` are met."""
+        latest: dict[str, Note] = {}
+        for name in reversed(self._notes.names()):
+            if parts is not None and latest.keys() >= set(parts):
+                break
+            note = self._notes.read_json(name)
+            latest = dict.fromkeys(note["parts"], note) | latest
+        wanted = latest.keys() if parts is None else latest.keys() & parts
+        return {part: latest[part] for part in wanted if not latest[part].get("withdrawn")}
 
 
 def _all_columns(writes: Iterable[Note]) -> StructType:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from glidepath.settings import Airport
+from glidepath.sources.csv_files import csv_reader
+from glidepath.sources.filesystem import Folder
 from glidepath.sources.schemas import SOURCE_SCHEMAS
 
 MAX_AIRPORTS_PER_RUN = 10_000
@@ -35,14 +36,16 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder that holds each source table as ``<name>.parquet``, a file or a directory."""
+    """A folder that holds each source table as ``<name>.parquet`` or else ``<name>.csv``, a file or a directory."""
 
     spark: SparkSession
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        path = posixpath.join(self.data_dir, f"{name}.parquet")
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+        folder, schema = Folder(self.spark, self.data_dir), SOURCE_SCHEMAS[name]
+        if not folder.has(f"{name}.parquet") and folder.has(f"{name}.csv"):
+            return csv_reader(self.spark).schema(schema).load(folder.path_of(f"{name}.csv"))
+        return self.spark.read.schema(schema).parquet(folder.path_of(f"{name}.parquet"))
 
     def airports(self, codes: Sequence[str] | None = None) -> list[Airport]:
         """The run settings of the airports with these ICAO codes, or of all airports."""

@@ -22,9 +22,9 @@ class Versions:
         self.spark = spark
         self._folder = Folder(spark, path)
 
-    def add(self, write: Callable[[Folder], None], record: Mapping[str, Any]) -> str:
-        """Let ``write`` fill the folder of a new version, and return the version's name."""
-        name = stamped_name()
+    def add(self, write: Callable[[Folder], None], record: Mapping[str, Any], name: str | None = None) -> str:
+        """Let ``write`` fill the folder of a new version, and return its name, a ``stamped_name``."""
+        name = name or stamped_name()
         folder = Folder(self.spark, self._folder.path_of(name))
         write(folder)
         folder.write_json(RECORD_FILE, record)
@@ -34,12 +34,15 @@ class Versions:
         """The finished versions, oldest first."""
         return [name for name in self._folder.names() if self._folder.has(f"{name}/{RECORD_FILE}")]
 
-    def folder(self, version: str | None = None) -> Folder:
-        """The folder of the named version, or of the latest."""
+    def resolve(self, version: str | None = None) -> str:
+        """The given name if such a version exists, or without one the name of the latest."""
         matching = [name for name in self.names() if version in (None, name)]
         if not matching:
             raise MissingOutputError(f"{self._folder.path} has no version {version or 'yet'}")
-        return Folder(self.spark, self._folder.path_of(matching[-1]))
+        return matching[-1]
+
+    def folder(self, version: str | None = None) -> Folder:
+        return Folder(self.spark, self._folder.path_of(self.resolve(version)))
 
     def record(self, version: str | None = None) -> dict[str, Any]:
         return self.folder(version).read_json(RECORD_FILE)
@@ -48,10 +51,11 @@ class Versions:
 class VersionedCsv(Versions):
     """A CSV dataset that is never overwritten."""
 
-    def save(self, rows: DataFrame) -> str:
+    def save(self, rows: DataFrame, name: str | None = None) -> str:
         return self.add(
             lambda folder: csv_writer(rows).save(folder.path_of("rows")),
             {"schema": rows.schema.jsonValue()},
+            name,
         )
 
     def load(self, version: str | None = None) -> DataFrame:

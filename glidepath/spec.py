@@ -35,15 +35,17 @@ class Encoding(StrEnum):
 class Input:
     """One raw column.
 
-    ``core``: no prediction is made without it. ``limits``: its allowed range, ends included.
-    ``fill_from`` or ``fill_value``: what stands in for a missing value. ``short_name``: what its
-    feature and its rules are called. An input encoded over the known runways must be one of them.
+    ``core``: no prediction is made without it. ``limits``: its allowed range, ends included; for a
+    time, as ISO text. ``allowed``: the only values it may have. ``fill_from`` or ``fill_value``: what
+    stands in for a missing value. ``short_name``: what its feature and its rules are called. An
+    input encoded over the known runways must be one of them.
     """
 
     name: str
     type: str
     core: bool = False
-    limits: tuple[float, float] | None = None
+    limits: tuple[float, float] | tuple[str, str] | None = None
+    allowed: tuple[str | float, ...] | None = None
     fill_from: str | None = None
     fill_value: str | float | None = None
     encoding: Encoding | None = None
@@ -55,6 +57,7 @@ class Input:
             raise ValueError(f"input {self.name} has the unknown type {self.type}")
         object.__setattr__(self, "short_name", self.short_name or self.name)
         object.__setattr__(self, "limits", self.limits and tuple(self.limits))
+        object.__setattr__(self, "allowed", self.allowed and tuple(self.allowed))
         object.__setattr__(self, "encoding", self.encoding and Encoding(self.encoding))
 
     @property

@@ -30,7 +30,7 @@ from glidepath.plans.scope import AIRPORT, INSTANT
 from glidepath.sources.scratch import materialize
 from glidepath.spec import BEST_TIME
 from glidepath.streaming.feeds import Feeds
-from glidepath.streaming.sinks import BATCH, WEEK, UpsertTable, WeeklyLog, week_of
+from glidepath.streaming.sinks import BATCH, DAY, DailyLog, UpsertTable, day_of
 from glidepath.streaming.touchdowns import TouchdownMatcher
 
 
@@ -58,10 +58,10 @@ class StreamingJob:
 def flow_estimate_ingest(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     """The flow-estimate extract, with each record once however often it is delivered."""
     estimates = extracts.flow_estimates(feeds("flight_messages"), run.scope, run.parameters.lookback_hours)
-    dated = estimates.withColumn(WEEK, week_of("ts"))
-    table = WeeklyLog(run.spark, f"{path}/rows", dated.schema, [AIRPORT])
+    dated = estimates.withColumn(DAY, day_of("ts"))
+    table = DailyLog(run.spark, f"{path}/rows", dated.schema, [AIRPORT])
     writer = dated.writeStream.foreachBatch(partial(table.append_unseen, identity="record_id"))
-    return StreamingJob(writer, path, lambda: table.read().drop(WEEK, BATCH))
+    return StreamingJob(writer, path, lambda: table.read().drop(DAY, BATCH))
 
 
 def first_tracked(run: Run, feeds: Feeds, path: str) -> StreamingJob:
@@ -74,10 +74,10 @@ def first_tracked(run: Run, feeds: Feeds, path: str) -> StreamingJob:
 def current_best_estimate(run: Run, feeds: Feeds, path: str) -> StreamingJob:
     """Each flight's latest estimates by sending time, whatever the order of arrival, and the best of them."""
     scope, lookback, keys = run.scope, run.parameters.lookback_hours, run.scope.flight_keys
-    messages, summaries = feeds("flight_messages"), run.sources.table("flight_summaries")
+    messages, bound_for = feeds("flight_messages"), materialize(run.destinations(), "destinations")
     updates = union_by_name(
         extracts.flow_estimates(messages, scope, lookback),
-        extracts.metering_feed(feeds("metering_messages"), summaries, scope, lookback),
+        extracts.metering_feed(feeds("metering_messages"), bound_for, scope, lookback),
         extracts.tracked_messages(messages, scope, lookback).selectExpr(*keys, "ts AS time_first_tracked"),
     )
     stamped = [

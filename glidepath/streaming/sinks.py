@@ -17,15 +17,15 @@ from glidepath.sources.filesystem import Folder
 from glidepath.sources.tables import local_table
 
 BATCH = "micro_batch"
-WEEK = "week"
+DAY = "day"
 
 
-def week_of(time: ColumnOrName) -> Column:
-    return F.trunc(as_column(time).cast("date"), "week")
+def day_of(time: ColumnOrName) -> Column:
+    return as_column(time).cast("date")
 
 
-class WeeklyLog:
-    """A growing table whose rows have a ``week``, so that a batch need only look at the weeks it concerns."""
+class DailyLog:
+    """A growing table whose rows have a ``day``, so that a batch need only look at the days it concerns."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self._folder = Folder(spark, path)
@@ -35,26 +35,26 @@ class WeeklyLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.withColumn(BATCH, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=[*self._partition_by, WEEK, BATCH])
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=[*self._partition_by, DAY, BATCH])
 
     def append_unseen(self, rows: DataFrame, batch_id: int, identity: str) -> None:
         """Append each row that no earlier batch brought. Rows of one ``identity`` must be copies."""
         distinct = rows.distinct().persist()
         try:
-            earlier = self.weeks_of(distinct).where(F.col(BATCH) < batch_id)
+            earlier = self.days_of(distinct).where(F.col(BATCH) < batch_id)
             unseen = distinct.join(earlier, identity, "left_anti")
-            self.append(unseen.hint("rebalance", *self._partition_by, WEEK), batch_id)
+            self.append(unseen.hint("rebalance", *self._partition_by, DAY), batch_id)
         finally:
             distinct.unpersist()
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        return self._read(f"{WEEK}=*" if batch_id is None else f"{WEEK}=*/{BATCH}={batch_id}")
+        return self._read(f"{DAY}=*" if batch_id is None else f"{DAY}=*/{BATCH}={batch_id}")
 
-    def weeks_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the weeks that occur in ``rows``. The files of other weeks are not even listed."""
-        weeks = rows.selectExpr(f"string({WEEK})").distinct().collect()
-        return self._read(*(f"{WEEK}={week}" for (week,) in weeks))
+    def days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that occur in ``rows``. The files of other days are not even listed."""
+        days = rows.selectExpr(f"string({DAY})").distinct().collect()
+        return self._read(*(f"{DAY}={day}" for (day,) in days))
 
     def _read(self, *patterns: str) -> DataFrame:
         above = "".join(f"{name}=*/" for name in self._partition_by)

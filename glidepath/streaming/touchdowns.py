@@ -10,31 +10,31 @@ from glidepath.functions.times import add_seconds, floor_time
 from glidepath.operators.columns import union_by_name
 from glidepath.plans import extracts
 from glidepath.plans.run import Run
-from glidepath.streaming.sinks import WEEK, WeeklyLog, week_of
+from glidepath.streaming.sinks import DAY, DailyLog, day_of
 
 # A new half brings back its flight's halves of the same period, of this many band widths.
 PERIOD_IN_BANDS = 30
 
 
 class TouchdownMatcher:
-    """Files both halves by the week in which they happened, and re-matches what a micro-batch touched.
+    """Files both halves by the day in which they happened, and re-matches what a micro-batch touched.
 
     A stream-stream join without a watermark would hold every position report in the state store
     and emit every pair in the band. Here history lies in Parquet, of which a batch scans only its
-    own weeks and keeps only what is near its own rows. The match is the batch job's.
+    own days and keeps only what is near its own rows. The match is the batch job's.
     """
 
     def __init__(self, run: Run, messages: DataFrame, reports: DataFrame, path: str):
         self._scope = run.scope
         self._band = run.parameters.landing_band_seconds
         landings = extracts.reported_landings(messages, run.scope)
-        positions = extracts.usable_positions(reports)
+        positions = extracts.usable_positions(reports).where(run.scope.in_period("position_ts"))
         self.halves = union_by_name(
             landings.selectExpr("gufi", "arrival_runway_actual_time AS happened", "struct(*) AS landing"),
             positions.selectExpr("gufi", "position_timestamp AS happened", "struct(*) AS position"),
-        ).withColumn(WEEK, week_of("happened"))
+        ).withColumn(DAY, day_of("happened"))
         self.pair_schema = StructType([*landings.schema, *positions.drop("gufi").schema])
-        self._history = WeeklyLog(run.spark, path, self.halves.schema)
+        self._history = DailyLog(run.spark, path, self.halves.schema)
 
     def new_pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Pairs that include, for each flight, one at least as near as any that the batch completes."""
@@ -42,7 +42,7 @@ class TouchdownMatcher:
         reach = F.array(add_seconds("happened", -self._band), add_seconds("happened", self._band))
         arrived = self._history.read(batch_id).select("gufi", F.explode(reach).alias("happened"))
         period = floor_time("happened", PERIOD_IN_BANDS * self._band).alias("period")
-        touched = arrived.select("gufi", period, week_of("happened").alias(WEEK)).distinct()
-        halves = self._history.weeks_of(touched).select("*", period).join(touched, ["period", "gufi"], "left_semi")
+        touched = arrived.select("gufi", period, day_of("happened").alias(DAY)).distinct()
+        halves = self._history.days_of(touched).select("*", period).join(touched, ["period", "gufi"], "left_semi")
         sides = (halves.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("landing", "position"))
         return extracts.nearest_positions(*sides, self._scope, self._band)

@@ -95,6 +95,10 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward_dir, tmp_path, capsys
         (["run_all_stages", "--set", "models.forest.leaves=3"], "unknown setting of model forest: leaves"),
         (["run_all_stages", "--set", "runway_source=metered"], "text needs quotes"),
         (["run_all_stages", "--from-stage", "modelling"], "not completely stored"),
+        (["select_model_per_airport", "--set", "search_metric='luck'"], "unknown metric: luck"),
+        (["score_window", "--model-version", "never"], "has no version never"),
+        (["serve_inbound_flights", "--model-version", "never"], "has no version never"),
+        (["build_from_pinned_inputs", "--input-version", "never"], "has no version never"),
         (["build_flight_table", "--resume"], "has no option resume"),
     ],
 )

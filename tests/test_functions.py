@@ -3,7 +3,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from glidepath.functions.categories import constant_at, one_hot, place_among
+from glidepath.functions.categories import constant_at, place_among
 from glidepath.functions.columns import bin_start
 from glidepath.functions.draws import cutoff_split, portable_draw, uniform_draw
 from glidepath.functions.geo import great_circle_km
@@ -17,6 +17,8 @@ from glidepath.functions.times import (
     time_sql,
     times_agree,
 )
+from glidepath.models.encoder import FeatureEncoder
+from glidepath.spec import TEXT, Encoding, Input, InputSpec
 from tests.support import at, table
 
 
@@ -90,9 +92,10 @@ def test_only_spaces_and_named_markers_mean_missing(spark):
 
 
 def test_an_unlisted_category_is_all_zeros(spark):
-    rows = table(spark, "v string", [("02",), ('5"',), ("2",), (None,)])
-    encoded = rows.withColumn("slot", place_among(["02", '5"'], "v")).select(one_hot("slot", 2))
-    assert [vector for (vector,) in encoded.collect()] == [[1, 0], [0, 1], [0, 0], [0, 0]]
+    rows, listed = table(spark, "v string", [("02",), ('5"',), ("2",), (None,)]), ["02", '5"']
+    encoder = FeatureEncoder(InputSpec((Input("v", TEXT, encoding=Encoding.LEARNED),)), [], {"v": listed}, {})
+    encoded = rows.withColumn("v_slot", place_among(listed, "v")).select(encoder.vector())
+    assert [vector.toArray().tolist() for (vector,) in encoded.collect()] == [[1, 0], [0, 1], [0, 0], [0, 0]]
 
 
 def test_each_row_gets_the_constant_at_its_place(spark):

@@ -15,7 +15,10 @@ from glidepath.plans import runways
 from glidepath.plans.run import Run
 from glidepath.queries import extracts_sql, runways_sql, timelines, timelines_sql
 from glidepath.settings import DEFAULTS
+from glidepath.sources.csv_files import csv_reader
+from glidepath.sources.filesystem import Folder
 from glidepath.sources.schemas import EXTRACT_SCHEMAS
+from glidepath.sources.scratch import shared_folder
 from glidepath.sources.stored import MissingOutputError, StoredTable
 from glidepath.spec import LANDING_SPEC, NUMBER, TRACK_SPEC, Input
 from tests.awkward_tables import awkward_tables
@@ -110,6 +113,60 @@ def test_a_stopped_batch_run_resumes_where_it_was(spark, awkward_dir, tmp_path,
     assert_same_rows(result.drop("train_sample"), run_sql(awkward_dir, sql))
 
 
+def keeping_flights(data_dir, keep):
+    """Rewrite the source tables in place, with only the flights that ``keep`` accepts."""
+    tables = {name: [row for row in rows if keep(row.get("gufi", "ZZ1"))] for name, rows in awkward_tables().items()}
+    return write_tables(Path(data_dir), {**tables, "airports": awkward_tables()["airports"]})
+
+
+def plain_csv(spark, folder):
+    return csv_reader(spark).load(str(folder))
+
+
+def test_a_resumed_run_takes_no_batch_of_an_older_run(spark, tmp_path, monkeypatch):
+    feeds, output = write_tables(tmp_path / "feeds", awkward_tables()), tmp_path / "output"
+    extract.extract_in_batches(spark, feeds, str(output))
+    keeping_flights(feeds, lambda gufi: gufi and gufi.endswith("1"))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(extract, "pending_passes", stopping_after_one_pass(extract.pending_passes))
+        extract.extract_in_batches(spark, feeds, str(output), batches_per_pass=2)
+    with pytest.raises(MissingOutputError):
+        engineer.build_training_table_in_batches(spark, feeds, str(output), from_extracts=True)
+    expected = run_sql(feeds, extract_sql.BATCH_INVENTORY)
+    assert_same_rows(extract.extract_in_batches(spark, feeds, str(output), resume=True), expected)
+    tracks = sum(row["row_count"] for row in expected.to_pylist() if row["dataset"] == "track_feed")
+    assert plain_csv(spark, output / "extracts" / "track_feed").count() == tracks > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [
+        (partial(engineer.build_training_table_in_batches, resume=True), ["training", "training_batches"]),
+        (engineer.build_training_table, ["training", "flights"]),
+        (extract.extract_and_save_all, ["track_feed", "flight_summary"]),
+    ],
+    ids=["resuming a finished run", "engineering", "extract"],
+)
+def test_after_a_rerun_on_emptied_feeds_a_plain_read_finds_no_old_rows(spark, tmp_path, job, names):
+    def stored_rows():
+        if job is extract.extract_and_save_all:
+            return [plain_csv(spark, tmp_path / "output" / "extracts" / name).count() for name in names]
+        return [spark.read.parquet(str(tmp_path / "output" / "tables" / name)).count() for name in names]
+
+    feeds = write_tables(tmp_path / "feeds", awkward_tables())
+    job(spark, feeds, str(tmp_path / "output"))
+    assert all(stored_rows())
+    job(spark, keeping_flights(feeds, lambda gufi: False), str(tmp_path / "output"))
+    assert stored_rows() == [0, 0]
+
+
+def test_a_job_leaves_no_intermediate_tables(spark, awkward_dir, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
+    assert not engineer.build_flight_table(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert shared.names() == before
+
+
 def test_batches_can_be_built_from_their_saved_extracts(spark, awkward_dir, tmp_path):
     extract.extract_in_batches(spark, awkward_dir, str(tmp_path))
     result = engineer.build_training_table_in_batches(spark, awkward_dir, str(tmp_path), from_extracts=True)

@@ -4,18 +4,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from glidepath.jobs.modelling import fit_and_save
 from glidepath.jobs.outputs import Outputs
-from glidepath.models.corrections import correction_seconds
-from glidepath.models.ensembles import GBTRegressor, RandomForestRegressor, trees_of
+from glidepath.models import corrections, lasso
+from glidepath.models.corrections import correction_seconds, size_in_bytes
+from glidepath.models.ensembles import GBTRegressor, NodeBudget, RandomForestRegressor, trees_of
 from glidepath.models.landing import score_by_airport
 from glidepath.models.regressors import BoostedTrees, Forest, Lasso, Passthrough, candidates
 from glidepath.models.search import assign_folds
 from glidepath.models.training import Trainer, fitting_rows, models_of
 from glidepath.plans.run import Run
 from glidepath.queries import errors_sql, features_sql, models, streams
+from glidepath.settings import DEFAULTS, FOREST_GRID
 from glidepath.sources.scratch import materialize
 from glidepath.spec import ESTIMATE, LABEL, LANDING_SPEC
 from tests.support import assert_same_rows, run_sql, table, tuples
@@ -83,7 +86,9 @@ def test_trees_as_arrays_predict_what_mllib_does(spark, trainer, kind, settings)
 def test_a_model_cut_from_a_larger_one_equals_the_one_fitted_directly(trainer, whole, part):
     rows, encoder = trainer.features.where(F.col("airport_icao") == BUSIEST), trainer.encoders[BUSIEST]
     features = rows.select(*LANDING_SPEC.features).toPandas().to_numpy(float)
-    cut, direct = part.part_of(whole.fit(rows, encoder, 1)), part.fit(rows, encoder, 1)
+    parent, direct = whole.fit(rows, encoder, 1), part.fit(rows, encoder, 1)
+    cut = part.part_of(parent)
+    assert len(cut.value) == len(direct.value) and size_in_bytes(cut) < 0.8 * size_in_bytes(parent)
     assert part.fitted_through([part, whole]) == whole
     np.testing.assert_allclose(cut.predict(features), direct.predict(features))
 
@@ -175,20 +180,81 @@ def test_a_search_reports_every_candidate_and_saves_the_best(spark, awkward_dir,
 def test_cross_validation_prefers_the_candidate_that_can_learn(trainer):
     fit = trainer.fit(BUSIEST, candidates("forest", {"trees": 10, "max_features": "all", "max_depth": [0, 5]}))
     assert fit.model.regressor.max_depth == 5
-    assert [len(trial.fold_errors) for trial in fit.trials] == [5, 5]
+    assert [len(trial.fold_errors["mean_absolute_error"]) for trial in fit.trials] == [5, 5]
 
 
 def test_the_full_forest_grid_needs_only_four_fits_per_fold():
-    lists = {"trees": [300, 500], "min_split_rows": [2, 20], "max_depth": [8, 15, 30]}
-    grid = candidates("forest", {**lists, "max_features": ["sqrt", "all"], "min_leaf_rows": [1, 20]})
+    assert DEFAULTS.models["forest"] == FOREST_GRID
+    grid = candidates("forest", FOREST_GRID)
     assert (len(grid), len({candidate.fitted_through(grid) for candidate in grid})) == (48, 4)
 
 
-def test_folds_keep_flights_whole_unless_too_few_would_be_filled(spark, trainer):
-    by_flight = assign_folds(trainer.features, 5, 1).select("gufi", "fold").distinct()
-    assert by_flight.count() == by_flight.select("gufi").distinct().count()
-    one_flight = table(spark, "gufi string, ts timestamp_ntz", [("a", 30 * n) for n in range(5)])
-    assert tuples(assign_folds(one_flight, 5, 1), "fold") == [(n,) for n in range(5)]
+@pytest.mark.parametrize("flights", [5, 6, 8, 40])
+def test_whole_flights_fill_all_folds_evenly(spark, flights):
+    instants = [(f"F{flight}", 30 * n) for flight in range(flights) for n in range(4)]
+    dealt = tuples(assign_folds(table(spark, "gufi string, ts timestamp_ntz", instants), 5, 1).drop("ts").distinct())
+    sizes = np.bincount([fold for _, fold in dealt], minlength=5)
+    assert len(dealt) == flights and sizes.min() >= max(sizes.max() - 1, 1)
+
+
+def test_an_airport_with_too_few_flights_is_saved_as_unsearched(spark, tmp_path, run, trainer, caplog):
+    own = trainer.rows.where(F.col("airport_icao") == BUSIEST)
+    four_flights = own.join(own.select("gufi").distinct().orderBy("gufi").limit(4), "gufi")
+    sparse = Trainer(materialize(four_flights, "rows"), run.scope, run.parameters, run.class_lookup())
+    outputs = Outputs(spark, str(tmp_path))
+    fit_and_save(sparse, candidates("forest", {"trees": [2, 3]}), outputs, dict.fromkeys(run.scope.codes, {}))
+    assert outputs.models().versions(BUSIEST, "forest").record()["searched"] is False
+    assert outputs.report("forest_grid_search").read().isEmpty()
+    assert f"{BUSIEST} has fewer flights than the 5 folds" in caplog.text
+
+
+def test_fold_errors_equal_those_of_numpy_and_the_named_metric_decides(run, trainer):
+    by_squares = replace(run.parameters, search_metric="mean_squared_error")
+    fit = Trainer(trainer.rows, run.scope, by_squares, run.class_lookup()).fit(
+        BUSIEST, [Passthrough(), Lasso(alpha=1e12)], ["median_absolute_error"]
+    )
+    rows = assign_folds(trainer.features.where(F.col("airport_icao") == BUSIEST), 5, run.parameters.seed).toPandas()
+    residuals, folds = (rows[LABEL] - rows[ESTIMATE]).to_numpy(), rows.fold.to_numpy()
+    for trial, learns_the_mean in zip(fit.trials, (False, True), strict=True):
+        errors = [residuals[folds == n] - learns_the_mean * residuals[folds != n].mean() for n in range(5)]
+        assert trial.fold_errors["mean_squared_error"] == pytest.approx([np.mean(own**2) for own in errors])
+        assert trial.fold_errors["median_absolute_error"] == pytest.approx([np.median(abs(own)) for own in errors])
+    assert fit.chosen_by == "mean_squared_error"
+    assert fit.model.regressor == min(fit.trials, key=lambda trial: trial.cv_error(fit.chosen_by)).candidate
+
+
+def test_a_stump_with_squared_loss_predicts_the_true_mean(trainer):
+    rows = trainer.features.where(F.col("airport_icao") == BUSIEST)
+    outlier = F.col("ts") == rows.agg(F.min("ts").cast("string")).first()[0]
+    rows = rows.withColumn(LABEL, F.col(ESTIMATE) + F.when(outlier, 30_000).otherwise(0))
+    stump = BoostedTrees(rounds=1, max_depth=0, loss="squared").fit(rows, trainer.encoders[BUSIEST], 1)
+    assert stump.predict(np.zeros((1, len(LANDING_SPEC.features)))) == pytest.approx([30_000 / rows.count()])
+
+
+def test_one_seed_gives_one_forest_on_any_number_of_cores(run, training, monkeypatch):
+    rows = materialize(fitting_rows(training, run.scope, run.parameters, sampled_only=False), "rows")
+    many, forests = Trainer(rows, run.scope, run.parameters, run.class_lookup()), []
+    assert many.row_counts[BUSIEST] > 4_000
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests.append(many.fit(BUSIEST, [Forest(trees=3, max_depth=4)]).model.correction)
+    np.testing.assert_allclose(forests[0].value, forests[1].value)
+
+
+def test_limits_fail_loudly_and_alike_for_an_airport_alone(spark, sample_dir, run, trainer, monkeypatch):
+    most = sum(len(trainer.encoders[BUSIEST].categories[item.name]) for item in LANDING_SPEC.encoded("learned")) - 1
+    for scope in (run.scope, Run.open(spark, sample_dir, [BUSIEST]).scope):
+        with pytest.raises(ValueError, match=f"has more than {most} categories"):
+            Trainer(scope.attach(trainer.rows), scope, replace(DEFAULTS, max_categories=most), run.class_lookup())
+    with pytest.raises(ValueError, match="could have 190 nodes"), NodeBudget(100).reserved(10, 30, 1, 10):
+        pass
+    forest = trainer.fit(BUSIEST, [Forest(trees=2)]).model
+    monkeypatch.setattr(corrections, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="too large to send"):
+        forest.transform(trainer.rows)
+    monkeypatch.setattr(lasso, "MAX_SWEEPS", 1)
+    with pytest.raises(ValueError, match="not converged"):
+        trainer.fit(BUSIEST, [Lasso()])
 
 
 def test_models_of_different_specs_are_not_mixed(trainer, training):

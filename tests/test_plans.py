@@ -1,17 +1,24 @@
 """How the work is laid out: what reaches the scans, what is shuffled, and who gets a hot key."""
 
 import re
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from glidepath.jobs import engineer, engineer_sql
 from glidepath.operators import joins, skew
 from glidepath.operators.asof import asof_join
 from glidepath.operators.grid import states_on_grid
-from glidepath.operators.joins import dimension_join, lookup_join
+from glidepath.operators.joins import dimension_join, left_join_with_suffixes, lookup_join, pair_join
 from glidepath.operators.ordered import number_in_time_order, running_state
 from glidepath.plans.run import Run
 from glidepath.queries import cleaning, errors, extracts, features, runways, timelines
+from glidepath.settings import DEFAULTS
+from glidepath.sources.schemas import GROWING_TABLES
+from glidepath.sources.tables import Sources
+from glidepath.streaming.feeds import replay
 from tests.support import assert_same_rows, physical_plan, run_sql, table
 from tests.test_queries_against_sql import STATED_IN_SQL
 
@@ -57,13 +64,75 @@ def looked_up(rows):
     return lookup_join(rows, rows.groupBy("k").agg(F.min("t").alias("first")), ["k"])
 
 
+def paired_on_the_left(rows):
+    return left_join_with_suffixes(rows, rows.select("k").distinct(), ["k"], ("_a", "_b"))
+
+
+def paired_on_the_right(rows):
+    return left_join_with_suffixes(rows.select("k").distinct(), rows, ["k"], ("_a", "_b"))
+
+
 @pytest.mark.parametrize("flood", [False, True], ids=["hot key", "flood of copies"])
-@pytest.mark.parametrize("operator", [joined_as_of, numbered, carried_forward, looked_up])
+@pytest.mark.parametrize(
+    "operator", [joined_as_of, numbered, carried_forward, looked_up, paired_on_the_left, paired_on_the_right]
+)
 def test_no_task_gets_all_of_a_hot_key(as_if_large, operator, flood):
     result = operator(feed(as_if_large, flood)).withColumn("task", F.spark_partition_id()).toArrow()
     assert result["task"].to_pandas().value_counts().max() < ROWS / 5
 
 
+def test_no_task_gets_all_of_a_flood_in_a_stream(as_if_large, tmp_path):
+    rows = feed(as_if_large, flood=True)
+    joined = lookup_join(replay(rows, ["id"], deliveries=1), rows.select("k").distinct(), ["k"], spread_by="t")
+    writer = joined.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "rows"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    sizes = [count for _, count in as_if_large.read.parquet(str(tmp_path / "rows")).groupBy("task").count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
+
+
+def test_a_key_that_is_hot_on_both_sides_gets_each_pair_once(as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    left = as_if_large.range(0, 90, 1, 4).selectExpr("if(id % 3 = 0, -1, nullifzero(id % 7)) AS k", "id")
+    right = left.toDF("k", "other")
+    assert_same_rows(pair_join(left, right, ["k"]), left.join(right, "k"))
+
+
+def test_large_feeds_are_scanned_few_times(as_if_large, sample_dir):
+    """Every scan of a table, a sample for hot keys included, is one task that adds to its counter."""
+    scans = {name: as_if_large.sparkContext.accumulator(0) for name in GROWING_TABLES}
+
+    class CountedSources(Sources):
+        def table(self, name):
+            rows, counter = super().table(name), scans.get(name)
+
+            def counted(batches):
+                counter.add(1)
+                yield from batches
+
+            return rows.coalesce(1).mapInArrow(counted, rows.schema) if counter else rows
+
+    as_if_large.conf.set("spark.sql.shuffle.partitions", "4")
+    built = engineer.build_training_table(as_if_large, CountedSources(as_if_large, sample_dir))
+    counts = {name: counter.value for name, counter in scans.items()}
+    assert 0 < counts.pop("flight_messages") <= 3 and max(counts.values()) <= 2
+    assert_same_rows(built.drop("train_sample"), run_sql(sample_dir, engineer_sql.TRAINING_TABLE))
+
+
+def test_a_stored_query_scans_its_feed_once_for_all_airports(as_if_large, sample_dir):
+    plan = physical_plan(extracts.extract_with_stored_query(as_if_large, sample_dir))
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "metering_messages" in line)
+    assert "GreaterThanOrEqual(ts," in scan
+
+
+def test_a_one_day_run_takes_only_that_days_runway_features(spark, sample_dir):
+    one_day = replace(DEFAULTS, start_time=datetime(2024, 3, 1), end_time=datetime(2024, 3, 2))
+    run = Run.open(spark, sample_dir, parameters=one_day)
+    features = run.own_runway_features()
+    assert 0 < features.count() < run.sources.table("runway_features").count() / 10
+    assert features.join(run.flights, ["airport_icao", "gufi"], "left_anti").isEmpty()
+
+
 def test_a_span_that_starts_a_year_early_is_generated_by_several_tasks(as_if_large):
     year = 365 * 86_400
     spans = table(as_if_large, "k int, first timestamp_ntz, last timestamp_ntz", [(1, -year, 0)])

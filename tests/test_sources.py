@@ -11,9 +11,9 @@ from pyspark.errors import PySparkException
 from glidepath.sources.csv_files import csv_reader, csv_writer
 from glidepath.sources.database import bind, chunk_conditions
 from glidepath.sources.filesystem import Folder
-from glidepath.sources.scratch import materialize, shared_folder
+from glidepath.sources.scratch import materialize, shared_folder, workspace
 from glidepath.sources.stored import MissingOutputError, StoredTable
-from glidepath.sources.tables import collect_bounded
+from glidepath.sources.tables import Sources, collect_bounded
 from glidepath.sources.versions import VersionedCsv
 from tests.support import assert_same_rows, table, tuples
 
@@ -48,6 +48,19 @@ def test_a_write_replaces_its_own_parts_even_with_nothing(spark, tmp_path, csv):
     assert tuples(stored.read(["c"])) == []
     stored.replace(table(spark, "k string, v int", []), ["b"], order=["v"])
     assert tuples(stored.read()) == [("01", 1)]
+    plainly = csv_reader(spark) if csv else spark.read.format("parquet")
+    assert tuples(plainly.schema("v int, k string").load(str(tmp_path))) == [(1, "01")]
+
+
+def test_parts_may_have_names_that_folders_cannot(spark, tmp_path):
+    stored, rows = StoredTable(spark, str(tmp_path), ["k"]), [("../a b:c=%*[x]{y}", 1), ("b", 2)]
+    stored.replace(table(spark, "k string, v int", rows), [key for key, _ in rows])
+    assert tuples(stored.read([rows[0][0]])) == rows[:1]
+
+
+def test_a_source_table_may_come_as_csv(spark, tmp_path):
+    (tmp_path / "aircraft_classes.csv").write_text('record_id,aircraft_type,category\n1,0640,""\n2,2E3,\n')
+    assert tuples(Sources(spark, str(tmp_path)).table("aircraft_classes")) == [(1, "0640", ""), (2, "2E3", None)]
 
 
 def test_a_part_is_unreadable_after_a_write_that_failed(spark, tmp_path):
@@ -84,6 +97,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_workspace_is_removed_when_its_block_ends(spark):
+    with workspace(spark, "numbers") as store:
+        first, *_ = store(spark.range(3)).inputFiles()
+        assert Folder(spark, first).has("")
+    assert not Folder(spark, first).has("")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

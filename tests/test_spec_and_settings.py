@@ -57,6 +57,13 @@ def test_a_row_is_refused_for_the_first_reason_that_applies(spark):
     assert [row.predicted_landing_time for row in scored] == [None] * 4 + [at(-60)]
 
 
+def test_any_input_may_have_allowed_values_or_limits(spark):
+    spec = InputSpec((Input("ts", TIME, limits=("2024-01-01", "2024-03-11")), Input("carrier", TEXT, allowed=("A",))))
+    rows = table(spark, "ts timestamp_ntz, carrier string", [(0, "A"), (None, None), (0, "a"), (86_400, "A")])
+    refusals = [row.refusal for row in with_refusal(rows, spec, F.lit(["02"])).collect()]
+    assert refusals == [None, None, "invalid_input", "invalid_input"]
+
+
 def test_a_table_without_a_core_column_is_an_error(spark):
     with pytest.raises(ValueError, match="core inputs absent from the table: ts"):
         has_core_inputs(table(spark, "speed double", []), GUARDED)

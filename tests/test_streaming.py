@@ -12,7 +12,7 @@ from glidepath.queries import extracts_sql, streams_sql
 from glidepath.sources.schemas import MESSAGE_FEEDS
 from glidepath.streaming import jobs
 from glidepath.streaming.feeds import live_feeds
-from glidepath.streaming.sinks import UpsertTable, WeeklyLog
+from glidepath.streaming.sinks import DAY, DailyLog, UpsertTable, day_of
 from tests.support import assert_same_rows, run_sql, table, tuples
 
 BATCH_RESULTS = {
@@ -50,12 +50,21 @@ def test_a_stream_that_crashes_and_restarts_neither_loses_nor_doubles(spark, awk
     deliver(awkward_dir, inbox, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped between"):
         patch.setattr(UpsertTable, "upsert", then_crash(UpsertTable.upsert))
-        patch.setattr(WeeklyLog, "append_unseen", then_crash(WeeklyLog.append_unseen))
+        patch.setattr(DailyLog, "append_unseen", then_crash(DailyLog.append_unseen))
         start().catch_up()
 
     assert_same_rows(start().catch_up(), run_sql(awkward_dir, BATCH_RESULTS[job]))
 
 
+def test_a_micro_batch_reads_only_the_days_that_it_touches(spark, tmp_path):
+    def dated(*days):
+        return table(spark, "ts timestamp_ntz", [(86_400 * day,) for day in days]).withColumn(DAY, day_of("ts"))
+
+    log = DailyLog(spark, str(tmp_path), dated().schema)
+    log.append(dated(1, 2, 3, 4), 0)
+    assert {name.split("/")[-3] for name in log.days_of(dated(2, 9)).inputFiles()} == {"day=2024-03-12"}
+
+
 def test_folding_batches_together_counts_each_once_and_keeps_reads_short(spark, tmp_path):
     def changes(batch_id):
         return table(spark, "k string, total bigint", [("a", 2**batch_id)])
