@@ -54,8 +54,8 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
+    recall: float = 0.999999
+    max_hashes: int = 288
     block_bytes: int = 1 << 20
 
     def __post_init__(self) -> None:
