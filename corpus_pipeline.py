@@ -6,6 +6,8 @@ input tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from glidepath.llm.inputs import default_vocabulary, in_fold, pseudonym_secret,
 from glidepath.llm.jaccard import drop_near_duplicates
 from glidepath.llm.language import drop_unidentified, fit_languages
 from glidepath.llm.pseudonyms import pseudonymised
+from glidepath.session import build_session
 from glidepath.sources.scratch import materialize, workspace
 
 
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--to", required=True, help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.to)
+
+
+if __name__ == "__main__":
+    main()

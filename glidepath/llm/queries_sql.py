@@ -17,8 +17,8 @@ WITH {_WORDED_DOCUMENTS}, windows AS (
         unnest(generate_series(1, greatest(len(words) - 9, 1))) AS firsts(first)
     WHERE len(words) > 0
 ), ahead AS (
-    SELECT doc, place, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS next
-    FROM places
+    SELECT doc, place, list(word) OVER onward AS next
+    FROM places WINDOW onward AS (PARTITION BY doc ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
 ), stretches AS (
     SELECT doc, place, next[:size] AS words FROM ahead, (SELECT DISTINCT len(words) AS size FROM windows)
 ), hits AS (
