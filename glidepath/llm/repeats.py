@@ -6,20 +6,21 @@ goes nowhere. An anchor's shard is the neighbourhood of its first occurrence: th
 passage follow its first copy in one piece, and make the repetitive collection on which a run-length
 index is small. Each shard is indexed by a task, and its matching statistics mark the long matches.
 
-An anchor with too much text for a shard is *crowded*. Its distinct stretches, two copies standing
-for any number, are searched in the same way as a corpus of their own, with longer anchors.
+An anchor that occurs too often for one shard is *crowded*, and is salted over several. Each marks
+the repeats that it sees, and hands on one occurrence of every distinct window. Those are searched
+in the same way as a corpus of their own, with longer anchors, until nothing is crowded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +31,15 @@ from glidepath.llm.batches import (
     flat_bytes,
     map_batches,
     map_groups,
+    ranges,
     run_starts,
     slices,
     text_bytes,
 )
-from glidepath.llm.rows import ROW_KEY_TYPE, content_key, row_key
+from glidepath.llm.hashing import mixed
+from glidepath.llm.rows import ROW_KEY_TYPE, row_key
 from glidepath.llm.run_length_index import RunLengthIndex
+from glidepath.operators.columns import union_by_name
 from glidepath.operators.joins import lookup_join
 from glidepath.sources.scratch import Store, materialize, workspace
 
@@ -47,23 +51,24 @@ INDEX_BYTES = 1 << 19
 
 ANCHORED_AT_ONCE = 1 << 22
 
-SPANS_SCHEMA = f"key {ROW_KEY_TYPE}, start int, end int"
+# A passage is some ``bytes`` of the row with a ``key``, from the place ``origin`` on.
+PASSAGE = f"key {ROW_KEY_TYPE}, origin int"
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """A repeat has at least ``min_bytes``. An anchor with over ``crowded_bytes`` is split, with the same result."""
+    """A repeat has at least ``min_bytes``. Anchors are salted above ``shard_occurrences``, with the same result."""
 
     min_bytes: int = 200
-    crowded_bytes: int = 1 << 16
+    shard_occurrences: int = 256
 
     def __post_init__(self) -> None:
-        if self.min_bytes < 1:
-            raise ValueError("a repeat has at least one byte")
+        if self.min_bytes < 1 or self.shard_occurrences < 4:
+            raise ValueError("a repeat has at least one byte, and a shard takes at least four occurrences")
 
-    def anchor_lengths(self) -> list[int]:
-        """Ends with the whole window twice: once to reduce its copies to two, and once to index those."""
-        return [-(-self.min_bytes // 3), -(-self.min_bytes * 4 // 5), self.min_bytes, self.min_bytes]
+    def anchor_lengths(self) -> Iterator[int]:
+        """Once the anchor is the whole window, every search leaves at most half of a crowded one's copies."""
+        return chain([-(-self.min_bytes // 3), -(-self.min_bytes * 4 // 5)], repeat(self.min_bytes))
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -80,80 +85,97 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", row_key().alias("key"), text_bytes().alias("bytes"))
     with workspace(spark, "repeats") as store:
-        spans = _repeated_spans(texts.drop("doc_id"), repeats, repeats.anchor_lengths(), store)
+        spans = _repeated_spans(texts.select("key", F.lit(0).alias("origin"), "bytes"), repeats, store)
         found = materialize(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeats")
     schema = "n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
     cleaned = computed(spark, _without_spans, schema, F.col("bytes"), F.col("spans"))
     return texts.join(found, "key", "left").select("doc_id", cleaned.alias("cleaned")).select("doc_id", "cleaned.*")
 
 
-def _repeated_spans(texts: DataFrame, repeats: Repeats, anchor_lengths: Sequence[int], store: Store) -> DataFrame:
-    """Spans (``key``, ``start``, ``end``) that together cover the repeats among ``texts`` (``key``, ``bytes``)."""
-    window, (anchor_bytes, *longer) = repeats.min_bytes, anchor_lengths
-    schema = f"{SPANS_SCHEMA}, anchor bigint, recurs boolean"
-    stretches = store(map_batches(texts, partial(_stretches, window, anchor_bytes), schema))
-
-    neighbourhood = F.shiftleft("key.content", 31 - NEIGHBOURHOOD_BITS) + F.shiftright("start", NEIGHBOURHOOD_BITS)
-    fits = F.sum(F.col("end") - F.col("start")) <= repeats.crowded_bytes if longer else F.lit(True)
+def _repeated_spans(passages: DataFrame, repeats: Repeats, store: Store) -> DataFrame:
+    """Spans (``key``, ``start``, ``end``) that together cover the repeats among the passages."""
+    spans, search = [], partial(_search, repeats.min_bytes)
+    for anchor_bytes in repeats.anchor_lengths():
+        dealt = _dealt_to_shards(passages, repeats, anchor_bytes, store)
+        found = store(map_groups(dealt, "shard", search, f"{PASSAGE}, end int, bytes binary"))
+        spans.append(found.where("bytes IS NULL").selectExpr("key", "origin AS start", "end"))
+        passages = found.where("bytes IS NOT NULL").drop("end")
+        if passages.isEmpty():
+            break
+    return union_by_name(*spans)
+
+
+def _dealt_to_shards(passages: DataFrame, repeats: Repeats, anchor_bytes: int, store: Store) -> DataFrame:
+    """The parts of the passages whose anchors recur, each with its ``shard`` and whether it is ``crowded``."""
+    schema = f"{PASSAGE}, start int, end int, anchor bigint, recurs boolean"
+    stretches = store(map_batches(passages, partial(_stretches, repeats.min_bytes, anchor_bytes), schema))
+    near = F.shiftright(F.col("origin") + F.col("start"), NEIGHBOURHOOD_BITS)
     anchors = stretches.groupBy("anchor").agg(
-        F.expr("count(*) > 1 OR any(recurs)").alias("repeated"), F.when(fits, F.min(neighbourhood)).alias("shard")
+        F.expr("count(*) > 1 OR any(recurs)").alias("repeated"),
+        F.xxhash64(F.min(F.shiftleft("key.content", 31 - NEIGHBOURHOOD_BITS) + near)).alias("shard"),
+        # A power of two, so that the anchors along a much-copied passage mostly agree on it.
+        F.expr(f"bigint(pow(2, ceil(log2(ceil(count(*) / {repeats.shard_occurrences})))))").alias("salts"),
+    )
+    wanted = (
+        lookup_join(stretches, store(anchors.where("repeated").drop("repeated")), ["anchor"], spread_by="key")
+        .groupBy("key", "origin")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "shard", "salts"))).alias("wanted"))
     )
-    dealt = lookup_join(stretches, store(anchors.where("repeated").drop("repeated")), ["anchor"], spread_by="key")
-    wanted = dealt.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("wanted"))
-    schema = f"key {ROW_KEY_TYPE}, origin int, shard bigint, bytes binary"
-    passages = store(map_batches(texts.join(store(wanted), "key"), partial(_passages, window), schema))
-
-    spans = map_groups(passages.where("shard IS NOT NULL"), "shard", partial(_long_matches, window), SPANS_SCHEMA)
-    crowded = passages.where("shard IS NULL")
-    if crowded.isEmpty():
-        return spans
-    crowded = crowded.select(F.col("key").alias("owner"), "origin", content_key("bytes").alias("key"), "bytes")
-    distinct = crowded.groupBy("key", "bytes").count()
-    reduced = distinct.select("key", "bytes", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2)))))
-    within = store(_repeated_spans(store(reduced.select("key", "bytes")), repeats, longer, store))
-    placed = lookup_join(crowded.drop("bytes"), within, ["key"], spread_by="owner")
-    return spans.unionByName(placed.selectExpr("owner AS key", "origin + start AS start", "origin + end AS end"))
+    schema = f"{PASSAGE}, shard bigint, crowded boolean, bytes binary"
+    return map_batches(passages.join(store(wanted), ["key", "origin"]), partial(_cut, repeats.min_bytes), schema)
 
 
 def _stretches(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in (part for batch in batches for part in slices(batch, "bytes", ANCHORED_AT_ONCE)):
         if found := list(anchored_stretches(*flat_bytes(part["bytes"]), window, anchor_bytes)):
-            texts, *described = map(np.concatenate, zip(*found, strict=True))
-            yield [part["key"].take(texts), *described]
+            rows, *described = map(np.concatenate, zip(*found, strict=True))
+            yield [part["key"].take(rows), part["origin"].take(rows), *described]
 
 
-def _passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Cut the wanted stretches out of their texts, joining those that follow each other to one shard.
+def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Cut the wanted stretches out of their passages, joining those that follow each other to one shard.
 
-    Two passages of a text never share a window, so that none can be taken for a repeat of itself.
+    Two parts of a passage never share a window, so that none can be taken for a repeat of itself.
+    Salts follow from a passage and the number of its copies so far. That divides even a flood of
+    one row, and a retried task deals the same whatever the order of its input.
     """
+    copies: Counter[tuple[int, int, int]] = Counter()
     for part in (part for batch in batches for part in slices(batch, "bytes")):
-        texts = np.repeat(np.arange(len(part)), part["wanted"].value_lengths())
-        starts, ends, shards = part["wanted"].flatten().flatten()
-        starts, ends = starts.to_numpy(), ends.to_numpy()
-        follows = (
-            pc.equal(shards[1:], shards[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
-            & (texts[1:] == texts[:-1])
-            & (starts[1:] == ends[:-1] - window + 1)
-            & (starts[1:] >> NEIGHBOURHOOD_BITS == starts[:-1] >> NEIGHBOURHOOD_BITS)
-        )
-        firsts, lasts = np.flatnonzero(np.append(True, ~follows)), np.flatnonzero(np.append(~follows, True))
-        contents = part["bytes"].to_pylist()
-        cut = [contents[n][start:end] for n, start, end in zip(texts[firsts], starts[firsts], ends[lasts], strict=True)]
-        yield [part["key"].take(texts[firsts]), starts[firsts], shards.take(firsts), cut]
-
-
-def _long_matches(window: int, shards: Iterator[pa.Table]) -> Iterator[Columns]:
+        rows = np.repeat(np.arange(len(part)), part["wanted"].value_lengths())
+        starts, ends, shards, salts = (field.to_numpy() for field in part["wanted"].flatten().flatten())
+        apart = np.diff([rows, shards, salts, starts >> NEIGHBOURHOOD_BITS]).any(axis=0)
+        apart |= starts[1:] != ends[:-1] - window + 1
+        firsts = np.append(True, apart)
+        rows, starts, ends, salts = rows[firsts], starts[firsts], ends[np.append(apart, True)], salts[firsts]
+        contents, origins, seeds = part["bytes"].to_pylist(), part["origin"].to_numpy(), []
+        for passage in zip(part["key"].field("content").to_pylist(), origins.tolist(), map(len, contents), strict=True):
+            copies[passage] += 1
+            seeds.append(hash((*passage, copies[passage])))
+        yield [
+            part["key"].take(rows),
+            origins[rows] + starts,
+            shards[firsts] ^ mixed(np.take(seeds, rows) ^ starts).view(np.int64) % salts,
+            salts > 1,
+            [contents[row][start:end] for row, start, end in zip(rows, starts, ends, strict=True)],
+        ]
+
+
+def _search(window: int, shards: Iterator[pa.Table]) -> Iterator[Columns]:
+    """The repeated spans, without bytes, and passages that hold each distinct crowded window once."""
     for passages in _bundles(shards):
         data, offsets = flat_bytes(passages["bytes"])
-        repeated = np.flatnonzero(RunLengthIndex.build(data, offsets).matching_statistics() >= window)
-        if len(repeated):
-            owners = np.searchsorted(offsets, repeated, side="right") - 1
+        earlier, later = RunLengthIndex.build(data, offsets).matching_statistics() >= window
+        lengths, crowded = np.diff(offsets), passages["crowded"].to_numpy(zero_copy_only=False)
+        undecided = ranges(offsets[:-1], (lengths - window + 1).clip(min=0) * crowded)
+        for windows, handed_on in ((np.flatnonzero(earlier | later), False), (undecided[~earlier[undecided]], True)):
+            rows = np.searchsorted(offsets, windows, side="right") - 1
             # This sum stays the same along consecutive places of one passage, and rises otherwise.
-            firsts = run_starts(repeated - np.arange(len(repeated)) + owners)
-            lasts, owners = np.append(firsts[1:], len(repeated)) - 1, owners[firsts]
-            to_text = passages["origin"].to_numpy()[owners] - offsets[owners]
-            yield [passages["key"].take(owners), repeated[firsts] + to_text, repeated[lasts] + window + to_text]
+            firsts = run_starts(windows - np.arange(len(windows)) + rows)
+            rows, starts = rows[firsts], windows[firsts]
+            ends = starts + np.diff(firsts, append=len(windows)) + window - 1
+            to_text = passages["origin"].to_numpy()[rows] - offsets[rows]
+            contents = [data[a:b].tobytes() if handed_on else None for a, b in zip(starts, ends, strict=True)]
+            yield [passages["key"].take(rows), starts + to_text, ends + to_text, contents]
 
 
 def _bundles(shards: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:

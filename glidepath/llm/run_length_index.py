@@ -53,15 +53,16 @@ class RunLengthIndex:
         return cls(offsets, first_row, last_row, shift, above, below)
 
     def matching_statistics(self) -> np.ndarray:
-        """For each byte, the length of the longest string that starts there and also somewhere else.
+        """For each byte, how long a match starts there with any suffix that sorts earlier, and with any later.
 
+        The greater of these two rows is the longest string that starts there and also somewhere else.
         All passages are streamed through the index side by side, from their last byte to their first.
         """
         lengths = np.diff(self.offsets)
         rows = np.argsort(-lengths, kind="stable")
         ends = self.offsets[1:][rows]
         above = below = np.zeros(len(rows), np.int64)
-        statistics = np.zeros(self.offsets[-1], np.int32)
+        statistics = np.zeros((2, self.offsets[-1]), np.int32)
         still_running = np.searchsorted(-lengths[rows], -np.arange(lengths.max()))
         for step, count in enumerate(still_running, start=1):
             rows = rows[:count]
@@ -69,7 +70,8 @@ class RunLengthIndex:
             above = np.where(rows == self.first_row[runs], self.shared_above[runs], above[:count] + 1)
             below = np.where(rows == self.last_row[runs], self.shared_below[runs], below[:count] + 1)
             rows = rows + self.shift[runs]
-            statistics[ends[:count] - step] = np.maximum(above, below)
+            places = ends[:count] - step
+            statistics[0][places], statistics[1][places] = above, below
         return statistics
 
 

@@ -1,6 +1,6 @@
-import hashlib
 import re
 from collections import Counter
+from hashlib import sha256
 from itertools import compress
 from os.path import commonprefix
 
@@ -50,7 +50,7 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(texts):
         max((len(commonprefix([ours, theirs])) for m, theirs in enumerate(suffixes) if m != n), default=0)
         for n, ours in enumerate(suffixes)
     ]
-    assert RunLengthIndex.build(*flat_bytes(pa.array(texts))).matching_statistics().tolist() == longest
+    assert RunLengthIndex.build(*flat_bytes(pa.array(texts))).matching_statistics().max(axis=0).tolist() == longest
 
 
 def test_copies_add_hardly_any_runs():
@@ -71,7 +71,7 @@ def test_stretches_hold_each_window_once_and_equal_windows_share_an_anchor(texts
     assert places == [(text, n) for text in range(len(texts)) for n in range(len(texts[text]) - 8)]
 
 
-@pytest.mark.parametrize("repeats", [Repeats(), Repeats(crowded_bytes=700), Repeats(min_bytes=9)])
+@pytest.mark.parametrize("repeats", [Repeats(), Repeats(shard_occurrences=4), Repeats(min_bytes=9)])
 def test_removal_equals_brute_force(spark, repeats):
     assert bag(remove_repeats(documents(spark, ROWS), repeats)) == bag(expected(ROWS, repeats.min_bytes))
 
@@ -82,5 +82,5 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_brute_force(spark, sample_dir):
     found = expected(stored_rows(sample_dir, "documents", "doc_id", "text"), 200)
-    digests = [(n, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for n, size, runs, kept in found]
+    digests = [(n, size, size - len(kept), len(runs), sha256(kept).hexdigest()) for n, size, runs, kept in found]
     assert bag(queries.repeated_passages(spark, sample_dir)) == bag(digests)
