@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from threading import Condition
+from contextlib import ExitStack, contextmanager
+from threading import BoundedSemaphore, Lock
 
 import numpy as np
 from pyspark.ml import regression
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from glidepath.models.corrections import MAX_MODEL_BYTES, Trees
 from glidepath.session import MAX_CONCURRENT_JOBS
 from glidepath.sources.filesystem import Folder
 from glidepath.sources.scratch import shared_folder
 
+# What a node takes as ``Trees``, and with its statistics and serialised copies while it grows.
+STORED_NODE_BYTES, GROWING_NODE_BYTES = 40, 2_000
+
+_FIT_SLOTS = BoundedSemaphore(MAX_CONCURRENT_JOBS)
+_NEXT_IN_LINE = Lock()
+
 # The part of MLlib's saved form of an ensemble that is read.
 _SAVED_NODES = """
     treeID int,
@@ -25,36 +32,27 @@ _SAVED_NODES = """
 """
 
 
-class NodeBudget:
-    """MLlib grows its trees in the application's memory, so all running fits together get only so many nodes."""
-
-    def __init__(self, nodes: int):
-        self.nodes = self._free = nodes
-        self._released = Condition()
-
-    @contextmanager
-    def reserved(self, trees: int, max_depth: int, min_leaf_rows: int, rows: int) -> Iterator[None]:
-        """Wait until the largest ensemble that these settings allow has room. Fails if it never could."""
-        nodes = trees * (2 * min(2**max_depth, max(rows // min_leaf_rows, 1)) - 1)
-        if nodes > self.nodes:
-            raise ValueError(
-                f"{trees} trees on {rows} rows could have {nodes} nodes, more than the {self.nodes} allowed; "
-                "raise min_leaf_rows, or lower max_depth or sample_share"
-            )
-        share = max(nodes, self.nodes // MAX_CONCURRENT_JOBS)
-        with self._released:
-            self._released.wait_for(lambda: self._free >= share)
-            self._free -= share
-        try:
-            yield
-        finally:
-            with self._released:
-                self._free += share
-                self._released.notify_all()
-
-
-# A node takes 40 bytes as ``Trees``, and about ten times that while it grows.
-NODE_BUDGET = NodeBudget(MAX_MODEL_BYTES // 40)
+@contextmanager
+def room_to_grow(rows: DataFrame, trees: int, max_depth: int, min_leaf_rows: int) -> Iterator[None]:
+    """Wait until the largest ensemble that these settings allow has room in the application's memory.
+
+    That is where MLlib grows its trees, so a large fit takes the place of several small ones.
+    Fails at once if the ensemble could become too large to send to the workers.
+    """
+    count = rows.count()
+    nodes = trees * (2 * min(2**max_depth, max(count // min_leaf_rows, 1)) - 1)
+    if nodes * STORED_NODE_BYTES > MAX_MODEL_BYTES:
+        raise ValueError(
+            f"{trees} trees on {count} rows could have {nodes} nodes, which is too many for one model; "
+            "raise min_leaf_rows, or lower max_depth or sample_share"
+        )
+    heap = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    slots = min(math.ceil(MAX_CONCURRENT_JOBS * nodes * GROWING_NODE_BYTES / heap), MAX_CONCURRENT_JOBS)
+    with ExitStack() as held:
+        with _NEXT_IN_LINE:
+            for _ in range(slots):
+                held.enter_context(_FIT_SLOTS)
+        yield
 
 
 class _LazyTrees:

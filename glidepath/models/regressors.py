@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from glidepath.functions.columns import quoted
 from glidepath.models.corrections import Correction, Linear, Trees
 from glidepath.models.encoder import FeatureEncoder
-from glidepath.models.ensembles import NODE_BUDGET, GBTRegressor, RandomForestRegressor, trees_of
+from glidepath.models.ensembles import GBTRegressor, RandomForestRegressor, room_to_grow, trees_of
 from glidepath.models.lasso import fit_lasso
 from glidepath.spec import ESTIMATE, LABEL
 
@@ -85,7 +85,7 @@ class Forest(Regressor):
             cacheNodeIds=True,
             seed=seed,
         )
-        with NODE_BUDGET.reserved(self.trees, self.max_depth, self.min_leaf_rows, rows.count()):
+        with room_to_grow(rows, self.trees, self.max_depth, self.min_leaf_rows):
             grown = forest.fit(self._residuals(rows, encoder))
             return self.part_of(trees_of(rows.sparkSession, grown, [1 / self.trees] * self.trees, encoder.terms))
 
@@ -134,7 +134,7 @@ class BoostedTrees(Regressor):
             featureSubsetStrategy=self.max_features,
             seed=seed,
         )
-        with NODE_BUDGET.reserved(self.rounds, self.max_depth, self.min_leaf_rows, rows.count()):
+        with room_to_grow(rows, self.rounds, self.max_depth, self.min_leaf_rows):
             grown = boosted.fit(residuals.withColumn("label", F.col("label") / unit))
             return trees_of(rows.sparkSession, grown, [weight * unit for weight in grown.treeWeights], encoder.terms)
 

@@ -11,7 +11,7 @@ from glidepath.jobs.modelling import fit_and_save
 from glidepath.jobs.outputs import Outputs
 from glidepath.models import corrections, lasso
 from glidepath.models.corrections import correction_seconds, size_in_bytes
-from glidepath.models.ensembles import GBTRegressor, NodeBudget, RandomForestRegressor, trees_of
+from glidepath.models.ensembles import GBTRegressor, RandomForestRegressor, trees_of
 from glidepath.models.landing import score_by_airport
 from glidepath.models.regressors import BoostedTrees, Forest, Lasso, Passthrough, candidates
 from glidepath.models.search import assign_folds
@@ -114,7 +114,8 @@ def test_the_forest_beats_the_estimate_and_refuses_what_the_baseline_does(sample
 
 
 def test_boosted_trees_beat_the_estimate(spark, sample_dir, trainer, training):
-    assert_beats_the_estimate_on_test_rows(models.boosted_residual_model(spark, sample_dir), trainer, training)
+    scores = models.boosted_residual_model(spark, sample_dir, rounds=30)
+    assert_beats_the_estimate_on_test_rows(scores, trainer, training)
 
 
 def test_a_stream_gets_the_predictions_of_a_batch(spark, sample_dir, forest_scores):
@@ -246,8 +247,8 @@ def test_limits_fail_loudly_and_alike_for_an_airport_alone(spark, sample_dir, ru
     for scope in (run.scope, Run.open(spark, sample_dir, [BUSIEST]).scope):
         with pytest.raises(ValueError, match=f"has more than {most} categories"):
             Trainer(scope.attach(trainer.rows), scope, replace(DEFAULTS, max_categories=most), run.class_lookup())
-    with pytest.raises(ValueError, match="could have 190 nodes"), NodeBudget(100).reserved(10, 30, 1, 10):
-        pass
+    with pytest.raises(ValueError, match="too many for one model"):
+        trainer.fit(BUSIEST, [Forest(trees=100_000, min_leaf_rows=1, max_depth=30)])
     forest = trainer.fit(BUSIEST, [Forest(trees=2)]).model
     monkeypatch.setattr(corrections, "MAX_MODEL_BYTES", 100)
     with pytest.raises(ValueError, match="too large to send"):
