@@ -64,6 +64,13 @@ def fit_lasso(rows: DataFrame, terms: np.ndarray, alpha: float) -> Linear:
                 gain += variances[n] * step**2
         if gain <= TOLERANCE * abs(variances[-1]):
             break
+        # Correlated terms make single steps tiny, so the non-zero ones also move together, until one reaches 0.
+        active = np.flatnonzero(coefficients)
+        shared = np.reshape([covariances(n) for n in active], (len(active), len(means)))
+        direction = np.linalg.lstsq(shared[:, active], with_residual[active] - alpha * np.sign(coefficients[active]))[0]
+        steps = direction / np.max(-direction / coefficients[active], initial=1.0)
+        coefficients[active] += steps
+        with_residual -= steps @ shared
     else:
         raise ValueError(f"the lasso has not converged after {MAX_SWEEPS} sweeps; raise alpha")
 
