@@ -88,8 +88,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``jaccard_classes``, with all its columns: one of those with the smallest id."""
     key = unused_name(docs)
-    dropped = _classes(docs, similarity).where("row != class_row").select(F.col("row").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(dropped, key, "left_anti").drop(key)
+    staying = _classes(docs, similarity).select(F.col("class_row").alias(key)).distinct()
+    # An inner join shares the shuffle that drops repeated rows. A semi-join would be moved below it.
+    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(staying, key).drop(key)
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

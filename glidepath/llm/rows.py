@@ -13,11 +13,12 @@ def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
 
     Copies of a text have different ids, so they spread evenly over the tasks of a join.
     """
-    return F.struct(F.xxhash64(id_column, content).alias("content"), F.xxhash64(id_column).alias("id"))
+    # In the very type that a stored key has, or a join to one would cast it and so shuffle it anew.
+    return F.struct(F.xxhash64(id_column, content), F.xxhash64(id_column)).cast(ROW_KEY_TYPE)
 
 
 def content_key(*columns: str) -> Column:
-    """A 128-bit fingerprint of the columns, of the same type as a ``row_key``."""
+    """A 128-bit fingerprint of the columns."""
     return F.struct(F.xxhash64(*columns).alias("content"), F.xxhash64(F.lit(1), *columns).alias("id"))
 
 

@@ -8,7 +8,7 @@ from glidepath.llm.jaccard import Similarity, drop_near_duplicates, jaccard_clas
 from glidepath.llm.links import connected_components
 from glidepath.sources.scratch import workspace
 from tests.llm.corpus import bag, classes, documents, odd_rows, prose, stored_rows, words
-from tests.support import table
+from tests.support import physical_plan, table
 
 
 def edited(text, seed):
@@ -55,6 +55,13 @@ def test_one_row_of_each_class_stays(spark):
     assert bag(kept.select("doc_id", "text")) == bag(firsts)
 
 
+def test_the_kept_texts_are_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(drop_near_duplicates(session.read.parquet(f"{sample_dir}/documents.parquet")))
+    assert plan.count("Exchange") == plan.count("FileScan") == 2
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.5, 0.9), (0.8, 0.9999), (0.95, 0.99)])
 def test_banding_just_reaches_the_recall(threshold, recall):
     bands, rows = Similarity(threshold=threshold, recall=recall).banding()
