@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.columns import as_column
 from glidepath.llm.rows import unused_name
+from glidepath.operators.skew import hot_keys
 from glidepath.session import shuffle_partitions
 from glidepath.sources.scratch import materialize
 
@@ -83,14 +84,21 @@ def assign_slots(rows: DataFrame, order_by: Sequence[str] = ("doc_id",)) -> Data
 
     The order is that of a hash of the ``order_by`` columns: a repeatable shuffle. Rows that tie on
     them, nulls included, get neighbouring slots. No task sorts a whole shard: each numbers a range
-    of the hash, starting from the count of the rows in the ranges before it.
+    of the hash, starting from the count of the rows in the ranges before it. A tie of more rows
+    than a task should take is dealt among several.
     """
     part, ranges = unused_name(rows), RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
     order = [as_column(name) for name in order_by]
-    draw = F.xxhash64(F.lit("slot"), *order)
-    ranged = rows.withColumn(part, F.struct("shard", F.shiftright(draw, 64 - ranges.bit_length()).alias("range")))
+    drawn_for = F.struct(F.lit("slot"), *order)
+    draw = F.xxhash64(drawn_for)
+    place = [F.col("shard"), F.shiftright(draw, 64 - ranges.bit_length()).alias("range")]
+    if crowded := list(hot_keys(rows.select(drawn_for.alias(part)), [part])):
+        # Stored, because the counts and the numbering must see the same deal.
+        ranged = materialize(rows.withColumn(part, F.struct(*place, *_dealt(draw, crowded, ranges))), "dealt-ties")
+    else:
+        ranged = rows.withColumn(part, F.struct(*place))
     first = unused_name(ranged)
-    rows_so_far = F.sum("count").over(Window.partitionBy(f"{part}.shard").orderBy(f"{part}.range"))
+    rows_so_far = F.sum("count").over(Window.partitionBy(f"{part}.shard").orderBy(part))
     firsts = ranged.groupBy(part).count().select(part, (rows_so_far - F.col("count")).alias(first))
     slot = F.col(first) + F.row_number().over(Window.partitionBy(part).orderBy(draw, *order)) - 1
     return ranged.join(materialize(firsts, "first-slots"), part).withColumn("slot", slot).drop(part, first)
@@ -102,6 +110,17 @@ def write_shards(rows: DataFrame, path: str, tree: Sequence[Shard], key: str = "
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _dealt(draw: Column, crowded: list[int], hands: int) -> list[Column]:
+    """Cut the ranges before and after each ``crowded`` draw, which keeps their order, and deal its rows in turn."""
+    stretch = F.aggregate(
+        F.lit(crowded).cast("array<bigint>"),
+        F.lit(0),
+        lambda cuts, tie: cuts + (draw >= tie).cast("int") + (draw > tie).cast("int"),
+    )
+    hand = F.when(draw.isin(crowded), F.monotonically_increasing_id() % hands).otherwise(0)
+    return [stretch.alias("stretch"), hand.alias("hand")]
+
+
 def _children(node: Sequence[Shard], depth: int) -> list[list[Shard]]:
     """The subtrees of a node, which like them is given as its shards."""
     children: dict[str | int, list[Shard]] = {}

@@ -3,8 +3,9 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from glidepath.llm import queries
+from glidepath.llm import queries, sharding
 from glidepath.llm.sharding import Shard, assign_shards, assign_slots, regular_tree, write_shards
 from tests.llm.corpus import bag, documents, odd_rows, stored_rows
 
@@ -51,6 +52,20 @@ def test_odd_rows_are_all_written_with_gapless_slots(spark, tmp_path):
     assert assign_slots(assign_shards(documents(spark, []), regular_tree(3))).isEmpty()
 
 
+@pytest.mark.parametrize("hot_id", ["-1", "NULL"])
+def test_a_hot_id_is_numbered_by_several_tasks_with_the_same_slots(spark, monkeypatch, hot_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = session.range(0, 3 * ROWS, 1, 8).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id")
+    placed = assign_shards(ids, regular_tree(3))
+    slotted = assign_slots(placed).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(slotted)
+    assert max(Counter(row.task for row in slotted).values()) < ROWS / 4
+    monkeypatch.setattr(sharding, "hot_keys", lambda *_: {})
+    assert bag(row[:-1] for row in slotted) == bag(assign_slots(placed))
+
+
 @pytest.mark.parametrize("tree", [[], [Shard(0, "a", "a", 0)], [Shard(0, "a", "a"), Shard(0, "b", "b")]])
 def test_a_senseless_tree_is_refused(spark, tree):
     with pytest.raises(ValueError):
