@@ -7,20 +7,22 @@
    a band form a *tile*, in which one task verifies the candidates on their full shingle sets.
 
 So a band that thousands of near copies share costs each of them a row per block, not per partner.
+Where only the classes are wanted, not even that: candidates that are connected already are not
+verified, so a group of near copies costs a few tiles per block however large it is.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.llm.batches import (
@@ -35,7 +37,7 @@ from glidepath.llm.batches import (
     slices,
 )
 from glidepath.llm.hashing import hashed_shingles, hashed_words, mixed
-from glidepath.llm.links import FINDINGS_SCHEMA, LinkTally, distinct_nodes, linked_classes
+from glidepath.llm.links import FINDINGS_SCHEMA, LinkTally, connected_components, distinct_nodes, linked_classes
 from glidepath.llm.rows import ROW_KEY_TYPE, row_key, unused_name
 from glidepath.operators.joins import lookup_join
 from glidepath.sources.scratch import Store, materialize, workspace
@@ -43,6 +45,10 @@ from glidepath.sources.scratch import Store, materialize, workspace
 # However short a text is, it takes this much of a block, which bounds the number of pairs in a tile.
 LEAST_TEXT_BYTES = 1024
 
+# A verifier turns seats in tiles into findings. A search decides which seats the shared buckets call for.
+Verifier = Callable[[DataFrame], DataFrame]
+Search = Callable[[DataFrame, int, Verifier, Store], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,31 +88,69 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     a similarity equal to the threshold links. Repeated rows are copies like any others. An empty
     table gives no rows, and other columns are ignored.
     """
-    return _classes(docs, similarity).select(F.col("id").alias("doc_id"), "class_id", "n_links")
+    return _classes(docs, similarity, _every_link).select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``jaccard_classes``, with all its columns: one of those with the smallest id."""
     key = unused_name(docs)
-    staying = _classes(docs, similarity).select(F.col("class_row").alias(key)).distinct()
+    staying = _classes(docs, similarity, _connecting_links).select(F.col("class_row").alias(key)).distinct()
     # An inner join shares the shuffle that drops repeated rows. A semi-join would be moved below it.
     return docs.withColumn(key, row_key()).dropDuplicates([key]).join(staying, key).drop(key)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, search: Search) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), row_key().alias("row"), F.col("text").cast("binary"))
     id_type = texts.schema["id"].dataType.simpleString()
     signed = f"id {id_type}, row {ROW_KEY_TYPE}, content binary, bytes bigint, bands array<bigint>"
     with workspace(docs.sparkSession, "jaccard") as store:
         members = store(map_batches(texts, partial(_sign, similarity, similarity.banding()), signed))
         nodes = store(distinct_nodes(members, "bytes", "bands"))
-        seats = store(_tile_seats(_shared_buckets(nodes, store), similarity.block_bytes, store))
-        wanted = nodes.join(seats, "node", "left_semi").select("first.row", "node", "copies", "bands")
-        candidates = texts.select("row", "text").join(store(wanted), "row").drop("row").dropDuplicates(["node"])
-        findings = map_groups(candidates.join(seats, "node"), "tile", partial(_verify, similarity), FINDINGS_SCHEMA)
+
+        def verified(seats: DataFrame) -> DataFrame:
+            seats = store(seats)
+            wanted = nodes.join(seats, "node", "left_semi").select("first.row", "node", "copies", "bands")
+            candidates = texts.select("row", "text").join(store(wanted), "row").drop("row").dropDuplicates(["node"])
+            return map_groups(candidates.join(seats, "node"), "tile", partial(_verify, similarity), FINDINGS_SCHEMA)
+
+        findings = search(_shared_buckets(nodes, store), similarity.block_bytes, verified, store)
         return materialize(linked_classes(members, nodes, findings, store), "jaccard-classes")
 
 
+def _every_link(entries: DataFrame, block_bytes: int, verified: Verifier, store: Store) -> DataFrame:
+    """Verify every candidate pair once, so that the links can be counted."""
+    placed = store(_in_blocks(entries, _homes(entries, store), block_bytes))
+    return verified(_seats(_meetings(placed, placed)))
+
+
+def _connecting_links(entries: DataFrame, block_bytes: int, verified: Verifier, store: Store) -> DataFrame:
+    """Verify enough pairs for the same classes as ``_every_link`` gives, but not for its counts.
+
+    First each bucket's lowest block meets the whole bucket, which connects most of a group of near
+    copies. Among the bucket's other nodes, a pair matters only if one of the two is still outside
+    their largest component. Those *strays* are packed into blocks of their own and meet them all.
+    """
+    homes = _homes(entries, store)
+    placed = store(_in_blocks(entries, homes, block_bytes))
+    lowest = placed.groupBy("bucket").agg(F.min("block").alias("lowest"))
+    placed = store(lookup_join(placed, lowest, ["bucket"], spread_by="node"))
+    first = store(verified(_seats_with(placed, F.expr("block = lowest"))))
+
+    components = connected_components(first.select("node", "root"), store)
+    others = placed.where("block != lowest").join(components, "node", "left")
+    others = store(others.select("node", "bucket", F.coalesce("component", "node").alias("component")))
+    sizes = others.groupBy("bucket", "component").count()
+    divided = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n"))
+    largest = store(divided.where("n > 1").selectExpr("bucket", "top.component AS largest"))
+    if largest.isEmpty():
+        return first
+    unsettled = store(lookup_join(others, largest, ["bucket"], spread_by="node"))
+    astray = F.expr("component != largest")
+    strays = unsettled.groupBy("node").agg(F.bool_or(astray).alias("stray"))
+    homes = store(homes.join(strays, "node").withColumn("home", F.xxhash64("home", "stray")))
+    return first.union(verified(_seats_with(store(_in_blocks(unsettled, homes, block_bytes)), astray)))
+
+
 def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
     """The ``node``, ``bytes`` and ``bucket`` of each band hash that several nodes have, and its lowest node."""
     entries = nodes.select("node", "bytes", F.explode("bands").alias("bucket"))
@@ -115,27 +159,42 @@ def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
     return store(lookup_join(entries, shared, ["bucket"], spread_by="node"))
 
 
-def _tile_seats(entries: DataFrame, block_bytes: int, store: Store) -> DataFrame:
-    """Each ``tile`` in which a ``node`` has a candidate, and whether it is on the ``left``, the ``right`` or both.
-
-    Any division into blocks gives the same links. To need few tiles, a node joins the lowest node
-    within two buckets' reach, its *home*; a home with too much text is divided by a hash.
-    """
+def _homes(entries: DataFrame, store: Store) -> DataFrame:
+    """Each ``node``, the ``bytes`` that it takes of a block, and its ``home``: the lowest node within two buckets."""
     homes = entries.groupBy("node").agg(F.min("home").alias("home"))
     entries = entries.drop("home")
     reached = store(entries.join(homes, "node").groupBy("bucket").agg(F.min("home").alias("home")))
-    homes = store(
+    return store(
         lookup_join(entries, reached, ["bucket"], spread_by="node")
         .groupBy("node")
         .agg(F.min("home").alias("home"), F.greatest(F.max("bytes"), F.lit(LEAST_TEXT_BYTES)).alias("bytes"))
     )
+
+
+def _in_blocks(entries: DataFrame, homes: DataFrame, block_bytes: int) -> DataFrame:
+    """The entries with the ``block`` of their node.
+
+    Any division into blocks gives the same links. To need few tiles, the nodes of one home stay
+    together; a home with too much text is divided by a hash.
+    """
     parts = homes.groupBy("home").agg(F.ceil(F.sum("bytes") / block_bytes).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
     blocks = lookup_join(homes, parts, ["home"], spread_by="node").select("node", block.alias("block"))
-    placed = store(entries.join(blocks, "node").select("node", "bucket", "block"))
-    present = placed.groupBy("bucket", F.col("block").alias("other")).count()
-    met = lookup_join(placed, present, ["bucket"], spread_by="node").where("block != other OR count > 1")
-    return met.select("node", "block", "other").distinct().selectExpr(
+    return entries.drop("home", "bytes").join(blocks, "node")
+
+
+def _meetings(placed: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each ``node``, its ``block``, and every ``other`` block in which one of the ``partners`` shares its bucket."""
+    present = partners.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.when(F.min("node") == F.max("node"), F.min("node")).alias("only")
+    )
+    met = lookup_join(placed.select("node", "bucket", "block"), present, ["bucket"], spread_by="node")
+    return met.where("only IS DISTINCT FROM node").select("node", "block", "other")
+
+
+def _seats(meetings: DataFrame) -> DataFrame:
+    """Each ``tile`` in which a ``node`` has a candidate, and whether it is on the ``left``, the ``right`` or both."""
+    return meetings.distinct().selectExpr(
         "node",
         "concat(least(block, other), ' ', greatest(block, other)) AS tile",
         "block <= other AS left",
@@ -143,6 +202,12 @@ def _tile_seats(entries: DataFrame, block_bytes: int, store: Store) -> DataFrame
     )
 
 
+def _seats_with(placed: DataFrame, chosen: Column) -> DataFrame:
+    """The seats for the pairs in which at least one entry is ``chosen``."""
+    few = placed.where(chosen)
+    return _seats(_meetings(few, placed).union(_meetings(placed.where(~chosen), few)))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text. A text without words has one, made from all its bytes."""
     data, offsets = flat_bytes(texts)

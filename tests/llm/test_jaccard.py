@@ -3,7 +3,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from glidepath.llm import queries
+from glidepath.llm import jaccard, queries
 from glidepath.llm.jaccard import Similarity, drop_near_duplicates, jaccard_classes
 from glidepath.llm.links import connected_components
 from glidepath.sources.scratch import workspace
@@ -47,14 +47,31 @@ def test_classes_and_links_equal_brute_force(spark, similarity):
     assert bag(jaccard_classes(documents(spark, ROWS), similarity)) == bag(expected(ROWS))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_bytes=8000), Similarity(block_bytes=1)])
+def test_one_row_of_each_class_stays(spark, similarity):
     docs = documents(spark, ROWS)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, similarity)
     firsts = {row for row, (own, least, _) in zip(ROWS, expected(ROWS), strict=True) if own == least}
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag(firsts)
 
 
+def test_dropping_a_large_group_of_near_copies_seats_each_only_a_few_times(spark, monkeypatch):
+    seated, map_groups = [], jaccard.map_groups
+
+    def counted(rows, *arguments):
+        seated.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counted)
+    copies = [(n, f"{prose(1, 150)} copy{n}") for n in range(2000)]
+    too_different = [(2000 + n, f"{prose(1, 130)} {prose(10 + n, 20)}") for n in range(8)]
+    kept = drop_near_duplicates(documents(spark, copies + too_different), Similarity(block_bytes=20_000))
+    assert bag(kept.select("doc_id", "text")) == bag([copies[0], *too_different])
+    # The copies fill a hundred blocks, so meeting them all would take a hundred seats each.
+    assert sum(seated) < 10 * len(copies)
+
+
 def test_the_kept_texts_are_shuffled_once(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -78,6 +95,7 @@ def test_long_chains_become_components(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
