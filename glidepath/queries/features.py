@@ -9,17 +9,18 @@ from glidepath.functions.categories import slot_in
 from glidepath.functions.missing import blank_to_null
 from glidepath.functions.times import seconds_between
 from glidepath.operators.audits import column_profile, condition_counts
+from glidepath.operators.drift import doubling_bin, drift_by_period
 from glidepath.operators.encoding import LearnedCategories, add_group_mean
 from glidepath.operators.joins import lookup_join
 from glidepath.plans.aircraft import class_lookup, listed_classes, with_class_slot
 from glidepath.plans.extracts import DESTINATION
 from glidepath.plans.features import IMPUTED_SUFFIX, add_durations, feature_table, fill_missing
-from glidepath.plans.flights import SUMMARY_TIME, before_cutoff, first_reports
+from glidepath.plans.flights import SUMMARY_TIME, before_cutoff, first_reports, split_at_cutoff
 from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT, INSTANT
 from glidepath.sources.scratch import materialize
 from glidepath.sources.tables import Sources
-from glidepath.spec import LANDING_SPEC, LANDING_TIME, UNKNOWN
+from glidepath.spec import LANDING_SPEC, LANDING_TIME, UNKNOWN, Encoding
 
 DEPARTURE_TIMES = (
     "departure_runway_actual_time",
@@ -93,6 +94,25 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(duration_features(spark, data_dir), [AIRPORT], LANDING_SPEC.numeric_features)
 
 
+def input_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of a UTC landing day is from its values before the test cutoff: is it time to refit?
+
+    It covers the learned categories, and the durations in bins of doubling numbers of minutes.
+    """
+    run = Run.open(spark, data_dir)
+    spec = run.parameters.spec
+    learned = [item.name for item in spec.encoded(Encoding.LEARNED)]
+    table = add_durations(fill_missing(split_at_cutoff(run.training_table(), run.scope), spec), spec)
+    binned = table.select(
+        AIRPORT,
+        F.col(LANDING_TIME).cast("date").alias("landing_date"),
+        F.expr("split = 'train' AS known"),
+        *(doubling_bin(name, 60).alias(name) for name in spec.numeric_features),
+        *(_or_unknown(name).alias(name) for name in learned),
+    )
+    return drift_by_period(binned, [AIRPORT], "landing_date", "known", [*spec.numeric_features, *learned])
+
+
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's features and nothing else, with categories learned before the test cutoff."""
     run = Run.open(spark, data_dir)

@@ -1,7 +1,7 @@
 """The feature queries in DuckDB SQL."""
 
 from glidepath.jobs.engineer_sql import CLASS_LOOKUP, TRAINING_TABLE, seconds
-from glidepath.queries.days_sql import FIRST_SUMMARIES
+from glidepath.queries.days_sql import FIRST_SUMMARIES, cutoff_split
 from glidepath.queries.extracts_sql import FIRST_TRACKED, FLIGHT_SUMMARY, METERING_FEED
 from glidepath.spec import LANDING_SPEC, LANDING_TIME
 
@@ -88,6 +88,35 @@ DURATION_PROFILE = f"WITH durations AS ({DURATIONS})" + "UNION ALL".join(
     for name in _DURATIONS
 )
 
+_BINNED_INPUTS = {
+    name: f"CAST(if({name} < 0, -1, 1) * length(bin(CAST(floor(abs({name}) / 60) AS BIGINT))) AS VARCHAR)"
+    for name in _DURATIONS
+} | {name: _or_unknown(name) for name in ("arrival_stream_class_tbfm", "arrival_meter_fix_tbfm", "major_carrier")}
+_INPUT_VALUES = " UNION ALL ".join(
+    f"SELECT airport_icao, landing_date, split, '{name}' AS feature, coalesce({value}, '') AS binned FROM inputs"
+    for name, value in _BINNED_INPUTS.items()
+)
+
+INPUT_DRIFT = f"""
+WITH inputs AS MATERIALIZED (
+    SELECT airport_icao, CAST({LANDING_TIME} AS DATE) AS landing_date, {cutoff_split(LANDING_TIME)} AS split,
+        arrival_stream_class_tbfm, arrival_meter_fix_tbfm, major_carrier, {_DURATION_COLUMNS}
+    FROM ({TRAINING_TABLE}) JOIN airports USING (airport_icao)
+), binned_values AS MATERIALIZED ({_INPUT_VALUES}), daily AS (
+    SELECT airport_icao, landing_date, feature, binned, count(*) AS n,
+        count(*) / sum(count(*)) OVER (PARTITION BY airport_icao, landing_date, feature) AS day_share
+    FROM binned_values GROUP BY airport_icao, landing_date, feature, binned
+), known AS (
+    SELECT airport_icao, feature, binned, count(*) / sum(count(*)) OVER (PARTITION BY airport_icao, feature) AS usual
+    FROM binned_values WHERE split = 'train' GROUP BY airport_icao, feature, binned
+)
+SELECT airport_icao, landing_date, feature, CAST(sum(n) AS BIGINT) AS row_count,
+    CAST(sum(if(usual IS NULL, n, 0)) AS BIGINT) AS unseen_rows,
+    if(airport_icao IN (SELECT airport_icao FROM known),
+        sum(greatest(day_share - coalesce(usual, 0), 0)), NULL) AS drift
+FROM daily LEFT JOIN known USING (airport_icao, feature, binned) GROUP BY airport_icao, landing_date, feature
+"""
+
 FEATURE_TABLE = f"""
 WITH inputs AS (SELECT * FROM ({TRAINING_TABLE}) JOIN airports USING (airport_icao)),
 learned AS (

@@ -79,6 +79,7 @@ STATED_IN_SQL = {
     features.onehot_aircraft_class: features_sql.AIRCRAFT_CLASS_SLOTS,
     features.duration_features: features_sql.DURATIONS,
     features.feature_profile: features_sql.DURATION_PROFILE,
+    features.input_drift_by_day: features_sql.INPUT_DRIFT,
     features.model_feature_table: features_sql.FEATURE_TABLE,
     features.ramp_taxi_mean_encoding: features_sql.RAMP_TAXI_MEANS,
     runways.score_runway_model: engineer_sql.SCORED_RUNWAY_FEATURES,
