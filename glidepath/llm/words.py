@@ -12,6 +12,9 @@ from glidepath.llm.rows import row_key
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# The same words for Spark. Java tests a class range by range, which is ten times as slow as by these names.
+JAVA_WORD = r"[\p{Alnum}\P{ASCII}]+"
+
 
 def split_words(text: str) -> list[str]:
     """The words of a Python string, such as a template or a phrase."""
@@ -21,11 +24,11 @@ def split_words(text: str) -> list[str]:
 def words_of(text: str) -> Column:
     """The words of a text column; none for null."""
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(lowered, F.lit(JAVA_WORD), 0)
 
 
 def word_count(text: str) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(JAVA_WORD)).cast("long")
 
 
 def word_blocks(docs: DataFrame, stride: int, overlap: int) -> DataFrame:
