@@ -36,3 +36,8 @@ def fitted_in(monkeypatch):
 def test_boosting_does_not_start_a_task_for_every_few_rows(trainer, fitted_in):
     trainer.fit(CODE, [BoostedTrees()])
     assert fitted_in == [("boosted", 2)]
+
+
+def test_the_folds_of_a_boosted_search_get_as_few_tasks(trainer, fitted_in):
+    trainer.fit(CODE, [BoostedTrees(rounds=25), BoostedTrees(rounds=50)])
+    assert fitted_in == [("boosted", 2)] * 3
