@@ -2,6 +2,7 @@
 
 import pytest
 
+from glidepath.operators.grid import time_grid
 from glidepath.sources.stored import StoredTable
 from tests.support import assert_same_rows, table
 
@@ -33,6 +34,11 @@ def test_more_parts_than_open_files_are_all_written_in_order(rows, tmp_path):
         assert list(map(int, file.read_text().split()[1:])) == sorted(-n for n in range(k, 600, 20))
 
 
+def test_a_task_generates_at_most_a_million_instants(spark):
+    spans = table(spark, "k int, first timestamp_ntz, last timestamp_ntz", [(k, 1, 100_000) for k in range(1_000)])
+    assert time_grid(spans, "first", "last", 1, "ts").rdd.getNumPartitions() >= 100
+
+
 def test_regular_instants_are_stored_in_less_than_a_byte_each(spark, tmp_path):
     instants = spark.range(0, 100_000, 1, 1).selectExpr(
         "'a' AS k", "TIMESTAMP_NTZ '2024-03-01 00:00:00.000001' + id * INTERVAL '30' SECOND AS ts"
