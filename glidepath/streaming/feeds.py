@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glidepath.functions.columns import ColumnOrName, quoted
+from glidepath.session import write_partitions_side_by_side
 from glidepath.sources.schemas import SOURCE_SCHEMAS
 from glidepath.sources.scratch import temporary_folder
 from glidepath.sources.tables import Sources
@@ -47,6 +48,7 @@ def replay(rows: DataFrame, identity: Sequence[ColumnOrName], deliveries: int =
     spark = rows.sparkSession
     folder = temporary_folder(spark, "replay")
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*identity), deliveries))
+    write_partitions_side_by_side(spark)
     dealt.write.parquet(folder, mode="append", partitionBy="delivery")
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return _watch(spark, folder, rows.schema.toDDL(), max(math.ceil(files / deliveries), 1))

@@ -27,6 +27,7 @@ from glidepath.plans.estimates import ESTIMATE_FIELDS, best_time, first_landings
 from glidepath.plans.guards import PREDICTED_TIME
 from glidepath.plans.run import Run
 from glidepath.plans.scope import AIRPORT, INSTANT
+from glidepath.session import write_partitions_side_by_side
 from glidepath.sources.scratch import materialize
 from glidepath.spec import BEST_TIME
 from glidepath.streaming.feeds import Feeds
@@ -132,6 +133,7 @@ def score_snapshots(snapshots: DataFrame, models: Mapping[str, LandingModel], pa
     """A predicted landing time for each arriving snapshot, from models that are already fitted."""
     scored = score_by_airport(with_truth_and_estimate(snapshots), models)
     rows = scored.select(*INSTANT, ACTUAL, ESTIMATED, PREDICTED, PREDICTED_TIME)
+    write_partitions_side_by_side(snapshots.sparkSession)
     writer = rows.writeStream.format("parquet").partitionBy(AIRPORT).option("path", f"{path}/rows")
     reader = snapshots.sparkSession.read.schema(rows.schema)
     return StreamingJob(writer, path, lambda: reader.parquet(f"{path}/rows").select(*rows.columns))

@@ -4,6 +4,7 @@ import pytest
 
 from glidepath.operators.grid import time_grid
 from glidepath.sources.stored import StoredTable
+from glidepath.streaming.feeds import replay
 from tests.support import assert_same_rows, table
 
 
@@ -39,6 +40,11 @@ def test_a_task_generates_at_most_a_million_instants(spark):
     assert time_grid(spans, "first", "last", 1, "ts").rdd.getNumPartitions() >= 100
 
 
+def test_a_replay_is_dealt_without_a_sort(spark, rows):
+    replay(rows, ["id"])
+    assert "Sort" not in last_write(spark)
+
+
 def test_regular_instants_are_stored_in_less_than_a_byte_each(spark, tmp_path):
     instants = spark.range(0, 100_000, 1, 1).selectExpr(
         "'a' AS k", "TIMESTAMP_NTZ '2024-03-01 00:00:00.000001' + id * INTERVAL '30' SECOND AS ts"
