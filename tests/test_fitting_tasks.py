@@ -41,3 +41,9 @@ def test_boosting_does_not_start_a_task_for_every_few_rows(trainer, fitted_in):
 def test_the_folds_of_a_boosted_search_get_as_few_tasks(trainer, fitted_in):
     trainer.fit(CODE, [BoostedTrees(rounds=25), BoostedTrees(rounds=50)])
     assert fitted_in == [("boosted", 2)] * 3
+
+
+def test_each_kind_in_a_mixed_search_gets_its_own_tasks_and_the_same_folds(trainer, fitted_in):
+    fit = trainer.fit(CODE, [Passthrough(), Forest(), BoostedTrees()])
+    assert sorted(fitted_in) == [("boosted", 2)] * 2 + [("forest", 4)] * 2
+    assert len({trial.fold_errors["mean_absolute_error"] for trial in fit.trials}) == 1
