@@ -3,6 +3,7 @@
 import pytest
 
 from glidepath.operators.grid import time_grid
+from glidepath.sources.scratch import materialize
 from glidepath.sources.stored import StoredTable
 from glidepath.streaming.feeds import replay
 from tests.support import assert_same_rows, table
@@ -45,6 +46,11 @@ def test_a_replay_is_dealt_without_a_sort(spark, rows):
     assert "Sort" not in last_write(spark)
 
 
+def test_a_partitioned_copy_is_written_without_a_sort(spark, rows):
+    copy = materialize(rows, "rows", ["k"])
+    assert "Sort" not in last_write(spark) and copy.count() == 600
+
+
 def test_regular_instants_are_stored_in_less_than_a_byte_each(spark, tmp_path):
     instants = spark.range(0, 100_000, 1, 1).selectExpr(
         "'a' AS k", "TIMESTAMP_NTZ '2024-03-01 00:00:00.000001' + id * INTERVAL '30' SECOND AS ts"
