@@ -5,11 +5,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from glidepath.models.ensembles import GBTRegressor
 from glidepath.models.regressors import BoostedTrees, Forest, Passthrough
 from glidepath.models.training import Trainer
 from glidepath.plans.run import Run
 from glidepath.settings import DEFAULTS
 from glidepath.spec import LABEL, LANDING_SPEC
+from tests.support import physical_plan
 
 CODE = "XAAA"
 
@@ -47,3 +49,16 @@ def test_each_kind_in_a_mixed_search_gets_its_own_tasks_and_the_same_folds(train
     fit = trainer.fit(CODE, [Passthrough(), Forest(), BoostedTrees()])
     assert sorted(fitted_in) == [("boosted", 2)] * 2 + [("forest", 4)] * 2
     assert len({trial.fold_errors["mean_absolute_error"] for trial in fit.trials}) == 1
+
+
+def plans_given_to(estimator, monkeypatch):
+    plans, fit = [], estimator.fit
+    monkeypatch.setattr(estimator, "fit", lambda self, rows: plans.append(physical_plan(rows)) or fit(self, rows))
+    return plans
+
+
+def test_boosting_sends_no_query_plan_with_its_tasks(trainer, monkeypatch):
+    plans = plans_given_to(GBTRegressor, monkeypatch)
+    trainer.fit(CODE, [BoostedTrees(rounds=1, max_depth=1)])
+    (plan,) = plans
+    assert "Scan ExistingRDD" in plan and "Project" not in plan
