@@ -5,6 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from glidepath.jobs.modelling import fit_and_save
+from glidepath.jobs.outputs import Outputs
 from glidepath.models.ensembles import GBTRegressor
 from glidepath.models.regressors import BoostedTrees, Forest, Passthrough
 from glidepath.models.training import Trainer
@@ -62,3 +64,14 @@ def test_boosting_sends_no_query_plan_with_its_tasks(trainer, monkeypatch):
     trainer.fit(CODE, [BoostedTrees(rounds=1, max_depth=1)])
     (plan,) = plans
     assert "Scan ExistingRDD" in plan and "Project" not in plan
+
+
+def test_a_grid_with_too_large_a_forest_is_refused_before_any_fit(spark, tmp_path, trainer, fitted_in):
+    grid = [Forest(), Forest(trees=500, min_leaf_rows=1, max_depth=30)]
+    with pytest.raises(ValueError, match="500 trees on 10000 rows .* too many for one model"):
+        fit_and_save(trainer, grid, Outputs(spark, str(tmp_path)), {CODE: {}})
+    assert fitted_in == []
+
+
+def test_a_forest_that_fits_its_folds_is_still_searched(trainer):
+    trainer.check_sizes([Forest(), Forest(trees=300, min_leaf_rows=1, max_depth=30)])
