@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glidepath.jobs.modelling import fit_and_save
 from glidepath.jobs.outputs import Outputs
-from glidepath.models.ensembles import GBTRegressor
+from glidepath.models.ensembles import GBTRegressor, RandomForestRegressor
 from glidepath.models.regressors import BoostedTrees, Forest, Passthrough
 from glidepath.models.training import Trainer
 from glidepath.plans.run import Run
@@ -75,3 +75,9 @@ def test_a_grid_with_too_large_a_forest_is_refused_before_any_fit(spark, tmp_pat
 
 def test_a_forest_that_fits_its_folds_is_still_searched(trainer):
     trainer.check_sizes([Forest(), Forest(trees=300, min_leaf_rows=1, max_depth=30)])
+
+
+def test_the_folds_of_a_search_share_vectors_that_were_made_once(trainer, monkeypatch):
+    plans = plans_given_to(RandomForestRegressor, monkeypatch)
+    trainer.fit(CODE, [Passthrough(), Forest(trees=1, max_depth=1)])
+    assert len(plans) >= 2 and not any("json" in plan.lower() for plan in plans)
