@@ -9,9 +9,13 @@ from glidepath.operators.columns import union_by_name
 from glidepath.operators.per_key import one_per_key
 from glidepath.plans.extracts import DESTINATION
 from glidepath.plans.scope import AIRPORT, INSTANT, WINDOW, Scope
+from glidepath.session import task_count
 from glidepath.settings import Parameters
 from glidepath.spec import LANDING_TIME
 
+# The fewest and the most rows that a task of the merge sorts, at about 500 bytes each.
+MERGED_ROWS_PER_TASK = (25_000, 250_000)
+
 
 def messages_by_batch(messages: DataFrame, scope: Scope) -> DataFrame:
     """Each message once for every batch of its destination that contains it, with that batch's number from 0."""
@@ -32,13 +36,17 @@ def merge_batches(tables: DataFrame, scope: Scope, parameters: Parameters) -> Da
     """One training table from those of the scope's batches: each instant from the latest batch that has it.
 
     A batch's instants lie between its lookback and one step after its end. So only those near
-    either edge can be in another batch too, and only they are shuffled.
+    either edge can be in another batch too, and only they are shuffled. They are counted first,
+    so that more of them make more tasks and not larger ones; ``tables`` should be stored.
     """
     earlier_reach = f"window_start + make_dt_interval(overlap_days, 0, 0, {parameters.step_seconds}) AS _earlier"
     later_reach = f"window_start + make_dt_interval(batch_days, {-parameters.lookback_hours}) AS _later"
     rows = scope.batches().attach(tables, "window_start AS batch_start", earlier_reach, later_reach)
     contested = F.expr("ts <= _earlier OR ts >= _later")
-    merged = union_by_name(rows.where(~contested), one_per_key(rows.where(contested), INSTANT, "batch_start", "last"))
+    edges = rows.where(contested)
+    # Left to itself Spark also sorts before the shuffle, where one split of these compact files is millions of rows.
+    spread = edges.repartition(task_count(scope.spark, edges.count(), MERGED_ROWS_PER_TASK), AIRPORT, "gufi")
+    merged = union_by_name(rows.where(~contested), one_per_key(spread, INSTANT, "batch_start", "last"))
     # The last batch looks past the end of the run; flights that landed out there are not wanted.
     trimmed = scope.attach(merged, "window_end").where(f"{LANDING_TIME} <= window_end")
     return trimmed.drop(WINDOW, "_earlier", "_later", "window_end")
