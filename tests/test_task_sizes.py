@@ -6,11 +6,14 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from glidepath.functions.times import time_literal
+from glidepath.operators import grid
+from glidepath.operators.joins import lookup_join
 from glidepath.plans.batches import merge_batches
 from glidepath.plans.run import Run
 from glidepath.plans.scope import Scope
 from glidepath.settings import DEFAULTS
 from glidepath.spec import LANDING_TIME
+from tests.support import table
 
 
 def rows_per_task(rows):
@@ -29,3 +32,17 @@ def test_overlapping_batches_are_merged_in_tasks_of_bounded_size(spark, awkward_
     kept = rows_per_task(merged)
     assert sum(kept) == 300_000 and max(kept) <= 125_000
     assert merged.where(F.col("batch_start") != overlap).isEmpty()
+
+
+def test_the_updates_of_a_large_grid_are_joined_in_many_tasks_even_if_a_key_is_hot(spark, monkeypatch):
+    session, joins = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spans = table(session, "k int, first timestamp_ntz, last timestamp_ntz", [(k, 1, 40_000) for k in range(1_000)])
+    updates = session.range(0, 100_000, 1, 4).selectExpr(
+        "int(if(id % 3 = 0, id % 1000, 0)) AS k", "TIMESTAMP_NTZ '2024-03-10' + id * INTERVAL '1' SECOND AS t", "id"
+    )
+    monkeypatch.setattr(grid, "lookup_join", lambda *sides, **how: joins.append(lookup_join(*sides, **how)) or joins[0])
+    grid.states_on_grid(spans, updates.withColumn("v", F.col("id")), ["k"], "first", "last", 1, "t", "id")
+    joined = rows_per_task(joins[0])
+    assert sum(joined) == 100_000 and max(joined) < 15_000
