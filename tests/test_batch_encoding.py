@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glidepath.models.corrections import as_matrix
-from glidepath.models.encoder import FeatureEncoder, add_features
+from glidepath.models.encoder import BatchEncoder, FeatureEncoder, add_features
 from glidepath.spec import LANDING_SPEC
 from tests.support import table
 
@@ -24,3 +24,17 @@ def test_a_batch_gets_exactly_the_features_of_spark(spark, categories, classes):
     (batch,) = add_features(rows, spec, [encoder], F.lit(0)).toArrow().combine_chunks().to_batches()
     found = encoder.matrix(batch.select(spec.names).columns)
     np.testing.assert_array_equal(found, as_matrix(batch.select(spec.features).columns))
+
+
+def test_a_batch_of_several_airports_is_encoded_at_once_by_each_rows_own_categories(spark):
+    draw, spec = random.Random(1), LANDING_SPEC
+    texts, times = [None, " ", "a", "b", "c", "new"], [None, 0, 3600.5]
+    values = [[n % 3, *(draw.choice(texts if item.encoding else times) for item in spec.inputs)] for n in range(300)]
+    rows = table(spark, ", ".join(["place int", *(f"{item.name} {item.type}" for item in spec.inputs)]), values)
+    encoders = [
+        FeatureEncoder(spec, categories, {item.name: categories for item in spec.encoded()}, classes)
+        for categories, classes in [(["a", "b"], {"c": "b"}), (["UNKN", None, "c", "a"], {"a": "c"}), ([], {})]
+    ]
+    (batch,) = add_features(rows, spec, encoders, F.col("place")).toArrow().combine_chunks().to_batches()
+    found = BatchEncoder(encoders).matrix(batch["place"].to_numpy(), batch.select(spec.names).columns)
+    np.testing.assert_array_equal(found, as_matrix(batch.select(spec.features).columns))

@@ -11,3 +11,11 @@ def test_a_pack_is_searched_without_checked_additions(spark):
     assert tuples(matched, "wanted", "offered") == [(n, n + n % 2 if n <= 44 else None) for n in range(47)]
     steps = [line for line in physical_plan(matched).splitlines() if "AS _below" in line]
     assert steps and not any(" + " in step for step in steps)
+
+
+def test_a_search_unpacks_only_the_row_that_it_finds(spark):
+    asof = PackedAsof(spark.range(23).selectExpr("1 AS k", "double(id) AS offered", "id"), ["k"], "offered", "id")
+    rows = spark.range(23).selectExpr("1 AS k", "id - 0.5D AS wanted").join(asof.packs, "k")
+    matched = asof.next_within(rows, "wanted", 1)
+    assert tuples(matched) == [(1, n - 0.5, n, n) for n in range(23)]
+    assert "] < wanted" in physical_plan(matched) and "].offered < wanted" not in physical_plan(matched)
