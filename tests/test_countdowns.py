@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.times import seconds_between
 from glidepath.operators.grid import STEPS_PER_RUN, states_on_grid
+from glidepath.plans.baseline import ESTIMATED, with_truth_and_estimate
+from glidepath.plans.inbound import InboundRun
 from glidepath.plans.run import Run
-from glidepath.spec import LABEL, PREDICTED_RUNWAY
+from glidepath.spec import BEST_TIME, LABEL, PREDICTED_RUNWAY
 from tests.support import physical_plan, table, tuples
 
 
@@ -30,3 +32,10 @@ def test_a_countdown_equals_the_difference_of_the_times(spark):
 def test_the_label_and_the_runway_search_subtract_no_times_per_instant(spark, awkward_dir):
     rows = Run.open(spark, awkward_dir).training_table().select(LABEL, PREDICTED_RUNWAY)
     assert subtractions_per_instant(rows) == []
+
+
+def test_inbound_flights_get_their_estimate_without_subtracting_times_per_instant(spark, awkward_dir):
+    rows = with_truth_and_estimate(InboundRun.open(spark, awkward_dir).scoring_inputs())
+    assert subtractions_per_instant(rows) == []
+    estimates = tuples(rows.select(ESTIMATED, seconds_between("ts", BEST_TIME)))
+    assert estimates and all(-60 <= counted == subtracted <= 36_000 for counted, subtracted in estimates)
